@@ -1,0 +1,122 @@
+"""Repair a backlog of dead letters in one pass, judging each against the table as stored."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeward.folders import Saved, Scratch
+from lakeward.functions.sql import any_of, field, fields, identifier, literals
+from lakeward.operators.envelopes import MESSAGE_ID
+from lakeward.operators.frames import derive, top_per_key, union_all
+from lakeward.operators.lookup import (
+    AMBIGUOUS,
+    NO_MATCH,
+    UNIQUE,
+    UNKNOWN_TABLE,
+    Lookup,
+    matched_on,
+    repair_requests,
+)
+from lakeward.operators.merge import key_columns, keyed, packed, patched
+from lakeward.operators.skew import salted_join
+from lakeward.session import side_by_side
+from lakeward.spec import TableSpec
+
+
+def count_matches(
+    letters: DataFrame, tables: Sequence[tuple[TableSpec, DataFrame]], scratch: Scratch
+) -> DataFrame:
+    """Per repairable letter, its ``status``, ``match_count`` and the columns it ``matched_on``."""
+    letters = scratch.save(letters.where("repairable").drop("payload", "text", "envelope")).rows
+    shown = [*MESSAGE_ID, "target_table", "status"]
+
+    def against(spec: TableSpec, table: DataFrame) -> DataFrame:
+        matches = Lookup(repair_requests(letters, spec), spec, scratch).matches(table)
+        return matches.selectExpr(*shown, "match_count", f"{matched_on(spec)} AS matched_on")
+
+    known = literals(spec.name for spec, _ in tables)
+    astray = letters.where(f"nvl(target_table NOT IN ({known}), true)")
+    matched = side_by_side(letters.sparkSession, (partial(against, *table) for table in tables))
+    return union_all([*matched, derive(astray, status=f"'{UNKNOWN_TABLE}'").select(*shown)])
+
+
+def lookup_shapes(matches: DataFrame) -> DataFrame:
+    """How well each set of compared columns singles out a row, from ``count_matches``."""
+    return (
+        matches.where("match_count IS NOT NULL")
+        .groupBy("target_table", "matched_on")
+        .agg(
+            F.expr("count(1) AS letters"),
+            F.expr(f"count_if(status = '{NO_MATCH}') AS no_match"),
+            F.expr(f"count_if(status = '{UNIQUE}') AS unique_match"),
+            F.expr(f"count_if(status = '{AMBIGUOUS}') AS ambiguous"),
+            F.expr("max(match_count) AS max_matches"),
+        )
+    )
+
+
+def unique_matches(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> Saved:
+    """The requests that describe exactly one row, with that row as ``stored``."""
+    lookup, keys = Lookup(repair_requests(letters, spec), spec, scratch), key_columns(spec)
+    unique = lookup.matches(table).where(f"status = '{UNIQUE}'")
+    unique = scratch.save(
+        unique.selectExpr(
+            *MESSAGE_ID, "position", "op", "patch", f"{matched_on(spec)} AS matched_on", *keys
+        )
+    )
+    rows = packed(table, spec, "stored")
+    return scratch.save(salted_join(unique.rows, rows, keys, ["position"], longest=unique.count))
+
+
+def completed_changes(
+    letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
+) -> DataFrame:
+    """Whole changelog rows for the letters with a unique match, each completed on its own.
+
+    An update that changes the key also deletes the old row, and gives nothing at all if another
+    stored row has the new key.
+    """
+    matched, keys = unique_matches(letters, table, spec, scratch), key_columns(spec)
+    taken = derive(packed(table, spec).select(*keys), taken="true")
+    patches = _with_patched_row(matched.rows, spec)
+    moves = salted_join(patches.where("moves"), taken, keys, ["position"], "left", matched.count)
+    possible = union_all([patches.where("NOT moves"), moves.where("taken IS NULL")])
+    changes = """stack(2, '-D', IF(op = 'D' OR moves, stored, NULL), '+U', IF(op = 'U', row, NULL))
+        AS (row_kind, row)"""
+    return possible.selectExpr(*MESSAGE_ID, "position", changes).where("row IS NOT NULL")
+
+
+def patch_rows(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    """The table after the first unique update of each row, with its old key and ``patched``.
+
+    An update is void if it asks for a key that is stored or that an earlier one asks for.
+    """
+    keys = key_columns(spec)
+    updates = unique_matches(letters.where("op = 'U'"), table, spec, scratch).rows
+    chosen = _with_patched_row(top_per_key(updates, keys, "position", first=True), spec)
+    stored = packed(table, spec, "stored")
+    claims = top_per_key(chosen.where("moves"), keys, "position", first=True)
+    applied = union_all([chosen.where("NOT moves"), claims.join(stored, keys, "left_anti")])
+    rows = stored.join(keyed(applied, spec, "stored").select(*keys, "row"), keys, "left")
+    rows = derive(rows, patched="row IS NOT NULL", row="coalesce(row, stored)")
+    old_key = (f"{field('stored', name)} AS {identifier(f'old_{name}')}" for name in spec.key)
+    return rows.selectExpr("row.*", *old_key, "patched")
+
+
+def delete_rows(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    """The table without the rows that a delete identifies beyond doubt."""
+    lookup = Lookup(repair_requests(letters.where("op = 'D'"), spec), spec, scratch)
+    keys = key_columns(spec)
+    doomed = lookup.matches(table).where(f"status = '{UNIQUE}'").select(*keys).distinct()
+    return packed(table, spec).join(doomed, keys, "left_anti").select("row.*")
+
+
+def _with_patched_row(matches: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the patched ``row``, put its key in the ``key_columns``, and flag key ``moves``."""
+    rows = keyed(derive(matches, row=patched(spec, "stored", "patch")), spec)
+    pairs = zip(key_columns(spec), fields("stored", spec.key))
+    return derive(rows, moves=any_of(f"{new} != {old}" for new, old in pairs))

@@ -1,0 +1,233 @@
+"""Repair a table exactly as if its dead letters were handled one at a time, but in parallel.
+
+Each letter must see all earlier repairs: a rename lets a later letter find the row, and a delete
+can make an ambiguous lookup unique. Instead of walking through the letters, a sweep assumes an
+answer for every letter and checks all of them at once:
+
+1. Along each row's assumed letters, a running patch gives the row before and after each one.
+2. Every such version adds 1 to the probes that it matches when it appears, and -1 when it goes.
+3. Along each probe, a running sum gives every letter its number of matches at its own turn. A
+   running XOR of row numbers names the row when that number is 1, so matches are never listed.
+4. Keys are counted in the same way, to find patches that would take another row's key.
+
+The answers become the next assumption, until nothing changes. A letter's answer depends only on
+earlier letters, so each sweep corrects at least the earliest mistake, and the only assumption
+that confirms itself is the serial result. The number of sweeps follows the depth of the
+dependencies, not the number of letters.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeward.folders import Scratch
+from lakeward.functions.sql import field, fields, first_of, joined_text, literal, struct_of
+from lakeward.operators.frames import derive, top_per_key, union_all
+from lakeward.operators.lookup import AMBIGUOUS, NO_MATCH, Lookup, probe_text
+from lakeward.operators.merge import STORED_POSITION, key_columns, packed, patched
+from lakeward.operators.skew import along_timeline, previous, salted_join, sum_before, xor_before
+from lakeward.spec import TableSpec
+
+REPAIRED, KEY_CONFLICT = "repaired", "keyConflict"
+
+# Rows of lookups with up to this many stored matches are fetched at the start. If a vaguer lookup
+# comes down to one row, that row is fetched then, at the price of another scan of the table.
+PREFETCHED_MATCHES = 8
+
+
+class SerialRepair:
+    """The serial outcome of a batch of ``repair_requests`` against one table.
+
+    The table is scanned a fixed number of times. Sweeps see only the letters and the rows that
+    these may touch, which are numbered from 1 in ``row_id``. With ``retry``, the failed letters
+    are handled again in further passes, until one repairs nothing.
+    """
+
+    def __init__(
+        self,
+        requests: DataFrame,
+        table: DataFrame,
+        spec: TableSpec,
+        scratch: Scratch,
+        retry: bool = False,
+    ):
+        self._rows, self._spec, self._scratch = packed(table, spec), spec, scratch
+        self._lookup = Lookup(requests, spec, scratch)
+        self._usable = self._lookup.requests.where("defect IS NULL")
+        counts = self._lookup.count_rows(self._rows).select("probe", "match_count")
+        wanted = self._usable.select("probe").distinct()
+        self._counts = scratch.save(counts.join(wanted, "probe", "left_semi")).rows
+        self._tracked: DataFrame | None = None
+        self._last_row_id = 0
+        self._track(self._counts.where(f"match_count <= {PREFETCHED_MATCHES}"))
+
+        self.passes, self.sweeps = 1, 0
+        self._answers = self._usable.selectExpr(
+            "'row' AS question",
+            "letter",
+            "concat(array(1L), position, array(letter)) AS turn",
+            "probe",
+            "op",
+            "patch",
+            "0L AS present",
+            "0L AS row_id",
+        )
+        repaired_before, repaired = 0, self._settle()
+        while retry and repaired > repaired_before:
+            self._queue_failures_again()
+            repaired_before, repaired = repaired, self._settle()
+
+    def outcomes(self) -> DataFrame:
+        """Per request its ``outcome``, the matched ``row_key`` and ``repaired_in_pass``."""
+        found = [(NO_MATCH, "present = 0"), (AMBIGUOUS, "present > 1"), (KEY_CONFLICT, "blocked")]
+        verdicts = self._verdicts().selectExpr(
+            "letter",
+            f"{first_of(found, literal(REPAIRED))} AS outcome",
+            "IF(applies, int(turn[0]), NULL) AS repaired_in_pass",
+        )
+        row_key = joined_text(fields("old", self._spec.key))
+        row_keys = self._edits().selectExpr("letter", f"{row_key} AS row_key")
+        requests = self._lookup.requests.drop("position", "op", "wanted", "patch", "shape", "probe")
+        judged = requests.join(verdicts, "letter", "left").join(row_keys, "letter", "left")
+        return derive(judged, outcome="coalesce(defect, outcome)").drop("letter", "defect")
+
+    def changes(self) -> DataFrame:
+        """The net effect: each repaired row leaves its stored key and, if it lives, comes back."""
+        last = top_per_key(self._edits().where("applies"), ["row_id"], "turn")
+        steps = "stack(2, '-D', stored, array(0L), '+U', new, array(1L)) AS (row_kind, row, position)"
+        return last.selectExpr(steps).where("row IS NOT NULL")
+
+    def _track(self, probes: DataFrame) -> None:
+        """Fetch and number the stored rows that match ``probes``."""
+        keys, probes = key_columns(self._spec), probes.select("probe").distinct()
+        among = self._usable.join(probes, "probe", "left_semi")
+        found = self._lookup.probes_of(self._rows, keys, among)
+        fresh = found.join(probes, "probe", "left_semi").drop("probe").dropDuplicates(keys)
+        known = [] if self._tracked is None else [self._tracked]
+        if known:
+            fresh = fresh.join(self._tracked, keys, "left_anti")
+        fresh = derive(fresh, row_id=f"{self._last_row_id + 1}L + monotonically_increasing_id()")
+        saved = self._scratch.save(union_all([fresh, *known]), last_id="nvl(max(row_id), 0)")
+        self._tracked, self._last_row_id = saved.rows, saved.figures["last_id"]
+        self._longest = 3 * self._lookup.size + 1
+        self._opening = self._scratch.save(self._opening_balance()).rows
+
+    def _opening_balance(self) -> DataFrame:
+        """What the stored table puts into every probe, and into every key that a patch may want."""
+        spec, keys = self._spec, key_columns(self._spec)
+        # Each part of a wanted key comes from a patch or, in a composite key, from a tracked row.
+        leads = [self._usable.selectExpr(f"{field('patch', spec.key[0])} AS {keys[0]}")]
+        if len(keys) > 1:
+            leads.append(self._tracked.select(keys[0]))
+        nearby = self._rows.join(union_all(leads).distinct(), keys[0], "left_semi")
+        entries = [
+            self._counts.selectExpr("probe", "match_count AS delta"),
+            self._lookup.probes_of(self._tracked, ["row_id"]).select("probe", "row_id"),
+            nearby.selectExpr(f"{self._key_probe('row')} AS probe", "1L AS delta"),
+        ]
+        totals = (
+            union_all(entries)
+            .groupBy("probe")
+            .agg(F.expr("sum(delta) AS delta"), F.expr("bit_xor(row_id) AS mover"))
+        )
+        return derive(totals.where("delta IS NOT NULL"), turn=STORED_POSITION)
+
+    def _queue_failures_again(self) -> None:
+        """A failed attempt had no effect, so its letter can simply move behind all others."""
+        self.passes += 1
+        later = f"concat(array({self.passes}L), slice(turn, 2, size(turn)))"
+        self._answers = derive(
+            self._verdicts(), turn=f"IF(applies, turn, {later})", row_id="IF(applies, row_id, 0)"
+        ).select(*self._answers.columns)
+
+    def _settle(self) -> int:
+        """Sweep until the assumption confirms itself. Returns the number of repairs in it."""
+        while True:
+            self.sweeps += 1
+            saved = self._scratch.save(
+                self._sweep(),
+                mistakes="count_if(mistaken)",
+                unfetched="count_if(question = 'row' AND present = 1 AND row_id = 0)",
+                found="count_if(question = 'row' AND row_id != 0)",
+                blocked="count_if(question = 'key' AND present > 0)",
+            )
+            self._answers, figures = saved.rows.drop("mistaken"), saved.figures
+            if figures["mistakes"]:
+                continue
+            if not figures["unfetched"]:
+                return figures["found"] - figures["blocked"]
+            self._track(self._answers.where("question = 'row' AND present = 1 AND row_id = 0"))
+
+    def _verdicts(self) -> DataFrame:
+        """The current assumption per letter: its row, and whether it is ``blocked`` or ``applies``."""
+        taken = self._answers.where("question = 'key' AND present > 0")
+        verdicts = self._answers.where("question = 'row'").join(
+            taken.selectExpr("letter", "row_id", "true AS blocked"), ["letter", "row_id"], "left"
+        )
+        return derive(
+            verdicts, blocked="blocked IS NOT NULL", applies="row_id != 0 AND blocked IS NULL"
+        )
+
+    def _edits(self) -> DataFrame:
+        """For each letter with a row, that row as ``stored``, as ``old`` and as it would be ``new``."""
+        spec = self._spec
+        looks = {
+            f"last_{index}": previous(f"IF(applies, {field('patch', column)}, NULL)")
+            for index, column in enumerate(spec.columns)
+        }
+        so_far = struct_of(dict(zip(spec.columns, looks)))
+        looks["gone"] = previous("IF(applies AND op = 'D', true, NULL)")
+        matched = salted_join(
+            self._verdicts().where("row_id != 0").drop("probe", "present", "question"),
+            self._tracked.selectExpr("row_id", "row AS stored"),
+            ["row_id"],
+            ["letter"],
+            longest=self._longest,
+        )
+        edits = along_timeline(matched, ["row_id"], "turn", looks, self._scratch, self._longest)
+        edits = derive(edits, so_far=so_far)
+        edits = derive(edits, old=f"IF(gone, NULL, {patched(spec, 'stored', 'so_far')})")
+        new = f"IF(op = 'D' OR old IS NULL, NULL, {patched(spec, 'old', 'patch')})"
+        return derive(edits, new=new).drop("so_far", *looks)
+
+    def _sweep(self) -> DataFrame:
+        """Answer every question from the assumed edits, and flag the ``mistaken`` assumptions."""
+        edits = derive(self._edits(), effective="concat(turn, array(1L))")
+        versions = edits.where("applies").selectExpr(
+            "letter", "effective", "row_id", "stack(2, -1L, old, 1L, new) AS (delta, row)"
+        )
+        comings_and_goings = self._lookup.probes_of(
+            versions.where("row IS NOT NULL"), ["letter", "delta"]
+        ).selectExpr("probe", "effective AS turn", "delta", "row_id AS mover")
+
+        edits = derive(edits, old_key=self._key_probe("old"), new_key=self._key_probe("new"))
+        key_entries = edits.where("blocked OR old_key != new_key").selectExpr(
+            "letter",
+            "row_id",
+            "blocked",
+            """stack(3,
+                old_key, effective, IF(applies, -1L, 0L), NULL,
+                new_key, effective, IF(applies AND new IS NOT NULL, 1L, 0L), NULL,
+                IF(new_key = old_key, '', new_key), turn, 0L, IF(op = 'U', 'key', NULL)
+            ) AS (probe, turn, delta, question)""",
+        )
+        timeline = union_all(
+            [
+                self._answers.where("question = 'row'").drop("present"),
+                self._opening,
+                comings_and_goings,
+                key_entries.where("delta != 0 OR question IS NOT NULL"),
+            ]
+        )
+        looks = {"present": sum_before("delta"), "sole": xor_before("mover")}
+        answered = along_timeline(timeline, ["probe"], "turn", looks, self._scratch, self._longest)
+        found = "IF(present = 1, sole, 0L)"
+        return derive(
+            answered.where("question IS NOT NULL"),
+            mistaken=f"IF(question = 'row', row_id != {found}, blocked != (present > 0))",
+            row_id=f"IF(question = 'row', {found}, row_id)",
+        ).select(*self._answers.columns, "mistaken")
+
+    def _key_probe(self, row: str) -> str:
+        return f"concat({probe_text(self._spec, row, self._spec.key)}, 'key')"

@@ -1,0 +1,145 @@
+"""Suggest the row that a letter means when its mistyped or stale image matches none.
+
+Candidates come from relaxed lookups: ignoring case, spaces and punctuation, the image as a whole,
+without one column, or by one column alone. A lookup proposes a row only if it singles it out, so
+a common name yields nothing instead of thousands of pairs.
+
+Each candidate is compared with the image column by column. Operators' past decisions teach how
+much an equal, a near or a different value in each column speaks for a match (Fellegi and Sunter,
+"A Theory for Record Linkage", 1969).
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakeward.folders import Scratch
+from lakeward.functions.sql import field, identifier, moment, struct_of
+from lakeward.operators.frames import derive, top_per_key
+from lakeward.operators.lookup import NO_MATCH, UNIQUE, Lookup, repair_requests
+from lakeward.operators.merge import key_columns, packed
+from lakeward.operators.skew import salted_join
+from lakeward.spec import TableSpec
+
+LETTER_ID = ["partition_id", "msg_offset"]
+EQUAL, NEAR, DIFFERENT = AGREEMENTS = range(3)
+
+# What is assumed before any decision is known: the shares of equal, near and different values
+# among right and among wrong candidates, worth as much as PRIOR_WEIGHT decisions.
+PRIOR_SHARES = {True: (0.65, 0.3, 0.05), False: (0.3, 0.02, 0.68)}
+PRIOR_WEIGHT = 10
+
+
+def suggest_matches(
+    letters: DataFrame,
+    table: DataFrame,
+    spec: TableSpec,
+    reviews: DataFrame,
+    held_out_from: datetime,
+    scratch: Scratch,
+    min_score: float = 0.5,
+) -> DataFrame:
+    """One row per letter without a match, with the suggested key and its ``score``, or nulls.
+
+    ``reviews`` has ``partition_id``, ``msg_offset``, ``reviewed_at`` and the key that was decided
+    on, null for none. Letters from ``held_out_from`` on are ``held_out``: never learnt from.
+    """
+    keys = key_columns(spec)
+    requests = repair_requests(letters, spec, carry=["appended_at"])
+    unmatched = scratch.save(
+        Lookup(requests, spec, scratch)
+        .matches(table)
+        .where(f"status = '{NO_MATCH}'")
+        .selectExpr(*LETTER_ID, f"appended_at >= {moment(held_out_from)} AS held_out", "wanted")
+    ).rows
+    pairs = scratch.save(_compared_candidates(unmatched, table, spec, scratch)).rows
+    log_odds = _learnt_log_odds(pairs.where("NOT held_out"), reviews, spec)
+    scored = derive(pairs, score=f"1 / (1 + exp(-({log_odds})))").where(f"score >= {min_score}")
+    best = top_per_key(scored, LETTER_ID, f"struct(score, {', '.join(keys)})")
+    suggested = (f"{key} AS {identifier(f'suggested_{name}')}" for key, name in zip(keys, spec.key))
+    return unmatched.select(*LETTER_ID, "held_out").join(
+        best.selectExpr(*LETTER_ID, *suggested, "score"), LETTER_ID, "left"
+    )
+
+
+def _compared_candidates(
+    unmatched: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
+) -> DataFrame:
+    """Per letter and candidate, the ``agreement`` in each comparable column."""
+    columns, keys = spec.comparable, key_columns(spec)
+
+    def plain(column: str, value: str) -> str:
+        if spec.schema[column].dataType != T.StringType():
+            return value
+        return rf"lower(regexp_replace({value}, r'[^\p{{L}}\p{{N}}]', ''))"
+
+    # Relaxation i keeps only column i, -i drops it, and 0 keeps all; columns count from 1.
+    present = ", ".join(f"{field('wanted', column)} IS NOT NULL" for column in columns)
+    relaxations = f"""explode(filter(sequence(-{len(columns)}, {len(columns)}),
+        i -> i = 0 OR array({present})[abs(i) - 1]))"""
+    kept = {
+        column: f"IF(relaxation = {i} OR relaxation <= 0 AND relaxation != -{i},"
+        f" {plain(column, field('wanted', column))}, NULL)"
+        for i, column in enumerate(columns, start=1)
+    }
+    relaxed = derive(derive(unmatched, relaxation=relaxations), wanted=struct_of(kept))
+    relaxed = derive(relaxed, defect="string(NULL)").where(f"array_contains(array({present}), true)")
+
+    rows = packed(table, spec)
+    plain_rows = derive(rows, row=struct_of({c: plain(c, field("row", c)) for c in columns}))
+    found = Lookup(relaxed, spec, scratch).matches_among(plain_rows).where(f"status = '{UNIQUE}'")
+    found = scratch.save(found.select(*LETTER_ID, *keys).distinct())
+    agreement = ", ".join(_agreement(spec, column) for column in columns)
+    return (
+        salted_join(found.rows, rows, keys, LETTER_ID, longest=found.count)
+        .join(unmatched, LETTER_ID)
+        .selectExpr(*LETTER_ID, "held_out", *keys, f"array({agreement}) AS agreement")
+    )
+
+
+def _agreement(spec: TableSpec, column: str) -> str:
+    wanted, stored = field("wanted", column), field("row", column)
+    match spec.schema[column].dataType:
+        case T.StringType():
+            near = f"levenshtein(lower(trim({wanted})), lower(trim({stored})), 2) >= 0"
+        case T.DateType() | T.TimestampNTZType() | T.TimestampType():
+            near = f"abs(date_diff({wanted}, {stored})) <= 1"
+        case T.FractionalType():
+            near = f"abs(double({wanted}) - {stored}) <= 0.05 * abs(double({stored}))"
+        case _:
+            near = "false"
+    return f"""CASE WHEN {wanted} = {stored} THEN {EQUAL} WHEN {near} THEN {NEAR}
+        WHEN {wanted} IS NOT NULL AND {stored} IS NOT NULL THEN {DIFFERENT} END"""
+
+
+def _learnt_log_odds(pairs: DataFrame, reviews: DataFrame, spec: TableSpec) -> str:
+    """The log odds that a pair is right. The model is a few counts per column."""
+    decided, keys = ", ".join(map(identifier, spec.key)), ", ".join(key_columns(spec))
+    labels = top_per_key(reviews, LETTER_ID, f"struct(reviewed_at, {decided})")
+    examples = pairs.join(labels.selectExpr(*LETTER_ID, f"struct({decided}) AS label"), LETTER_ID)
+    # The extra cell at the end counts the pairs themselves.
+    cells = examples.selectExpr(
+        f"label = struct({keys}) AS is_right",
+        f"posexplode(array_append(agreement, {EQUAL})) AS (place, level)",
+    )
+    tallies = cells.groupBy("is_right", "place", "level").agg(F.expr("count(1) AS seen")).collect()
+    seen = Counter({(row.is_right, row.place, row.level): row.seen for row in tallies})
+
+    def share(is_right: bool, place: int, level: int) -> float:
+        total = sum(seen[is_right, place, other] for other in AGREEMENTS)
+        assumed = PRIOR_WEIGHT * PRIOR_SHARES[is_right][level]
+        return (seen[is_right, place, level] + assumed) / (total + PRIOR_WEIGHT)
+
+    places = len(spec.comparable)
+    terms = [f"{math.log((seen[True, places, EQUAL] + 1) / (seen[False, places, EQUAL] + 1))}D"]
+    for place in range(places):
+        ratios = (share(True, place, level) / share(False, place, level) for level in AGREEMENTS)
+        weights = ", ".join(f"{math.log(ratio)}D" for ratio in ratios)
+        terms.append(f"nvl(array({weights})[agreement[{place}]], 0)")
+    return " + ".join(terms)
