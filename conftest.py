@@ -1,0 +1,52 @@
+"""Fixtures shared by all tests."""
+
+from contextlib import ExitStack
+
+import pytest
+
+from lakeward import build_session
+from lakeward.folders import Scratch
+from tests.helpers import data_folder
+from tests.model.lake import Model
+from tests.odd_lake import write_lake
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with summer time and a half-hour offset exposes any use of the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("lakeward-tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as tables:
+        yield tables
+
+
+@pytest.fixture
+def setting(spark):
+    """Sets session options for the length of one test."""
+    with ExitStack() as restore:
+
+        def set_option(name, value):
+            spark.conf.set(name, str(value))
+            restore.callback(spark.conf.unset, name)
+
+        yield set_option
+
+
+@pytest.fixture(scope="session")
+def lake(tmp_path_factory):
+    """The sample lake with odd rows added, and its model."""
+    return Model(write_lake(tmp_path_factory.mktemp("lake"), like=data_folder("sf0.01")))

@@ -60,4 +60,5 @@ def sample_rejects(changelog: DataFrame, size: int, scratch: Scratch, seed: int
     rejects = scratch.save(rejects.selectExpr(*identity, "verdict AS error_info", "payload")).rows
     listed = ", ".join(identity)
     drawn = top_per_key(rejects, group, f"struct(xxhash64({seed}, {listed}), {listed})", size)
-    return drawn.join(rejects.groupBy(*group).agg(F.expr("count(1) AS group_size")), group)
+    sizes = rejects.groupBy(*group).agg(F.expr("count(1) AS group_size"))
+    return drawn.join(sizes, group).select(*identity, "error_info", "group_size", "payload")

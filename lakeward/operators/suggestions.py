@@ -139,7 +139,9 @@ def _learnt_log_odds(pairs: DataFrame, reviews: DataFrame, spec: TableSpec) -> s
     places = len(spec.comparable)
     terms = [f"{math.log((seen[True, places, EQUAL] + 1) / (seen[False, places, EQUAL] + 1))}D"]
     for place in range(places):
-        ratios = (share(True, place, level) / share(False, place, level) for level in AGREEMENTS)
-        weights = ", ".join(f"{math.log(ratio)}D" for ratio in ratios)
-        terms.append(f"nvl(array({weights})[agreement[{place}]], 0)")
+        weights = (
+            f"WHEN {level} THEN {math.log(share(True, place, level) / share(False, place, level))}D"
+            for level in AGREEMENTS
+        )
+        terms.append(f"CASE agreement[{place}] {' '.join(weights)} ELSE 0 END")
     return " + ".join(terms)

@@ -215,8 +215,8 @@ class ParquetTable:
         records = records.select(*map(identifier, self.spec.columns), "_stamp", "_deleted")
         partitions = self.spec.partition_columns
         if partitions:
-            # A folder name cannot tell empty text from null, so the files keep the values too.
-            records = derive(records, _partition=struct_of({c: identifier(c) for c in partitions}))
+            values = struct_of({name: identifier(name) for name in partitions})
+            records = derive(records, _partition=values, **{c: _folder_label(c) for c in partitions})
         if self.write_tasks:
             records = records.repartition(self.write_tasks, *map(identifier, self.spec.key))
         elif partitions:
@@ -224,6 +224,15 @@ class ParquetTable:
         records.write.partitionBy(*partitions).parquet(path)
 
 
+def _folder_label(column: str) -> str:
+    """A partition value as a folder can be named. The files keep the exact value.
+
+    Folders cannot tell empty text from null or from Spark's name for null, nor be very long.
+    """
+    text = f"nullif(string({identifier(column)}), '__HIVE_DEFAULT_PARTITION__')"
+    return f"IF(octet_length({text}) > 64, sha1({text}), {text})"
+
+
 class CatalogTable:
     """A table of a catalog whose format supports ``MERGE INTO``, such as Iceberg or Delta.
 
