@@ -7,11 +7,22 @@ and null once typed. Spark's casts accept more than a feed may contain, such as
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import types as T
 
 from lakeward.functions import documents
 from lakeward.functions.cipher import from_base64
-from lakeward.functions.sql import any_of, field, literal, matches, struct_of, trimmed
+from lakeward.functions.sql import (
+    any_of,
+    field,
+    let,
+    literal,
+    literals,
+    matches,
+    struct_of,
+    trimmed,
+)
 from lakeward.spec import NESTED_TYPES, TableSpec
 
 # How the source spells each kind of value.
@@ -55,34 +66,27 @@ def typed(text: str, data_type: T.DataType, text_format: str | None = None) -> s
     raise ValueError(f"row images cannot hold a value of type {data_type.simpleString()}")
 
 
-def typed_row(spec: TableSpec, image: str, tree: str) -> str:
-    """A struct of the table's columns.
+def typed_row(spec: TableSpec, image: str, tree: str = "CAST(NULL AS VARIANT)") -> str:
+    """A struct of the table's columns; null if the image is missing or any value is unreadable.
 
     ``image`` maps member names to texts. ``tree`` is the same image as a VARIANT; only lists,
     maps and structs are read from it, to tell them from strings that look like JSON.
     """
-    values = {}
-    for name, member in spec.members.items():
-        data_type = spec.schema[name].dataType
-        if isinstance(data_type, NESTED_TYPES):
-            values[name] = _typed_tree(_branch(tree, member), data_type)
-        else:
-            values[name] = typed(member_text(image, member), data_type, spec.formats.get(name))
-    return struct_of(values)
-
-
-def failures(spec: TableSpec, image: str, tree: str, row: str) -> dict[str, str]:
-    """Per column, whether the image holds a value that ``row``, its typed form, could not take."""
-    failed = {}
-    for name, member in spec.members.items():
-        data_type = spec.schema[name].dataType
-        unreadable = f"{field(row, name)} IS NULL"
-        if isinstance(data_type, NESTED_TYPES):
-            unreadable += f" OR {_part_fails(_branch(tree, member), data_type)}"
-        failed[name] = f"(({unreadable}) AND {member_text(image, member)} IS NOT NULL)"
-        if data_type == T.StringType() and name not in spec.formats:
-            failed[name] = "false"
-    return failed
+    by_name = {name: member_text(image, member) for name, member in spec.members.items()}
+    by_place = {name: f"get(map_values({image}), {i})" for i, name in enumerate(spec.columns)}
+    # Searching a map is linear, so images that list the columns in order are read by position.
+    in_order = f"map_keys({image}) = slice(array({literals(spec.members.values())}), 1, size({image}))"
+    texts = f"IF({in_order}, {struct_of(by_place)}, {struct_of(by_name)})"
+    row = _record(texts, spec.columns, lambda name, text: typed_column(spec, name, text, tree))
+    return f"IF({image} IS NULL, NULL, {row})"
+
+
+def typed_column(spec: TableSpec, column: str, text: str, tree: str) -> str:
+    data_type = spec.schema[column].dataType
+    if isinstance(data_type, NESTED_TYPES):
+        value = _typed_tree(_branch(tree, spec.members[column]), data_type)
+        return f"IF({text} IS NULL, NULL, {value})"
+    return typed(text, data_type, spec.formats.get(column))
 
 
 def member_text(image: str, member: str) -> str:
@@ -118,46 +122,40 @@ def _branch(tree: str, member: str) -> str:
     return f"try_variant_get({tree}, {literal(path)}, 'variant')"
 
 
-def _container(tree: str, data_type: T.DataType) -> str:
-    """The parts of a JSON array or object; null if ``tree`` is another kind of value."""
-    parts = "array<variant>" if isinstance(data_type, T.ArrayType) else "map<string,variant>"
-    return f"try_variant_get({tree}, '$', '{parts}')"
+def _record(raw: str, names: Sequence[str], read: Callable[[str, str], str]) -> str:
+    """The struct ``raw`` with each field as ``read`` types it; null if that loses any of them."""
+    values = {name: read(name, field("_raw", name)) for name in names}
+    lost = any_of(
+        f"{field('_typed', name)} IS NULL AND {field('_raw', name)} IS NOT NULL"
+        for name, value in values.items()
+        if value != field("_raw", name)
+    )
+    return let("_raw", raw, let("_typed", struct_of(values), f"IF({lost}, NULL, _typed)"))
 
 
 def _typed_tree(tree: str, data_type: T.DataType) -> str:
-    parts = _container(tree, data_type)
+    """A VARIANT as a value of any type; null if it, or anything inside it, cannot be read."""
+    present = "IF(is_variant_null(_part), NULL, _part)"
+    elements = f"transform(try_variant_get({tree}, '$', 'array<variant>'), _part -> {present})"
+    members = f"""transform_values(try_variant_get({tree}, '$', '{documents.VARIANT_MAP}'),
+        (_name, _part) -> {present})"""
+
+    def unless_lost(parts: str, values: str, listed: str) -> str:
+        sizes = (f"array_size(array_compact({listed}({name})))" for name in ("_parts", "_values"))
+        return let("_parts", parts, let("_values", values, f"IF({' = '.join(sizes)}, _values, NULL)"))
+
     match data_type:
         case T.ArrayType():
-            return f"transform({parts}, _part -> {_typed_tree('_part', data_type.elementType)})"
+            element = _typed_tree("_part", data_type.elementType)
+            return unless_lost(elements, f"transform(_parts, _part -> {element})", "")
         case T.MapType(keyType=T.StringType()):
             value = _typed_tree("_part", data_type.valueType)
-            return f"transform_values({parts}, (_name, _part) -> {value})"
+            values = f"transform_values(_parts, (_name, _part) -> {value})"
+            return unless_lost(members, values, "map_values")
         case T.StructType():
-            values = {
-                part.name: _typed_tree(_branch(tree, part.name.upper()), part.dataType)
-                for part in data_type
-            }
-            return f"IF({parts} IS NULL, NULL, {struct_of(values)})"
-    return typed(documents.value_text(tree), data_type)
-
-
-def _part_fails(tree: str, data_type: T.DataType) -> str:
-    """Whether anything inside a list, map or struct is unreadable."""
-    parts = _container(tree, data_type)
-    match data_type:
-        case T.ArrayType():
-            return f"exists({parts}, _part -> {_tree_fails('_part', data_type.elementType)})"
-        case T.MapType():
-            fails = _tree_fails("_part", data_type.valueType)
-            return f"exists(map_values({parts}), _part -> {fails})"
-    return any_of(
-        _tree_fails(_branch(tree, part.name.upper()), part.dataType) for part in data_type
-    )
-
-
-def _tree_fails(tree: str, data_type: T.DataType) -> str:
-    if isinstance(data_type, NESTED_TYPES):
-        unreadable = f"{_container(tree, data_type)} IS NULL OR {_part_fails(tree, data_type)}"
-    else:
-        unreadable = f"{_typed_tree(tree, data_type)} IS NULL"
-    return f"({tree} IS NOT NULL AND NOT is_variant_null({tree}) AND ({unreadable}))"
+            parts = {name: f"_parts[{literal(name.upper())}]" for name in data_type.names}
+            record = _record(
+                struct_of(parts), data_type.names, lambda n, part: _typed_tree(part, data_type[n].dataType)
+            )
+            return let("_parts", members, f"IF(_parts IS NULL, NULL, {record})")
+    return let("_leaf", documents.value_text(tree), typed("_leaf", data_type))

@@ -1,21 +1,25 @@
-"""Strict JSON objects as VARIANT documents: parse them, read members, write them back.
+"""Read and write texts that must be exactly one standard JSON object.
 
-Spark's parser is strict about syntax, but two of its habits would change results:
+Spark has two JSON parsers. ``from_json`` is the faster, and reads plain texts; the VARIANT parser
+copes with everything else. Both have habits that would change results:
 
-* It stops after the first value. A text is therefore parsed as ``[text,<hash of text>]``, and
-  the hash comes out as the second element only if nothing followed the object.
-* It normalises numbers, so ``1.50`` and ``3.0`` would read as ``1.5`` and ``3``. The few texts
-  with such numbers carry them through the parser as marked strings.
+* They stop after the first value. A text is therefore parsed inside an array that also holds the
+  text's hash, and the hash comes out in its place only if nothing followed the object.
+* They respell numbers, so that ``1.50`` would read as ``1.5``. The few texts with such numbers
+  carry them through the VARIANT parser as marked strings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-from lakeward.functions.sql import any_of, literal, replaced
+from lakeward.functions.sql import any_of, field, identifier, let, literal, replaced
 
 WHITE_SPACE = " \t\n\r"
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+TEXT, TEXT_MAP, VARIANT_MAP = "string", "map<string,string>", "map<string,variant>"
 
 _MARK = "number-6f1c0b7e52d94a38:"
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
@@ -23,43 +27,72 @@ _EXPONENT = r"[eE][+-]?\d++"
 _RESPELT = rf"(?:{_INTEGER}(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0|-?[1-9]\d{{38,}}+)"
 _VALUE_END = r"(?=\s*+[,\]}])"
 _UP_TO_NEXT_RESPELT = rf'(?:{STRING_TOKEN}|[^"\d-]++|(?!{_RESPELT}{_VALUE_END})[\d.eE+-]++)*+'
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNumLen', '0', 'columnNameOfCorruptRecord', 'flawed')"""
 
 
 def keep_last_of_repeated_names(spark: SparkSession) -> None:
-    """Make the session's JSON parser accept a repeated name, which standard JSON allows."""
+    """Make the session's VARIANT parser accept a repeated name, which standard JSON allows."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def needs_marks(text: str) -> str:
-    """Whether the text may hold a number that the parser would spell differently.
+def _struct_type(members: Mapping[str, str]) -> str:
+    typed = (f"{identifier(name)}: {kind}" for name, kind in {**members, "seal": TEXT}.items())
+    return f"struct<{', '.join(typed)}>"
+
 
-    Compact messages of strings, objects and nulls are ruled out by cheap searches first.
+def read_plain(text: str, members: Mapping[str, str]) -> str:
+    """The ``members`` of a plain object as a struct; null if the text needs a closer look.
+
+    Plain means valid, with every member of its expected kind, no name twice in a map, and no
+    bare number, which the parser is told to refuse.
     """
-    loose = [f"contains({text}, {literal(space + ':')})" for space in WHITE_SPACE]
-    suspect = any_of([f"{text} RLIKE " + literal('":[^"{n]'), *loose])
+    seal = """'{"seal":"', _seal, '"}'"""
+    sealed = f"""concat('{{"parts":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    schema = f"parts array<{_struct_type(members)}>, flawed string"
+    maps = (field("_read.parts[1]", name) for name, kind in members.items() if kind == TEXT_MAP)
+    repeats = any_of(f"array_size(array_distinct(map_keys({m}))) < size({m})" for m in maps)
+    plain = f"""_read.flawed IS NULL AND size(_read.parts) = 3
+        AND _read.parts[0].seal = _seal AND _read.parts[2].seal = _seal AND {repeats} IS NOT TRUE"""
+    read = f"from_json({sealed}, {literal(schema)}, {_STRICT})"
+    checked = let("_read", read, f"IF({plain}, _read.parts[1], NULL)")
+    return let("_seal", f"string(xxhash64({text}))", checked)
+
+
+def read_any(text: str, marked: str, members: Mapping[str, str]) -> str:
+    """As ``read_plain``, for any standard JSON object. A member of another kind gives null."""
+    is_object = f"startswith(trim(LEADING {literal(WHITE_SPACE)} FROM {text}), '{{')"
+    is_whole = f"try_variant_get(_document, '$[1]', 'bigint') = xxhash64({text})"
+    values = at("_document", as_type=_struct_type(members))
+    # In the struct's own JSON, a number is a whole string or sits escaped inside a nested text.
+    restored = replaced(f"to_json({values})", rf'(?:\\")?{_MARK}([\d.eE+-]++)(?:\\")?', "$1")
+    values = f"IF({marked}, from_json({restored}, {literal(_struct_type(members))}), {values})"
+    return let("_document", parsed(text, marked), f"IF({is_whole} AND {is_object}, {values}, NULL)")
+
+
+def needs_marks(text: str) -> str:
+    """Whether the text may hold a number that a parser would spell differently."""
     number = rf"[:,\[]\s*+{_RESPELT}{_VALUE_END}"
-    return f"({suspect} AND {text} RLIKE {literal(number)})"
+    return f"({text} RLIKE {literal(number)})"
 
 
 def parsed(text: str, marked: str) -> str:
-    """The document of a text that is exactly one standard JSON object, else null."""
+    """A text as a VARIANT document for ``at``, with its numbers marked if ``marked`` holds."""
     with_marks = replaced(text, rf"(?s)\G({_UP_TO_NEXT_RESPELT})({_RESPELT})", f'$1"{_MARK}$2"')
-    seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', IF({marked}, {with_marks}, {text}), ',', {seal}, ']'))"
-    is_object = f"startswith(trim(LEADING {literal(WHITE_SPACE)} FROM {text}), '{{')"
-    return f"IF(try_variant_get({sealed}, '$[1]', 'bigint') = {seal} AND {is_object}, {sealed}, NULL)"
+    content = f"IF({marked}, {with_marks}, {text})"
+    return f"try_parse_json(concat('[', {content}, ',', xxhash64({text}), ']'))"
 
 
 def at(document: str, *names: str, as_type: str = "variant") -> str:
     """The value below the member ``names``; null if it is absent or of another kind."""
     path = "$[0]" + "".join(f'["{name}"]' for name in names)
-    return f"try_variant_get({document}, {literal(path)}, '{as_type}')"
+    return f"try_variant_get({document}, {literal(path)}, {literal(as_type)})"
 
 
 def unmarked(text: str) -> str:
     """Text taken from a document, with its numbers as the source spelt them."""
-    restored = replaced(text, rf'"?{_MARK}([\d.eE+-]++)"?', "$1")
-    return f"IF(contains({text}, '{_MARK}'), {restored}, {text})"
+    restored = replaced("_taken", rf'"?{_MARK}([\d.eE+-]++)"?', "$1")
+    return let("_taken", text, f"IF(contains(_taken, '{_MARK}'), {restored}, _taken)")
 
 
 def value_text(value: str) -> str:
@@ -72,6 +105,6 @@ def written(value: str) -> str:
     null_member = f"{STRING_TOKEN}:null"
     removable = rf",{null_member}|(?<=\{{)(?:{null_member},?)++"
     kept = rf'(?:(?!{removable})(?:{STRING_TOKEN}|,|[^",]++))*+'
-    compact = f"to_json({value})"
-    without_nulls = replaced(compact, rf"(?s)\G({kept})(?:{removable}|\z)", "$1")
-    return unmarked(f"IF(contains({compact}, ':null'), {without_nulls}, {compact})")
+    cleaned = replaced("_json", rf"(?s)\G({kept})(?:{removable}|\z)", "$1")
+    without_nulls = f"IF(contains(_json, ':null'), {cleaned}, _json)"
+    return unmarked(let("_json", f"to_json({value})", without_nulls))

@@ -46,6 +46,14 @@ def struct_of(values: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(pairs)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however it is used.
+
+    SQL has no local variables, but a fold over nothing hands its start value to its last step.
+    """
+    return f"aggregate(array(), {value}, ({name}, _none) -> {name}, {name} -> {body})"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 

@@ -39,8 +39,7 @@ def split_feed(
     spark = messages.sparkSession
     rows = {f"row_{index}": feed.topic for index, feed in enumerate(feeds)}
     shared = [*MESSAGE_ID, "appended_at", "image_no", "row_kind"]
-    judged = changelog.judge_messages(parse_envelopes(messages), feeds)
-    images = changelog.per_image(judged, "verdict", *rows).where("verdict IS NOT NULL")
+    images = changelog.per_image(changelog.judge_messages(parse_envelopes(messages), feeds))
     lettered = with_letters(images, feeds).select(
         *shared, *rows, "verdict", "op", "target_table", "letter"
     )

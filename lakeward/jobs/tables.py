@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.folders import Scratch
@@ -14,10 +15,39 @@ from lakeward.operators.frames import derive, top_per_key, union_all
 from lakeward.operators.merge import key_columns, keyed, named_keys, packed
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog
-from lakeward.sinks.tables import KeyedTable
+from lakeward.sinks.tables import KeyedTable, ParquetTable
 from lakeward.spec import TableSpec
 
 
+@dataclass(frozen=True)
+class CreateTable:
+    """Create a Parquet table.
+
+    Attributes:
+        path: The folder of the new table.
+        spec: Its definition.
+        initial: Parquet data that the table starts as. The data itself is never changed.
+    """
+
+    path: str
+    spec: TableSpec
+    initial: str | None = None
+
+    def run(self, spark: SparkSession) -> None:
+        ParquetTable.create(spark, self.path, self.spec, self.initial)
+
+
+@dataclass(frozen=True)
+class CompactTable:
+    """Fold all commits of a Parquet table into one, and print the folders that it no longer reads."""
+
+    table: ParquetTable
+
+    def run(self, spark: SparkSession) -> None:
+        self.table.compact(force=True)
+        print(*self.table.superseded_folders(), sep="\n")
+
+
 def merge_daily(changes: DataFrame, table: KeyedTable, scratch: Scratch) -> DataFrame:
     """Commit changes once per day of ``appended_at``, and report each day's effect per partition.
 

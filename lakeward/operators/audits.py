@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import decoding
 from lakeward.functions.cipher import BLOCK_BYTES, FieldCipher, from_base64
-from lakeward.functions.sql import first_of, identifier, literal, literals, struct_of
+from lakeward.functions.sql import first_of, identifier, let, literal, literals, struct_of
 from lakeward.operators import changelog
 from lakeward.operators.changelog import ACCEPTED, SKIPPED, Feed, by_topic
 from lakeward.operators.frames import derive, union_all
@@ -35,39 +35,26 @@ def schema_drift(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def decode_error_profile(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Per column of every table, how many values were seen and how many could not be read."""
-
-    def judged_values(side: str) -> str:
-        def of_feed(index: int, feed: Feed) -> str:
-            image = f"{side}_image"
-            failed = decoding.failures(feed.spec, image, f"{side}_tree", f"{side}_row_{index}")
-            values = (
-                struct_of(
-                    {
-                        "column_name": literal(column),
-                        "seen": f"{decoding.member_text(image, member)} IS NOT NULL",
-                        "failed": failed[column],
-                    }
-                )
-                for column, member in feed.spec.members.items()
-            )
-            return f"array({', '.join(values)})"
-
-        return f"IF({side}_image IS NULL, NULL, {by_topic(feeds, of_feed)})"
-
-    typed = derive(
-        changelog.type_messages(parsed, feeds),
-        old_cells=judged_values("old"),
-        new_cells=judged_values("new"),
-    )
-    cells = changelog.per_image(typed, "cells").selectExpr("topic", "appended_at", "inline(cells)")
+    """Per column of every table, how many values were sent and how many could not be read."""
+
+    def judged_values(_: int, feed: Feed) -> str:
+        cells = []
+        for column, member in feed.spec.members.items():
+            text = decoding.member_text("_side.image", member)
+            value = decoding.typed_column(feed.spec, column, "_text", "_side.tree")
+            failed = let("_text", text, f"IF(_text IS NULL, NULL, {value} IS NULL)")
+            cells.append(struct_of({"column_name": literal(column), "failed": failed}))
+        return struct_of({"cells": f"array({', '.join(cells)})"})
+
+    sides = changelog.per_side(changelog.of_feeds(parsed, feeds), by_topic(feeds, judged_values), feeds)
+    cells = changelog.per_image(sides).selectExpr("topic", "appended_at", "inline(cells)")
     pairs = ", ".join(f"({literals([f.topic, column])})" for f in feeds for column in f.spec.columns)
     all_columns = parsed.sparkSession.sql(f"VALUES {pairs} AS known(topic, column_name)")
     return (
         union_all([cells, all_columns])
         .groupBy("topic", "column_name")
         .agg(
-            F.expr("count_if(seen) AS values_seen"),
+            F.expr("count(failed) AS values_seen"),
             F.expr("count_if(failed) AS failures"),
             F.expr("min(IF(failed, appended_at, NULL)) AS first_failure"),
         )
@@ -76,8 +63,8 @@ def decode_error_profile(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def daily_ledger(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every message of each day under one fate. Of two rejects, the update's new half counts."""
-    fate = f"""coalesce(nullif(new_verdict, '{ACCEPTED}'), old_verdict, new_verdict, '{SKIPPED}')"""
-    applied = f"IF(op = 'D', old_verdict, new_verdict) = '{ACCEPTED}'"
+    fate = f"""coalesce(nullif(new.verdict, '{ACCEPTED}'), old.verdict, new.verdict, '{SKIPPED}')"""
+    applied = f"IF(op = 'D', old.verdict, new.verdict) = '{ACCEPTED}'"
     return (
         derive(changelog.judge_messages(parsed, feeds), feed_day="date(appended_at)", fate=fate)
         .groupBy("topic", "feed_day", "fate")

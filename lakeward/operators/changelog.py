@@ -2,7 +2,7 @@
 
 A changelog row is one image of a message, tagged in ``row_kind``: ``+I`` for an insert, ``-U``
 and ``+U`` for the old and new half of an update, ``-D`` for a delete. Both halves are typed and
-judged side by side, in ``old_`` and ``new_`` columns, before they become rows. Rules that span
+judged side by side, as the structs ``old`` and ``new``, before they become rows. Rules that span
 an update therefore need no shuffle, and neither does anything else here.
 """
 
@@ -12,13 +12,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeward.functions import decoding
+from lakeward.functions import decoding, documents
 from lakeward.functions.cipher import Rekey
-from lakeward.functions.sql import any_of, fields, first_of, joined_text, literal, literals
+from lakeward.functions.sql import (
+    any_of,
+    fields,
+    first_of,
+    joined_text,
+    let,
+    literal,
+    literals,
+    struct_of,
+)
 from lakeward.operators import envelopes
 from lakeward.operators.envelopes import AFTER_IMAGE, BEFORE_IMAGE, INSERT_IMAGE
-from lakeward.operators.frames import derive, fence
+from lakeward.operators.frames import derive, unpack
 from lakeward.spec import TableSpec
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
@@ -48,8 +58,6 @@ BY_POSITION, BY_NAME = COMPLETENESS_RULES = ("by_position", "by_name")
 TAKES_EFFECT = f"(verdict = '{ACCEPTED}' AND row_kind != '-U')"
 REJECTED = f"verdict NOT IN ('{ACCEPTED}', '{SKIPPED}')"
 
-_SIDES = ("old", "new")
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -72,73 +80,64 @@ def by_topic(feeds: Sequence[Feed], expression: Callable[[int, Feed], str]) -> s
     return f"CASE topic {' '.join(branches)} END"
 
 
-def with_images(parsed: DataFrame) -> DataFrame:
-    """Add ``op`` and, for the old and the new side, its ``kind``, ``image`` and ``tree``."""
-
-    def old(read: Callable[[str], str]) -> str:
-        return f"IF(op IN ('U', 'D'), {read(BEFORE_IMAGE)}, NULL)"
+def per_side(parsed: DataFrame, describe: str, feeds: Sequence[Feed] = ()) -> DataFrame:
+    """Add ``op``, and the structs ``old`` and ``new`` for the sides that the operation has.
 
-    def new(read: Callable[[str], str]) -> str:
-        return f"CASE op WHEN 'I' THEN {read(INSERT_IMAGE)} WHEN 'U' THEN {read(AFTER_IMAGE)} END"
-
-    return derive(
-        derive(parsed, op=envelopes.member("OP")),
-        old_kind="CASE op WHEN 'U' THEN '-U' WHEN 'D' THEN '-D' END",
-        new_kind="CASE op WHEN 'U' THEN '+U' WHEN 'I' THEN '+I' END",
-        old_image=old(envelopes.image),
-        new_image=new(envelopes.image),
-        old_tree=old(envelopes.tree),
-        new_tree=new(envelopes.tree),
-    )
+    ``describe`` makes such a struct from ``_side``, which has the fields ``image_no``,
+    ``row_kind``, ``image`` and, for those ``feeds`` that have nested columns, ``tree``.
+    """
+    op = envelopes.member("OP")
+    nested = [feed.topic for feed in feeds if feed.spec.comparable != feed.spec.columns]
 
+    def side(image_no: int, kind: str, member: str) -> str:
+        values = {"image_no": str(image_no), "row_kind": literal(kind)}
+        tree = documents.at("_document", member)
+        return struct_of({**values, "image": envelopes.image(member), "tree": tree})
 
-def per_image(messages: DataFrame, *columns: str) -> DataFrame:
-    """Two rows per message, with ``image_no``, ``row_kind`` and each side's ``columns``."""
-    old = ", ".join(["0", *(f"old_{name}" for name in ("kind", *columns))])
-    new = ", ".join(["IF(op = 'U', 1, 0)", *(f"new_{name}" for name in ("kind", *columns))])
-    shared = [name for name in messages.columns if not name.startswith(("old_", "new_"))]
-    names = ", ".join(["image_no", "row_kind", *columns])
-    return messages.selectExpr(*shared, f"stack(2, {old}, {new}) AS ({names})")
+    sides = f"""CASE {op} WHEN 'I' THEN array(NULL, {side(0, "+I", INSERT_IMAGE)})
+        WHEN 'U' THEN array({side(0, "-U", BEFORE_IMAGE)}, {side(1, "+U", AFTER_IMAGE)})
+        WHEN 'D' THEN array({side(0, "-D", BEFORE_IMAGE)}, NULL) END"""
+    document = "CAST(NULL AS VARIANT)"
+    if nested:
+        document = f"IF(topic IN ({literals(nested)}), {envelopes.DOCUMENT}, NULL)"
+    described = f"transform({sides}, _side -> IF(_side IS NULL, NULL, {describe}))"
+    both = struct_of({"op": op, "old": "_sides[0]", "new": "_sides[1]"})
+    return unpack(parsed, let("_sides", let("_document", document, described), both))
 
 
-def expand_changelog(parsed: DataFrame) -> DataFrame:
-    """One row per image that the operation calls for; ``image`` is null if it is missing."""
-    return per_image(with_images(parsed), "image").where("row_kind IS NOT NULL")
+def per_image(messages: DataFrame, keep_sideless: bool = False) -> DataFrame:
+    """One row per side, with its fields as columns; optionally one of nulls where there is none."""
+    sideless = "old IS NULL AND new IS NULL" if keep_sideless else "false"
+    sides = messages.selectExpr("*", f"stack(2, old, {sideless}, new, false) AS (side, sideless)")
+    kept = sides.where("side IS NOT NULL OR sideless")
+    return kept.select("*", "side.*").drop("old", "new", "side", "sideless")
 
 
-def type_messages(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Rekey both images and type them into ``old_row_<i>`` and ``new_row_<i>`` for feed ``i``."""
-    messages = with_images(of_feeds(parsed, feeds))
-    images, rows = {}, {}
-    for side in _SIDES:
-        image = f"{side}_image"
-        images[image] = by_topic(feeds, lambda _, feed: feed.rekey.image(image))
-        for index, feed in enumerate(feeds):
-            row = decoding.typed_row(feed.spec, image, f"{side}_tree")
-            applies = f"topic = {literal(feed.topic)} AND {image} IS NOT NULL"
-            rows[f"{side}_row_{index}"] = f"IF({applies}, {row}, NULL)"
-    return fence(derive(derive(messages, **images), **rows), *rows)
+def _side_with(**values: str) -> str:
+    return struct_of({"image_no": "_side.image_no", "row_kind": "_side.row_kind", **values})
 
 
-def undecodable(spec: TableSpec, image: str, tree: str, row: str) -> str:
-    """Whether an image is missing or holds a value that its column cannot take."""
-    return any_of([f"{image} IS NULL", *decoding.failures(spec, image, tree, row).values()])
+def expand_changelog(parsed: DataFrame) -> DataFrame:
+    """One row per image that the operation calls for; ``image`` is null if it is missing."""
+    return per_image(per_side(parsed, _side_with(image="_side.image")))
 
 
 def decode_changes(parsed: DataFrame, feed: Feed) -> DataFrame:
     """One row per image with its typed ``row``, which is null if the image cannot be decoded."""
-    rows = {}
-    for side in _SIDES:
-        failed = undecodable(feed.spec, f"{side}_image", f"{side}_tree", f"{side}_row_0")
-        rows[f"{side}_row"] = f"IF({failed}, NULL, {side}_row_0)"
-    typed = derive(type_messages(parsed, [feed]), **rows)
-    return per_image(typed, "row").where("row_kind IS NOT NULL")
+    described = _when_decoded(feed, _side_with(row="_row"))
+    return per_image(per_side(of_feeds(parsed, [feed]), described, [feed]))
+
+
+def _when_decoded(feed: Feed, then: str) -> str:
+    """``then``, with the side's rekeyed image as ``_image`` and its typed row as ``_row``."""
+    row = decoding.typed_row(feed.spec, "_image", "_side.tree")
+    return let("_image", feed.rekey.image("_side.image"), let("_row", row, then))
 
 
 def verdict(
     spec: TableSpec, kind: str, image: str, row: str, completeness: str = BY_POSITION
 ) -> str:
-    """The verdict on a decoded image.
+    """The verdict on an image and its typed row.
 
     By position, an update's new half or a delete with n members must fill the table's first n
     columns. That passes a bare key and refuses a full row with a null in the middle. By name, an
@@ -146,7 +145,10 @@ def verdict(
     """
     nulls = [f"{value} IS NULL" for value in fields(row, spec.columns)]
     null_key = any_of(f"{value} IS NULL" for value in fields(row, spec.key))
-    rules = [(NO_FIRST_COLUMN, f"{kind} IN ('+I', '-U') AND {nulls[0]}")]
+    rules = [
+        (DECODE_ERROR, f"{row} IS NULL"),
+        (NO_FIRST_COLUMN, f"{kind} IN ('+I', '-U') AND {nulls[0]}"),
+    ]
     if completeness == BY_POSITION:
         count = decoding.member_count(image)
         first_null = f"array_position(array({', '.join(nulls)}, true), true)"
@@ -165,67 +167,55 @@ def verdict(
 def judge_messages(
     parsed: DataFrame, feeds: Sequence[Feed], completeness: str = BY_POSITION
 ) -> DataFrame:
-    """Add ``old_verdict`` and ``new_verdict`` to the columns of ``type_messages``.
+    """Give each side of a message its ``verdict`` and, for feed ``i``, its typed ``row_<i>``.
 
-    A fault of the message as a whole is its ``old_verdict``. A verdict is null where there is
-    nothing to judge: a side that the operation lacks, a null payload, or the new half of an
-    update whose old half cannot be decoded.
+    A fault of the message as a whole is the verdict of an ``old`` side without ``row_kind``. A
+    null payload has no sides, and an update whose old half cannot be decoded has no ``new`` one.
     """
+    no_rows = {f"row_{index}": "NULL" for index in range(len(feeds))}
 
-    def side_verdict(side: str) -> str:
-        def of_feed(index: int, feed: Feed) -> str:
-            image, row = f"{side}_image", f"{side}_row_{index}"
-            failed = undecodable(feed.spec, image, f"{side}_tree", row)
-            judged = verdict(feed.spec, f"{side}_kind", image, row, completeness)
-            return f"IF({failed}, '{DECODE_ERROR}', {judged})"
-
-        return f"IF({side}_kind IS NULL, NULL, {by_topic(feeds, of_feed)})"
+    def of_feed(index: int, feed: Feed) -> str:
+        judged = verdict(feed.spec, "_side.row_kind", "_image", "_row", completeness)
+        return _when_decoded(feed, _side_with(verdict=judged, **no_rows | {f"row_{index}": "_row"}))
 
-    faults = [
-        (MALFORMED, "status = 'malformed'"),
-        (MISSING_OP, "status IS NOT NULL AND op IS NULL"),
-        (UNKNOWN_OP, "op NOT IN ('I', 'U', 'D')"),
-    ]
-    judged = derive(
-        type_messages(parsed, feeds),
-        old_verdict=first_of(faults, otherwise=side_verdict("old")),
-        new_verdict=side_verdict("new"),
+    faults = [(MALFORMED, "status = 'malformed'"), (MISSING_OP, "op IS NULL")]
+    fault = {"image_no": "0", "row_kind": "NULL", "verdict": first_of(faults, literal(UNKNOWN_OP))}
+    faulty = "status IS NOT NULL AND old IS NULL AND new IS NULL"
+    return derive(
+        per_side(of_feeds(parsed, feeds), by_topic(feeds, of_feed), feeds),
+        old=f"IF({faulty}, {struct_of(fault | no_rows)}, old)",
+        new=f"IF(old.verdict = '{DECODE_ERROR}', NULL, new)",
     )
-    judged = fence(judged, "old_verdict", "new_verdict")
-    return derive(judged, new_verdict=f"IF(old_verdict = '{DECODE_ERROR}', NULL, new_verdict)")
 
 
 def validate_feeds(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per verdict over several feeds, with the typed key as text in ``row_key``."""
-
-    def row_key(side: str) -> str:
-        return by_topic(feeds, lambda i, f: joined_text(fields(f"{side}_row_{i}", f.spec.key)))
-
-    keys = {f"{side}_row_key": row_key(side) for side in _SIDES}
-    judged = derive(judge_messages(parsed, feeds), **keys)
-    return per_image(judged, "verdict", "row_key").where("verdict IS NOT NULL")
+    row_key = by_topic(feeds, lambda index, feed: joined_text(fields(f"row_{index}", feed.spec.key)))
+    return derive(per_image(judge_messages(parsed, feeds)), row_key=row_key)
 
 
 def moves_key(spec: TableSpec, index: int = 0) -> str:
     """Whether a judged message is an update that is accepted whole and changes the key."""
-    old, new = (fields(f"{side}_row_{index}", spec.key) for side in _SIDES)
+    old, new = (fields(f"{side}.row_{index}", spec.key) for side in ("old", "new"))
     differs = any_of(f"{before} != {after}" for before, after in zip(old, new))
-    return f"(old_verdict = '{ACCEPTED}' AND new_verdict = '{ACCEPTED}' AND {differs})"
+    return f"(old.verdict = '{ACCEPTED}' AND new.verdict = '{ACCEPTED}' AND {differs})"
 
 
 def deleting_old_keys(judged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Turn the old half of a key-changing update into a delete, so that no old row stays."""
     moves = by_topic(feeds, lambda index, feed: moves_key(feed.spec, index))
-    return derive(judged, old_kind=f"IF({moves}, '-D', old_kind)")
+    kind = F.expr(f"IF({moves}, '-D', old.row_kind)")
+    return judged.withColumn("old", F.col("old").withField("row_kind", kind))
 
 
 def validate_changes(
     parsed: DataFrame, feed: Feed, completeness: str = BY_POSITION, delete_old_keys: bool = False
 ) -> DataFrame:
-    """One row per verdict in one feed, with ``image``, typed ``row`` and arrival ``position``."""
+    """One row per verdict in one feed: its ``image`` as sent, ``row`` and arrival ``position``."""
     judged = judge_messages(parsed, [feed], completeness)
     if delete_old_keys:
         judged = deleting_old_keys(judged, [feed])
-    judged = derive(judged, position=envelopes.ARRIVAL_ORDER)
-    changelog = per_image(judged, "verdict", "image", "row_0").withColumnRenamed("row_0", "row")
-    return changelog.where("verdict IS NOT NULL")
+    image = f"""CASE row_kind WHEN '+I' THEN {envelopes.image(INSERT_IMAGE)}
+        WHEN '+U' THEN {envelopes.image(AFTER_IMAGE)} ELSE {envelopes.image(BEFORE_IMAGE)} END"""
+    changes = per_image(judged).withColumnRenamed("row_0", "row")
+    return derive(changes, image=image, position=envelopes.ARRIVAL_ORDER)

@@ -1,8 +1,9 @@
 """Group unsalvageable payloads by the damage that they share.
 
-A payload's signature is what remains of it once its content is masked and every well-formed
-member is cancelled. Messages cut off inside a nested value all leave the same few characters,
-whichever table and row they were about, so grouping them is a plain aggregation.
+A payload's skeleton is what remains once its content is masked and every well-formed member is
+cancelled. It starts with the objects that were still open at the first flaw, followed by the flaw.
+Messages cut off inside an image all leave the same few characters, whichever table and row they
+were about, so grouping them is a plain aggregation and no two payloads are ever compared.
 """
 
 from __future__ import annotations
@@ -10,63 +11,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.sql import first_of, literal, replaced
-from lakeward.operators.envelopes import parse_envelopes
-from lakeward.operators.frames import derive, fence
+from lakeward.functions.sql import first_of, let, literal, replaced, struct_of
+from lakeward.operators.envelopes import HEADER, parse_envelopes
+from lakeward.operators.frames import unpack
 
 _SOUND_TEXT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_VALUE = r"(?:[a9]|\"\"|\{\}|\[\])"
+_VALUE = r'(?:[a9]|""|\{\}|\[\])'
 _CANCEL_SOUND_PARTS = (
     (rf'(?<=\{{)(?:"":{_VALUE},)++', ""),
     (rf'\{{"":{_VALUE}\}}', "{}"),
     (rf"(?<=\[)(?:{_VALUE},)++", ""),
     (rf"\[{_VALUE}\]", "[]"),
 )
-# Strings become "", words a, numbers 9 and unprintable characters ?. An envelope nests 3 deep.
-_SIGNATURE_STEPS = (
+# Strings become "", words a, other values 9 and unprintable characters ?. Envelopes nest 3 deep.
+_SKELETON_STEPS = (
     (rf'\G([^"]*+"){_SOUND_TEXT}("?)', "$1$2"),
     (r'(?<!")\s++|(?<="")\s++', ""),
     (r"[\p{C}�]++", "?"),
+    (r"\b(?:null|true|false)\b|-?\b\d[\d.]*+", "9"),
     (r"\p{L}[\p{L}\p{N}]*+", "a"),
-    (r"-?\d[\d.]*+", "9"),
     *_CANCEL_SOUND_PARTS * 3,
 )
 
-# The kinds of damage, by the first pattern that is found in the signature.
+# The kinds of damage. The first pattern that fits the start of a skeleton decides, and its group
+# is the signature. What follows is ignored, because one stray quote garbles all the rest.
+_OPEN = r'(?:\{"":|\[)*+'
 _KINDS = (
-    ("blank", r"\A\z"),
-    ("binary junk", r"\A\?"),
-    ("JSON, but no object", r'\A(?:9|""|\[\])\z'),
-    ("plain text", r'\A[^"]*\z'),
-    ("text after the object", r"\A\{\}"),
-    ("text before the object", r"\A[^{]"),
-    ("bad escape", r'\A(?:\{"":)+"\\'),
-    ("control character in a value", r'\A(?:\{"":)+"\?'),
-    ("quotes in a value", r'\A(?:\{"":)+""[^,}]|\A(?:\{"":)*\{[^"]'),
-    ("cut off", r"[^}]\z|\A\{[^}]*\{\}\z"),
+    ("blank", r"()\z"),
+    ("binary junk", r"(\?)"),
+    ("JSON, but no object", r'(9|""|\[\])\z'),
+    ("text after the object", r"(\{\})"),
+    ("plain text", r'([^{\["])[^"]*\z'),
+    ("text before the object", r"([^{\[])"),
+    ("cut off", rf'({_OPEN})(?:\{{?"?(?:"|\\a?)?|{_VALUE})\z'),
+    ("bad escape", rf'({_OPEN}\{{?"\\)'),
+    ("control character in a value", rf'({_OPEN}"\?)'),
+    ("quotes in a value", rf'({_OPEN})(?:""[^,}}]|\{{[^"])'),
+    ("other", rf'({_OPEN}\{{?"*.?)'),
 )
 
 
 def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
     """One row per kind of ``damage`` and ``signature`` among the payloads that ingest gives up on.
 
-    ``curable`` counts those that lax parsing or ``salvage_passes`` passes would have saved. Only
-    the signature up to its first flaw counts, because one stray quote garbles all that follows.
+    ``curable`` counts those that lax parsing or ``salvage_passes`` passes would have saved, and
+    ``example`` is the shortest of them all.
     """
-    malformed = parse_envelopes(messages).where("status = 'malformed'").select(*messages.columns)
-    signature = "payload"
-    for pattern, replacement in _SIGNATURE_STEPS:
-        signature = replaced(signature, pattern, replacement)
-    signed = derive(parse_envelopes(malformed, salvage_passes, lax=True), signature=signature)
-    kinds = [(kind, f"signature RLIKE {literal(pattern)}") for kind, pattern in _KINDS]
-    literal_value = ("JSON, but no object", "trim(payload) IN ('null', 'true', 'false')")
-    up_to_flaw = replaced("signature", r'(?s)\A((?:\{"":|\[)++(?:\{|"{0,2}).).+', "$1…")
+    parsed = parse_envelopes(messages, keep=HEADER)
+    malformed = parsed.where("status = 'malformed'").select(*messages.columns)
+    skeleton = "payload"
+    for pattern, replacement in _SKELETON_STEPS:
+        skeleton = replaced(skeleton, pattern, replacement)
+    patterns = {kind: literal(rf"(?s)\A{pattern}") for kind, pattern in _KINDS}
+    signatures = (
+        f"WHEN _skeleton RLIKE {pattern} THEN regexp_extract(_skeleton, {pattern}, 1)"
+        for pattern in patterns.values()
+    )
+    diagnosis = {
+        "damage": first_of((kind, f"_skeleton RLIKE {pattern}") for kind, pattern in patterns.items()),
+        "signature": f"CASE {' '.join(signatures)} END",
+    }
+    retried = parse_envelopes(malformed, salvage_passes, lax=True, keep=HEADER)
     return (
-        derive(
-            fence(signed, "signature"),
-            damage=first_of([literal_value, *kinds], "'other'"),
-            signature=up_to_flaw,
-        )
+        unpack(retried, let("_skeleton", skeleton, struct_of(diagnosis)))
         .groupBy("damage", "signature")
         .agg(
             F.expr("count(1) AS messages"),

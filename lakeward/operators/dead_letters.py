@@ -11,13 +11,9 @@ from lakeward.folders import Scratch
 from lakeward.functions.sql import literal
 from lakeward.operators import envelopes
 from lakeward.operators.changelog import INCOMPLETE, MALFORMED, REJECTED, Feed, by_topic
-from lakeward.operators.envelopes import MESSAGE_ID
+from lakeward.operators.envelopes import MESSAGE_ID, REASON_MEMBER, TABLE_MEMBER
 from lakeward.operators.frames import derive, top_per_key
 
-# The members that a dead letter has on top of its envelope.
-REASON_MEMBER = "errorInfo"
-TABLE_MEMBER = "tableLoader"
-
 
 def with_letters(changelog: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``target_table`` and the text of the ``letter`` to the rejected rows of a changelog.

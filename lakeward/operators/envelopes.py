@@ -14,34 +14,40 @@ from pyspark.sql import DataFrame
 from lakeward.functions import documents
 from lakeward.functions.cipher import Rekey
 from lakeward.functions.decoding import counter, whole_second
+from lakeward.functions.documents import TEXT, TEXT_MAP, VARIANT_MAP
 from lakeward.functions.salvage import salvaged, standardised
-from lakeward.functions.sql import literal, literals, micros
-from lakeward.operators.frames import derive, fence
+from lakeward.functions.sql import field, let, literal, literals, micros, struct_of
+from lakeward.operators.frames import unpack
 
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
-# The envelope members that hold row images.
+# The envelope members that the jobs read. A dead letter also has a reason and a table, and may
+# have a delete's old image under ``Delete``.
+HEADER_MEMBERS = ("OP", "TABLE", "OP_SCN", "TRANSACTION_ID", "SEQ_ID", "OP_TIME")
 INSERT_IMAGE, BEFORE_IMAGE, AFTER_IMAGE = IMAGE_MEMBERS = ("columnInfo", "Before", "After")
+REASON_MEMBER, TABLE_MEMBER, DELETE_IMAGE = "errorInfo", "tableLoader", "Delete"
 
-_MEMBERS = documents.at("envelope", as_type="map<string,variant>")
+# What ``parse_envelopes`` can be asked to keep of each envelope.
+HEADER = dict.fromkeys(HEADER_MEMBERS, TEXT)
+CHANGE = HEADER | dict.fromkeys(IMAGE_MEMBERS, TEXT_MAP)
+LETTER = CHANGE | {REASON_MEMBER: TEXT, TABLE_MEMBER: TEXT, DELETE_IMAGE: TEXT_MAP}
+
+# The whole envelope, parsed anew from its text, for rewriting it or reading nested values.
+DOCUMENT = documents.parsed("text", "marked")
+_MEMBERS = documents.at(DOCUMENT, as_type=VARIANT_MAP)
+
+# Attempts at a payload are numbered; salvage passes count from 1.
+_AS_IT_IS, _AS_LAX_JSON = 0, -1
 
 
 def member(name: str) -> str:
     """An envelope member as unchanged text; null if it is absent or a JSON null."""
-    text = documents.at("envelope", name, as_type="string")
-    return f"IF(marked, {documents.unmarked(text)}, {text})"
+    return field("envelope", name)
 
 
 def image(name: str) -> str:
     """A row image as a map from member name to text; null unless it is a JSON object."""
-    texts = documents.at("envelope", name, as_type="map<string,string>")
-    restored = f"transform_values({texts}, (_name, _text) -> {documents.unmarked('_text')})"
-    return f"IF(marked, {restored}, {texts})"
-
-
-def tree(name: str) -> str:
-    """An envelope member as a VARIANT."""
-    return documents.at("envelope", name)
+    return field("envelope", name)
 
 
 COMMIT_NUMBER = counter(member("OP_SCN"))
@@ -57,52 +63,51 @@ SOURCE_ORDER = (
 ORDERS = {"arrival": ARRIVAL_ORDER, "offset": OFFSET_ORDER, "source": SOURCE_ORDER}
 
 
-def parse_envelopes(messages: DataFrame, salvage_passes: int = 1, lax: bool = False) -> DataFrame:
-    """Parse every payload once, and give those that fail further attempts.
+def parse_envelopes(
+    messages: DataFrame, salvage_passes: int = 1, lax: bool = False, keep: Mapping[str, str] = CHANGE
+) -> DataFrame:
+    """Parse every payload, and give those that fail further attempts.
 
     With ``lax``, a payload is first retried as lax JSON, which loses nothing. Then come up to
     ``salvage_passes`` lossy passes, each on the result of the one before.
 
     Adds ``status`` (``valid``, ``lax``, ``repaired``, ``malformed``, or null for a null payload),
     ``passes`` (the salvage pass that succeeded), ``text`` (what was parsed in the end, else the
-    payload), and ``envelope`` and ``marked``, which ``member`` and ``image`` read.
+    payload), ``marked`` (see ``documents``) and ``envelope``, a struct of the members in ``keep``.
     """
     if salvage_passes < 0:
         raise ValueError("salvage_passes must not be negative")
     documents.keep_last_of_repeated_names(messages.sparkSession)
-    attempts = [("valid", "NULL", "payload")]
-    if lax:
-        attempts.append(("lax", "NULL", standardised("payload")))
-    for number in range(1, salvage_passes + 1):
-        attempts.append(("repaired", str(number), salvaged("text" if number > 1 else "payload")))
-
-    rows = derive(
-        messages,
-        envelope="CAST(NULL AS VARIANT)",
-        marked="false",
-        text="payload",
-        status="CAST(NULL AS STRING)",
-        passes="CAST(NULL AS INT)",
-    )
-    for status, passes, text in attempts:
-        rows = _while_unparsed(rows, text=text, status=literal(status), passes=passes)
-        rows = _while_unparsed(rows, marked=documents.needs_marks("text"))
-        rows = _while_unparsed(rows, envelope=documents.parsed("text", "marked"))
-    gave_up = "IF(payload IS NULL, NULL, 'malformed')"
-    rows = _while_unparsed(rows, text="payload", status=gave_up, passes="NULL")
-    return fence(rows, "envelope", "marked", "status")
-
-
-def _while_unparsed(rows: DataFrame, **columns: str) -> DataFrame:
-    kept = {name: f"IF(envelope IS NULL, {sql}, {name})" for name, sql in columns.items()}
-    return derive(rows, **kept)
+    texts = {_AS_IT_IS: "payload", **({_AS_LAX_JSON: standardised("payload")} if lax else {})}
+    numbers = ", ".join(map(str, [*texts, *range(1, salvage_passes + 1)]))
+    text = f"""CASE _number {" ".join(f"WHEN {number} THEN {sql}" for number, sql in texts.items())}
+        ELSE {salvaged("IF(_number = 1, payload, _last.text)")} END"""
+    status = f"CASE _number WHEN {_AS_IT_IS} THEN 'valid' WHEN {_AS_LAX_JSON} THEN 'lax' END"
+    read = documents.read_any("_text", "_marked", keep)
+    passes = "IF(_number > 0, _number, NULL)"
+    attempt = _parsed(f"nvl({status}, 'repaired')", read, "_text", "_marked", passes)
+    attempt = let("_text", text, let("_marked", documents.needs_marks("_text"), attempt))
+    plain = _parsed("'valid'", "_plain")
+    given_up = _parsed("IF(payload IS NULL, NULL, 'malformed')", "_plain")
+    careful = f"""aggregate(array({numbers}), {plain},
+        (_last, _number) -> IF(_last.envelope IS NULL, {attempt}, _last),
+        _last -> IF(_last.envelope IS NULL, {given_up}, _last))"""
+    either = f"IF(_plain IS NULL, {careful}, {plain})"
+    return unpack(messages, let("_plain", documents.read_plain("payload", keep), either))
+
+
+def _parsed(
+    status: str, envelope: str, text: str = "payload", marked: str = "false", passes: str = "NULL"
+) -> str:
+    values = {"status": status, "passes": f"int({passes})", "text": text, "marked": marked}
+    return struct_of({**values, "envelope": envelope})
 
 
 def members(rekey: Rekey = Rekey()) -> str:
     """The envelope as a map of VARIANT values, with the listed fields of its images rekeyed."""
     if not rekey.members:
         return _MEMBERS
-    values = "try_variant_get(_image, '$', 'map<string,variant>')"
+    values = f"try_variant_get(_image, '$', '{VARIANT_MAP}')"
     rekeyed = f"CAST({rekey.value('_name', documents.value_text('_value'))} AS VARIANT)"
     value = f"IF(_name IN ({literals(rekey.members)}), {rekeyed}, _value)"
     new_image = f"to_variant_object(transform_values({values}, (_name, _value) -> {value}))"
@@ -133,7 +138,7 @@ def as_json(
 
 def rewrite_envelopes(messages: DataFrame, rekey: Rekey, salvage_passes: int) -> DataFrame:
     """Replace each ``readable`` payload by its rekeyed envelope; the others stay as they are."""
-    return parse_envelopes(messages, salvage_passes).selectExpr(
+    return parse_envelopes(messages, salvage_passes, keep=HEADER).selectExpr(
         *MESSAGE_ID,
         "appended_at",
         "envelope IS NOT NULL AS readable",

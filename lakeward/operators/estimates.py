@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.sql import identifier, literal, micros
-from lakeward.operators.envelopes import SOURCE_TIME
-from lakeward.operators.frames import derive, fence, union_all
+from lakeward.operators.envelopes import HEADER, SOURCE_TIME, parse_envelopes
+from lakeward.operators.frames import derive, union_all
 
 # 2**14 registers give distinct counts a standard error below 1 percent.
 REGISTER_BITS = 14
@@ -56,12 +56,12 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def lag_percentiles(parsed: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def lag_percentiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Percentiles of the milliseconds from source commit to arrival, per topic and day."""
     lag = f"bigint(floor(({micros('appended_at')} - {micros(SOURCE_TIME)}) / 1000BD))"
     quantiles = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
     return (
-        fence(derive(parsed, lag_ms=lag), "lag_ms")
+        derive(parse_envelopes(messages, keep=HEADER), lag_ms=lag)
         .where("lag_ms IS NOT NULL")
         .groupBy("topic", F.expr("date(appended_at) AS feed_day"))
         .agg(

@@ -8,23 +8,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.sql import identifier
-
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the existing ones."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def fence(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep later filters on costly ``columns`` from being pushed below their computation.
+def unpack(rows: DataFrame, struct: str) -> DataFrame:
+    """Add the fields of a costly struct as columns, and compute it exactly once per row.
 
-    Catalyst pushes a filter through a projection by copying the projected expression into it,
-    which would parse a message once more per mention. It does not push through a generator.
+    Catalyst pushes a later filter through a projection by copying the projected expression into
+    it, which would parse a message once more per mention. It does not push through a generator.
     """
-    others = [identifier(name) for name in rows.columns if name not in columns]
-    listed = ", ".join(columns)
-    return rows.selectExpr(*others, f"stack(1, {listed}) AS ({listed})")
+    return rows.selectExpr("*", f"inline(array({struct}))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

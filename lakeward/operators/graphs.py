@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +12,13 @@ from lakeward.folders import Scratch
 from lakeward.functions.sql import field, fields, identifier, struct_of
 from lakeward.operators import envelopes
 from lakeward.operators.changelog import ACCEPTED, moves_key
-from lakeward.operators.frames import derive, fence, union_all
-from lakeward.operators.skew import along_timeline, salted_join, upcoming
+from lakeward.operators.frames import derive, union_all
+from lakeward.operators.skew import along_timeline, salted_join, slice_rows, upcoming
+from lakeward.session import ship_with_tasks
 from lakeward.spec import TableSpec
 
+ship_with_tasks(__name__)
+
 
 def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links ``(link, successor, value)`` without cycles, the last ``value`` and the ``hops``.
@@ -37,19 +43,15 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For edges ``(a, b)``, each ``vertex`` that has a neighbour, and a label for its ``component``.
+    """For edges ``(a, b)``, each ``vertex`` and a label for its ``component``.
 
     Every step merges each vertex into the neighbour, or itself, with the least hash, which shrinks
     the graph by a constant factor whatever its shape (randomised contraction; Bögeholz, Brand and
-    Todor, ICDE 2020).
+    Todor, ICDE 2020). The last steps would cost more to schedule than to compute, so what is left
+    once it fits into a slice is finished by one task.
     """
-
-    def simple(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        return ordered.distinct()
-
-    graph, merges = scratch.save(simple(edges)), []
-    while graph.count:
+    graph, merges = scratch.save(edges.distinct()), []
+    while not merges or graph.count > slice_rows(edges):
         rank = f"xxhash64({len(merges)}, {{}})".format
         ends = graph.rows.selectExpr(
             "explode(array(a, b)) AS vertex", f"IF({rank('a')} < {rank('b')}, a, b) AS lesser"
@@ -61,15 +63,32 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         for end, other in ("ab", "ba"):
             labels = merged.rows.selectExpr(f"vertex AS {end}", f"component AS new_{end}")
             pairs = salted_join(pairs, labels, [end], [other], longest=graph.count)
+        pairs = pairs.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         merges.append(merged)
-        graph = scratch.save(simple(pairs.selectExpr("new_a AS a", "new_b AS b")))
+        graph = scratch.save(pairs.where("a != b").distinct())
 
-    components = graph.rows.selectExpr("a AS vertex", "b AS component")
+    remainder = graph.rows.toDF("vertex", "component")
+    components = remainder.coalesce(1).mapInArrow(_union_find, remainder.schema)
     for merged in reversed(merges):
         later = components.selectExpr("vertex AS component", "component AS final")
         joined = salted_join(merged.rows, later, ["component"], ["vertex"], "left", merged.count)
         components = joined.selectExpr("vertex", "coalesce(final, component) AS component")
-    return components
+    return scratch.save(components).rows
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(vertex: Hashable) -> Hashable:
+        while parents.setdefault(vertex, vertex) != vertex:
+            parents[vertex] = vertex = parents[parents[vertex]]
+        return vertex
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
 
 
 def key_lineage(judged: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
@@ -83,8 +102,8 @@ def key_lineage(judged: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFra
             "partition_id",
             "msg_offset",
             f"{envelopes.ARRIVAL_ORDER} AS link",
-            f"{key_of('old_row_0')} AS old",
-            f"{key_of('new_row_0')} AS new",
+            f"{key_of('old.row_0')} AS old",
+            f"{key_of('new.row_0')} AS new",
         )
     )
     visits = moves.rows.selectExpr("link", "stack(2, old, true, new, false) AS (value, leaves)")
@@ -102,22 +121,17 @@ def key_lineage(judged: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFra
 def replay_groups(changelog: DataFrame, scratch: Scratch) -> DataFrame:
     """Group the transactions of ``validate_feeds`` so that no two groups touch the same row."""
     accepted = changelog.where(f"verdict = '{ACCEPTED}'")
-    named = fence(derive(accepted, vertex=envelopes.member("TRANSACTION_ID")), "vertex")
+    named = derive(accepted, vertex=envelopes.member("TRANSACTION_ID"))
     row = ["topic", "row_key"]
     touches = scratch.save(named.where("vertex IS NOT NULL").select("vertex", *row).distinct())
     # Linking each transaction to the first of its row connects as much as linking all pairs.
     hubs = touches.rows.groupBy(*row).agg(F.expr("min(vertex) AS hub"))
     edges = salted_join(touches.rows, hubs, row, ["vertex"], longest=touches.count)
     components = connected_components(edges.selectExpr("vertex AS a", "hub AS b"), scratch)
-    members = scratch.save(
-        touches.rows.select("vertex")
-        .distinct()
-        .join(components, "vertex", "left")
-        .selectExpr("vertex AS transaction_id", "coalesce(component, vertex) AS component")
-    )
-    groups = members.rows.groupBy("component").agg(
+    members = components.withColumnRenamed("vertex", "transaction_id")
+    groups = members.groupBy("component").agg(
         F.expr("min(transaction_id) AS group_id"), F.expr("count(1) AS group_size")
     )
     return salted_join(
-        members.rows, groups, ["component"], ["transaction_id"], longest=members.count
+        members, groups, ["component"], ["transaction_id"], longest=touches.count
     ).drop("component")

@@ -14,7 +14,7 @@ from lakeward.folders import Scratch
 from lakeward.functions.sql import field, literal, names_where, struct_of
 from lakeward.operators.changelog import ACCEPTED, TAKES_EFFECT
 from lakeward.operators.envelopes import COMMIT_NUMBER, SEQUENCE_NUMBER
-from lakeward.operators.frames import derive, fence, union_all
+from lakeward.operators.frames import derive, union_all
 from lakeward.operators.merge import STORED_POSITION, key_columns, keyed, named_keys, packed
 from lakeward.operators.skew import Look, along_timeline, previous, sum_before, upcoming
 from lakeward.spec import TableSpec
@@ -119,7 +119,7 @@ def audit_wiped_columns(
 def stale_overwrites(changelog: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys whose last change to arrive is older at the source than another of their changes."""
     numbered = derive(changelog.where(TAKES_EFFECT), scn=COMMIT_NUMBER, seq=SEQUENCE_NUMBER)
-    numbered = fence(numbered, "scn", "seq").where("scn IS NOT NULL AND seq IS NOT NULL")
+    numbered = numbered.where("scn IS NOT NULL AND seq IS NOT NULL")
     change = "struct(scn, seq, row_kind, partition_id, msg_offset)"
     return (
         keyed(numbered, spec)

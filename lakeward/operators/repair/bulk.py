@@ -12,7 +12,7 @@ from lakeward.folders import Saved, Scratch
 from lakeward.functions.sql import any_of, field, fields, identifier, literals
 from lakeward.operators.envelopes import MESSAGE_ID
 from lakeward.operators.frames import derive, top_per_key, union_all
-from lakeward.operators.lookup import (
+from lakeward.operators.repair.lookup import (
     AMBIGUOUS,
     NO_MATCH,
     UNIQUE,
@@ -31,7 +31,7 @@ def count_matches(
     letters: DataFrame, tables: Sequence[tuple[TableSpec, DataFrame]], scratch: Scratch
 ) -> DataFrame:
     """Per repairable letter, its ``status``, ``match_count`` and the columns it ``matched_on``."""
-    letters = scratch.save(letters.where("repairable").drop("payload", "text", "envelope")).rows
+    letters = scratch.save(letters.where("repairable")).rows
     shown = [*MESSAGE_ID, "target_table", "status"]
 
     def against(spec: TableSpec, table: DataFrame) -> DataFrame:

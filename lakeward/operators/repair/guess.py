@@ -1,0 +1,86 @@
+"""Guess whole chains of repairs at once, so that ``Sweeps`` only has to confirm them.
+
+A sweep follows a chain such as "A becomes B, B becomes C" one link at a time. Here each letter is
+traced back to a likely row by pointer jumping, and each row then tries its letters in order. A
+wrong guess costs a sweep and never changes the result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeward.folders import Scratch
+from lakeward.functions.sql import field, struct_of
+from lakeward.operators.frames import derive, union_all
+from lakeward.operators.graphs import follow_chains
+from lakeward.operators.merge import patched
+from lakeward.operators.repair.lookup import cell
+from lakeward.operators.skew import along_timeline, in_slices, previous, sum_before
+from lakeward.spec import TableSpec
+
+
+def likely_rows(
+    letters: DataFrame, rows: DataFrame, spec: TableSpec, scratch: Scratch, longest: int
+) -> DataFrame:
+    """Per ``letter``, the ``likely_row`` among the numbered ``rows``, or 0.
+
+    A letter that has a ``row_id`` keeps it. Any other takes the rarest value that it looks for,
+    and follows whichever stored row or earlier patch supplied that value last.
+    """
+
+    def cells(frame: DataFrame, row: str, *kept: str) -> DataFrame:
+        hashes = ", ".join(cell(row, column) for column in spec.comparable)
+        return frame.selectExpr(f"explode(array({hashes})) AS cell", *kept).where("cell IS NOT NULL")
+
+    def supplier(letter: str, row_id: str) -> str:
+        return f"{struct_of({'letter': f'bigint({letter})', 'row_id': row_id})} AS supplier"
+
+    timeline = union_all(
+        [
+            cells(rows, "row", "array(0L, row_id) AS turn", supplier("NULL", "row_id")),
+            cells(letters, "patch", "concat(turn, array(1L)) AS turn", supplier("letter", "0L")),
+            cells(letters.where("row_id = 0"), "wanted", "turn", "letter"),
+        ]
+    )
+    looks = {"suppliers": sum_before("int(supplier IS NOT NULL)"), "latest": previous("supplier")}
+    traced = (
+        along_timeline(timeline, ["cell"], "turn", looks, scratch, longest)
+        .where("letter IS NOT NULL")
+        .groupBy("letter")
+        .agg(F.expr("min_by(latest, suppliers) AS latest"))
+        .selectExpr("letter AS link", "latest.letter AS successor", "nvl(latest.row_id, 0) AS value")
+    )
+    known = letters.where("row_id != 0").selectExpr("letter AS link", "row_id AS value")
+    ends = follow_chains(union_all([traced, known]), scratch)
+    return ends.selectExpr("link AS letter", "value AS likely_row")
+
+
+def fitting_letters(
+    candidates: DataFrame, spec: TableSpec, scratch: Scratch, longest: int
+) -> DataFrame:
+    """The ``letter`` and ``row_id`` of the candidates that fit their row when their turn comes.
+
+    A row with very many candidates is cut into slices, each of which starts from the ``old`` row
+    that is assumed for its first candidate.
+    """
+    fits = " AND ".join(
+        f"({field('_next.wanted', c)} IS NULL OR {field('_next.wanted', c)} = {field('_at.row', c)})"
+        for c in spec.comparable
+    )
+    changed = f"IF(_next.op = 'D', NULL, {patched(spec, '_at.row', '_next.patch')})"
+
+    def state(row: str, flags: str) -> str:
+        return struct_of({"row": row, "flags": flags})
+
+    step = f"""IF({fits}, {state(changed, "_at.flags || 'y'")}, {state("_at.row", "_at.flags || 'n'")})"""
+    flags = f"""aggregate(queue, {state("start", "''")}, (_at, _next) -> {step}, _at -> _at.flags)"""
+    queue = """array_sort(collect_list(struct(turn, letter, op, wanted, patch)),
+        (_a, _b) -> int(_a.turn > _b.turn) - int(_a.turn < _b.turn))"""
+    queues = (
+        in_slices(candidates, ["row_id"], "turn", scratch, longest)
+        .groupBy("row_id", "_slice")
+        .agg(F.expr("min_by(old, turn) AS start"), F.expr(f"{queue} AS queue"))
+    )
+    tried = derive(queues, letter="queue.letter", fits=f"split({flags}, '')")
+    return tried.selectExpr("row_id", "inline(arrays_zip(letter, fits))").where("fits = 'y'")

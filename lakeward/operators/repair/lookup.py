@@ -18,20 +18,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.folders import Scratch
-from lakeward.functions import decoding
-from lakeward.functions.sql import any_of, field, first_of, identifier, literal, literals, names_where
+from lakeward.functions import decoding, documents
+from lakeward.functions.sql import (
+    any_of,
+    field,
+    first_of,
+    identifier,
+    literal,
+    literals,
+    names_where,
+    struct_of,
+)
 from lakeward.operators import envelopes
-from lakeward.operators.changelog import INCOMPLETE, undecodable
-from lakeward.operators.dead_letters import REASON_MEMBER, TABLE_MEMBER
-from lakeward.operators.envelopes import AFTER_IMAGE, BEFORE_IMAGE, MESSAGE_ID
-from lakeward.operators.frames import derive, fence
+from lakeward.operators.changelog import INCOMPLETE
+from lakeward.operators.envelopes import (
+    AFTER_IMAGE,
+    BEFORE_IMAGE,
+    DELETE_IMAGE,
+    LETTER,
+    MESSAGE_ID,
+    REASON_MEMBER,
+    TABLE_MEMBER,
+)
+from lakeward.operators.frames import derive, unpack
 from lakeward.operators.merge import key_columns, packed
 from lakeward.operators.skew import salted_join
 from lakeward.spec import TableSpec
 
-# Some producers put a delete's old image under this member instead of ``Before``.
-DELETE_IMAGE = "Delete"
-
 UNKNOWN_TABLE, BAD_IMAGE, EMPTY_IMAGE = "unknownTable", "badImage", "emptyImage"
 NO_MATCH, UNIQUE, AMBIGUOUS = "noMatch", "unique", "ambiguous"
 
@@ -43,30 +56,21 @@ DEFAULT_BROADCAST_ANCHORS = 1_000_000
 def read_letters(messages: DataFrame) -> DataFrame:
     """Parse dead letters, without salvage, and mark the ``repairable`` ones.
 
-    Adds ``op``, ``target_table``, ``old_member``, ``old_image``, ``new_image``, ``new_tree`` and
-    the arrival ``position``.
+    Adds ``status``, ``op``, ``target_table``, ``old_member``, ``old_image``, ``new_image`` and the
+    arrival ``position``.
     """
-    letters = derive(
-        envelopes.parse_envelopes(messages.where("payload IS NOT NULL"), salvage_passes=0),
-        op=envelopes.member("OP"),
-        reason=envelopes.member(REASON_MEMBER),
+    op, reason = envelopes.member("OP"), envelopes.member(REASON_MEMBER)
+    old_images = {name: envelopes.image(name) for name in (BEFORE_IMAGE, DELETE_IMAGE)}
+    return derive(
+        envelopes.parse_envelopes(messages.where("payload IS NOT NULL"), 0, keep=LETTER),
+        op=op,
+        repairable=f"nvl({reason} = '{INCOMPLETE}' AND {op} IN ('U', 'D'), false)",
         target_table=envelopes.member(TABLE_MEMBER),
-        before_image=envelopes.image(BEFORE_IMAGE),
-        delete_image=envelopes.image(DELETE_IMAGE),
+        old_member=first_of((name, f"{image} IS NOT NULL") for name, image in old_images.items()),
+        old_image=f"coalesce({', '.join(old_images.values())})",
         new_image=envelopes.image(AFTER_IMAGE),
-        new_tree=envelopes.tree(AFTER_IMAGE),
         position=envelopes.ARRIVAL_ORDER,
-    )
-    old_members = [
-        (BEFORE_IMAGE, "before_image IS NOT NULL"),
-        (DELETE_IMAGE, "delete_image IS NOT NULL"),
-    ]
-    return derive(
-        letters,
-        repairable=f"nvl(reason = '{INCOMPLETE}' AND op IN ('U', 'D'), false)",
-        old_member=first_of(old_members),
-        old_image="coalesce(before_image, delete_image)",
-    ).drop("reason", "before_image", "delete_image")
+    ).drop("envelope", "text", "passes")
 
 
 def repair_requests(letters: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
@@ -76,15 +80,12 @@ def repair_requests(letters: DataFrame, spec: TableSpec, carry: Sequence[str] =
     cannot be looked up, and is null if it can. ``carry`` names further columns to keep.
     """
     aimed = letters.where(f"repairable AND target_table = {literal(spec.name)}")
-    typed = derive(
-        aimed,
-        wanted=_wanted(spec),
-        patch=f"IF(op = 'U', {decoding.typed_row(spec, 'new_image', 'new_tree')}, NULL)",
-    )
-    bad_patch = f"op = 'U' AND {undecodable(spec, 'new_image', 'new_tree', 'patch')}"
-    defect = first_of([(BAD_IMAGE, bad_patch)], otherwise=_image_defect(spec))
+    new_tree = documents.at(documents.parsed("payload", "marked"), AFTER_IMAGE)
+    patch = f"IF(op = 'U', {decoding.typed_row(spec, 'new_image', new_tree)}, NULL)"
+    typed = unpack(aimed, struct_of({"wanted": _wanted(spec), "patch": patch}))
+    defect = first_of([(BAD_IMAGE, "op = 'U' AND patch IS NULL")], otherwise=_image_defect(spec))
     kept = [*MESSAGE_ID, *carry, "target_table", "position", "op", "wanted", "patch"]
-    return fence(typed, "wanted", "patch").selectExpr(*kept, f"{defect} AS defect")
+    return typed.selectExpr(*kept, f"{defect} AS defect")
 
 
 def scan_matching(table: DataFrame, spec: TableSpec, image: Mapping[str, Any] | str) -> DataFrame:
@@ -93,18 +94,18 @@ def scan_matching(table: DataFrame, spec: TableSpec, image: Mapping[str, Any] |
     payload = literal(f'{{"{BEFORE_IMAGE}":{text}}}')
     message = table.sparkSession.sql(f"SELECT {payload} AS payload")
     parsed = derive(envelopes.parse_envelopes(message, 0), old_image=envelopes.image(BEFORE_IMAGE))
-    texts = ", ".join(_as_text(spec, "wanted", column) for column in spec.comparable)
-    typed = derive(parsed, wanted=_wanted(spec))
-    defect, values = typed.selectExpr(_image_defect(spec), f"array({texts})").first()
+    texts = ", ".join(comparable_text(spec, "wanted", column) for column in spec.comparable)
+    typed = unpack(parsed, struct_of({"wanted": _wanted(spec)}))
+    defect, values = typed.selectExpr(f"{_image_defect(spec)} AS defect", f"array({texts})").first()
     if defect == EMPTY_IMAGE:
         raise ValueError("the image has nothing to compare")
     if defect:
         raise ValueError("the image has an unknown column or an unreadable value")
     for column, value in zip(spec.comparable, values):
         if value is not None:
-            data_type = spec.schema[column].dataType
-            text = f"unhex('{value}')" if data_type == T.BinaryType() else literal(value)
-            table = table.where(f"{identifier(column)} = CAST({text} AS {data_type.simpleString()})")
+            kind = spec.schema[column].dataType.simpleString()
+            text = f"unhex('{value}')" if kind == "binary" else literal(value)
+            table = table.where(f"{identifier(column)} = CAST({text} AS {kind})")
     return table
 
 
@@ -113,6 +114,23 @@ def matched_on(spec: TableSpec) -> str:
     return names_where({c: f"{field('wanted', c)} IS NOT NULL" for c in spec.comparable})
 
 
+def comparable_text(spec: TableSpec, row: str, column: str) -> str:
+    """A value as text that is equal for equal values. Adding zero merges ``-0.0`` with ``0.0``."""
+    value = field(row, column)
+    match spec.schema[column].dataType:
+        case T.BinaryType():
+            return f"hex({value})"
+        case T.FloatType() | T.DoubleType():
+            return f"CAST(double({value}) + 0D AS STRING)"
+    return f"CAST({value} AS STRING)"
+
+
+def cell(row: str, column: str) -> str:
+    """A hash of a column's name and value, or null. A collision only brings a needless look."""
+    value = field(row, column)
+    return f"IF({value} IS NULL, NULL, xxhash64({literal(column)}, {value}))"
+
+
 def probe_text(spec: TableSpec, row: str, columns: Sequence[str], shape: str | None = None) -> str:
     """A text that two rows share exactly when they are equal on the columns that ``shape`` flags.
 
@@ -121,7 +139,7 @@ def probe_text(spec: TableSpec, row: str, columns: Sequence[str], shape: str | N
     """
     parts = []
     for index, column in enumerate(columns):
-        text = _as_text(spec, row, column)
+        text = comparable_text(spec, row, column)
         part = f"nvl(concat({text}, '#', octet_length({text}), '@{index};'), '?;')"
         parts.append(f"IF({shape}[{index}], {part}, '')" if shape else part)
     return f"concat({', '.join(parts)})"
@@ -131,26 +149,26 @@ class Lookup:
     """A batch of ``repair_requests``, prepared for being matched against rows.
 
     Attributes:
-        requests: The requests with a unique ``letter`` number and, unless defective, a ``probe``.
+        requests: The requests with a unique ``letter`` number and, unless defective, their
+            ``probe`` and ``anchor``.
         size: Their number.
     """
 
     def __init__(self, requests: DataFrame, spec: TableSpec, scratch: Scratch):
-        values = (f"IF(defect IS NULL, {field('wanted', c)}, NULL)" for c in spec.comparable)
-        variety = f"array({', '.join(f'approx_count_distinct({v}, 0.2)' for v in values)})"
         numbered = derive(requests, letter="monotonically_increasing_id()")
-        saved = scratch.save(numbered, variety=variety)
+        saved = scratch.save(numbered, variety=f"array({', '.join(map(_variety, spec.comparable))})")
         ranked = sorted(zip(saved.figures["variety"], spec.comparable), key=lambda pair: -pair[0])
 
         self.spec = spec
         self.size = saved.count
-        self._columns = [column for distinct, column in ranked if distinct] or list(spec.key)
+        self._columns = [column for variety, column in ranked if variety] or list(spec.key)
         shape = ", ".join(f"{field('wanted', column)} IS NOT NULL" for column in self._columns)
         self.requests = derive(
             derive(saved.rows, shape=f"array({shape})"),
             probe=f"IF(defect IS NULL, {self._probe('wanted')}, NULL)",
+            anchor=f"coalesce({', '.join(cell('wanted', column) for column in self._columns)})",
         )
-        anchors = scratch.save(self._anchors_of(self.requests))
+        anchors = scratch.save(_anchors_of(self.requests))
         self._anchors = anchors.rows
         limit = requests.sparkSession.conf.get(BROADCAST_ANCHORS_SETTING, None)
         self._broadcast = anchors.count <= int(limit or DEFAULT_BROADCAST_ANCHORS)
@@ -163,15 +181,15 @@ class Lookup:
         No match is missed, though a probe may belong to no request. ``identity`` tells the rows
         apart, and ``among`` narrows the search to some of the requests.
         """
-        anchors = self._anchors if among is None else self._anchors_of(among)
-        on = ["anchor_column", "anchor"]
-        cells = f"posexplode({self._cells('row')}) AS (anchor_column, anchor)"
+        anchors = self._anchors if among is None else _anchors_of(among)
+        cells = f"explode({self.cells('row')}) AS anchor"
         if self._broadcast:
-            shaped = rows.selectExpr("*", cells).join(F.broadcast(anchors), on)
+            shaped = rows.selectExpr("*", cells).join(F.broadcast(anchors), "anchor")
         else:
-            shapes = salted_join(rows.selectExpr(*identity, cells), anchors, on, identity)
+            held = rows.selectExpr(*identity, cells).where("anchor IS NOT NULL")
+            shapes = salted_join(held, anchors, ["anchor"], identity)
             shaped = rows.join(shapes, list(identity))
-        return derive(shaped, probe=self._probe("row")).drop("shape", *on)
+        return derive(shaped, probe=self._probe("row")).drop("shape", "anchor")
 
     def count_rows(self, rows: DataFrame) -> DataFrame:
         """Per probe, its ``match_count`` and, if that is 1, the ``key_columns`` of the row.
@@ -202,45 +220,32 @@ class Lookup:
             match_count="IF(defect IS NULL, nvl(match_count, 0), NULL)",
         )
 
+    def cells(self, row: str) -> str:
+        """The ``cell`` of each column that any request compares."""
+        return f"array({', '.join(cell(row, column) for column in self._columns)})"
+
     def _probe(self, row: str) -> str:
         return probe_text(self.spec, row, self._columns, "shape")
 
-    def _cells(self, row: str) -> str:
-        values = (field(row, column) for column in self._columns)
-        return f"array({', '.join(f'IF({v} IS NULL, NULL, xxhash64({v}))' for v in values)})"
 
-    def _anchors_of(self, requests: DataFrame) -> DataFrame:
-        column = "int(array_position(shape, true)) - 1"
-        return (
-            requests.where("defect IS NULL")
-            .selectExpr(
-                f"{column} AS anchor_column",
-                f"get({self._cells('wanted')}, {column}) AS anchor",
-                "shape",
-            )
-            .distinct()
-        )
+def _anchors_of(requests: DataFrame) -> DataFrame:
+    return requests.where("defect IS NULL").select("anchor", "shape").distinct()
+
+
+def _variety(column: str) -> str:
+    """The share of distinct values among those asked for, lowered where there are only a few."""
+    value = cell("wanted", column)
+    return f"hll_sketch_estimate(hll_sketch_agg({value})) / (count({value}) + 10)"
 
 
 def _wanted(spec: TableSpec) -> str:
-    return decoding.typed_row(spec.only_comparable(), "old_image", "NULL")
+    return decoding.typed_row(spec.only_comparable(), "old_image")
 
 
 def _image_defect(spec: TableSpec) -> str:
     known = f"array({literals(spec.members.values())})"
     unknown = f"array_size(array_except({decoding.member_names('old_image')}, {known})) > 0"
-    unreadable = decoding.failures(spec.only_comparable(), "old_image", "NULL", "wanted").values()
+    unreadable = "old_image IS NOT NULL AND wanted IS NULL"
     return first_of(
-        [(BAD_IMAGE, any_of([unknown, *unreadable])), (EMPTY_IMAGE, f"{matched_on(spec)} IS NULL")]
+        [(BAD_IMAGE, any_of([unknown, unreadable])), (EMPTY_IMAGE, f"{matched_on(spec)} IS NULL")]
     )
-
-
-def _as_text(spec: TableSpec, row: str, column: str) -> str:
-    """A value as text that is equal for equal values. Adding zero merges ``-0.0`` with ``0.0``."""
-    value = field(row, column)
-    match spec.schema[column].dataType:
-        case T.BinaryType():
-            return f"hex({value})"
-        case T.FloatType() | T.DoubleType():
-            return f"CAST(double({value}) + 0D AS STRING)"
-    return f"CAST({value} AS STRING)"

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from lakeward.folders import Scratch
 from lakeward.functions.sql import field, identifier, moment, struct_of
 from lakeward.operators.frames import derive, top_per_key
-from lakeward.operators.lookup import NO_MATCH, UNIQUE, Lookup, repair_requests
+from lakeward.operators.repair.lookup import NO_MATCH, UNIQUE, Lookup, repair_requests
 from lakeward.operators.merge import key_columns, packed
 from lakeward.operators.skew import salted_join
 from lakeward.spec import TableSpec

@@ -1,0 +1,220 @@
+"""The serial outcome of a group of letters that is too large for one task.
+
+Instead of walking through the letters, a sweep assumes an answer for every letter and checks all
+of them at once, in joins and windows that slice hot keys:
+
+1. Along each row's assumed letters, a running patch gives the row before and after each one.
+2. Every such version adds 1 to the probes that it matches when it appears, and -1 when it goes.
+3. Along each probe, a running sum gives every letter its number of matches at its own turn. A
+   running XOR of row numbers names the row when that number is 1, so matches are never listed.
+4. Keys are counted in the same way, to find patches that would take another row's key.
+
+The answers become the next assumption, until nothing changes. A letter's answer depends only on
+earlier letters, so each sweep corrects at least the earliest mistake, and the only assumption
+that confirms itself is the serial result. Chains within one row are guessed whole (see
+``guess``), so the number of sweeps follows only the depth of dependencies between rows.
+"""
+
+from __future__ import annotations
+
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeward.folders import Saved, Scratch
+from lakeward.functions.sql import field, first_of, joined_text, literal, struct_of
+from lakeward.operators.frames import derive, union_all
+from lakeward.operators.repair.lookup import (
+    AMBIGUOUS,
+    NO_MATCH,
+    Lookup,
+    comparable_text,
+    probe_text,
+)
+from lakeward.operators.merge import STORED_POSITION, patched
+from lakeward.operators.repair.guess import fitting_letters, likely_rows
+from lakeward.operators.repair.replay import KEY_CONFLICT, REPAIRED
+from lakeward.operators.skew import along_timeline, previous, salted_join, sum_before, xor_before
+
+SWEEPS_PER_GUESS = 4
+
+
+class Sweeps:
+    """Solves some members of ``independent_groups``.
+
+    The state is a table of answered questions. Every letter asks for its ``row``, and a letter
+    that would change a key also asks whether that ``key`` is taken. ``present`` is the number of
+    rows that matched the question's probe at its ``turn``.
+    """
+
+    def __init__(self, members: Saved, lookup: Lookup, scratch: Scratch):
+        self._lookup, self._spec, self._scratch = lookup, lookup.spec, scratch
+        self._letters = members.rows.where("letter IS NOT NULL").drop("row_id", "row")
+        self._rows = members.rows.where("letter IS NULL").select("row_id", "row")
+        # A letter adds at most a question, a coming and a going to any one timeline.
+        self._longest = 3 * members.count
+        self._opening = scratch.save(self._opening_balance()).rows
+        as_stored = salted_join(
+            self._letters, self._opening, ["probe"], ["letter"], "left", self._longest
+        ).selectExpr(
+            "'row' AS question",
+            "letter",
+            "concat(array(1L), position, array(letter)) AS turn",
+            "probe",
+            "op",
+            "patch",
+            "nvl(delta, 0) AS present",
+            "IF(delta = 1, mover, 0) AS row_id",
+        )
+        self._answers = scratch.save(as_stored).rows
+
+    def verdicts(self, retry: bool) -> DataFrame:
+        """The last verdict on each letter, in the columns of ``replay.VERDICT_SCHEMA``."""
+        pass_number, repaired_before, repaired = 1, 0, self._settle()
+        while retry and repaired > repaired_before:
+            pass_number += 1
+            self._queue_failures_again(pass_number)
+            repaired_before, repaired = repaired, self._settle()
+        found = [(NO_MATCH, "present = 0"), (AMBIGUOUS, "present > 1"), (KEY_CONFLICT, "blocked")]
+        row_key = joined_text(comparable_text(self._spec, "old", name) for name in self._spec.key)
+        row_keys = self._edits(self._assumed()).selectExpr("letter", f"{row_key} AS row_key")
+        return (
+            self._assumed()
+            .join(row_keys, "letter", "left")
+            .selectExpr(
+                "letter",
+                f"{first_of(found, literal(REPAIRED))} AS outcome",
+                "int(turn[0]) AS pass",
+                "row_id",
+                "row_key",
+            )
+        )
+
+    def _opening_balance(self) -> DataFrame:
+        """What the stored rows put into every probe and key."""
+        entries = [
+            self._lookup.probes_of(self._rows, ["row_id"]).select("probe", "row_id"),
+            self._rows.selectExpr(f"{self._key_probe('row')} AS probe"),
+        ]
+        totals = (
+            union_all(entries)
+            .groupBy("probe")
+            .agg(F.expr("count(1) AS delta"), F.expr("bit_xor(row_id) AS mover"))
+        )
+        return derive(totals, turn=STORED_POSITION)
+
+    def _queue_failures_again(self, pass_number: int) -> None:
+        """A failed attempt had no effect, so its letter can simply move behind all others."""
+        later = f"concat(array({pass_number}L), slice(turn, 2, size(turn)))"
+        self._answers = derive(
+            self._assumed(), turn=f"IF(applies, turn, {later})", row_id="IF(applies, row_id, 0)"
+        ).select(*self._answers.columns)
+
+    def _settle(self) -> int:
+        """Sweep until the assumption confirms itself. Returns the number of repairs in it."""
+        self._guess_ahead(optimistic=True)
+        while True:
+            for _ in range(SWEEPS_PER_GUESS):
+                saved = self._scratch.save(
+                    self._sweep(),
+                    mistakes="count_if(mistaken)",
+                    found="count_if(question = 'row' AND row_id != 0)",
+                    blocked="count_if(question = 'key' AND present > 0)",
+                )
+                self._answers = saved.rows.drop("mistaken")
+                if not saved.figures["mistakes"]:
+                    return saved.figures["found"] - saved.figures["blocked"]
+            self._guess_ahead(optimistic=False)
+
+    def _guess_ahead(self, optimistic: bool) -> None:
+        """Assume what each row would do alone, leaving out letters that other rows obstruct.
+
+        A hot row is tried in slices. An ``optimistic`` slice starts as if every candidate before
+        it had fitted, which is right for an intact chain. Otherwise it starts from the current
+        assumption, and so never undoes what sweeps have confirmed.
+        """
+        spec, scratch = self._spec, self._scratch
+        hopeful = self._assumed().where("present <= 1 AND NOT blocked")
+        hopeful = hopeful.join(self._letters.select("letter", "wanted"), "letter")
+        likely = hopeful.join(likely_rows(hopeful, self._rows, spec, scratch, self._longest), "letter")
+        candidates = derive(likely, row_id="likely_row", applies=f"applies OR {optimistic}")
+        fitting = fitting_letters(self._edits(candidates), spec, scratch, self._longest)
+        guesses = fitting.selectExpr("letter", "row_id AS guess")
+        guessed = derive(
+            self._assumed().join(guesses, "letter", "left"), row_id="IF(blocked, row_id, nvl(guess, 0))"
+        )
+        keys = self._answers.where("question = 'key'")
+        self._answers = scratch.save(keys.unionByName(guessed.select(*keys.columns))).rows
+
+    def _assumed(self) -> DataFrame:
+        """The current assumption per letter: its row, and whether it is ``blocked`` or ``applies``."""
+        taken = self._answers.where("question = 'key' AND present > 0")
+        verdicts = self._answers.where("question = 'row'").join(
+            taken.selectExpr("letter", "row_id", "true AS blocked"), ["letter", "row_id"], "left"
+        )
+        return derive(
+            verdicts, blocked="blocked IS NOT NULL", applies="row_id != 0 AND blocked IS NULL"
+        )
+
+    def _edits(self, assumed: DataFrame) -> DataFrame:
+        """For each letter with a row, that row as ``stored``, as ``old`` and as it would be ``new``."""
+        spec = self._spec
+        looks = {
+            f"last_{index}": previous(f"IF(applies, {field('patch', column)}, NULL)")
+            for index, column in enumerate(spec.columns)
+        }
+        so_far = struct_of(dict(zip(spec.columns, looks)))
+        looks["gone"] = previous("IF(applies AND op = 'D', true, NULL)")
+        matched = salted_join(
+            assumed.where("row_id != 0").drop("probe", "present", "question"),
+            self._rows.selectExpr("row_id", "row AS stored"),
+            ["row_id"],
+            ["letter"],
+            longest=self._longest,
+        )
+        edits = along_timeline(matched, ["row_id"], "turn", looks, self._scratch, self._longest)
+        edits = derive(edits, so_far=so_far)
+        edits = derive(edits, old=f"IF(gone, NULL, {patched(spec, 'stored', 'so_far')})")
+        new = f"IF(op = 'D' OR old IS NULL, NULL, {patched(spec, 'old', 'patch')})"
+        return derive(edits, new=new).drop("so_far", *looks)
+
+    def _sweep(self) -> DataFrame:
+        """Answer every question from the assumed edits, and flag the ``mistaken`` assumptions."""
+        edits = derive(self._edits(self._assumed()), effective="concat(turn, array(1L))")
+        versions = edits.where("applies").selectExpr(
+            "letter", "effective", "row_id", "stack(2, -1L, old, 1L, new) AS (delta, row)"
+        )
+        comings_and_goings = self._lookup.probes_of(
+            versions.where("row IS NOT NULL"), ["letter", "delta"]
+        ).selectExpr("probe", "effective AS turn", "delta", "row_id AS mover")
+
+        edits = derive(edits, old_key=self._key_probe("old"), new_key=self._key_probe("new"))
+        key_entries = edits.where("blocked OR old_key != new_key").selectExpr(
+            "letter",
+            "row_id",
+            "blocked",
+            """stack(3,
+                old_key, effective, IF(applies, -1L, 0L), NULL,
+                new_key, effective, IF(applies AND new IS NOT NULL, 1L, 0L), NULL,
+                IF(new_key = old_key, '', new_key), turn, 0L, IF(op = 'U', 'key', NULL)
+            ) AS (probe, turn, delta, question)""",
+        )
+        timeline = union_all(
+            [
+                self._answers.where("question = 'row'").drop("present"),
+                self._opening,
+                comings_and_goings,
+                key_entries.where("delta != 0 OR question IS NOT NULL"),
+            ]
+        )
+        looks = {"present": sum_before("delta"), "sole": xor_before("mover")}
+        answered = along_timeline(timeline, ["probe"], "turn", looks, self._scratch, self._longest)
+        found = "IF(present = 1, sole, 0L)"
+        return derive(
+            answered.where("question IS NOT NULL"),
+            mistaken=f"IF(question = 'row', row_id != {found}, blocked != (present > 0))",
+            row_id=f"IF(question = 'row', {found}, row_id)",
+        ).select(*self._answers.columns, "mistaken")
+
+    def _key_probe(self, row: str) -> str:
+        return f"concat({probe_text(self._spec, row, self._spec.key)}, 'key')"

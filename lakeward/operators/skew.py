@@ -85,12 +85,9 @@ def along_timeline(
     ``keys`` are non-null columns. ``longest`` bounds the rows of one key, if the caller knows a
     bound; otherwise the rows are saved and counted.
     """
-    limit = slice_rows(rows)
-    if longest is None or longest > limit:
-        saved = scratch.save(rows)
-        if saved.count > limit:
-            return _across_slices(_sliced(saved, keys, order, scratch), keys, order, looks)
-        rows = saved.rows
+    rows, is_cut = _cut_if_large(rows, keys, order, scratch, longest)
+    if is_cut:
+        return _across_slices(rows, keys, order, looks)
     results = {
         name: look.combine.format(inside=look.over(look.value, keys, order), outside="NULL")
         for name, look in looks.items()
@@ -98,6 +95,14 @@ def along_timeline(
     return derive(rows, **results)
 
 
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: str, scratch: Scratch, longest: int | None = None
+) -> DataFrame:
+    """Add ``_slice``, which cuts each key's rows into consecutive runs of about ``slice_rows``."""
+    rows, is_cut = _cut_if_large(rows, keys, order, scratch, longest)
+    return rows.drop("_is_cut") if is_cut else derive(rows, _slice="0")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -137,6 +142,18 @@ def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
+def _cut_if_large(
+    rows: DataFrame, keys: Sequence[str], order: str, scratch: Scratch, longest: int | None
+) -> tuple[DataFrame, bool]:
+    limit = slice_rows(rows)
+    if longest is not None and longest <= limit:
+        return rows, False
+    saved = scratch.save(rows)
+    if saved.count <= limit:
+        return saved.rows, False
+    return _sliced(saved, keys, order, scratch), True
+
+
 def _sliced(saved: Saved, keys: Sequence[str], order: str, scratch: Scratch) -> DataFrame:
     """Add ``_slice``, the number of sampled rows of the key up to this one, and ``_is_cut``."""
     stride = max(slice_rows(saved.rows), 2 * saved.count // MAX_SAMPLE_ROWS)

@@ -10,12 +10,11 @@ from pyspark.sql.types import StringType
 
 from lakeward.functions import decoding
 from lakeward.functions.cipher import Rekey
-from lakeward.functions.sql import PADDING, first_of, literal, struct_of, trimmed
+from lakeward.functions.sql import PADDING, first_of, let, literal, struct_of, trimmed
 from lakeward.operators import changelog
-from lakeward.operators.changelog import ACCEPTED, DECODE_ERROR, REJECTED
-from lakeward.operators.dead_letters import REASON_MEMBER
-from lakeward.operators.envelopes import INSERT_IMAGE
-from lakeward.operators.frames import derive, fence
+from lakeward.operators.changelog import ACCEPTED, REJECTED
+from lakeward.operators.envelopes import INSERT_IMAGE, REASON_MEMBER
+from lakeward.operators.frames import derive, unpack
 from lakeward.operators.merge import differing_columns, key_columns, named_keys, packed
 from lakeward.spec import TableSpec
 
@@ -49,7 +48,7 @@ def lines_to_images(lines: DataFrame, field_lists: Mapping[int, str]) -> DataFra
 
     images = ", ".join([*map(image, field_lists), "CAST(NULL AS MAP<STRING, STRING>)"])
     split = derive(lines, pieces="split(line_text, ',', -1)")
-    return fence(derive(split, image=f"coalesce({images})").drop("pieces"), "image")
+    return unpack(split, struct_of({"image": f"coalesce({images})"})).drop("pieces")
 
 
 def insert_message(**more_members: str) -> str:
@@ -66,18 +65,10 @@ def judge_lines(
     if rekey.members:
         readable = f"map_filter({rekey.image('image')}, (_name, _text) -> _text IS NOT NULL)"
         images = derive(images, image=readable)
-    no_tree = "CAST(NULL AS VARIANT)"
-    typed = fence(derive(images, row=decoding.typed_row(spec, "image", no_tree)), "row")
-    faults = [
-        (SHORT_LINE, "image IS NULL"),
-        (DECODE_ERROR, changelog.undecodable(spec, "image", no_tree, "row")),
-    ]
-    return derive(
-        typed,
-        row_kind="'+I'",
-        position=f"array({', '.join(LINE_ID)})",
-        verdict=first_of(faults, otherwise=changelog.verdict(spec, "'+I'", "image", "row")),
-    )
+    verdict = changelog.verdict(spec, "'+I'", "image", "_row")
+    judged = {"row": "_row", "verdict": first_of([(SHORT_LINE, "image IS NULL")], verdict)}
+    judged = unpack(images, let("_row", decoding.typed_row(spec, "image"), struct_of(judged)))
+    return derive(judged, row_kind="'+I'", position=f"array({', '.join(LINE_ID)})")
 
 
 def forwarded_inserts(judged: DataFrame) -> DataFrame:

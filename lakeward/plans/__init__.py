@@ -4,3 +4,10 @@ Every public function here takes a session and the folder that holds the lake's
 and returns a DataFrame. The folder is only read; whatever a run writes goes to a new folder below
 ``spark.checkpoint.dir``.
 """
+
+from importlib.resources import files
+
+
+def equivalent_sql(plan: str) -> str:
+    """A DuckDB statement over the same tables that returns what the plan of this name does."""
+    return (files(__name__) / "sql" / f"{plan}.sql").read_text(encoding="utf-8")

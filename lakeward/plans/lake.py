@@ -16,7 +16,7 @@ from lakeward.functions.sql import literal
 from lakeward.operators.changelog import TAKES_EFFECT, Feed, validate_changes
 from lakeward.operators.envelopes import MESSAGE_ID, parse_envelopes
 from lakeward.operators.frames import spread
-from lakeward.operators.lookup import read_letters
+from lakeward.operators.repair.lookup import read_letters
 from lakeward.sinks.logs import FolderLog
 from lakeward.sinks.tables import ParquetTable
 from lakeward.sources.dumps import StoredDumps

@@ -6,13 +6,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.functions import decoding, documents
+from lakeward.functions import decoding
 from lakeward.functions.cipher import FieldCipher
 from lakeward.functions.decoding import member_text
 from lakeward.jobs.feeds import clean_feed, split_feed
 from lakeward.operators import changelog, envelopes
 from lakeward.operators.changelog import BY_NAME, DECODE_ERROR, REJECTED
-from lakeward.operators.envelopes import AFTER_IMAGE, BEFORE_IMAGE, INSERT_IMAGE, MESSAGE_ID
+from lakeward.operators.envelopes import AFTER_IMAGE, BEFORE_IMAGE, HEADER, INSERT_IMAGE, MESSAGE_ID
 from lakeward.operators.frames import derive
 from lakeward.plans.lake import (
     CONTACTS,
@@ -30,7 +30,7 @@ PERSONAL_FIELDS = "CUST_NAME;ID_ADDRESS;ID_ICCID;ID_TYPE;CUST_ADDRESS;CREATE_NOT
 
 _IMAGE_ID = ("partition_id", "msg_offset", "image_no", "row_kind")
 _CUST_ID_TEXT = f"{member_text('image', 'CUST_ID')} AS cust_id_text"
-_HEADER = {
+_HEADER_COLUMNS = {
     "op": "OP",
     "source_table": "TABLE",
     "op_scn": "OP_SCN",
@@ -55,7 +55,7 @@ def _summaries(parsed: DataFrame) -> DataFrame:
     return parsed.where("payload IS NOT NULL").selectExpr(
         *MESSAGE_ID,
         "status",
-        *(f"{envelopes.member(member)} AS {column}" for column, member in _HEADER.items()),
+        *(f"{envelopes.member(member)} AS {column}" for column, member in _HEADER_COLUMNS.items()),
         *(
             f"{decoding.member_count(envelopes.image(member))} AS {name}_members"
             for name, member in _IMAGES.items()
@@ -65,13 +65,13 @@ def _summaries(parsed: DataFrame) -> DataFrame:
 
 def repair_json(spark: SparkSession, folder: str) -> DataFrame:
     """The payloads that do not parse, and what one salvage pass makes of them."""
-    broken = Lake(spark, folder).parsed().where("status != 'valid'")
-    return broken.selectExpr(*MESSAGE_ID, "status = 'repaired' AS repaired", "text AS text_out")
+    broken = repair_json_retries(spark, folder, retries=0)
+    return broken.selectExpr(*MESSAGE_ID, "passes IS NOT NULL AS repaired", "text_out")
 
 
 def repair_json_retries(spark: SparkSession, folder: str, retries: int = 3) -> DataFrame:
     """The payloads that do not parse, and the salvage pass that saved each, if one did."""
-    parsed = envelopes.parse_envelopes(Lake(spark, folder).payloads(), salvage_passes=1 + retries)
+    parsed = envelopes.parse_envelopes(Lake(spark, folder).payloads(), 1 + retries, keep=HEADER)
     return parsed.where("status != 'valid'").selectExpr(*MESSAGE_ID, "passes", "text AS text_out")
 
 
@@ -80,11 +80,10 @@ def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
     output = lake.log("clean_feed")
     clean_feed(lake.payloads(), output, "all")
-    members = documents.at("envelope", as_type="map<string,variant>")
-    return envelopes.parse_envelopes(output.read(spark), salvage_passes=0).selectExpr(
+    return envelopes.parse_envelopes(output.read(spark), 0, keep=HEADER).selectExpr(
         *MESSAGE_ID,
         f"{envelopes.member('OP')} AS op",
-        f"size({members}) AS member_count",
+        "size(json_object_keys(payload)) AS member_count",
         "payload AS payload_out",
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.decoding import member_count
 from lakeward.functions.sql import first_of
-from lakeward.operators import bulk_repair, envelopes, lookup
+from lakeward.operators import envelopes
+from lakeward.operators.repair import bulk, lookup
 from lakeward.plans.lake import CUST_CONTACTS, CUST_INFO, CUSTOMERS, FEEDS, Lake
 from lakeward.session import side_by_side
 from lakeward.sources.logs import StoredLog
@@ -51,18 +52,18 @@ def count_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_shape_report(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of columns by which letters describe rows, and how well each finds just one."""
-    return bulk_repair.lookup_shapes(_matches(Lake(spark, folder)))
+    return bulk.lookup_shapes(_matches(Lake(spark, folder)))
 
 
 def _matches(lake: Lake) -> DataFrame:
     tables = [(spec, lake.stored(spec)) for spec in _ALL_TABLES]
-    return bulk_repair.count_matches(lake.letters(), tables, lake.scratch)
+    return bulk.count_matches(lake.letters(), tables, lake.scratch)
 
 
 def lookup_partial(spark: SparkSession, folder: str) -> DataFrame:
     """The whole stored customer that each letter with a unique match describes."""
     lake = Lake(spark, folder)
-    found = bulk_repair.unique_matches(
+    found = bulk.unique_matches(
         lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch
     )
     return found.rows.select(*_LETTER_ID, "op", "matched_on", "stored.*")
@@ -71,7 +72,7 @@ def lookup_partial(spark: SparkSession, folder: str) -> DataFrame:
 def repair_to_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Customer letters completed into whole changelog rows; the table is left alone."""
     lake = Lake(spark, folder)
-    completed = bulk_repair.completed_changes(
+    completed = bulk.completed_changes(
         lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch
     )
     return completed.select(*_LETTER_ID, "row_kind", "row.*")
@@ -80,14 +81,14 @@ def repair_to_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def repair_update(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customers after one bulk pass of at most one patch per row."""
     lake = Lake(spark, folder)
-    rows = bulk_repair.patch_rows(lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch)
+    rows = bulk.patch_rows(lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch)
     return lake.written(rows, CUST_INFO)
 
 
 def repair_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Write the contacts without those that a keyless delete identifies beyond doubt."""
     lake = Lake(spark, folder)
-    rows = bulk_repair.delete_rows(
+    rows = bulk.delete_rows(
         lake.letters(), lake.stored(CUST_CONTACTS), CUST_CONTACTS, lake.scratch
     )
     return lake.written(rows, CUST_CONTACTS)
@@ -114,7 +115,7 @@ def repair_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 def escalate_unrepaired(spark: SparkSession, folder: str) -> DataFrame:
     """The letters that repairing all three tables left for people, as they were published."""
     published = _repaired(Lake(spark, folder), *_ALL_TABLES).escalations.read(spark)
-    return envelopes.parse_envelopes(published, salvage_passes=0).selectExpr(
+    return envelopes.parse_envelopes(published, 0, keep=envelopes.HEADER).selectExpr(
         *_LETTER_ID,
         "outcome",
         f"{envelopes.member('OP')} AS op",

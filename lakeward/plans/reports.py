@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.functions.cipher import Rekey
 from lakeward.functions.decoding import member_text
 from lakeward.functions.sql import moment
 from lakeward.operators import audits, changelog, estimates, graphs, history, merge, snapshots
@@ -16,7 +14,7 @@ from lakeward.operators.damage import damage_clusters
 from lakeward.operators.dead_letters import sample_rejects
 from lakeward.operators.forecast import forecast_volume
 from lakeward.operators.frames import union_all
-from lakeward.operators.suggestions import suggest_matches
+from lakeward.operators.repair.suggestions import suggest_matches
 from lakeward.plans.lake import (
     CONTACTS,
     CUST_CONTACTS,
@@ -37,8 +35,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_error_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How often each column's values cannot be read, as they arrive and before decryption."""
-    as_sent = [replace(feed, rekey=Rekey()) for feed in FEEDS]
-    return audits.decode_error_profile(Lake(spark, folder).parsed(*FEEDS), as_sent)
+    return audits.decode_error_profile(Lake(spark, folder).parsed(*FEEDS), FEEDS)
 
 
 def daily_feed_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +136,7 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of the delay from source commit to arrival, per topic and day."""
-    return estimates.lag_percentiles(Lake(spark, folder).parsed(*FEEDS))
+    return estimates.lag_percentiles(Lake(spark, folder).payloads(*FEEDS))
 
 
 def approx_lookup_selectivity(spark: SparkSession, folder: str) -> DataFrame:

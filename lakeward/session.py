@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -16,6 +17,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is dozens of small queries; these keep the cost of planning each of them down.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # AES keys are literals in the plan; this keeps them out of printed plans.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{32}",
@@ -37,6 +41,11 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with their tasks, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions at once, so that one's last tasks do not idle the cluster.
 

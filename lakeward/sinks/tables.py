@@ -75,7 +75,11 @@ class ParquetTable:
 
         That data is never changed. An unpartitioned table reads it in place until it compacts.
         """
-        (Folder(spark, path) / _DEFINITION).write_text(json.dumps(spec.to_json()))
+        folder = Folder(spark, path)
+        with folder.staging() as staged:
+            staged.write_text(json.dumps(spec.to_json()))
+            if folder.names() or not staged.move_to(folder / _DEFINITION):
+                raise ValueError(f"cannot create a table at {path}: the folder is not empty")
         table = cls(spark, path)
         if initial and spec.partition_columns:
             table.overwrite(spark.read.parquet(initial))

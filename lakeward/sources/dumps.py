@@ -69,7 +69,8 @@ class TextDumps:
 
     def _located_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         def lines(dump: Dump) -> DataFrame:
-            number = f"regexp_extract(_metadata.file_path, {literal(dump.file_number)}, 1)"
+            path = "try_url_decode(_metadata.file_path)"
+            number = f"regexp_extract({path}, {literal(dump.file_number)}, 1)"
             return reader.text(dump.data, lineSep="\n", recursiveFileLookup=True).selectExpr(
                 f"{dump.dump_id:d}L AS dump_id",
                 f"nvl(try_cast({number} AS BIGINT), 0) AS file_no",

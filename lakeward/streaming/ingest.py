@@ -109,12 +109,11 @@ class IngestJob(MessageJob):
         judged = changelog.judge_messages(parsed, feeds, self.completeness)
         if self.delete_old_keys:
             judged = changelog.deleting_old_keys(judged, feeds)
-        judged = derive(
-            judged,
+        images = derive(
+            changelog.per_image(judged, keep_sideless=True),
             position=ORDERS[self.order],
-            old_verdict=f"IF(payload IS NULL, '{SKIPPED}', old_verdict)",
+            verdict=f"nvl(verdict, '{SKIPPED}')",
         )
-        images = changelog.per_image(judged, "verdict", *rows).where("verdict IS NOT NULL")
         return with_letters(images, feeds).selectExpr(
             *MESSAGE_ID,
             "appended_at",
@@ -163,7 +162,7 @@ class IngestJob(MessageJob):
 def _progress(judged: DataFrame) -> DataFrame:
     return judged.groupBy(*PARTITION).agg(
         F.expr("max(msg_offset) + 1 AS next_offset"),
-        F.expr("count_if(image_no = 0) AS messages"),
+        F.expr("count_if(nvl(image_no, 0) = 0) AS messages"),
         F.expr(f"count_if({TAKES_EFFECT} AND row_kind != '-D') AS upserts"),
         F.expr(f"count_if({TAKES_EFFECT} AND row_kind = '-D') AS deletes"),
         F.expr(f"count_if({REJECTED}) AS dead_letters"),

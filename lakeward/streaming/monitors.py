@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.folders import Folder
-from lakeward.functions.sql import first_of, literal, micros, period_start
-from lakeward.operators import envelopes
+from lakeward.functions.sql import first_of, literal, period_start
 from lakeward.operators.changelog import ACCEPTED, REJECT_REASONS, Feed, judge_messages
-from lakeward.operators.envelopes import ARRIVAL_ORDER, MESSAGE_ID, SEQUENCE_NUMBER, SOURCE_TIME
-from lakeward.operators.frames import derive, fence, spread, union_all
+from lakeward.operators.envelopes import (
+    ARRIVAL_ORDER,
+    HEADER,
+    MESSAGE_ID,
+    SEQUENCE_NUMBER,
+    SOURCE_TIME,
+    member,
+    parse_envelopes,
+)
+from lakeward.operators.frames import derive, spread, union_all
 from lakeward.operators.offsets import PARTITION
 from lakeward.operators.skew import along_timeline, max_before
 from lakeward.session import side_by_side
@@ -35,7 +42,7 @@ class LateChangesJob(MessageJob):
     tolerance_seconds: int = 1
 
     def process(self, batch: Batch) -> None:
-        parsed = envelopes.parse_envelopes(spread(batch.rows, *MESSAGE_ID))
+        parsed = parse_envelopes(spread(batch.rows, *MESSAGE_ID), keep=HEADER)
         timed = parsed.selectExpr(
             *MESSAGE_ID, f"{ARRIVAL_ORDER} AS position", f"{SOURCE_TIME} AS op_time"
         )
@@ -154,12 +161,11 @@ class WindowCountsJob(ReportJob):
     window_seconds: int = 5
 
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
-        parsed = envelopes.parse_envelopes(self.source.parallel_stream(spark, checkpoint))
-        changes = derive(parsed, op=envelopes.member("OP"), op_time=SOURCE_TIME)
+        parsed = parse_envelopes(self.source.parallel_stream(spark, checkpoint), keep=HEADER)
+        changes = derive(parsed, op=member("OP"), op_time=SOURCE_TIME)
         window = F.expr(period_start("op_time", self.window_seconds)).alias("window_start")
         return (
-            fence(changes, "op", "op_time")
-            .where("op IN ('I', 'U', 'D') AND op_time IS NOT NULL")
+            changes.where("op IN ('I', 'U', 'D') AND op_time IS NOT NULL")
             .groupBy("topic", window)
             .agg(
                 F.expr("count_if(op = 'I') AS inserts"),
@@ -181,16 +187,16 @@ class RejectAlertsJob(ReportJob):
 
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
         messages = self.source.parallel_stream(spark, checkpoint).where("payload IS NOT NULL")
-        judged = judge_messages(envelopes.parse_envelopes(messages), self.feeds)
+        judged = judge_messages(parse_envelopes(messages), self.feeds)
         reasons = sorted(REJECT_REASONS)
         letters = (
-            f"sum(int(old_verdict <=> {literal(r)}) + int(new_verdict <=> {literal(r)})) AS {r}"
+            f"sum(int(old.verdict <=> {literal(r)}) + int(new.verdict <=> {literal(r)})) AS {r}"
             for r in reasons
         )
         hour = F.expr(period_start("appended_at", 3600)).alias("hour_start")
         hours = judged.groupBy("topic", hour).agg(
             F.expr("count(1) AS messages"),
-            F.expr(f"count_if(old_verdict != '{ACCEPTED}' OR new_verdict != '{ACCEPTED}')").alias(
+            F.expr(f"count_if(old.verdict != '{ACCEPTED}' OR new.verdict != '{ACCEPTED}')").alias(
                 "rejected"
             ),
             *map(F.expr, letters),
@@ -217,11 +223,10 @@ class TransactionsJob(ReportJob):
     KEY = ("transaction_id",)
 
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
-        parsed = envelopes.parse_envelopes(self.source.parallel_stream(spark, checkpoint))
-        parts = derive(parsed, transaction_id=envelopes.member("TRANSACTION_ID"), seq=SEQUENCE_NUMBER)
+        parsed = parse_envelopes(self.source.parallel_stream(spark, checkpoint), keep=HEADER)
+        parts = derive(parsed, transaction_id=member("TRANSACTION_ID"), seq=SEQUENCE_NUMBER)
         return (
-            fence(parts, "transaction_id", "seq")
-            .where("transaction_id IS NOT NULL AND seq > 0")
+            parts.where("transaction_id IS NOT NULL AND seq > 0")
             .groupBy("transaction_id", F.expr("seq DIV 64 AS block"))
             .agg(
                 F.expr("count(1) AS messages"),

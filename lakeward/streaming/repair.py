@@ -13,11 +13,11 @@ from lakeward.folders import Folder
 from lakeward.functions.sql import first_of, literal, literals
 from lakeward.operators import envelopes
 from lakeward.operators.changelog import MALFORMED, SKIPPED
-from lakeward.operators.dead_letters import TABLE_MEMBER
-from lakeward.operators.envelopes import MESSAGE_ID
-from lakeward.operators.frames import derive, union_all
-from lakeward.operators.lookup import UNKNOWN_TABLE, read_letters, repair_requests
-from lakeward.operators.serial_repair import REPAIRED, SerialRepair
+from lakeward.operators.envelopes import HEADER, MESSAGE_ID, TABLE_MEMBER
+from lakeward.operators.frames import derive, spread, union_all
+from lakeward.operators.repair.lookup import UNKNOWN_TABLE, read_letters, repair_requests
+from lakeward.operators.repair.replay import REPAIRED
+from lakeward.operators.repair.serial import Repairs, repair_in_order
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import KeyedTable
@@ -77,7 +77,7 @@ class RepairJob(MessageJob):
     def _decide(self, batch: Batch, folder: Folder) -> None:
         names = [table.spec.name for table in self.tables]
         aimed = ", ".join(f"count_if(repairable AND target_table = {literal(n)})" for n in names)
-        letters = read_letters(batch.rows).drop("text", "envelope")
+        letters = read_letters(spread(batch.rows, *MESSAGE_ID))
         saved = batch.scratch.save(letters, aimed=f"array({aimed})")
         versions = {
             index: table.version()
@@ -85,17 +85,17 @@ class RepairJob(MessageJob):
             if saved.figures["aimed"][index]
         }
 
-        def repair(index: int) -> SerialRepair:
+        def repair(index: int) -> Repairs:
             table = self.tables[index]
             requests = repair_requests(saved.rows, table.spec, carry=["appended_at", "payload"])
-            return SerialRepair(
+            return repair_in_order(
                 requests, table.read(versions[index]), table.spec, batch.scratch, self.retry
             )
 
         repairs = side_by_side(batch.spark, (partial(repair, index) for index in versions))
-        results = {f"changes-{index}": done.changes() for index, done in zip(versions, repairs)}
+        results = {f"changes-{index}": done.changes for index, done in zip(versions, repairs)}
         results["outcomes"] = union_all(
-            [self._not_looked_up(saved.rows), *(done.outcomes() for done in repairs)]
+            [self._not_looked_up(saved.rows), *(done.outcomes for done in repairs)]
         )
         side_by_side(
             batch.spark,
@@ -131,6 +131,6 @@ def escalations(outcomes: DataFrame) -> DataFrame:
     """The unsettled letters as messages for people: as they came, less the name of the table."""
     unsettled = outcomes.where(f"outcome NOT IN ('{REPAIRED}', '{SKIPPED}')")
     text = f"IF(envelope IS NULL, payload, {envelopes.as_json(drop=[TABLE_MEMBER])})"
-    return envelopes.parse_envelopes(unsettled, salvage_passes=0).selectExpr(
+    return envelopes.parse_envelopes(unsettled, 0, keep=HEADER).selectExpr(
         *MESSAGE_ID, "appended_at", "outcome", f"{text} AS payload"
     )

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.folders import Folder
 from lakeward.functions.sql import identifier, period_start
 from lakeward.operators.frames import derive, union_all
 from lakeward.operators.history import HELD_ROW, replay

@@ -40,8 +40,10 @@ def setting(spark):
     with ExitStack() as restore:
 
         def set_option(name, value):
-            spark.conf.set(name, str(value))
+            if (before := spark.conf.get(name, None)) is not None:
+                restore.callback(spark.conf.set, name, before)
             restore.callback(spark.conf.unset, name)
+            spark.conf.set(name, str(value))
 
         yield set_option
 

@@ -3,8 +3,11 @@
 import json
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
@@ -55,6 +58,25 @@ def assert_same_rows(actual, expected):
         )
 
 
+def run_selected(request, run):
+    """For a fixture: futures of ``run(name)`` for the module's selected tests with a ``name``.
+
+    They run a few at a time, because each mostly waits for small Spark jobs.
+    """
+    items = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def run_sql(statement, folder):
+    connection = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+    return connection.sql(statement).fetchall()
+
+
 def message(offset, payload, seconds=None, partition=0, topic="small"):
     """A message as a dict. Its time follows its offset unless ``seconds`` is given."""
     text = json.dumps(payload) if isinstance(payload, dict) else payload

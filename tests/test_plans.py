@@ -1,12 +1,12 @@
 """Every plan with a fixed result equals the brute-force model on the sample lake plus odd rows."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 
 import pytest
 
-from lakeward.plans import ingest, logs, merges, messages, repairs, reports
-from tests.helpers import assert_same_rows, fetch
+from lakeward.plans import equivalent_sql, ingest, logs, merges, messages, repairs, reports
+from tests.helpers import assert_same_rows, fetch, run_selected, run_sql
 from tests.model import expected
 
 PLANS = {
@@ -16,6 +16,7 @@ PLANS = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 EXACT = [name for name in PLANS if hasattr(expected, name)]
+WITH_SQL = {file.name.removesuffix(".sql") for file in (files("lakeward.plans") / "sql").iterdir()}
 
 
 def run(spark, name, folder):
@@ -25,12 +26,7 @@ def run(spark, name, folder):
 
 @pytest.fixture(scope="module")
 def results(request, spark, lake):
-    """The selected plans, run a few at a time because each mostly waits for small jobs."""
-    items = (item for item in request.session.items if item.originalname == "test_equals_model")
-    names = [item.callspec.params["name"] for item in items]
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, spark, name, lake.folder) for name in names}
-    pool.shutdown(cancel_futures=True)
+    yield from run_selected(request, lambda name: run(spark, name, lake.folder))
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -38,3 +34,5 @@ def test_equals_model(name, results, lake):
     rows = results[name].result()
     assert rows
     assert_same_rows(rows, getattr(expected, name)(lake))
+    if name in WITH_SQL:
+        assert_same_rows(rows, run_sql(equivalent_sql(name), lake.folder))
