@@ -144,7 +144,7 @@ def test_like_damage_lands_in_one_cluster(spark):
         "JSON, but no object": ['[{"OP":"U"}]', "[]"],
         "cut off": ['{"OP":"I","columnInfo":{"A":"x', '{"A":null,"PK":{},"After":{"B":"1","C":"yy'],
         "quotes in a value": ['{"After":{"A":"x",y"z"}}', '{"OP":"I","PK":{"B":"1","A":"p",q"r"}}'],
-        "control character in a value": ['{"A":"x\ny"}', '{"B":"1","A":"\ty"}'],
+        "control character in a value": ['{"A":"x\ny"}', '{"B":"1","A":"p\tq"}'],
         "bad escape": [r'{"A":"x\1"}', r'{"B":"1","A":"\7"}'],
         "text after the object": ['{"A":"1"} ok', '{"B":{"C":"2"}} done'],
     }
