@@ -45,6 +45,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, pattern: str) -> bool:
+        """Whether the name of any entry fits a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -69,7 +73,7 @@ class Folder:
         try:
             yield staged
         finally:
-            staged._remove()
+            staged.remove()
 
     def move_to(self, target: Folder) -> bool:
         """Rename atomically. Returns false, and changes nothing, if the target exists."""
@@ -98,7 +102,8 @@ class Folder:
                 staged.move_to(target)
         return target
 
-    def _remove(self) -> None:
+    def remove(self) -> None:
+        """Delete the folder. This is only for folders that the running job has made itself."""
         self._files.delete(self._path, True)
 
 
@@ -137,7 +142,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder._remove()
+        self._folder.remove()
 
     def save(self, rows: DataFrame, **figures: str) -> Saved:
         """Write ``rows`` and compute the SQL aggregates in ``figures`` in the same pass."""

@@ -75,7 +75,8 @@ def typed_row(spec: TableSpec, image: str, tree: str = "CAST(NULL AS VARIANT)")
     by_name = {name: member_text(image, member) for name, member in spec.members.items()}
     by_place = {name: f"get(map_values({image}), {i})" for i, name in enumerate(spec.columns)}
     # Searching a map is linear, so images that list the columns in order are read by position.
-    in_order = f"map_keys({image}) = slice(array({literals(spec.members.values())}), 1, size({image}))"
+    names = f"array({literals(spec.members.values())})"
+    in_order = f"map_keys({image}) = slice({names}, 1, size({image}))"
     texts = f"IF({in_order}, {struct_of(by_place)}, {struct_of(by_name)})"
     row = _record(texts, spec.columns, lambda name, text: typed_column(spec, name, text, tree))
     return f"IF({image} IS NULL, NULL, {row})"
@@ -142,7 +143,9 @@ def _typed_tree(tree: str, data_type: T.DataType) -> str:
 
     def unless_lost(parts: str, values: str, listed: str) -> str:
         sizes = (f"array_size(array_compact({listed}({name})))" for name in ("_parts", "_values"))
-        return let("_parts", parts, let("_values", values, f"IF({' = '.join(sizes)}, _values, NULL)"))
+        return let(
+            "_parts", parts, let("_values", values, f"IF({' = '.join(sizes)}, _values, NULL)")
+        )
 
     match data_type:
         case T.ArrayType():
@@ -155,7 +158,9 @@ def _typed_tree(tree: str, data_type: T.DataType) -> str:
         case T.StructType():
             parts = {name: f"_parts[{literal(name.upper())}]" for name in data_type.names}
             record = _record(
-                struct_of(parts), data_type.names, lambda n, part: _typed_tree(part, data_type[n].dataType)
+                struct_of(parts),
+                data_type.names,
+                lambda n, part: _typed_tree(part, data_type[n].dataType),
             )
             return let("_parts", members, f"IF(_parts IS NULL, NULL, {record})")
     return let("_leaf", documents.value_text(tree), typed("_leaf", data_type))

@@ -17,6 +17,8 @@ from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import KeyedTable
 from lakeward.sources.dumps import DumpSource
 
+WRITER = "dumps"
+
 
 @dataclass(frozen=True, kw_only=True)
 class SnapshotLoad:
@@ -39,12 +41,11 @@ class SnapshotLoad:
     rekey: Rekey = Rekey()
 
     def run(self, spark: SparkSession) -> None:
-        """Load everything. The outputs know a rerun by the dumps' numbers, and double nothing."""
-        name = "-".join(["dump", *map(str, sorted(self.source.field_lists(spark)))])
+        """Load everything. The logs know a rerun by its content, and double nothing."""
         with Scratch(spark) as scratch:
-            self.load(self.source.read(spark, scratch), name, name, scratch)
+            self.load(self.source.read(spark, scratch), scratch)
 
-    def load(self, lines: DataFrame, writer: str, batch: str, scratch: Scratch) -> None:
+    def load(self, lines: DataFrame, scratch: Scratch) -> None:
         spark = lines.sparkSession
         judged = snapshots.judge_lines(
             spread(lines, *snapshots.LINE_ID),
@@ -52,18 +53,28 @@ class SnapshotLoad:
             self.table.spec,
             self.rekey,
         )
-        judged = scratch.save(derive(judged, line_text="IF(image IS NULL, line_text, NULL)")).rows
+        saved = scratch.save(
+            derive(
+                judged,
+                line_hash="xxhash64(position, line_text, verdict)",
+                line_text="IF(image IS NULL, line_text, NULL)",
+            ),
+            content="hex(nvl(bit_xor(line_hash), 0))",
+        )
+        judged, batch = saved.rows, f"{WRITER}-{saved.figures['content']}"
         outputs = [
             (self.dead_letters, snapshots.rejected_lines),
             (self.forward, snapshots.forwarded_inserts),
             (self.ledger, snapshots.file_ledger),
         ]
         appends = [partial(log.append, rows_of(judged), batch) for log, rows_of in outputs if log]
-        side_by_side(spark, [partial(self.table.merge, judged.where(TAKES_EFFECT), writer), *appends])
+        side_by_side(
+            spark, [partial(self.table.merge, judged.where(TAKES_EFFECT), WRITER), *appends]
+        )
         self.table.compact()
 
     def account(self, spark: SparkSession) -> DataFrame:
-        """The ``ledger`` per file, plus the ``live_rows`` of a Parquet table that only dumps fill."""
+        """The ``ledger``, plus each file's ``live_rows`` in a table that only dumps fill."""
         file, figures = ["dump_id", "file_no"], snapshots.LEDGER_FIGURES
         ledger = self.ledger.read(spark, ", ".join(f"{name} bigint" for name in (*file, *figures)))
         winners = (

@@ -39,7 +39,7 @@ class CreateTable:
 
 @dataclass(frozen=True)
 class CompactTable:
-    """Fold all commits of a Parquet table into one, and print the folders that it no longer reads."""
+    """Fold all commits of a Parquet table into one, and print the superseded folders."""
 
     table: ParquetTable
 
@@ -75,7 +75,8 @@ def _daily_effects(stored: DataFrame, daily: DataFrame, spec: TableSpec) -> Data
         ]
     )
     before = f"lag(present, 1, false) OVER (PARTITION BY {', '.join(keys)} ORDER BY load_day)"
-    balance = f"sum(inserted - deleted) OVER (PARTITION BY {', '.join(partition)} ORDER BY load_day)"
+    days_so_far = f"PARTITION BY {', '.join(partition)} ORDER BY load_day"
+    balance = f"sum(inserted - deleted) OVER ({days_so_far})"
     effects = (
         states.selectExpr(*named_keys(spec), "load_day", "present", f"{before} AS was_present")
         .groupBy("load_day", *partition)

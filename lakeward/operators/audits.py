@@ -18,7 +18,9 @@ from lakeward.operators.frames import derive, union_all
 def schema_drift(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The members that images really carry, and whether their table has a column for them."""
     images = changelog.expand_changelog(changelog.of_feeds(parsed, feeds))
-    is_column = by_topic(feeds, lambda _, f: f"member_name IN ({literals(f.spec.members.values())})")
+    is_column = by_topic(
+        feeds, lambda _, f: f"member_name IN ({literals(f.spec.members.values())})"
+    )
     return (
         images.selectExpr("topic", "appended_at", "explode(image) AS (member_name, member_text)")
         .where("member_text IS NOT NULL")
@@ -46,9 +48,13 @@ def decode_error_profile(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             cells.append(struct_of({"column_name": literal(column), "failed": failed}))
         return struct_of({"cells": f"array({', '.join(cells)})"})
 
-    sides = changelog.per_side(changelog.of_feeds(parsed, feeds), by_topic(feeds, judged_values), feeds)
+    sides = changelog.per_side(
+        changelog.of_feeds(parsed, feeds), by_topic(feeds, judged_values), feeds
+    )
     cells = changelog.per_image(sides).selectExpr("topic", "appended_at", "inline(cells)")
-    pairs = ", ".join(f"({literals([f.topic, column])})" for f in feeds for column in f.spec.columns)
+    pairs = ", ".join(
+        f"({literals([f.topic, column])})" for f in feeds for column in f.spec.columns
+    )
     all_columns = parsed.sparkSession.sql(f"VALUES {pairs} AS known(topic, column_name)")
     return (
         union_all([cells, all_columns])

@@ -190,7 +190,9 @@ def judge_messages(
 
 def validate_feeds(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per verdict over several feeds, with the typed key as text in ``row_key``."""
-    row_key = by_topic(feeds, lambda index, feed: joined_text(fields(f"row_{index}", feed.spec.key)))
+    row_key = by_topic(
+        feeds, lambda index, feed: joined_text(fields(f"row_{index}", feed.spec.key))
+    )
     return derive(per_image(judge_messages(parsed, feeds)), row_key=row_key)
 
 

@@ -68,7 +68,9 @@ def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
         for pattern in patterns.values()
     )
     diagnosis = {
-        "damage": first_of((kind, f"_skeleton RLIKE {pattern}") for kind, pattern in patterns.items()),
+        "damage": first_of(
+            (kind, f"_skeleton RLIKE {pattern}") for kind, pattern in patterns.items()
+        ),
         "signature": f"CASE {' '.join(signatures)} END",
     }
     retried = parse_envelopes(malformed, salvage_passes, lax=True, keep=HEADER)

@@ -64,7 +64,10 @@ ORDERS = {"arrival": ARRIVAL_ORDER, "offset": OFFSET_ORDER, "source": SOURCE_ORD
 
 
 def parse_envelopes(
-    messages: DataFrame, salvage_passes: int = 1, lax: bool = False, keep: Mapping[str, str] = CHANGE
+    messages: DataFrame,
+    salvage_passes: int = 1,
+    lax: bool = False,
+    keep: Mapping[str, str] = CHANGE,
 ) -> DataFrame:
     """Parse every payload, and give those that fail further attempts.
 
@@ -126,7 +129,9 @@ def as_json(
     """
     if put or drop:
         gone = [f"_member = {literal(name)}" for name in drop]
-        gone += [f"_member = {literal(n)} AND {text} IS NOT NULL" for n, text in (put or {}).items()]
+        gone += [
+            f"_member = {literal(n)} AND {text} IS NOT NULL" for n, text in (put or {}).items()
+        ]
         stays = f"NOT ({' OR '.join(gone)})"
         envelope_members = f"map_filter({envelope_members}, (_member, _value) -> {stays})"
     if put:

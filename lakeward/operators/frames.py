@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark does not cut files into smaller splits than this.
+MIN_SPLIT_BYTES = 4 << 20
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the existing ones."""
@@ -52,10 +55,11 @@ def top_per_key(
 def spread(rows: DataFrame, *identity: str, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of costly work when the input has too few splits for that.
 
-    Large inputs have enough splits and are not shuffled. A stream cannot be asked for its splits,
-    so it is judged by the batch frame ``like``.
+    Large inputs have enough splits and are not shuffled. A stream has no size, so it is judged by
+    the batch frame ``like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * (rows if like is None else like).rdd.getNumPartitions() > cores:
+    plan = (rows if like is None else like)._jdf.queryExecution().optimizedPlan()
+    if int(str(plan.stats().sizeInBytes())) >= cores * MIN_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *identity)

@@ -59,7 +59,9 @@ def lookup_shapes(matches: DataFrame) -> DataFrame:
     )
 
 
-def unique_matches(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> Saved:
+def unique_matches(
+    letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
+) -> Saved:
     """The requests that describe exactly one row, with that row as ``stored``."""
     lookup, keys = Lookup(repair_requests(letters, spec), spec, scratch), key_columns(spec)
     unique = lookup.matches(table).where(f"status = '{UNIQUE}'")
@@ -90,7 +92,9 @@ def completed_changes(
     return possible.selectExpr(*MESSAGE_ID, "position", changes).where("row IS NOT NULL")
 
 
-def patch_rows(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
+def patch_rows(
+    letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
+) -> DataFrame:
     """The table after the first unique update of each row, with its old key and ``patched``.
 
     An update is void if it asks for a key that is stored or that an earlier one asks for.
@@ -107,7 +111,9 @@ def patch_rows(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: S
     return rows.selectExpr("row.*", *old_key, "patched")
 
 
-def delete_rows(letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
+def delete_rows(
+    letters: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
+) -> DataFrame:
     """The table without the rows that a delete identifies beyond doubt."""
     lookup = Lookup(repair_requests(letters.where("op = 'D'"), spec), spec, scratch)
     keys = key_columns(spec)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.folders import Saved, Scratch
-from lakeward.operators.frames import derive, top_per_key, union_all
+from lakeward.operators.frames import derive, spread, top_per_key, union_all
 from lakeward.operators.graphs import connected_components
 from lakeward.operators.merge import key_columns
-from lakeward.operators.repair.lookup import Lookup, cell
+from lakeward.operators.repair.lookup import Lookup, cell, cells
 from lakeward.operators.skew import salted_join
 
 # A lookup with more stored matches than this is vague.
@@ -30,66 +30,73 @@ def independent_groups(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> Sav
 
     A usable request that is left out is ambiguous.
     """
+    rows = derive(rows, vertex=cell("row", lookup.spec.key[0]))
     reachable, vague = _reachable_rows(lookup, rows, scratch)
-    usable = lookup.requests.where("defect IS NULL")
-    usable = salted_join(usable, derive(vague, vague="true"), ["probe"], ["letter"], "left", lookup.size)
-    letters = usable.where("vague IS NULL")
-    longest = (MAX_PRECISE_MATCHES + 1) * lookup.size
-
-    lead = lookup.spec.key[0]
-    suppliers = union_all(
-        [
-            reachable.select("vertex", "cells"),
-            letters.selectExpr("anchor AS vertex", "letter", f"{lookup.cells('patch')} AS cells"),
-        ]
-    ).selectExpr("letter", "vertex AS a", "explode(array_compact(cells)) AS b")
-    anchors = letters.selectExpr("anchor AS b").distinct()
-    key_claims = letters.selectExpr("anchor AS a", f"{cell('patch', lead)} AS b")
-    supplies = salted_join(suppliers, anchors, ["b"], ["a", "letter"], longest=longest)
-    links = union_all([supplies.select("a", "b"), key_claims.where("b IS NOT NULL")])
-    groups = connected_components(links, scratch).withColumnRenamed("component", "group")
-
-    asking = letters.selectExpr("anchor AS vertex", "letter", "position", "probe", "op", "wanted", "patch")
-    asking = salted_join(asking, groups, ["vertex"], ["letter"], "left", lookup.size)
-    nearby = rows.selectExpr(f"{cell('row', lead)} AS vertex", "row").join(groups, "vertex")
+    usable = lookup.requests.where("defect IS NULL").selectExpr(
+        "anchor AS vertex", "letter", "position", "probe", "op", "wanted", "patch"
+    )
+    flagged = salted_join(usable, vague, ["probe"], ["letter"], "left", lookup.size)
+    letters = flagged.where("vague IS NULL").drop("vague")
+    components = connected_components(_links(letters, reachable, lookup), scratch)
+    groups = components.withColumnRenamed("component", "group")
+    letters = salted_join(letters, groups, ["vertex"], ["letter"], "left", lookup.size)
     members = [
-        derive(asking, group="coalesce(group, vertex)"),
-        derive(nearby, row_id="1 + monotonically_increasing_id()"),
+        derive(letters, group="coalesce(group, vertex)"),
+        derive(rows.join(groups, "vertex"), row_id="1 + monotonically_increasing_id()"),
     ]
-    return scratch.save(union_all(members).drop("vertex"))
+    return scratch.save(union_all(members).drop("vertex", *key_columns(lookup.spec)))
 
 
-def _reachable_rows(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The rows that a repair may change, and the probes that are certain to stay ambiguous.
+def _links(letters: DataFrame, reachable: DataFrame, lookup: Lookup) -> DataFrame:
+    """Edges from rows and patches to the anchors that they hold, and from patches to keys."""
+    patches = derive(letters, cells=cells("patch", lookup.columns))
+    held = union_all([reachable.rows, patches]).selectExpr(
+        "letter", "vertex AS a", "explode(cells) AS b"
+    )
+    anchors = letters.selectExpr("vertex AS b").distinct()
+    most_holders = reachable.count + lookup.size
+    supplies = salted_join(
+        held.where("b IS NOT NULL"), anchors, ["b"], ["a", "letter"], longest=most_holders
+    )
+    claims = letters.selectExpr("vertex AS a", f"{cell('patch', lookup.spec.key[0])} AS b")
+    return union_all([supplies.select("a", "b"), claims.where("b IS NOT NULL")])
+
+
+def _reachable_rows(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> tuple[Saved, DataFrame]:
+    """The rows that a repair may change, and the probes that are certain to stay ``vague``.
 
     One scan keeps a few matches of every probe. If nearly all that were kept of a vague probe turn
     out to be reachable, which is rare, its remaining matches are looked at in another scan.
     """
     keys, doubtful = key_columns(lookup.spec), None
-    reachable, witnesses = [], []
+    reachable, witnesses, count = [], [], 0
     while True:
-        matches = lookup.probes_of(rows, keys, among=doubtful).selectExpr(
-            "probe", *keys, f"{cell('row', lookup.spec.key[0])} AS vertex", f"{lookup.cells('row')} AS cells"
-        )
-        shuffled = f"struct(xxhash64({', '.join(keys)}), {', '.join(keys)})"
-        few = top_per_key(matches, ["probe"], shuffled, MAX_PRECISE_MATCHES + 1)
-        few = derive(few, vague=f"count(1) OVER (PARTITION BY probe) > {MAX_PRECISE_MATCHES}")
-        asked = (lookup.requests if doubtful is None else doubtful).select("probe").distinct()
-        found = scratch.save(few.join(asked, "probe", "left_semi"))
+        found = scratch.save(_a_few_matches(lookup, rows, doubtful), precise="count_if(NOT vague)")
         reachable.append(found.rows.where("NOT vague"))
         witnesses.append(found.rows.where("vague"))
-
+        count += found.figures["precise"]
         reached = derive(union_all(reachable).select(*keys).distinct(), reached="true")
         vague = scratch.save(
             union_all(witnesses)
             .join(reached, keys, "left")
-            .groupBy("probe")
+            .groupBy("probe", "vague")
             .agg(F.expr("count_if(reached IS NULL) < 2 AS in_doubt")),
             in_doubt="count_if(in_doubt)",
         )
         if not vague.figures["in_doubt"]:
-            return union_all(reachable), vague.rows.select("probe")
+            return Saved(union_all(reachable), count, {}), vague.rows.drop("in_doubt")
         probes = vague.rows.where("in_doubt")
         doubtful = lookup.requests.join(probes, "probe", "left_semi")
         witnesses = [union_all(witnesses).join(probes, "probe", "left_anti")]
         rows = rows.join(reachable[-1], keys, "left_anti")
+
+
+def _a_few_matches(lookup: Lookup, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    """All matches of each precise probe, and a few of each ``vague`` one, chosen by hash."""
+    keys = key_columns(lookup.spec)
+    matches = lookup.probes_of(spread(rows, *keys), keys, among).drop("row")
+    by_hash = f"struct(vertex, {', '.join(keys)})"
+    few = top_per_key(matches, ["probe"], by_hash, MAX_PRECISE_MATCHES + 1)
+    few = derive(few, vague=f"count(1) OVER (PARTITION BY probe) > {MAX_PRECISE_MATCHES}")
+    asked = (lookup.requests if among is None else among).select("probe").distinct()
+    return few.join(asked, "probe", "left_semi")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.folders import Scratch
-from lakeward.functions.sql import field, struct_of
+from lakeward.functions.sql import fields, struct_of
 from lakeward.operators.frames import derive, union_all
 from lakeward.operators.graphs import follow_chains
 from lakeward.operators.merge import patched
-from lakeward.operators.repair.lookup import cell
+from lakeward.operators.repair.lookup import cells
 from lakeward.operators.skew import along_timeline, in_slices, previous, sum_before
 from lakeward.spec import TableSpec
 
@@ -29,18 +29,18 @@ def likely_rows(
     and follows whichever stored row or earlier patch supplied that value last.
     """
 
-    def cells(frame: DataFrame, row: str, *kept: str) -> DataFrame:
-        hashes = ", ".join(cell(row, column) for column in spec.comparable)
-        return frame.selectExpr(f"explode(array({hashes})) AS cell", *kept).where("cell IS NOT NULL")
+    def per_cell(frame: DataFrame, row: str, *kept: str) -> DataFrame:
+        each = f"explode({cells(row, spec.comparable)}) AS cell"
+        return frame.selectExpr(each, *kept).where("cell IS NOT NULL")
 
     def supplier(letter: str, row_id: str) -> str:
         return f"{struct_of({'letter': f'bigint({letter})', 'row_id': row_id})} AS supplier"
 
     timeline = union_all(
         [
-            cells(rows, "row", "array(0L, row_id) AS turn", supplier("NULL", "row_id")),
-            cells(letters, "patch", "concat(turn, array(1L)) AS turn", supplier("letter", "0L")),
-            cells(letters.where("row_id = 0"), "wanted", "turn", "letter"),
+            per_cell(rows, "row", "array(0L, row_id) AS turn", supplier("NULL", "row_id")),
+            per_cell(letters, "patch", "concat(turn, array(1L)) AS turn", supplier("letter", "0L")),
+            per_cell(letters.where("row_id = 0"), "wanted", "turn", "letter"),
         ]
     )
     looks = {"suppliers": sum_before("int(supplier IS NOT NULL)"), "latest": previous("supplier")}
@@ -49,7 +49,9 @@ def likely_rows(
         .where("letter IS NOT NULL")
         .groupBy("letter")
         .agg(F.expr("min_by(latest, suppliers) AS latest"))
-        .selectExpr("letter AS link", "latest.letter AS successor", "nvl(latest.row_id, 0) AS value")
+        .selectExpr(
+            "letter AS link", "latest.letter AS successor", "nvl(latest.row_id, 0) AS value"
+        )
     )
     known = letters.where("row_id != 0").selectExpr("letter AS link", "row_id AS value")
     ends = follow_chains(union_all([traced, known]), scratch)
@@ -64,17 +66,13 @@ def fitting_letters(
     A row with very many candidates is cut into slices, each of which starts from the ``old`` row
     that is assumed for its first candidate.
     """
-    fits = " AND ".join(
-        f"({field('_next.wanted', c)} IS NULL OR {field('_next.wanted', c)} = {field('_at.row', c)})"
-        for c in spec.comparable
-    )
+    pairs = zip(fields("_next.wanted", spec.comparable), fields("_at.row", spec.comparable))
+    fits = " AND ".join(f"({wanted} IS NULL OR {wanted} = {held})" for wanted, held in pairs)
     changed = f"IF(_next.op = 'D', NULL, {patched(spec, '_at.row', '_next.patch')})"
-
-    def state(row: str, flags: str) -> str:
-        return struct_of({"row": row, "flags": flags})
-
-    step = f"""IF({fits}, {state(changed, "_at.flags || 'y'")}, {state("_at.row", "_at.flags || 'n'")})"""
-    flags = f"""aggregate(queue, {state("start", "''")}, (_at, _next) -> {step}, _at -> _at.flags)"""
+    applied = struct_of({"row": changed, "flags": "_at.flags || 'y'"})
+    passed = struct_of({"row": "_at.row", "flags": "_at.flags || 'n'"})
+    flags = f"""aggregate(queue, named_struct('row', start, 'flags', ''),
+        (_at, _next) -> IF({fits}, {applied}, {passed}), _at -> _at.flags)"""
     queue = """array_sort(collect_list(struct(turn, letter, op, wanted, patch)),
         (_a, _b) -> int(_a.turn > _b.turn) - int(_a.turn < _b.turn))"""
     queues = (

@@ -40,7 +40,7 @@ from lakeward.operators.envelopes import (
     REASON_MEMBER,
     TABLE_MEMBER,
 )
-from lakeward.operators.frames import derive, unpack
+from lakeward.operators.frames import derive, spread, unpack
 from lakeward.operators.merge import key_columns, packed
 from lakeward.operators.skew import salted_join
 from lakeward.spec import TableSpec
@@ -131,17 +131,23 @@ def cell(row: str, column: str) -> str:
     return f"IF({value} IS NULL, NULL, xxhash64({literal(column)}, {value}))"
 
 
+def cells(row: str, columns: Sequence[str]) -> str:
+    return f"array({', '.join(cell(row, column) for column in columns)})"
+
+
 def probe_text(spec: TableSpec, row: str, columns: Sequence[str], shape: str | None = None) -> str:
-    """A text that two rows share exactly when they are equal on the columns that ``shape`` flags.
+    """A text that two rows share exactly when they are equal on ``columns``.
 
-    Each value is followed by its length and column, so values cannot run into each other. A null
-    leaves a mark that no request has.
+    ``shape``, one flag per comparable column, narrows these further. Each value is followed by its
+    length and column, so values cannot run into each other. A null leaves a mark that no request
+    has.
     """
     parts = []
-    for index, column in enumerate(columns):
-        text = comparable_text(spec, row, column)
-        part = f"nvl(concat({text}, '#', octet_length({text}), '@{index};'), '?;')"
-        parts.append(f"IF({shape}[{index}], {part}, '')" if shape else part)
+    for index, column in enumerate(spec.comparable):
+        if column in columns:
+            text = comparable_text(spec, row, column)
+            part = f"nvl(concat({text}, '#', octet_length({text}), '@{index};'), '?;')"
+            parts.append(f"IF({shape}[{index}], {part}, '')" if shape else part)
     return f"concat({', '.join(parts)})"
 
 
@@ -152,22 +158,26 @@ class Lookup:
         requests: The requests with a unique ``letter`` number and, unless defective, their
             ``probe`` and ``anchor``.
         size: Their number.
+        columns: The columns that any of them compares, the most selective first.
     """
 
     def __init__(self, requests: DataFrame, spec: TableSpec, scratch: Scratch):
-        numbered = derive(requests, letter="monotonically_increasing_id()")
-        saved = scratch.save(numbered, variety=f"array({', '.join(map(_variety, spec.comparable))})")
-        ranked = sorted(zip(saved.figures["variety"], spec.comparable), key=lambda pair: -pair[0])
+        every = spec.comparable
+        flags = ", ".join(f"{field('wanted', column)} IS NOT NULL" for column in every)
+        prepared = derive(
+            derive(requests, letter="monotonically_increasing_id()", shape=f"array({flags})"),
+            probe=f"IF(defect IS NULL, {probe_text(spec, 'wanted', every, 'shape')}, NULL)",
+            wanted_cells=cells("wanted", every),
+        )
+        varieties = ", ".join(_variety(f"wanted_cells[{index}]") for index in range(len(every)))
+        saved = scratch.save(prepared, variety=f"array({varieties})")
+        variety = dict(zip(every, saved.figures["variety"]))
 
         self.spec = spec
         self.size = saved.count
-        self._columns = [column for variety, column in ranked if variety] or list(spec.key)
-        shape = ", ".join(f"{field('wanted', column)} IS NOT NULL" for column in self._columns)
-        self.requests = derive(
-            derive(saved.rows, shape=f"array({shape})"),
-            probe=f"IF(defect IS NULL, {self._probe('wanted')}, NULL)",
-            anchor=f"coalesce({', '.join(cell('wanted', column) for column in self._columns)})",
-        )
+        self.columns = sorted(filter(variety.get, every), key=variety.get, reverse=True) or every
+        by_rank = ", ".join(f"wanted_cells[{every.index(column)}]" for column in self.columns)
+        self.requests = derive(saved.rows, anchor=f"coalesce({by_rank})")
         anchors = scratch.save(_anchors_of(self.requests))
         self._anchors = anchors.rows
         limit = requests.sparkSession.conf.get(BROADCAST_ANCHORS_SETTING, None)
@@ -176,20 +186,20 @@ class Lookup:
     def probes_of(
         self, rows: DataFrame, identity: Sequence[str], among: DataFrame | None = None
     ) -> DataFrame:
-        """Each ``row`` once per ``probe`` under which a request may be looking for it.
+        """Each ``row``, with its ``cells``, once per ``probe`` under which it may be wanted.
 
         No match is missed, though a probe may belong to no request. ``identity`` tells the rows
         apart, and ``among`` narrows the search to some of the requests.
         """
         anchors = self._anchors if among is None else _anchors_of(among)
-        cells = f"explode({self.cells('row')}) AS anchor"
+        rows, each = derive(rows, cells=cells("row", self.columns)), "explode(cells) AS anchor"
         if self._broadcast:
-            shaped = rows.selectExpr("*", cells).join(F.broadcast(anchors), "anchor")
+            shaped = rows.selectExpr("*", each).join(F.broadcast(anchors), "anchor")
         else:
-            held = rows.selectExpr(*identity, cells).where("anchor IS NOT NULL")
-            shapes = salted_join(held, anchors, ["anchor"], identity)
-            shaped = rows.join(shapes, list(identity))
-        return derive(shaped, probe=self._probe("row")).drop("shape", "anchor")
+            held = rows.selectExpr(*identity, each).where("anchor IS NOT NULL")
+            shaped = rows.join(salted_join(held, anchors, ["anchor"], identity), list(identity))
+        probe = probe_text(self.spec, "row", self.columns, "shape")
+        return derive(shaped, probe=probe).drop("shape", "anchor")
 
     def count_rows(self, rows: DataFrame) -> DataFrame:
         """Per probe, its ``match_count`` and, if that is 1, the ``key_columns`` of the row.
@@ -198,7 +208,7 @@ class Lookup:
         """
         keys = key_columns(self.spec)
         return (
-            self.probes_of(rows, keys)
+            self.probes_of(spread(rows, *keys), keys)
             .groupBy("probe")
             .agg(F.expr("count(1) AS match_count"), *(F.max(key).alias(key) for key in keys))
         )
@@ -220,21 +230,13 @@ class Lookup:
             match_count="IF(defect IS NULL, nvl(match_count, 0), NULL)",
         )
 
-    def cells(self, row: str) -> str:
-        """The ``cell`` of each column that any request compares."""
-        return f"array({', '.join(cell(row, column) for column in self._columns)})"
-
-    def _probe(self, row: str) -> str:
-        return probe_text(self.spec, row, self._columns, "shape")
-
 
 def _anchors_of(requests: DataFrame) -> DataFrame:
     return requests.where("defect IS NULL").select("anchor", "shape").distinct()
 
 
-def _variety(column: str) -> str:
+def _variety(value: str) -> str:
     """The share of distinct values among those asked for, lowered where there are only a few."""
-    value = cell("wanted", column)
     return f"hll_sketch_estimate(hll_sketch_agg({value})) / (count({value}) + 10)"
 
 

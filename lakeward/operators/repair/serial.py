@@ -72,7 +72,8 @@ def _net_changes(members: DataFrame, verdicts: DataFrame, spec: TableSpec) -> Da
     letters = members.where("letter IS NOT NULL").select("letter", "position", "op", "patch")
     applied = verdicts.where(f"outcome = '{REPAIRED}'").join(letters, "letter")
     last_values = (
-        f"max_by({value}, IF({value} IS NULL, NULL, turn))" for value in fields("patch", spec.columns)
+        f"max_by({value}, IF({value} IS NULL, NULL, turn))"
+        for value in fields("patch", spec.columns)
     )
     totals = (
         derive(applied, turn="concat(array(bigint(pass)), position)")
@@ -84,4 +85,5 @@ def _net_changes(members: DataFrame, verdicts: DataFrame, spec: TableSpec) -> Da
     )
     final = f"IF(deleted, NULL, {patched(spec, 'row', 'patch')})"
     steps = f"stack(2, '-D', row, array(0L), '+U', {final}, array(1L)) AS (row_kind, row, position)"
-    return totals.join(members.select("row_id", "row"), "row_id").selectExpr(steps).where("row IS NOT NULL")
+    repaired = totals.join(members.select("row_id", "row"), "row_id")
+    return repaired.selectExpr(steps).where("row IS NOT NULL")

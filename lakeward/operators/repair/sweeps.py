@@ -136,18 +136,21 @@ class Sweeps:
         spec, scratch = self._spec, self._scratch
         hopeful = self._assumed().where("present <= 1 AND NOT blocked")
         hopeful = hopeful.join(self._letters.select("letter", "wanted"), "letter")
-        likely = hopeful.join(likely_rows(hopeful, self._rows, spec, scratch, self._longest), "letter")
+        likely = hopeful.join(
+            likely_rows(hopeful, self._rows, spec, scratch, self._longest), "letter"
+        )
         candidates = derive(likely, row_id="likely_row", applies=f"applies OR {optimistic}")
         fitting = fitting_letters(self._edits(candidates), spec, scratch, self._longest)
         guesses = fitting.selectExpr("letter", "row_id AS guess")
         guessed = derive(
-            self._assumed().join(guesses, "letter", "left"), row_id="IF(blocked, row_id, nvl(guess, 0))"
+            self._assumed().join(guesses, "letter", "left"),
+            row_id="IF(blocked, row_id, nvl(guess, 0))",
         )
         keys = self._answers.where("question = 'key'")
         self._answers = scratch.save(keys.unionByName(guessed.select(*keys.columns))).rows
 
     def _assumed(self) -> DataFrame:
-        """The current assumption per letter: its row, and whether it is ``blocked`` or ``applies``."""
+        """Per letter, its assumed row, and whether it is ``blocked`` or ``applies``."""
         taken = self._answers.where("question = 'key' AND present > 0")
         verdicts = self._answers.where("question = 'row'").join(
             taken.selectExpr("letter", "row_id", "true AS blocked"), ["letter", "row_id"], "left"
@@ -157,7 +160,7 @@ class Sweeps:
         )
 
     def _edits(self, assumed: DataFrame) -> DataFrame:
-        """For each letter with a row, that row as ``stored``, as ``old`` and as it would be ``new``."""
+        """Each letter's row as it is ``stored``, and ``old`` and ``new`` at the letter's turn."""
         spec = self._spec
         looks = {
             f"last_{index}": previous(f"IF(applies, {field('patch', column)}, NULL)")

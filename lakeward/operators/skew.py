@@ -20,6 +20,7 @@ SLICE_ROWS_SETTING = "spark.lakeward.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 # Samples are broadcast, so they are held to this many fixed-width rows.
 MAX_SAMPLE_ROWS = 100_000
+SLICES_PER_CORE = 8
 
 
 def slice_rows(rows: DataFrame) -> int:
@@ -116,12 +117,12 @@ def salted_join(
     The columns in ``identity`` tell the rows of one key apart and spread them over the salts.
     ``longest`` bounds the rows of one key, if the caller knows a bound.
     """
-    limit = slice_rows(rows)
-    if longest is not None and longest <= limit:
+    if longest is not None and longest <= slice_rows(rows):
         return rows.join(lookup, list(keys), how)
+    stride = slice_rows(rows) if longest is None else _stride(rows, longest)
     key_hash, row_hash = _hash(keys), _hash([*keys, *identity])
     hot = (
-        rows.where(f"pmod({row_hash}, {limit}) = 0")
+        rows.where(f"pmod({row_hash}, {stride}) = 0")
         .groupBy(F.expr(key_hash).alias("_key_hash"))
         .agg(F.expr("count(1) AS _salts"))
         .where("_salts > 1")
@@ -142,6 +143,13 @@ def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
+def _stride(rows: DataFrame, count: int) -> int:
+    """One in how many of ``count`` rows to sample: finely enough to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(slice_rows(rows), count // (SLICES_PER_CORE * cores))
+    return max(wanted, 2 * count // MAX_SAMPLE_ROWS, 1)
+
+
 def _cut_if_large(
     rows: DataFrame, keys: Sequence[str], order: str, scratch: Scratch, longest: int | None
 ) -> tuple[DataFrame, bool]:
@@ -156,7 +164,7 @@ def _cut_if_large(
 
 def _sliced(saved: Saved, keys: Sequence[str], order: str, scratch: Scratch) -> DataFrame:
     """Add ``_slice``, the number of sampled rows of the key up to this one, and ``_is_cut``."""
-    stride = max(slice_rows(saved.rows), 2 * saved.count // MAX_SAMPLE_ROWS)
+    stride = _stride(saved.rows, saved.count)
     rows = derive(saved.rows, _key_hash=_hash(keys), _slice="0")
     cuts = scratch.save(
         rows.where(f"pmod({_hash(['_key_hash', order])}, {stride}) = 0")

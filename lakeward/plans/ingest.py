@@ -46,7 +46,10 @@ def ingest_nested_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_partition_from_offset(
-    spark: SparkSession, folder: str, partition: int = 0, start: Start = Start("offsets", offset=1020)
+    spark: SparkSession,
+    folder: str,
+    partition: int = 0,
+    start: Start = Start("offsets", offset=1020),
 ) -> DataFrame:
     """Replay one partition of the customer feed; ``last_offset`` is the message behind a row."""
     lake = Lake(spark, folder)
@@ -76,6 +79,7 @@ def ingest_all_topics(spark: SparkSession, folder: str, feeds: Sequence[Feed] =
     for route in job.routes:
         name = f"{literal(route.table.spec.name)} AS table_name"
         entries += [
+            spark.sql(f"SELECT {name}"),
             progress.where(f"topic = {literal(route.topic)}").selectExpr(name, "*"),
             lake.stored(route.table.spec).selectExpr(name, "1L AS rows_before"),
             route.table.read().selectExpr(name, "1L AS rows_after"),

@@ -143,7 +143,7 @@ class Lake:
         return self.changelog(feed, **options).where(TAKES_EFFECT)
 
     def letters(self) -> DataFrame:
-        return read_letters(self.error_feed().read(self.spark))
+        return read_letters(spread(self.error_feed().read(self.spark), *MESSAGE_ID))
 
     def dump_runs(self, spec: TableSpec) -> list[Row]:
         """The handful of exports of a table, earliest first."""

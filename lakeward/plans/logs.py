@@ -93,7 +93,12 @@ def forward_rekeyed_feed(spark: SparkSession, folder: str) -> DataFrame:
         for name in ("name", "value")
     )
     return written.selectExpr(
-        "partition_id", "msg_offset", "out_topic", "out_partition", "payload AS payload_out", *fields
+        "partition_id",
+        "msg_offset",
+        "out_topic",
+        "out_partition",
+        "payload AS payload_out",
+        *fields,
     )
 
 

@@ -108,7 +108,9 @@ def decode_rows(spark: SparkSession, folder: str) -> DataFrame:
 def decode_nested_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The device images in the table's types, which include binary, a list and a struct."""
     decoded = changelog.decode_changes(Lake(spark, folder).parsed(DEVICES), DEVICES)
-    return decoded.selectExpr(*_IMAGE_ID, "row IS NOT NULL AS decoded", *flat_device_columns("row."))
+    return decoded.selectExpr(
+        *_IMAGE_ID, "row IS NOT NULL AS decoded", *flat_device_columns("row.")
+    )
 
 
 def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +169,9 @@ def route_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decrypt_fields(spark: SparkSession, folder: str, cipher: FieldCipher = FEED_CIPHER) -> DataFrame:
+def decrypt_fields(
+    spark: SparkSession, folder: str, cipher: FieldCipher = FEED_CIPHER
+) -> DataFrame:
     """The protected fields of every contact image in plain text, and how many were unreadable."""
     images = changelog.expand_changelog(Lake(spark, folder).parsed(CONTACTS))
     sealed = {member.lower(): member_text("image", member) for member in cipher.members}

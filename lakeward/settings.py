@@ -50,7 +50,9 @@ def build(spark: SparkSession, kind: Any, value: Any, place: str = "settings") -
     if origin is UnionType:
         if value is None and NoneType in arguments:
             return None
-        return build(spark, _best_fit([k for k in arguments if k is not NoneType], value), value, place)
+        return build(
+            spark, _best_fit([k for k in arguments if k is not NoneType], value), value, place
+        )
     if origin is Sequence:
         items = enumerate(_expect(value, list, place))
         return [build(spark, arguments[0], item, f"{place}[{index}]") for index, item in items]
@@ -82,13 +84,17 @@ def _build_one(spark: SparkSession, kind: type, value: Any, place: str) -> Any:
 
 
 def _attributes(spark: SparkSession, kind: type, value: Any, place: str) -> dict[str, Any]:
-    given, hints, fields = _expect(value, dict, place), get_type_hints(kind), dataclasses.fields(kind)
+    given, hints, fields = _expect(
+        value, dict, place
+    ), get_type_hints(kind), dataclasses.fields(kind)
     if unknown := sorted(set(given) - {field.name for field in fields}):
         raise SettingsError(f"{place}: unknown setting {', '.join(unknown)}")
     required = (f.name for f in fields if f.default is f.default_factory is dataclasses.MISSING)
     if missing := [name for name in required if name not in given]:
         raise SettingsError(f"{place}: missing setting {', '.join(missing)}")
-    return {name: build(spark, hints[name], item, f"{place}.{name}") for name, item in given.items()}
+    return {
+        name: build(spark, hints[name], item, f"{place}.{name}") for name, item in given.items()
+    }
 
 
 def _best_fit(kinds: list[Any], value: Any) -> Any:

@@ -11,6 +11,8 @@ from lakeward.folders import Folder
 from lakeward.functions.sql import literal
 from lakeward.operators.frames import derive
 
+_SOURCE_ORDER = ("appended_at", "partition_id", "msg_offset", "dump_id", "file_no", "line_no")
+
 
 @dataclass(frozen=True)
 class FolderLog:
@@ -44,19 +46,29 @@ class FolderLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """One fixed partition of a Kafka topic. Messages have no key; a retry may repeat them."""
+    """One fixed partition of a Kafka topic. Messages have no key; a retry may repeat them.
+
+    Consumers take a partition's order for the order of the changes, and only a single producer can
+    keep it. Without ``ordered``, all tasks publish at once.
+    """
 
     servers: str
     topic: str
     partition: int = 0
+    ordered: bool = True
     connector_options: Mapping[str, str] = field(default_factory=dict)
 
     def open(self, spark: SparkSession) -> None:
         """Nothing to do: the topic belongs to the broker."""
 
     def records(self, messages: DataFrame) -> DataFrame:
+        if self.ordered:
+            order = [name for name in _SOURCE_ORDER if name in messages.columns]
+            messages = messages.repartition(1).sortWithinPartitions(*order)
         return messages.selectExpr(
-            f"{literal(self.topic)} AS topic", f"{self.partition:d} AS partition", "payload AS value"
+            f"{literal(self.topic)} AS topic",
+            f"{self.partition:d} AS partition",
+            "payload AS value",
         )
 
     def append(self, rows: DataFrame, batch: str) -> None:

@@ -102,7 +102,9 @@ class ParquetTable:
         era = note.get("era", 0) + (note.get("writer") != writer)
         values = [f"{era}L", "_position", "0L", literal(writer)]
         stamp = struct_of(dict(zip(_STAMP.names, values)))
-        self._commit(derive(self._as_records(changes), _stamp=stamp), {"era": era, "writer": writer})
+        self._commit(
+            derive(self._as_records(changes), _stamp=stamp), {"era": era, "writer": writer}
+        )
 
     def amend(self, changes: DataFrame, version: int) -> None:
         """Commit corrections that were worked out from the table as of ``version``.
@@ -220,7 +222,9 @@ class ParquetTable:
         partitions = self.spec.partition_columns
         if partitions:
             values = struct_of({name: identifier(name) for name in partitions})
-            records = derive(records, _partition=values, **{c: _folder_label(c) for c in partitions})
+            records = derive(
+                records, _partition=values, **{c: _folder_label(c) for c in partitions}
+            )
         if self.write_tasks:
             records = records.repartition(self.write_tasks, *map(identifier, self.spec.key))
         elif partitions:

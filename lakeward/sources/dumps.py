@@ -62,7 +62,8 @@ class TextDumps:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of files as they land. Each batch is to be passed to ``number_lines``."""
-        reader = spark.readStream
+        # Copied files keep their old dates, and Spark would ignore those older than a week.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._located_lines(reader)

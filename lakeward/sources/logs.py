@@ -49,7 +49,7 @@ class StoredLog:
 
     def stream(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
         """The messages as a stream. The start is resolved once and kept in ``checkpoint``."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self._layout(spark))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         messages = self._assigned(reader.parquet(_as_pattern(self.path)))
@@ -67,10 +67,15 @@ class StoredLog:
         return spread(self.stream(spark, checkpoint), *MESSAGE_ID, like=self._present(spark))
 
     def _present(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        reader = spark.read.schema(MESSAGE_SCHEMA).options(**self._layout(spark))
         return self._assigned(reader.parquet(self.path))
 
+    def _layout(self, spark: SparkSession) -> dict[str, bool]:
+        """Subfolders such as ``topic=orders`` are partitions; any others just hold more files."""
+        return {"recursiveFileLookup": not Folder(spark, self.path).has("*=*")}
+
     def _assigned(self, messages: DataFrame) -> DataFrame:
+        messages = messages.select(*MESSAGE_ID, "appended_at", "msg_key", "payload")
         if self.topics:
             messages = messages.where(f"topic IN ({literals(self.topics)})")
         if self.partition is not None:

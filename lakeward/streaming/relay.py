@@ -52,11 +52,18 @@ class ForwardJob(MessageJob):
             rewritten = batch.scratch.save(rewritten).rows
         outputs = [
             (self.output, rewritten.where("readable")),
-            (self.dead_letters, derive(rewritten.where("NOT readable"), error_info=f"'{MALFORMED}'")),
+            (
+                self.dead_letters,
+                derive(rewritten.where("NOT readable"), error_info=f"'{MALFORMED}'"),
+            ),
         ]
         side_by_side(
             batch.spark,
-            (partial(log.append, rows.drop("readable"), batch.name) for log, rows in outputs if log),
+            (
+                partial(log.append, rows.drop("readable"), batch.name)
+                for log, rows in outputs
+                if log
+            ),
         )
 
 

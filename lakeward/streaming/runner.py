@@ -26,6 +26,30 @@ DEFAULT_INTERVAL_SECONDS = 10
 CATCH_UP_INTERVAL_SECONDS = 0.1
 
 
+class Journal:
+    """Results that batches keep in the checkpoint, for their own repeat and for their successor."""
+
+    def __init__(self, checkpoint: Folder):
+        self._checkpoint = checkpoint
+        self._made: list[tuple[str, int]] = []
+
+    def entry(self, label: str, number: int) -> Folder:
+        return self._checkpoint / f"{label}/{number}"
+
+    def record(self, label: str, number: int, write: Callable[[Folder], None]) -> Folder:
+        def make(staged: Folder) -> None:
+            write(staged)
+            self._made.append((label, number))
+
+        return (self._checkpoint / label).publish_once(str(number), make)
+
+    def forget_before(self, number: int) -> None:
+        """Remove the entries that this run made for earlier batches."""
+        for made in [made for made in self._made if made[1] < number]:
+            self.entry(*made).remove()
+            self._made.remove(made)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch.
@@ -34,13 +58,14 @@ class Batch:
         rows: Its input.
         number: Its number, counted from 0 in each checkpoint.
         writer: A name for the checkpoint that no other checkpoint has.
+        journal: Results that outlast the batch.
         scratch: Intermediate tables that last until the batch ends.
     """
 
     rows: DataFrame
     number: int
     writer: str
-    checkpoint: Folder
+    journal: Journal
     scratch: Scratch
 
     @property
@@ -53,7 +78,7 @@ class Batch:
 
     def record(self, label: str, write: Callable[[Folder], None]) -> Folder:
         """Let ``write`` fill this batch's folder, unless an earlier attempt has filled it."""
-        return (self.checkpoint / label).publish_once(f"{self.number:08d}", write)
+        return self.journal.record(label, self.number, write)
 
     def remember(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows that are computed once, however often the batch is attempted."""
@@ -64,7 +89,7 @@ class Batch:
         """What the previous batch remembered, as a list that is empty in the first batch."""
         if self.number == 0:
             return []
-        return [self.spark.read.parquet(f"{self.checkpoint.path}/{label}/{self.number - 1:08d}")]
+        return [self.spark.read.parquet(self.journal.entry(label, self.number - 1).path)]
 
     def upsert(
         self, path: str, rows: DataFrame, key: Sequence[str], gone: str = "false"
@@ -112,11 +137,12 @@ class StreamJob(ABC):
 
     def start(self, spark: SparkSession, until_caught_up: bool = False) -> StreamingQuery:
         checkpoint = Folder(spark, self.checkpoint)
-        writer = self.writer(spark)
+        writer, journal = self.writer(spark), Journal(checkpoint)
 
         def process(rows: DataFrame, number: int) -> None:
             with Scratch(spark) as scratch:
-                self.process(Batch(rows, number, writer, checkpoint, scratch))
+                self.process(Batch(rows, number, writer, journal, scratch))
+            journal.forget_before(number - 1)
 
         interval = f"{int(self.interval_seconds * 1000)} milliseconds"
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": interval}

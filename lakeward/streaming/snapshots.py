@@ -29,8 +29,7 @@ class SnapshotWatch(StreamJob):
         return self.load.source.stream(spark)
 
     def process(self, batch: Batch) -> None:
-        lines = number_lines(batch.rows, batch.scratch)
-        self.load.load(lines, batch.writer, batch.name, batch.scratch)
+        self.load.load(number_lines(batch.rows, batch.scratch), batch.scratch)
 
 
 @dataclass(frozen=True, kw_only=True)

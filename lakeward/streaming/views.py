@@ -67,7 +67,9 @@ class CommitDeltasJob(ViewJob):
         spec = self.table.spec
         period = [*key_columns(spec), "commit_start"]
         steps = (
-            derive(keyed(changes, spec), commit_start=period_start("appended_at", self.period_seconds))
+            derive(
+                keyed(changes, spec), commit_start=period_start("appended_at", self.period_seconds)
+            )
             .groupBy(*period)
             .agg(
                 F.expr("max_by(struct(position, row_kind, row), position) AS last_change"),
@@ -79,7 +81,9 @@ class CommitDeltasJob(ViewJob):
         spans = (
             replay(held, steps, spec, {"held": HELD_ROW}, batch.scratch)
             .where("row_kind IS NOT NULL")
-            .selectExpr(*period, "changes", "held.row AS old", "IF(row_kind = '-D', NULL, row) AS new")
+            .selectExpr(
+                *period, "changes", "held.row AS old", "IF(row_kind = '-D', NULL, row) AS new"
+            )
         )
         if carried := batch.recall("open"):
             spans = (

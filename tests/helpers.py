@@ -64,7 +64,9 @@ def run_selected(request, run):
     They run a few at a time, because each mostly waits for small Spark jobs.
     """
     items = (item for item in request.session.items if item.module is request.module)
-    names = [item.callspec.params["name"] for item in items if request.fixturename in item.fixturenames]
+    names = [
+        item.callspec.params["name"] for item in items if request.fixturename in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

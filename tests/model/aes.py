@@ -79,7 +79,9 @@ def encrypt(text, passphrase):
         return None
     data = text.encode()
     padding = 16 - len(data) % 16
-    return base64.b64encode(_each_block(_seal, data + bytes([padding] * padding), passphrase)).decode()
+    return base64.b64encode(
+        _each_block(_seal, data + bytes([padding] * padding), passphrase)
+    ).decode()
 
 
 @cache

@@ -89,7 +89,9 @@ def parse_envelopes(lake):
     for m in lake.feed:
         if m.payload is not None:
             salvaged = "malformed" if m.envelope is None else "repaired"
-            sizes = (_size(image_of(m.envelope, name)) for name in ("columnInfo", "Before", "After"))
+            sizes = (
+                _size(image_of(m.envelope, name)) for name in ("columnInfo", "Before", "After")
+            )
             yield *m.id, salvaged if m.strict is None else "valid", *map(m.member, header), *sizes
 
 
@@ -211,7 +213,9 @@ def apply_changes(lake):
 
 def _moves(lake, table):
     updates = (m.changes for m in lake.messages(table) if len(m.changes) == 2)
-    return {new: old for old, new in updates if old.accepted and new.accepted and old.key != new.key}
+    return {
+        new: old for old, new in updates if old.accepted and new.accepted and old.key != new.key
+    }
 
 
 def apply_key_moves(lake):
@@ -236,13 +240,17 @@ def apply_partial_updates(lake):
 
 def upsert_daily_partitions(lake):
     rows = lake.stored(CONTACTS)
-    for day, changes in grouped(lake.effects(CONTACTS), lambda c: c.message.appended_at.date()).items():
+    for day, changes in grouped(
+        lake.effects(CONTACTS), lambda c: c.message.appended_at.date()
+    ).items():
         before = set(rows)
         _, touched = lake.ingested(CONTACTS, changes, rows)
         sizes = Counter(key[2] for key in rows)
         for region, keys in grouped(touched, lambda key: key[2]).items():
             fates = Counter((key in before, key in rows) for key in keys)
-            yield day, region, fates[False, True], fates[True, True], fates[True, False], sizes[region]
+            yield day, region, fates[
+                False, True
+            ], fates[True, True], fates[True, False], sizes[region]
 
 
 def _as_of(lake, time):
@@ -275,7 +283,9 @@ def net_changes(lake):
     before, (after, touched) = lake.stored(INFO), lake.ingested(INFO)
     for old, new in ((before.get(key), after.get(key)) for key in touched):
         if old != new:
-            columns = _names(name for name in old if old[name] != new[name]) if old and new else None
+            columns = (
+                _names(name for name in old if old[name] != new[name]) if old and new else None
+            )
             yield *(new or old).values(), _change_kind(old, new), columns
 
 
@@ -333,7 +343,9 @@ def apply_in_source_order(lake):
 def ingest_all_topics(lake):
     for table in COLUMNS:
         kinds = Counter(c.kind if c.accepted else "rejected" for c in lake.changes(table))
-        counts = len(lake.messages(table)), kinds["+I"] + kinds["+U"], kinds["-D"], kinds["rejected"]
+        counts = len(
+            lake.messages(table)
+        ), kinds["+I"] + kinds["+U"], kinds["-D"], kinds["rejected"]
         yield table, *counts, len(lake.stored(table)), len(lake.ingested(table)[0])
 
 
@@ -424,7 +436,9 @@ def count_matches(lake):
 
 
 def lookup_shape_report(lake):
-    compared = [(r.table, _names(r.wanted), len(rows)) for r, _, rows in looked_up(lake) if not r.defect]
+    compared = [
+        (r.table, _names(r.wanted), len(rows)) for r, _, rows in looked_up(lake) if not r.defect
+    ]
     for shape, group in grouped(compared, lambda entry: entry[:2]).items():
         sizes = Counter(min(entry[2], 2) for entry in group)
         yield *shape, len(group), sizes[0], sizes[1], sizes[2], max(group)[2]
@@ -489,7 +503,9 @@ def _outcomes(lake):
 
 
 def repair_all_tables(lake):
-    return [(*m.place, table, outcome, _text_key(key)) for m, table, outcome, key in _outcomes(lake)]
+    return [
+        (*m.place, table, outcome, _text_key(key)) for m, table, outcome, key in _outcomes(lake)
+    ]
 
 
 def escalate_unrepaired(lake):
@@ -531,7 +547,9 @@ def start_from(lake):
 
 
 def _committed(lake):
-    commits = sorted(lake.read("offset_commits"), key=lambda c: (c["committed_at"], c["next_offset"]))
+    commits = sorted(
+        lake.read("offset_commits"), key=lambda c: (c["committed_at"], c["next_offset"])
+    )
     return {(c["group_id"], c["topic"], c["partition_id"]): c["next_offset"] for c in commits}
 
 
@@ -554,7 +572,9 @@ def consumer_lag(lake):
     committed = _committed(lake)
     for partition, messages in _partitions(lake).items():
         for group in {group for group, topic, _ in committed if topic == partition[0]}:
-            offset, end = committed.get((group, *partition)), max(m.msg_offset for m in messages) + 1
+            offset, end = committed.get((group, *partition)), max(
+                m.msg_offset for m in messages
+            ) + 1
             waiting = [m.appended_at for m in messages if offset is None or m.msg_offset >= offset]
             yield group, *partition, offset, end, len(waiting), min(waiting, default=None)
 
@@ -633,7 +653,9 @@ def stream_transactions(lake):
         if name is not None:
             seqs, topics = {number(m, "SEQ_ID") for m in group}, {m.topic for m in group}
             times = group[0].appended_at, group[-1].appended_at
-            yield name, len(group), len(seqs), max(seqs), len(topics), *times, len(seqs) == max(seqs)
+            yield name, len(group), len(seqs), max(seqs), len(
+                topics
+            ), *times, len(seqs) == max(seqs)
 
 
 # Reports
@@ -693,7 +715,9 @@ def reconcile_snapshot(lake):
         for key in source.keys() ^ held.keys():
             yield *key, "only_in_source" if key in source else "only_in_lake", None
         for key in source.keys() & held.keys():
-            if columns := _names(c for c in held[key] if seen(source[key], c) != seen(held[key], c)):
+            if columns := _names(
+                c for c in held[key] if seen(source[key], c) != seen(held[key], c)
+            ):
                 yield *key, "different", columns
 
 

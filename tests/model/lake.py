@@ -141,7 +141,9 @@ class Message:
         for number, (kind, member) in enumerate(IMAGES[op]):
             image = image_of(self.lake_envelope, member)
             row = decode(image, COLUMNS[self.topic])
-            changes.append(Change(self, number, kind, judge(self.topic, kind, image, row), image, row))
+            changes.append(
+                Change(self, number, kind, judge(self.topic, kind, image, row), image, row)
+            )
             if row is None:
                 break
         return changes

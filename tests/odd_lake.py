@@ -36,7 +36,9 @@ UNREADABLE = {
     "bigint": ["", "1.0", Number("3.0"), "9223372036854775808", "\u0663", "1\x7f", "1L"],
     "int": ["2147483648", Number("1e1"), "0x1"],
     "money": ["9999999999.995", "1,5", "NaN", "1e99", "1d"],
-    "timestamp": ["2024-02-30 00:00:00", "2024-05-06 24:00:00", "2024-05-06T10:00:00", "2024-05-06"],
+    "timestamp": [
+        "2024-02-30 00:00:00", "2024-05-06 24:00:00", "2024-05-06T10:00:00", "2024-05-06"
+    ],
     "date": ["2023-02-29", "2024-5-6", "0000-01-01", "2024-05-06 00:00:00"],
     "float": ["1e39", "Infinity", "1f"],
     "double": ["1e309", "NaN", "0x1p3"],
@@ -47,7 +49,9 @@ UNREADABLE = {
     "site": ['{"CELL":"C"}', {"LAT": "south"}, []],
 }
 REGIONS = ["R01", "r01", "", "a/b=c", "__HIVE_DEFAULT_PARTITION__", "01", "1", "R" * 300]
-JUNK = ["", "  ", "null", "[]", "17", '"text"', "{}", "{} {}", '{"OP":"I"}]', "{'OP':'D'}", "\ufffd\x01"]
+JUNK = [
+    "", "  ", "null", "[]", "17", '"text"', "{}", "{} {}", '{"OP":"I"}]', "{'OP':'D'}", "\ufffd\x01"
+]
 
 
 class OddLake:
@@ -67,12 +71,18 @@ class OddLake:
             sealed = encrypt(pick([*NAMES, "long " * 40]), passphrase)
             damaged = ["", "plain", sealed[:-4], encrypt("Ann", "some-other-key-9"), f" {sealed}"]
             return pick(damaged) if self.sometimes(0.15) else sealed
-        return pick(UNREADABLE[kind] if kind in UNREADABLE and self.sometimes(0.03) else READABLE[kind])
+        return pick(
+            UNREADABLE[kind] if kind in UNREADABLE and self.sometimes(0.03) else READABLE[kind]
+        )
 
     def image(self, table, columns, passphrase=FEED_KEY):
-        image = {name.upper(): self.value(name, COLUMNS[table][name], passphrase) for name in columns}
+        image = {
+            name.upper(): self.value(name, COLUMNS[table][name], passphrase) for name in columns
+        }
         if self.sometimes(0.1):
-            image[self.random.choice(["EXTRA", "cust_id", *image])] = self.random.choice([None, "1"])
+            image[
+                self.random.choice(["EXTRA", "cust_id", *image])
+            ] = self.random.choice([None, "1"])
         return self.random.choice([None, "{}", []]) if self.sometimes(0.03) else image
 
     def feed_image(self, table):
@@ -122,7 +132,9 @@ class OddLake:
         return {
             "OP": self.random.choice("UUUUUUUUUUDI"),
             "errorInfo": "decodeError" if self.sometimes(0.03) else "rowDataLack",
-            "tableLoader": self.random.choice([None, table.upper()]) if self.sometimes(0.03) else table,
+            "tableLoader": (
+                self.random.choice([None, table.upper()]) if self.sometimes(0.03) else table
+            ),
             "Delete" if self.sometimes(0.2) else "Before": partial_image(),
             "After": partial_image(),
         }
@@ -170,7 +182,9 @@ class OddLake:
 
 def write_lake(folder, like, keep_rows=True, seed=1):
     """Write the tables of the folder ``like`` plus odd rows, or with ``seed=None`` none at all."""
-    extra = {name: [] for name in ("change_feed", "error_feed", "dump_runs", "dump_lines", *COLUMNS)}
+    extra = {
+        name: [] for name in ("change_feed", "error_feed", "dump_runs", "dump_lines", *COLUMNS)
+    }
     if seed is not None:
         odd = OddLake(seed)
         extra = {table: list(odd.rows(table, 20).values()) for table in COLUMNS}

@@ -57,7 +57,9 @@ def test_completeness_by_name(spark):
 
 
 def test_only_a_wholly_accepted_key_change_deletes_the_old_key(spark):
-    payloads = [update(KEY, {"ID": "2"}), update(KEY, {"ID": "01"}), update(KEY, {"ID": "2", "B": "b"})]
+    payloads = [
+        update(KEY, {"ID": "2"}), update(KEY, {"ID": "01"}), update(KEY, {"ID": "2", "B": "b"})
+    ]
     assert verdicts(spark, payloads, delete_old_keys=True) == [
         ["-D", "+U"],
         ["-U", "+U"],
@@ -68,8 +70,14 @@ def test_only_a_wholly_accepted_key_change_deletes_the_old_key(spark):
 def test_splitting_a_feed_twice_doubles_nothing(spark, tmp_path):
     accepted, rejected = FolderLog(f"{tmp_path}/good"), FolderLog(f"{tmp_path}/bad", "errors", 3)
     for _ in range(2):
-        split_feed(messages(spark, [insert(**FULL), delete(A="a")]), [FEED], accepted, rejected, "r")
+        split_feed(
+            messages(spark, [insert(**FULL), delete(A="a")]), [FEED], accepted, rejected, "r"
+        )
     assert fetch(accepted.read(spark).select("row_kind", "small.*")) == [("+I", 1, "a", "b")]
-    ((letter, *address),) = fetch(rejected.read(spark).select("payload", "out_topic", "out_partition"))
-    assert json.loads(letter) == delete(A="a") | {"errorInfo": "rowDataLack", "tableLoader": "small"}
+    ((letter, *address),) = fetch(
+        rejected.read(spark).select("payload", "out_topic", "out_partition")
+    )
+    assert json.loads(letter) == delete(A="a") | {
+        "errorInfo": "rowDataLack", "tableLoader": "small"
+    }
     assert address == ["errors", 3]

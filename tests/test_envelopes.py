@@ -75,7 +75,9 @@ def test_a_second_pass_saves_more(spark):
 
 def test_salvage_equals_the_model_on_random_damage(spark):
     generator = random.Random(5)
-    pieces = ['"', '":"', '","', ",", "}", ":", "\\", " ", "\x0b", "n", "é", "7", "²", "'", "\u00a0"]
+    pieces = [
+        '"', '":"', '","', ",", "}", ":", "\\", " ", "\x0b", "n", "é", "7", "²", "'", "\u00a0"
+    ]
     bodies = ("".join(generator.choices(pieces, k=generator.randrange(7))) for _ in range(6000))
     payloads = [text for body in bodies if parse(text := f'{{"A":"{body}"}}') is None]
     results = (salvage(text) if parse(salvage(text)) is not None else None for text in payloads)
@@ -98,7 +100,9 @@ def test_values_keep_their_spelling_when_read_and_rewritten(spark):
             assert texts.keys() == after.keys()
             assert all(is_text_of(after[name], text) for name, text in texts.items())
     rewritten = rewrite_envelopes(messages(spark, payloads), Rekey(), 0).select("payload")
-    assert_same_rows(fetch(rewritten, ["payload"]), [(to_json(without_nulls(e)),) for e in envelopes])
+    assert_same_rows(
+        fetch(rewritten, ["payload"]), [(to_json(without_nulls(e)),) for e in envelopes]
+    )
 
 
 def test_of_a_repeated_name_the_last_counts(spark):

@@ -93,7 +93,8 @@ def test_load_then_ingest_then_repair(
         command("repair", **repair_settings, checkpoint=f"{tmp_path}/repair")
     command("compact-table", table=at("table"))
     assert_same_rows(
-        table.read(), [(1, "patched", encrypt("secret", PASSPHRASE)), (2, "two", encrypt("", PASSPHRASE))]
+        table.read(),
+        [(1, "patched", encrypt("secret", PASSPHRASE)), (2, "two", encrypt("", PASSPHRASE))],
     )
     ((outcome, payload),) = fetch(FolderLog(**at("stuck")).read(spark).select("outcome", "payload"))
     assert (outcome, json.loads(payload)) == ("noMatch", feed[2] | {"errorInfo": "rowDataLack"})
@@ -143,7 +144,9 @@ def test_the_latest_position_is_fixed_at_the_first_start(spark, at, tmp_path):
     for arrivals in ([message(5, "old")], [message(6, None), message(0, "new", partition=1)], []):
         append_file(tmp_path / "log", arrivals)
         job.catch_up(spark)
-    assert_same_rows(job.output.read(spark).select("msg_offset", "payload"), [(6, None), (0, "new")])
+    assert_same_rows(
+        job.output.read(spark).select("msg_offset", "payload"), [(6, None), (0, "new")]
+    )
 
 
 def test_a_period_that_a_batch_cuts_in_two_is_published_whole(spark, table, at, tmp_path):

@@ -40,10 +40,14 @@ def is_close(estimate, exact):
 
 
 def test_distinct_keys(spark, large):
-    keys = grouped((m for m in large.messages() if m.msg_key is not None), lambda m: (m.topic, "all"))
+    keys = grouped(
+        (m for m in large.messages() if m.msg_key is not None), lambda m: (m.topic, "all")
+    )
     keys |= grouped(sum(keys.values(), []), lambda m: (m.topic, f"{m.appended_at:%Y-%m-%d}"))
     rows = fetch(reports.approx_changed_keys(spark, large.folder))
-    assert {row[:2]: row[2] for row in rows} == {period: len(group) for period, group in keys.items()}
+    assert {row[:2]: row[2] for row in rows} == {
+        period: len(group) for period, group in keys.items()
+    }
     assert all(is_close(row[3], len({m.msg_key for m in keys[row[:2]]})) for row in rows)
 
 
@@ -97,12 +101,18 @@ def test_the_sample_of_rejects_is_complete_even_and_repeatable(spark, lake, sett
 
 def test_suggestions_are_accurate_on_labels_that_they_never_saw(spark, large, tmp_path):
     unmatched = (r for r, status, _ in expected.looked_up(large) if status == "noMatch")
-    is_held_out = {r.message.place: r.message.appended_at >= HELD_OUT_FROM for r in unmatched if r.table == INFO}
+    is_held_out = {
+        r.message.place: r.message.appended_at >= HELD_OUT_FROM
+        for r in unmatched
+        if r.table == INFO
+    }
     rows = fetch(reports.suggest_repair_match(spark, large.folder))
     assert sorted((row[:2], row[2]) for row in rows) == sorted(is_held_out.items())
     assert all(row[4] is None if row[3] is None else 0 <= row[4] <= 1 for row in rows)
 
-    reviews = sorted(large.read("repair_reviews"), key=lambda r: (r["reviewed_at"], r["cust_id"] or 0))
+    reviews = sorted(
+        large.read("repair_reviews"), key=lambda r: (r["reviewed_at"], r["cust_id"] or 0)
+    )
     labels = {(r["partition_id"], r["msg_offset"]): r["cust_id"] for r in reviews}
     judged = [(labels[row[:2]], row[3]) for row in rows if row[2] and row[:2] in labels]
     for has_customer, least_share in ((True, 0.85), (False, 0.5)):
@@ -151,7 +161,8 @@ def test_like_damage_lands_in_one_cluster(spark):
     clusters = damage_clusters(messages(spark, sum(cases.values(), [])))
     curable = ("quotes in a value", "control character in a value", "bad escape")
     assert_same_rows(
-        clusters.select("damage", "messages", "curable"), [(k, 2, 2 * (k in curable)) for k in cases]
+        clusters.select("damage", "messages", "curable"),
+        [(k, 2, 2 * (k in curable)) for k in cases],
     )
 
 

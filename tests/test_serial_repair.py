@@ -30,7 +30,9 @@ def check(spark, scratch):
     def run(rows, changes, retry=False):
         envelopes = [letter(change, CONTACTS) for change in changes]
         table = spark.createDataFrame(rows, CUST_CONTACTS.row_type)
-        requests = lookup.repair_requests(lookup.read_letters(messages(spark, envelopes)), CUST_CONTACTS)
+        requests = lookup.repair_requests(
+            lookup.read_letters(messages(spark, envelopes)), CUST_CONTACTS
+        )
         repairs = repair_in_order(requests, table, CUST_CONTACTS, scratch, retry)
         detail = "repaired_in_pass" if retry else "row_key"
         outcomes = fetch(repairs.outcomes.orderBy("msg_offset").select("outcome", detail))
@@ -41,7 +43,9 @@ def check(spark, scratch):
             assert outcomes == list(model.handle_with_retries(serial).values())
         else:
             handled = map(model.handle, serial)
-            assert outcomes == [(outcome, key and "|".join(map(str, key))) for outcome, key in handled]
+            assert outcomes == [
+                (outcome, key and "|".join(map(str, key))) for outcome, key in handled
+            ]
         assert_same_rows(apply_changes(table, repairs.changes, CUST_CONTACTS), rows_of(model.rows))
         return [outcome for outcome, _ in outcomes]
 
@@ -73,7 +77,9 @@ def tangle(seed, row_count, letter_count):
         contact(number, *map(generator.choice, map(values.get, ("CONTACT_NAME", "CONTACT_TYPE"))))
         for number in range(row_count)
     ]
-    kinds = generator.choices([lambda: delete(**image()), lambda: update(image(), image())], [1, 9], k=letter_count)
+    kinds = generator.choices(
+        [lambda: delete(**image()), lambda: update(image(), image())], [1, 9], k=letter_count
+    )
     return rows, [make() for make in kinds]
 
 
@@ -130,4 +136,6 @@ def test_long_chains_on_a_hot_row_take_few_sweeps(check, setting, sweeps):
 @pytest.mark.parametrize("image", [{}, {"CONTACT_NAME": None}, {"cust_id": "1"}, {"CUST_ID": "x"}])
 def test_a_scan_needs_something_readable_to_compare(spark, image):
     with pytest.raises(ValueError, match="the image has"):
-        lookup.scan_matching(spark.createDataFrame([], CUST_CONTACTS.row_type), CUST_CONTACTS, image)
+        lookup.scan_matching(
+            spark.createDataFrame([], CUST_CONTACTS.row_type), CUST_CONTACTS, image
+        )

@@ -47,7 +47,9 @@ def test_looks_along_a_sliced_timeline_equal_a_loop(spark, scratch, events):
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_runs(spark, scratch, events):
     sliced = skew.in_slices(frame(spark, events), ["key"], "position", scratch)
-    slices = [number for _, number in sorted(fetch(sliced.where("key = 0").select("position", "_slice")))]
+    slices = [
+        number for _, number in sorted(fetch(sliced.where("key = 0").select("position", "_slice")))
+    ]
     assert slices == sorted(slices)
     assert max(map(slices.count, set(slices))) < len(slices) / 5
 
@@ -55,7 +57,9 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_runs(spark, scratch, e
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_does_not_change_a_join(spark, events, how):
     rows = frame(spark, [*events, (None, [0], 1)])
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (None, "d")], "key long, tag string")
+    lookup = spark.createDataFrame(
+        [(0, "a"), (0, "b"), (5, "c"), (None, "d")], "key long, tag string"
+    )
     salted = skew.salted_join(rows, lookup, ["key"], ["position"], how)
     assert_same_rows(salted, fetch(rows.join(lookup, "key", how)))
 

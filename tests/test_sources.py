@@ -4,9 +4,10 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from lakeward.operators.offsets import Start
-from lakeward.sinks.logs import KafkaLog
+from lakeward.sinks.logs import FolderLog, KafkaLog
 from lakeward.sources.dumps import Dump, TextDumps
 from lakeward.sources.logs import KafkaTopics, StoredLog, from_kafka
+from lakeward.streaming.relay import CopyJob
 from tests.helpers import START, append_file, assert_same_rows, fetch, message, messages
 
 
@@ -14,7 +15,10 @@ from tests.helpers import START, append_file, assert_same_rows, fetch, message,
 def commits(spark, tmp_path):
     """A group that reached offset 9 of partition 0 and was then rewound to 7."""
     rows = [("g", "small", 0, 9, START), ("g", "small", 0, 7, START + timedelta(1))]
-    schema = "group_id string, topic string, partition_id long, next_offset long, committed_at timestamp_ntz"
+    schema = (
+        "group_id string, topic string, partition_id long,"
+        " next_offset long, committed_at timestamp_ntz"
+    )
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/commits")
     return f"{tmp_path}/commits"
 
@@ -30,12 +34,23 @@ def commits(spark, tmp_path):
     ],
 )
 def test_start_modes_of_a_stored_log(spark, tmp_path, commits, mode, offsets):
-    append_file(tmp_path / "log", [*(message(n, "") for n in (5, 7, 8)), message(2, "", partition=1)])
+    append_file(
+        tmp_path / "log", [*(message(n, "") for n in (5, 7, 8)), message(2, "", partition=1)]
+    )
     start = Start(mode, START + timedelta(seconds=8), 3, "g", commits)
     read = StoredLog(f"{tmp_path}/log", start=start).read(spark)
     assert sorted(offset for (offset,) in fetch(read.select("msg_offset"))) == offsets
 
 
+def test_a_log_may_be_partitioned_by_topic(spark, tmp_path):
+    rows = messages(spark, ["a", "b"])
+    rows.write.partitionBy("topic").parquet(f"{tmp_path}/log")
+    source, output = StoredLog(f"{tmp_path}/log", ["small"]), FolderLog(f"{tmp_path}/copy")
+    CopyJob(source=source, output=output, checkpoint=f"{tmp_path}/checkpoint").catch_up(spark)
+    assert_same_rows(source.read(spark), fetch(rows))
+    assert_same_rows(output.read(spark), fetch(rows))
+
+
 @pytest.mark.parametrize("mode", ["newest", "timestamp", "offsets", "committedoffsets"])
 def test_an_unknown_or_incomplete_start_is_refused(mode):
     with pytest.raises(ValueError, match="start mode"):
@@ -62,10 +77,16 @@ def test_kafka_options(spark, commits):
 
 def test_kafka_records_in_and_out(spark):
     record = ("small", 1, 5, START.replace(tzinfo=UTC), None, "é".encode())
-    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
-    assert fetch(from_kafka(spark.createDataFrame([record], schema))) == [("small", 1, 5, START, None, "é")]
-    outgoing = KafkaLog("broker:9092", "errors", 2).records(messages(spark, ["text"]))
-    assert outgoing.first().asDict() == {"topic": "errors", "partition": 2, "value": "text"}
+    schema = (
+        "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    )
+    assert fetch(from_kafka(spark.createDataFrame([record], schema))) == [
+        ("small", 1, 5, START, None, "é")
+    ]
+    texts = list(map(str, range(20)))
+    outgoing = KafkaLog("broker:9092", "errors", 2).records(messages(spark, texts).repartition(4))
+    assert outgoing.columns == ["topic", "partition", "value"]
+    assert fetch(outgoing) == [("errors", 2, text) for text in texts]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch, setting, tmp_path):

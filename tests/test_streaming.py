@@ -42,7 +42,8 @@ def cut_lake(tmp_path_factory):
         resends = [
             index
             for index, (first, second) in enumerate(pairwise(log), start=1)
-            if first.payload == second.payload and (second.appended_at - first.appended_at).seconds < 4
+            if first.payload == second.payload
+            and (second.appended_at - first.appended_at).seconds < 4
         ]
         cuts = [0, resends[len(resends) // 3], resends[2 * len(resends) // 3], len(log)]
         os.remove(folder / f"{name}.parquet")

@@ -100,7 +100,9 @@ def test_rotating_twice_encrypts_once_and_quarantines_once(spark, table, tmp_pat
     stored = [(1, encrypt("x", old.passphrase), None), (2, "left plain", None), (3, None, None)]
     quarantine = FolderLog(f"{tmp_path}/quarantine")
     for _ in range(2):
-        rotate_key(spark.createDataFrame(stored, SMALL.schema), table, Rekey(old, new), quarantine, "r")
+        rotate_key(
+            spark.createDataFrame(stored, SMALL.schema), table, Rekey(old, new), quarantine, "r"
+        )
     assert contents(table) == {1: encrypt("x", new.passphrase), 2: None, 3: None}
     assert_same_rows(quarantine.read(spark), [stored[1]])
 
