@@ -26,7 +26,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._hadoop("fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -35,6 +35,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -42,7 +45,10 @@ class Folder:
         """The entries in name order, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joining the paths in the JVM takes one call, however many entries there are.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listed = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listed.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, pattern: str) -> bool:
@@ -77,12 +83,11 @@ class Folder:
 
     def move_to(self, target: Folder) -> bool:
         """Rename atomically. Returns false, and changes nothing, if the target exists."""
-        jvm = self.spark._jvm
-        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        context = self._hadoop("fs.FileContext").getFileContext(
             self._files.getUri(), self._files.getConf()
         )
         no_options = self.spark.sparkContext._gateway.new_array(
-            getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0
+            self._hadoop("fs.Options$Rename"), 0
         )
         with _RENAME_LOCK:
             try:
@@ -106,6 +111,9 @@ class Folder:
         """Delete the folder. This is only for folders that the running job has made itself."""
         self._files.delete(self._path, True)
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
 
 def new_shared_folder(spark: SparkSession, label: str) -> Folder:
     """A fresh folder that every executor can reach, below ``spark.checkpoint.dir``."""

@@ -42,7 +42,7 @@ def typed(text: str, data_type: T.DataType, text_format: str | None = None) -> s
     match data_type:
         case T.StringType() if text_format:
             fits = _spelt(text, _FORMAT_PATTERNS[text_format])
-            return f"IF({fits}, lower({trimmed(text)}), NULL)"
+            return f"IF({fits}, translate({trimmed(text)}, 'ABCDEF', 'abcdef'), NULL)"
         case T.StringType():
             return text
         case T.BooleanType():

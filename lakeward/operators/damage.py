@@ -46,7 +46,7 @@ _KINDS = (
     ("cut off", rf'({_OPEN})(?:\{{?"?(?:"|\\a?)?|{_VALUE})\z'),
     ("bad escape", rf'({_OPEN}\{{?"\\)'),
     ("control character in a value", rf'({_OPEN}"\?)'),
-    ("quotes in a value", rf'({_OPEN})(?:""[^,}}]|\{{[^"])'),
+    ("quotes in a value", rf'({_OPEN})(?:""[^,}}]|\{{(?:[^"]|""[^:]))'),
     ("other", rf'({_OPEN}\{{?"*.?)'),
 )
 

@@ -24,7 +24,10 @@ def with_letters(changelog: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     table = by_topic(feeds, lambda _, feed: literal(feed.spec.name))
     text = envelopes.as_json(
         by_topic(feeds, lambda _, feed: envelopes.members(feed.rekey)),
-        put={REASON_MEMBER: "verdict", TABLE_MEMBER: "target_table"},
+        put={
+            REASON_MEMBER: "verdict",
+            TABLE_MEMBER: f"coalesce(target_table, {envelopes.member(TABLE_MEMBER)})",
+        },
     )
     return derive(
         derive(changelog, target_table=f"IF(verdict = '{INCOMPLETE}', {table}, NULL)"),

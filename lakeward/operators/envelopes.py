@@ -7,7 +7,7 @@ row images and the source's metadata.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -23,14 +23,14 @@ MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
 # The envelope members that the jobs read. A dead letter also has a reason and a table, and may
 # have a delete's old image under ``Delete``.
-HEADER_MEMBERS = ("OP", "TABLE", "OP_SCN", "TRANSACTION_ID", "SEQ_ID", "OP_TIME")
+SOURCE_MEMBERS = ("OP", "TABLE", "OP_SCN", "TRANSACTION_ID", "SEQ_ID", "OP_TIME")
 INSERT_IMAGE, BEFORE_IMAGE, AFTER_IMAGE = IMAGE_MEMBERS = ("columnInfo", "Before", "After")
 REASON_MEMBER, TABLE_MEMBER, DELETE_IMAGE = "errorInfo", "tableLoader", "Delete"
 
 # What ``parse_envelopes`` can be asked to keep of each envelope.
-HEADER = dict.fromkeys(HEADER_MEMBERS, TEXT)
+HEADER = dict.fromkeys([*SOURCE_MEMBERS, REASON_MEMBER, TABLE_MEMBER], TEXT)
 CHANGE = HEADER | dict.fromkeys(IMAGE_MEMBERS, TEXT_MAP)
-LETTER = CHANGE | {REASON_MEMBER: TEXT, TABLE_MEMBER: TEXT, DELETE_IMAGE: TEXT_MAP}
+LETTER = CHANGE | {DELETE_IMAGE: TEXT_MAP}
 
 # The whole envelope, parsed anew from its text, for rewriting it or reading nested values.
 DOCUMENT = documents.parsed("text", "marked")
@@ -81,22 +81,32 @@ def parse_envelopes(
     if salvage_passes < 0:
         raise ValueError("salvage_passes must not be negative")
     documents.keep_last_of_repeated_names(messages.sparkSession)
-    texts = {_AS_IT_IS: "payload", **({_AS_LAX_JSON: standardised("payload")} if lax else {})}
-    numbers = ", ".join(map(str, [*texts, *range(1, salvage_passes + 1)]))
-    text = f"""CASE _number {" ".join(f"WHEN {number} THEN {sql}" for number, sql in texts.items())}
-        ELSE {salvaged("IF(_number = 1, payload, _last.text)")} END"""
-    status = f"CASE _number WHEN {_AS_IT_IS} THEN 'valid' WHEN {_AS_LAX_JSON} THEN 'lax' END"
-    read = documents.read_any("_text", "_marked", keep)
-    passes = "IF(_number > 0, _number, NULL)"
-    attempt = _parsed(f"nvl({status}, 'repaired')", read, "_text", "_marked", passes)
-    attempt = let("_text", text, let("_marked", documents.needs_marks("_text"), attempt))
-    plain = _parsed("'valid'", "_plain")
+    plain, careful = _parsed("'valid'", "_plain"), _careful_attempts(salvage_passes, lax, keep)
+    either = f"IF(_plain IS NULL, {careful}, {plain})"
+    return unpack(messages, let("_plain", documents.read_plain("payload", keep), either))
+
+
+def _careful_attempts(salvage_passes: int, lax: bool, keep: Mapping[str, str]) -> str:
+    """A fold over the attempts that stops changing at the first success.
+
+    The plan holds one copy of the parser however many attempts there are. ``_plain`` is null here.
+    """
+    attempts = {_AS_IT_IS: ("'valid'", "payload")}
+    if lax:
+        attempts[_AS_LAX_JSON] = ("'lax'", standardised("payload"))
+    status, text = "'repaired'", salvaged("IF(_number = 1, payload, _last.text)")
+    for number, (its_status, its_text) in attempts.items():
+        status = f"IF(_number = {number}, {its_status}, {status})"
+        text = f"IF(_number = {number}, {its_text}, {text})"
+
+    envelope = documents.read_any("_text", "_marked", keep)
+    result = _parsed(status, envelope, "_text", "_marked", "IF(_number > 0, _number, NULL)")
+    attempt = let("_text", text, let("_marked", documents.needs_marks("_text"), result))
     given_up = _parsed("IF(payload IS NULL, NULL, 'malformed')", "_plain")
-    careful = f"""aggregate(array({numbers}), {plain},
+    numbers = ", ".join(map(str, [*attempts, *range(1, salvage_passes + 1)]))
+    return f"""aggregate(array({numbers}), {given_up},
         (_last, _number) -> IF(_last.envelope IS NULL, {attempt}, _last),
         _last -> IF(_last.envelope IS NULL, {given_up}, _last))"""
-    either = f"IF(_plain IS NULL, {careful}, {plain})"
-    return unpack(messages, let("_plain", documents.read_plain("payload", keep), either))
 
 
 def _parsed(
@@ -118,26 +128,12 @@ def members(rekey: Rekey = Rekey()) -> str:
         IF(_member IN ({literals(IMAGE_MEMBERS)}), coalesce({new_image}, _image), _image))"""
 
 
-def as_json(
-    envelope_members: str = _MEMBERS,
-    put: Mapping[str, str] | None = None,
-    drop: Sequence[str] = (),
-) -> str:
-    """Compact JSON of an envelope without null members.
-
-    ``put`` sets members to text expressions where these are not null; ``drop`` removes members.
-    """
-    if put or drop:
-        gone = [f"_member = {literal(name)}" for name in drop]
-        gone += [
-            f"_member = {literal(n)} AND {text} IS NOT NULL" for n, text in (put or {}).items()
-        ]
-        stays = f"NOT ({' OR '.join(gone)})"
-        envelope_members = f"map_filter({envelope_members}, (_member, _value) -> {stays})"
+def as_json(envelope_members: str = _MEMBERS, put: Mapping[str, str] | None = None) -> str:
+    """Compact JSON of an envelope without null members. ``put`` sets members to other texts."""
     if put:
+        others = f"(_member, _value) -> _member NOT IN ({literals(put)})"
         pairs = ", ".join(f"{literal(name)}, CAST({text} AS VARIANT)" for name, text in put.items())
-        added = f"map_filter(map({pairs}), (_member, _value) -> _value IS NOT NULL)"
-        envelope_members = f"map_concat({envelope_members}, {added})"
+        envelope_members = f"map_concat(map_filter({envelope_members}, {others}), map({pairs}))"
     return documents.written(envelope_members)
 
 

@@ -52,14 +52,22 @@ def top_per_key(
     return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
+def cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` are too small to give every core a split."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes) < cores(rows) * MIN_SPLIT_BYTES
+
+
 def spread(rows: DataFrame, *identity: str, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of costly work when the input has too few splits for that.
+    """Share out costly work on a small input among all cores. Large inputs are not shuffled.
 
-    Large inputs have enough splits and are not shuffled. A stream has no size, so it is judged by
-    the batch frame ``like``.
+    A stream has no size, so it is judged by the batch frame ``like``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    plan = (rows if like is None else like)._jdf.queryExecution().optimizedPlan()
-    if int(str(plan.stats().sizeInBytes())) >= cores * MIN_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *identity)
+    if is_small(rows if like is None else like):
+        return rows.repartition(cores(rows), *identity)
+    return rows

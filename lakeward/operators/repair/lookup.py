@@ -178,10 +178,13 @@ class Lookup:
         self.columns = sorted(filter(variety.get, every), key=variety.get, reverse=True) or every
         by_rank = ", ".join(f"wanted_cells[{every.index(column)}]" for column in self.columns)
         self.requests = derive(saved.rows, anchor=f"coalesce({by_rank})")
-        anchors = scratch.save(_anchors_of(self.requests))
-        self._anchors = anchors.rows
-        limit = requests.sparkSession.conf.get(BROADCAST_ANCHORS_SETTING, None)
-        self._broadcast = anchors.count <= int(limit or DEFAULT_BROADCAST_ANCHORS)
+        setting = requests.sparkSession.conf.get(BROADCAST_ANCHORS_SETTING, None)
+        limit = int(setting or DEFAULT_BROADCAST_ANCHORS)
+        self._anchors, at_most = _anchors_of(self.requests), self.size
+        if at_most > limit:
+            counted = scratch.save(self._anchors)
+            self._anchors, at_most = counted.rows, counted.count
+        self._broadcast = at_most <= limit
 
     def probes_of(
         self, rows: DataFrame, identity: Sequence[str], among: DataFrame | None = None

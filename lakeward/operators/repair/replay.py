@@ -9,6 +9,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lakeward.operators.frames import cores
 from lakeward.operators.repair.lookup import AMBIGUOUS, NO_MATCH, comparable_text
 from lakeward.operators.skew import slice_rows
 from lakeward.session import ship_with_tasks
@@ -25,8 +26,7 @@ def replay_groups(members: DataFrame, size: int, spec: TableSpec, retry: bool) -
 
     Groups do not affect each other, so many small ones are replayed together as one bundle.
     """
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    bundles = max(cores, math.ceil(size / slice_rows(members)))
+    bundles = max(cores(members), math.ceil(size / slice_rows(members)))
     key = [spec.comparable.index(column) for column in spec.key]
 
     def texts(row: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.folders import Saved, Scratch
-from lakeward.operators.frames import derive
+from lakeward.operators.frames import cores, derive
 
 SLICE_ROWS_SETTING = "spark.lakeward.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -145,8 +145,7 @@ def _hash(columns: Sequence[str]) -> str:
 
 def _stride(rows: DataFrame, count: int) -> int:
     """One in how many of ``count`` rows to sample: finely enough to occupy every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(slice_rows(rows), count // (SLICES_PER_CORE * cores))
+    wanted = min(slice_rows(rows), count // (SLICES_PER_CORE * cores(rows)))
     return max(wanted, 2 * count // MAX_SAMPLE_ROWS, 1)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from lakeward.folders import Folder
 from lakeward.functions.sql import field, identifier, literal, struct_of
-from lakeward.operators.frames import derive, top_per_key
+from lakeward.operators.frames import cores, derive, is_small, top_per_key
 from lakeward.operators.merge import latest_changes
 from lakeward.spec import TableSpec
 
@@ -227,6 +227,8 @@ class ParquetTable:
             )
         if self.write_tasks:
             records = records.repartition(self.write_tasks, *map(identifier, self.spec.key))
+        elif partitions and is_small(records):
+            records = records.repartition(cores(records), *map(identifier, partitions))
         elif partitions:
             records = records.hint("rebalance", *partitions)
         records.write.partitionBy(*partitions).parquet(path)

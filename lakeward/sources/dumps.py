@@ -104,11 +104,13 @@ DumpSource = TextDumps | StoredDumps
 def number_lines(located: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the lines of each file from 1, although a large file is read in many splits.
 
-    A first pass counts the lines of each split. Running totals of these counts tell every split
-    where its numbers start, so the lines themselves are neither sorted nor gathered.
+    Running totals of the splits' line counts tell every split where its numbers start, so the
+    lines themselves are neither sorted nor gathered. They are saved first, because a second scan
+    could cut the files elsewhere if executors had come or gone.
     """
     split = ["dump_id", "file_no", "path", "block_start"]
     lines = derive(located, in_task=f"monotonically_increasing_id() % {1 << 33}L")
+    lines = scratch.save(lines).rows
     earlier = """sum(line_count) OVER (PARTITION BY dump_id, file_no ORDER BY path, block_start)
         - line_count"""
     shifts = (

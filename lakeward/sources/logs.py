@@ -52,7 +52,7 @@ class StoredLog:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self._layout(spark))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = self._assigned(reader.parquet(_as_pattern(self.path)))
+        messages = self._assigned(reader.parquet(_streamable(Folder(spark, self.path))))
         if self.start.mode in ("earliest", "offsets"):
             return self._from_fixed_start(messages)
 
@@ -171,6 +171,6 @@ def _from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return started.where("nvl(msg_offset >= start_offset, true)").select(*messages.columns)
 
 
-def _as_pattern(path: str) -> str:
-    """A pattern that matches just ``path``. A file stream takes a pattern, but no single file."""
-    return re.sub(r"([^/]+)/?$", r"{\1}", path)
+def _streamable(log: Folder) -> str:
+    """A file stream takes a folder or a pattern, so a single file becomes a pattern for itself."""
+    return re.sub(r"[^/]+$", r"{\g<0>}", log.path) if log.is_file() else log.path

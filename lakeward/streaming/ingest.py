@@ -86,7 +86,7 @@ class IngestJob(MessageJob):
 
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
         self.dead_letters.open(spark)
-        return changelog.of_feeds(self.source.stream(spark, checkpoint), self.feeds)
+        return changelog.of_feeds(self.source.stream(spark, checkpoint), self.feeds).drop("msg_key")
 
     @property
     def feeds(self) -> list[Feed]:

@@ -84,7 +84,7 @@ class ReportJob(MessageJob):
 class StallsJob(ReportJob):
     """Report each silence of a partition, with the burst of messages that ends it.
 
-    Between batches a partition keeps its last ``burst_seconds`` and the instant before them,
+    Between batches a partition keeps its last ``burst_seconds`` and the arrival before them,
     which is all that a burst still under way, or the next stall, can depend on.
     """
 
@@ -98,24 +98,23 @@ class StallsJob(ReportJob):
         if not 0 < self.burst_seconds <= self.silence_seconds:
             raise ValueError("burst_seconds must be positive and at most silence_seconds")
 
+    def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
+        messages = self.source.stream(spark, checkpoint)
+        return messages.selectExpr(*PARTITION, "appended_at", "1L AS messages")
+
     def process(self, batch: Batch) -> None:
-        arrivals = batch.rows.selectExpr(*PARTITION, "appended_at", "1L AS messages")
-        instants = batch.scratch.save(
-            union_all([arrivals, *batch.recall("tail")])
-            .groupBy(*PARTITION, "appended_at")
-            .agg(F.expr("sum(messages) AS messages"))
-        ).rows
+        arrivals = batch.scratch.save(union_all([batch.rows, *batch.recall("tail")])).rows
         side_by_side(
             batch.spark,
             [
-                lambda: batch.upsert(self.report, self._stalls(instants, batch), self.KEY),
-                partial(batch.remember, "tail", partial(self._tail, instants)),
+                lambda: batch.upsert(self.report, self._stalls(arrivals, batch), self.KEY),
+                partial(batch.remember, "tail", partial(self._tail, arrivals)),
             ],
         )
 
-    def _stalls(self, instants: DataFrame, batch: Batch) -> DataFrame:
+    def _stalls(self, arrivals: DataFrame, batch: Batch) -> DataFrame:
         """No stall fits into a slot of ``burst_seconds``, and a burst reaches into at most two."""
-        slotted = derive(instants, slot=period_start("appended_at", self.burst_seconds))
+        slotted = derive(arrivals, slot=period_start("appended_at", self.burst_seconds))
         slots = slotted.groupBy(*PARTITION, "slot").agg(
             F.expr("min(appended_at) AS resumed_at"), F.expr("max(appended_at) AS last_at")
         )
@@ -137,11 +136,11 @@ class StallsJob(ReportJob):
             )
         )
 
-    def _tail(self, instants: DataFrame) -> DataFrame:
-        ends = instants.groupBy(*PARTITION).agg(F.expr("max(appended_at) AS end_at"))
+    def _tail(self, arrivals: DataFrame) -> DataFrame:
+        ends = arrivals.groupBy(*PARTITION).agg(F.expr("max(appended_at) AS end_at"))
         recent = F.expr(f"IF(appended_at > end_at - {self._burst}, appended_at, NULL) AS recent")
         return (
-            instants.join(ends, PARTITION)
+            arrivals.join(ends, PARTITION)
             .groupBy(*PARTITION, recent)
             .agg(F.expr("max(appended_at) AS appended_at"), F.expr("sum(messages) AS messages"))
             .drop("recent")

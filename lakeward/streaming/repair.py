@@ -62,38 +62,35 @@ class RepairJob(MessageJob):
         decided = batch.record("decisions", partial(self._decide, batch))
         versions = json.loads((decided / _VERSIONS).read_text())
         outcomes = batch.spark.read.parquet(f"{decided.path}/outcomes")
+        tables = {table.spec.name: table for table in self.tables}
 
-        def amend(index: str, version: int | None) -> None:
-            table = self.tables[int(index)]
-            table.amend(batch.spark.read.parquet(f"{decided.path}/changes-{index}"), version)
-            table.compact()
+        def amend(index: int, name: str) -> None:
+            changes = batch.spark.read.parquet(f"{decided.path}/changes-{index}")
+            tables[name].amend(changes, versions[name])
+            tables[name].compact()
 
-        writes = [partial(amend, *entry) for entry in versions.items()]
+        writes = [partial(amend, *entry) for entry in enumerate(versions)]
         writes.append(partial(self.escalations.append, escalations(outcomes), batch.name))
         if self.outcomes:
             writes.append(partial(self.outcomes.append, outcomes.drop("payload"), batch.name))
         side_by_side(batch.spark, writes)
 
     def _decide(self, batch: Batch, folder: Folder) -> None:
+        """Write the outcomes, each table's changes, and the versions that these start from."""
         names = [table.spec.name for table in self.tables]
         aimed = ", ".join(f"count_if(repairable AND target_table = {literal(n)})" for n in names)
         letters = read_letters(spread(batch.rows, *MESSAGE_ID))
         saved = batch.scratch.save(letters, aimed=f"array({aimed})")
-        versions = {
-            index: table.version()
-            for index, table in enumerate(self.tables)
-            if saved.figures["aimed"][index]
-        }
-
-        def repair(index: int) -> Repairs:
-            table = self.tables[index]
+        tables = [table for table, count in zip(self.tables, saved.figures["aimed"]) if count]
+        versions = {table.spec.name: table.version() for table in tables}
+
+        def repair(table: KeyedTable) -> Repairs:
             requests = repair_requests(saved.rows, table.spec, carry=["appended_at", "payload"])
-            return repair_in_order(
-                requests, table.read(versions[index]), table.spec, batch.scratch, self.retry
-            )
+            rows = table.read(versions[table.spec.name])
+            return repair_in_order(requests, rows, table.spec, batch.scratch, self.retry)
 
-        repairs = side_by_side(batch.spark, (partial(repair, index) for index in versions))
-        results = {f"changes-{index}": done.changes for index, done in zip(versions, repairs)}
+        repairs = side_by_side(batch.spark, (partial(repair, table) for table in tables))
+        results = {f"changes-{index}": done.changes for index, done in enumerate(repairs)}
         results["outcomes"] = union_all(
             [self._not_looked_up(saved.rows), *(done.outcomes for done in repairs)]
         )
@@ -130,7 +127,7 @@ class RepairJob(MessageJob):
 def escalations(outcomes: DataFrame) -> DataFrame:
     """The unsettled letters as messages for people: as they came, less the name of the table."""
     unsettled = outcomes.where(f"outcome NOT IN ('{REPAIRED}', '{SKIPPED}')")
-    text = f"IF(envelope IS NULL, payload, {envelopes.as_json(drop=[TABLE_MEMBER])})"
+    text = f"IF(envelope IS NULL, payload, {envelopes.as_json(put={TABLE_MEMBER: 'NULL'})})"
     return envelopes.parse_envelopes(unsettled, 0, keep=HEADER).selectExpr(
         *MESSAGE_ID, "appended_at", "outcome", f"{text} AS payload"
     )

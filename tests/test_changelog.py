@@ -1,10 +1,25 @@
 import json
 
 from lakeward.jobs.feeds import split_feed
-from lakeward.operators.changelog import BY_NAME, Feed, validate_changes
+from lakeward.operators.changelog import BY_NAME, Feed, validate_changes, validate_feeds
 from lakeward.operators.envelopes import parse_envelopes
+from lakeward.plans.lake import FEEDS
 from lakeward.sinks.logs import FolderLog
-from tests.helpers import SMALL, delete, fetch, insert, messages, update
+from lakeward.sources.logs import MESSAGE_SCHEMA
+from tests.helpers import (
+    SMALL,
+    START,
+    assert_same_rows,
+    delete,
+    fetch,
+    insert,
+    message,
+    messages,
+    update,
+)
+from tests.model.lake import COLUMNS, Message
+from tests.model.text import to_json
+from tests.odd_lake import OddLake
 
 FEED = Feed("small", SMALL)
 KEY, FULL = {"ID": "1"}, {"ID": "1", "A": "a", "B": "b"}
@@ -44,6 +59,26 @@ def test_completeness_by_position(spark):
     assert verdicts(spark, [payload for payload, _ in cases]) == [shown for _, shown in cases]
 
 
+def test_mangled_messages_are_judged_as_by_the_model(spark):
+    # The damage is made up for the test: pieces of JSON put in or cut out at random places.
+    odd, rows = OddLake(seed=4), []
+    pieces = ["", *'{}[]":,\\ 1-', "null", "1.50", '"A":', '"A":1,', "}]", "\x00", "\\u00e9"]
+    for offset in range(12_000):
+        table = odd.random.choice(list(COLUMNS))
+        text = to_json(odd.change(table, START))
+        for _ in range(odd.random.randrange(3)):
+            place = odd.random.randrange(len(text) + 1)
+            rest = text[place + odd.random.choice([0, 0, 1, 9]) :]
+            text = text[:place] + odd.random.choice(pieces) + rest
+        rows.append(message(offset, text, topic=table))
+    judged = validate_feeds(parse_envelopes(spark.createDataFrame(rows, MESSAGE_SCHEMA)), FEEDS)
+    changes = (change for row in rows for change in Message(**row).changes)
+    assert_same_rows(
+        judged.select("payload", "row_kind", "verdict"),
+        [(change.message.payload, change.kind, change.verdict) for change in changes],
+    )
+
+
 def test_completeness_by_name(spark):
     images = [KEY, FULL | {"A": None, "Z": "z"}, FULL | {"ID": None}]
     payloads = [*(update(KEY, image) for image in images), delete(ID="1", B="b"), delete()]

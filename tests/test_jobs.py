@@ -12,6 +12,8 @@ from lakeward.sinks.tables import ParquetTable
 from lakeward.sources.logs import KafkaTopics, StoredLog
 from lakeward.streaming.ingest import IngestJob, Route
 from lakeward.streaming.relay import CopyJob
+from lakeward.streaming.repair import RepairJob
+from lakeward.streaming.runner import catch_up_together
 from lakeward.streaming.views import CommitDeltasJob
 from tests.helpers import (
     SMALL,
@@ -100,6 +102,33 @@ def test_load_then_ingest_then_repair(
     assert (outcome, json.loads(payload)) == ("noMatch", feed[2] | {"errorInfo": "rowDataLack"})
 
 
+def test_repair_follows_a_running_ingest_without_undoing_newer_changes(
+    spark, table, at, tmp_path, ingest_settings
+):
+    batches = [
+        [
+            insert(ID="1", A="a"),
+            insert(ID="2", A="b"),
+            *(update({"A": a}, {"B": "fix"}) for a in "ab"),
+        ],
+        [insert(ID="2", A="newer"), insert(ID="3", A="c"), delete(A="c")],
+    ]
+    for number, payloads in enumerate(batches):
+        append_file(
+            tmp_path / "log", [message(*entry) for entry in enumerate(payloads, 9 * number)]
+        )
+    ingest_settings["source"]["files_per_batch"] = 1
+    repair = RepairJob(
+        source=StoredLog(**at("dead")),
+        tables=[table],
+        escalations=FolderLog(**at("stuck")),
+        checkpoint=f"{tmp_path}/repair",
+    )
+    catch_up_together(spark, [build(spark, IngestJob, ingest_settings), repair])
+    assert_same_rows(table.read(), [(1, "a", "fix"), (2, "newer", None)])
+    assert not spark.streams.active
+
+
 def test_dump_files_may_land_in_any_order(command, table, tmp_path, load_settings):
     for name, text in (("part10.txt", "1,late,\n"), ("part9.txt", "1,early,\n2,early,\n")):
         (tmp_path / "dump" / name).write_text(text)

@@ -1,20 +1,14 @@
 """Every plan with a fixed result equals the brute-force model on the sample lake plus odd rows."""
 
-import inspect
 from importlib.resources import files
 
 import pytest
 
-from lakeward.plans import equivalent_sql, ingest, logs, merges, messages, repairs, reports
+from lakeward.plans import equivalent_sql
+from lakeward.plans.__main__ import PLANS
 from tests.helpers import assert_same_rows, fetch, run_selected, run_sql
 from tests.model import expected
 
-PLANS = {
-    name: plan
-    for module in (repairs, ingest, merges, messages, logs, reports)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
 EXACT = [name for name in PLANS if hasattr(expected, name)]
 WITH_SQL = {file.name.removesuffix(".sql") for file in (files("lakeward.plans") / "sql").iterdir()}
 
