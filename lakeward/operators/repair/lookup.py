@@ -48,9 +48,9 @@ from lakeward.spec import TableSpec
 UNKNOWN_TABLE, BAD_IMAGE, EMPTY_IMAGE = "unknownTable", "badImage", "emptyImage"
 NO_MATCH, UNIQUE, AMBIGUOUS = "noMatch", "unique", "ambiguous"
 
-BROADCAST_ANCHORS_SETTING = "spark.lakeward.broadcastAnchors"
-# An anchor has a fixed width of about a hundred bytes.
-DEFAULT_BROADCAST_ANCHORS = 1_000_000
+BROADCAST_LOOKUPS_SETTING = "spark.lakeward.broadcastLookups"
+# A lookup is broadcast as two hashes and its flags: about a hundred bytes, whatever its values.
+DEFAULT_BROADCAST_LOOKUPS = 1_000_000
 
 
 def read_letters(messages: DataFrame) -> DataFrame:
@@ -172,37 +172,45 @@ class Lookup:
         varieties = ", ".join(_variety(f"wanted_cells[{index}]") for index in range(len(every)))
         saved = scratch.save(prepared, variety=f"array({varieties})")
         variety = dict(zip(every, saved.figures["variety"]))
+        compared = [column for column in every if variety[column]] or list(spec.key)
 
         self.spec = spec
         self.size = saved.count
-        self.columns = sorted(filter(variety.get, every), key=variety.get, reverse=True) or every
+        self.columns = sorted(
+            compared, key=lambda column: ((column,) != spec.key, -variety[column])
+        )
         by_rank = ", ".join(f"wanted_cells[{every.index(column)}]" for column in self.columns)
         self.requests = derive(saved.rows, anchor=f"coalesce({by_rank})")
-        setting = requests.sparkSession.conf.get(BROADCAST_ANCHORS_SETTING, None)
-        limit = int(setting or DEFAULT_BROADCAST_ANCHORS)
-        self._anchors, at_most = _anchors_of(self.requests), self.size
-        if at_most > limit:
-            counted = scratch.save(self._anchors)
-            self._anchors, at_most = counted.rows, counted.count
-        self._broadcast = at_most <= limit
+        setting = requests.sparkSession.conf.get(BROADCAST_LOOKUPS_SETTING, None)
+        limit = int(setting or DEFAULT_BROADCAST_LOOKUPS)
+        self._broadcast = self.size <= limit or saved.rows.select(
+            "probe"
+        ).distinct().count() <= limit
 
     def probes_of(
         self, rows: DataFrame, identity: Sequence[str], among: DataFrame | None = None
     ) -> DataFrame:
-        """Each ``row``, with its ``cells``, once per ``probe`` under which it may be wanted.
+        """Replace each ``row`` by its ``cells``, once per ``probe`` under which it may be wanted.
 
         No match is missed, though a probe may belong to no request. ``identity`` tells the rows
         apart, and ``among`` narrows the search to some of the requests.
         """
-        anchors = self._anchors if among is None else _anchors_of(among)
-        rows, each = derive(rows, cells=cells("row", self.columns)), "explode(cells) AS anchor"
+        requests = (self.requests if among is None else among).where("defect IS NULL")
+        anchors = requests.select("anchor", "shape").distinct()
+        compared = struct_of({column: field("row", column) for column in self.columns})
+        rows = derive(rows, row=compared, cells=cells("row", self.columns))
+        each_cell = "explode(cells) AS anchor"
+        probe = probe_text(self.spec, "row", self.columns, "shape")
         if self._broadcast:
-            shaped = rows.selectExpr("*", each).join(F.broadcast(anchors), "anchor")
+            shaped = rows.selectExpr("*", each_cell).join(F.broadcast(anchors), "anchor")
+            asked = F.broadcast(requests.selectExpr("xxhash64(probe) AS asked").distinct())
+            is_asked = F.expr("xxhash64(probe) = asked")
+            probed = unpack(shaped, struct_of({"probe": probe})).join(asked, is_asked, "left_semi")
         else:
-            held = rows.selectExpr(*identity, each).where("anchor IS NOT NULL")
+            held = rows.selectExpr(*identity, each_cell).where("anchor IS NOT NULL")
             shaped = rows.join(salted_join(held, anchors, ["anchor"], identity), list(identity))
-        probe = probe_text(self.spec, "row", self.columns, "shape")
-        return derive(shaped, probe=probe).drop("shape", "anchor")
+            probed = derive(shaped, probe=probe)
+        return probed.drop("row", "shape", "anchor")
 
     def count_rows(self, rows: DataFrame) -> DataFrame:
         """Per probe, its ``match_count`` and, if that is 1, the ``key_columns`` of the row.

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.folders import Folder
@@ -102,9 +103,8 @@ class ParquetTable:
         era = note.get("era", 0) + (note.get("writer") != writer)
         values = [f"{era}L", "_position", "0L", literal(writer)]
         stamp = struct_of(dict(zip(_STAMP.names, values)))
-        self._commit(
-            derive(self._as_records(changes), _stamp=stamp), {"era": era, "writer": writer}
-        )
+        records = derive(self._as_records(changes), _stamp=stamp)
+        self._commit(records, {"era": era, "writer": writer})
 
     def amend(self, changes: DataFrame, version: int) -> None:
         """Commit corrections that were worked out from the table as of ``version``.
@@ -112,10 +112,10 @@ class ParquetTable:
         Each ranks just above the row that it corrects, so a change that another job has merged
         in the meantime still wins, and the two jobs need no lock.
         """
-        key = list(self.spec.key)
+        key, records = list(self.spec.key), self._as_records(changes)
         seen = self._records(version).select(*map(identifier, key), "_stamp")
+        records = records.join(seen.join(records, key, "left_semi"), key, "left")
         values = ["_stamp.era", "_stamp.position", "nvl(_stamp.revision, 0) + 1", "_stamp.writer"]
-        records = self._as_records(changes).join(seen, key, "left")
         stamp = struct_of(dict(zip(_STAMP.names, values)))
         self._commit(derive(records, _stamp=stamp), self._latest_note())
 
@@ -170,14 +170,21 @@ class ParquetTable:
         return self._note(commits).get("files", own) if commits.last == 0 else own
 
     def _records(self, version: int | None) -> DataFrame:
-        """One row or delete marker per key. Only the keys with pending changes are shuffled."""
+        """One row or delete marker per key. Few pending changes do not shuffle the base."""
         current = self._current(version)
         base = self._scan(current[:1])
         if len(current) < 2:
             return base
         pending, key = self._scan(current[1:]), list(self.spec.key)
-        contested = pending.unionByName(base.join(pending, key, "left_semi"))
-        return self._newest(contested).unionByName(base.join(pending, key, "left_anti"))
+        rivals = base.select(*map(identifier, key), "_stamp").join(pending, key, "left_semi")
+        survivors = self._unbeaten(base, pending, ">=")
+        return survivors.unionByName(self._unbeaten(self._newest(pending), rivals, ">"))
+
+    def _unbeaten(self, records: DataFrame, rivals: DataFrame, comparison: str) -> DataFrame:
+        same_key = (f"own.{name} = rival.{name}" for name in map(identifier, self.spec.key))
+        beats = f"(own._stamp IS NULL OR rival._stamp {comparison} own._stamp)"
+        beaten = F.expr(" AND ".join([*same_key, beats]))
+        return records.alias("own").join(rivals.alias("rival"), beaten, "left_anti")
 
     def _newest(self, records: DataFrame) -> DataFrame:
         return top_per_key(records, [identifier(name) for name in self.spec.key], "_stamp")
@@ -207,6 +214,7 @@ class ParquetTable:
     def _commit(
         self, records: DataFrame | None, note: dict[str, Any], covering: _Commits | None = None
     ) -> None:
+        """Publish under the next free number, or as a folder ``covering`` some commits."""
         with self.folder.staging() as staged:
             if records is not None:
                 self._write(records, staged.path)
@@ -222,9 +230,8 @@ class ParquetTable:
         partitions = self.spec.partition_columns
         if partitions:
             values = struct_of({name: identifier(name) for name in partitions})
-            records = derive(
-                records, _partition=values, **{c: _folder_label(c) for c in partitions}
-            )
+            labels = {name: _folder_label(name) for name in partitions}
+            records = derive(records, _partition=values, **labels)
         if self.write_tasks:
             records = records.repartition(self.write_tasks, *map(identifier, self.spec.key))
         elif partitions and is_small(records):

@@ -2,8 +2,12 @@
 
 import pytest
 
+from lakeward.operators.merge import packed
+from lakeward.operators.repair.lookup import Lookup, read_letters, repair_requests
 from lakeward.plans import logs, merges, messages, repairs, reports
-from tests.helpers import data_folder
+from lakeward.plans.lake import CUST_INFO, Lake
+from tests import helpers
+from tests.helpers import data_folder, delete, letter
 
 
 @pytest.fixture
@@ -46,6 +50,16 @@ def test_filters_reach_the_scan(explained, plan, pushed):
     assert all(condition in text for condition in pushed)
 
 
+def test_a_small_lookup_filters_a_narrow_scan_before_any_shuffle(spark, scratch, capsys):
+    letters = read_letters(helpers.messages(spark, [letter(delete(CUST_NAME="A"), "cust_info")]))
+    lookup = Lookup(repair_requests(letters, CUST_INFO), CUST_INFO, scratch)
+    rows = packed(Lake(spark, data_folder("sf0.001")).stored(CUST_INFO), CUST_INFO)
+    lookup.probes_of(rows, ["key_0"]).explain("formatted")
+    text = capsys.readouterr().out
+    assert "ReadSchema: struct<cust_id:bigint,cust_name:string>" in text
+    assert "BroadcastHashJoin LeftSemi" in text and "SortMergeJoin" not in text
+
+
 @pytest.mark.parametrize("plan", [logs.offset_gaps, logs.consumer_lag, reports.approx_hot_keys])
 def test_reports_on_positions_and_keys_do_not_read_payloads(explained, plan):
     assert "payload" not in explained(plan)

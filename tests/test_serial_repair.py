@@ -113,7 +113,7 @@ def test_a_vague_lookup_can_come_down_to_one_row(check, monkeypatch):
 
 @pytest.mark.parametrize(("seed", "retry"), [(1, False), (2, True)])
 def test_tangled_letters_by_replay(check, setting, sweeps, seed, retry):
-    setting(lookup.BROADCAST_ANCHORS_SETTING, 0 if retry else 1000)
+    setting(lookup.BROADCAST_LOOKUPS_SETTING, 0 if retry else 1000)
     assert len(set(check(*tangle(seed, 150, 400), retry))) == 4
     assert not sweeps
 
