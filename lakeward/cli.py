@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import json
 import sys
 from collections.abc import Sequence
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             name,
             help=kind.__doc__.splitlines()[0],
             description=kind.__doc__,
+            epilog=_settings_of(kind),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("settings", type=Path, help="a JSON file of the job's attributes")
@@ -71,3 +73,11 @@ def _parser() -> argparse.ArgumentParser:
                 "--until-caught-up", action="store_true", help="stop at the end of the input"
             )
     return parser
+
+
+def _settings_of(kind: type) -> str:
+    lines = ["settings:"]
+    for field in dataclasses.fields(kind):
+        default = "" if field.default is dataclasses.MISSING else f" = {field.default!r}"
+        lines.append(f"  {field.name}: {field.type}{default}")
+    return "\n".join(lines)

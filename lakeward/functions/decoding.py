@@ -140,27 +140,25 @@ def _typed_tree(tree: str, data_type: T.DataType) -> str:
     elements = f"transform(try_variant_get({tree}, '$', 'array<variant>'), _part -> {present})"
     members = f"""transform_values(try_variant_get({tree}, '$', '{documents.VARIANT_MAP}'),
         (_name, _part) -> {present})"""
-
-    def unless_lost(parts: str, values: str, listed: str) -> str:
-        sizes = (f"array_size(array_compact({listed}({name})))" for name in ("_parts", "_values"))
-        return let(
-            "_parts", parts, let("_values", values, f"IF({' = '.join(sizes)}, _values, NULL)")
-        )
-
     match data_type:
         case T.ArrayType():
             element = _typed_tree("_part", data_type.elementType)
-            return unless_lost(elements, f"transform(_parts, _part -> {element})", "")
+            return _container(elements, f"transform(_parts, _part -> {element})", "{}")
         case T.MapType(keyType=T.StringType()):
             value = _typed_tree("_part", data_type.valueType)
             values = f"transform_values(_parts, (_name, _part) -> {value})"
-            return unless_lost(members, values, "map_values")
+            return _container(members, values, "map_values({})")
         case T.StructType():
-            parts = {name: f"_parts[{literal(name.upper())}]" for name in data_type.names}
-            record = _record(
-                struct_of(parts),
-                data_type.names,
-                lambda n, part: _typed_tree(part, data_type[n].dataType),
-            )
+            types = {part.name: part.dataType for part in data_type}
+            raw = struct_of({name: f"_parts[{literal(name.upper())}]" for name in types})
+            record = _record(raw, list(types), lambda name, part: _typed_tree(part, types[name]))
             return let("_parts", members, f"IF(_parts IS NULL, NULL, {record})")
     return let("_leaf", documents.value_text(tree), typed("_leaf", data_type))
+
+
+def _container(parts: str, values: str, as_list: str) -> str:
+    """``values``, computed from ``_parts``; null if it has more nulls than the parts had."""
+    before, after = (
+        f"array_size(array_compact({as_list.format(name)}))" for name in ("_parts", "_values")
+    )
+    return let("_parts", parts, let("_values", values, f"IF({before} = {after}, _values, NULL)"))

@@ -100,11 +100,16 @@ def value_text(value: str) -> str:
     return unmarked(f"try_variant_get({value}, '$', 'string')")
 
 
-def written(value: str) -> str:
-    """Compact JSON of a VARIANT value, or of a map of them, without null members at any depth."""
+def written(value: str, keep_nulls: bool = False) -> str:
+    """Compact JSON of a VARIANT value, or of a map of them."""
+    text = f"to_json({value})"
+    return unmarked(text if keep_nulls else _without_null_members(text))
+
+
+def _without_null_members(compact: str) -> str:
+    """Works at any depth. Strings are stepped over whole, so their content is never touched."""
     null_member = f"{STRING_TOKEN}:null"
     removable = rf",{null_member}|(?<=\{{)(?:{null_member},?)++"
     kept = rf'(?:(?!{removable})(?:{STRING_TOKEN}|,|[^",]++))*+'
     cleaned = replaced("_json", rf"(?s)\G({kept})(?:{removable}|\z)", "$1")
-    without_nulls = f"IF(contains(_json, ':null'), {cleaned}, _json)"
-    return unmarked(let("_json", f"to_json({value})", without_nulls))
+    return let("_json", compact, f"IF(contains(_json, ':null'), {cleaned}, _json)")

@@ -17,6 +17,7 @@ from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import KeyedTable
 from lakeward.sources.dumps import DumpSource
 
+# All loads write under one name, so that dump order decides and not the time of loading.
 WRITER = "dumps"
 
 
@@ -68,9 +69,8 @@ class SnapshotLoad:
             (self.ledger, snapshots.file_ledger),
         ]
         appends = [partial(log.append, rows_of(judged), batch) for log, rows_of in outputs if log]
-        side_by_side(
-            spark, [partial(self.table.merge, judged.where(TAKES_EFFECT), WRITER), *appends]
-        )
+        merge = partial(self.table.merge, judged.where(TAKES_EFFECT), WRITER)
+        side_by_side(spark, [merge, *appends])
         self.table.compact()
 
     def account(self, spark: SparkSession) -> DataFrame:

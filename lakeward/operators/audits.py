@@ -48,9 +48,8 @@ def decode_error_profile(parsed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             cells.append(struct_of({"column_name": literal(column), "failed": failed}))
         return struct_of({"cells": f"array({', '.join(cells)})"})
 
-    sides = changelog.per_side(
-        changelog.of_feeds(parsed, feeds), by_topic(feeds, judged_values), feeds
-    )
+    messages = changelog.of_feeds(parsed, feeds)
+    sides = changelog.per_side(messages, by_topic(feeds, judged_values), feeds)
     cells = changelog.per_image(sides).selectExpr("topic", "appended_at", "inline(cells)")
     pairs = ", ".join(
         f"({literals([f.topic, column])})" for f in feeds for column in f.spec.columns

@@ -18,8 +18,9 @@ from lakeward.operators.frames import derive, top_per_key
 def with_letters(changelog: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``target_table`` and the text of the ``letter`` to the rejected rows of a changelog.
 
-    A letter is the whole envelope, rekeyed, plus the reason. Only incomplete changes can be
-    repaired, so only they name their table. A payload without envelope is passed on as it came.
+    A letter is the whole envelope, rekeyed, plus the reason. Null members stay, as they are often
+    why it was rejected. Only incomplete changes can be repaired, so only they name their table.
+    A payload without envelope is passed on as it came.
     """
     table = by_topic(feeds, lambda _, feed: literal(feed.spec.name))
     text = envelopes.as_json(
@@ -28,6 +29,7 @@ def with_letters(changelog: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             REASON_MEMBER: "verdict",
             TABLE_MEMBER: f"coalesce(target_table, {envelopes.member(TABLE_MEMBER)})",
         },
+        keep_nulls=True,
     )
     return derive(
         derive(changelog, target_table=f"IF(verdict = '{INCOMPLETE}', {table}, NULL)"),

@@ -117,28 +117,35 @@ def _parsed(
 
 
 def members(rekey: Rekey = Rekey()) -> str:
-    """The envelope as a map of VARIANT values, with the listed fields of its images rekeyed."""
+    """The envelope as a map of VARIANT values, with the listed fields of its images rekeyed.
+
+    A field that cannot be decrypted is left out.
+    """
     if not rekey.members:
         return _MEMBERS
-    values = f"try_variant_get(_image, '$', '{VARIANT_MAP}')"
     rekeyed = f"CAST({rekey.value('_name', documents.value_text('_value'))} AS VARIANT)"
-    value = f"IF(_name IN ({literals(rekey.members)}), {rekeyed}, _value)"
-    new_image = f"to_variant_object(transform_values({values}, (_name, _value) -> {value}))"
+    is_listed = f"_name IN ({literals(rekey.members)}) AND NOT is_variant_null(_value)"
+    values = f"""transform_values(try_variant_get(_image, '$', '{VARIANT_MAP}'),
+        (_name, _value) -> IF({is_listed}, {rekeyed}, _value))"""
+    new_image = f"to_variant_object(map_filter({values}, (_name, _value) -> _value IS NOT NULL))"
     return f"""transform_values({_MEMBERS}, (_member, _image) ->
         IF(_member IN ({literals(IMAGE_MEMBERS)}), coalesce({new_image}, _image), _image))"""
 
 
-def as_json(envelope_members: str = _MEMBERS, put: Mapping[str, str] | None = None) -> str:
-    """Compact JSON of an envelope without null members. ``put`` sets members to other texts."""
+def as_json(
+    envelope_members: str = _MEMBERS, put: Mapping[str, str] | None = None, keep_nulls: bool = False
+) -> str:
+    """Compact JSON of an envelope. ``put`` sets members to other texts."""
     if put:
         others = f"(_member, _value) -> _member NOT IN ({literals(put)})"
         pairs = ", ".join(f"{literal(name)}, CAST({text} AS VARIANT)" for name, text in put.items())
-        envelope_members = f"map_concat(map_filter({envelope_members}, {others}), map({pairs}))"
-    return documents.written(envelope_members)
+        added = f"map_filter(map({pairs}), (_member, _value) -> _value IS NOT NULL)"
+        envelope_members = f"map_concat(map_filter({envelope_members}, {others}), {added})"
+    return documents.written(envelope_members, keep_nulls)
 
 
 def rewrite_envelopes(messages: DataFrame, rekey: Rekey, salvage_passes: int) -> DataFrame:
-    """Replace each ``readable`` payload by its rekeyed envelope; the others stay as they are."""
+    """Replace each ``readable`` payload by its rekeyed envelope without null members."""
     return parse_envelopes(messages, salvage_passes, keep=HEADER).selectExpr(
         *MESSAGE_ID,
         "appended_at",

@@ -101,7 +101,7 @@ def with_change_kind(rows: DataFrame, spec: TableSpec, old: str, new: str) -> Da
 def apply_patches(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after changes whose updates overwrite only the columns that they fill.
 
-    No replay is needed: a column ends with its last non-null value, unless an insert or a
+    No replay is needed: a column ends with the last value written to it, unless an insert or a
     delete came after that value. Both are plain aggregates.
     """
     stored = derive(packed(table, spec), row_kind="'+I'", position=STORED_POSITION)
@@ -110,7 +110,8 @@ def apply_patches(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Data
     for index, column in enumerate(spec.columns):
         value, last = field("row", column), f"last_{index}"
         dated = struct_of({"position": "position", "value": value})
-        last_values.append(F.expr(f"max(IF({value} IS NULL, NULL, {dated})) AS {last}"))
+        is_written = f"row_kind != '-D' AND {value} IS NOT NULL"
+        last_values.append(F.expr(f"max(IF({is_written}, {dated}, NULL)) AS {last}"))
         row[column] = f"IF({last}.position < reset_at, NULL, {last}.value)"
     folded = steps.groupBy(*key_columns(spec)).agg(
         F.expr("max_by(row_kind, position) AS last_kind"),

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from lakeward.folders import Saved, Scratch
 from lakeward.operators.frames import derive, spread, top_per_key, union_all
 from lakeward.operators.graphs import connected_components
-from lakeward.operators.merge import key_columns
+from lakeward.operators.merge import key_columns, keyed
 from lakeward.operators.repair.lookup import Lookup, cell, cells
 from lakeward.operators.skew import salted_join
+from lakeward.spec import TableSpec
 
 # A lookup with more stored matches than this is vague.
 MAX_PRECISE_MATCHES = 24
@@ -40,14 +41,15 @@ def independent_groups(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> Sav
     components = connected_components(_links(letters, reachable, lookup), scratch)
     groups = components.withColumnRenamed("component", "group")
     letters = salted_join(letters, groups, ["vertex"], ["letter"], "left", lookup.size)
+    involved = _with_wanted_keys(rows.join(groups, "vertex"), reachable.rows, usable, lookup.spec)
     members = [
         derive(letters, group="coalesce(group, vertex)"),
-        derive(rows.join(groups, "vertex"), row_id="1 + monotonically_increasing_id()"),
+        derive(involved, row_id="1 + monotonically_increasing_id()"),
     ]
     return scratch.save(union_all(members).drop("vertex", *key_columns(lookup.spec)))
 
 
-def _links(letters: DataFrame, reachable: DataFrame, lookup: Lookup) -> DataFrame:
+def _links(letters: DataFrame, reachable: Saved, lookup: Lookup) -> DataFrame:
     """Edges from rows and patches to the anchors that they hold, and from patches to keys."""
     patches = derive(letters, cells=cells("patch", lookup.columns))
     held = union_all([reachable.rows, patches]).selectExpr(
@@ -62,6 +64,19 @@ def _links(letters: DataFrame, reachable: DataFrame, lookup: Lookup) -> DataFram
     return union_all([supplies.select("a", "b"), claims.where("b IS NOT NULL")])
 
 
+def _with_wanted_keys(
+    rows: DataFrame, reachable: DataFrame, letters: DataFrame, spec: TableSpec
+) -> DataFrame:
+    """Drop rows that merely share the first key column with a group, which may be very many.
+
+    Every part of a key that a patch can ask for comes from a reachable row or from a patch.
+    """
+    sources = union_all([reachable, keyed(letters, spec, "patch")])
+    for part in key_columns(spec)[1:]:
+        rows = rows.join(sources.select(part).distinct(), part, "left_semi")
+    return rows
+
+
 def _reachable_rows(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> tuple[Saved, DataFrame]:
     """The rows that a repair may change, and the probes that are certain to stay ``vague``.
 

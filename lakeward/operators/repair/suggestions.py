@@ -89,9 +89,7 @@ def _compared_candidates(
         for i, column in enumerate(columns, start=1)
     }
     relaxed = derive(derive(unmatched, relaxation=relaxations), wanted=struct_of(kept))
-    relaxed = derive(relaxed, defect="string(NULL)").where(
-        f"array_contains(array({present}), true)"
-    )
+    relaxed = derive(relaxed.where(f"true IN ({present})"), defect="string(NULL)")
 
     rows = packed(table, spec)
     plain_rows = derive(rows, row=struct_of({c: plain(c, field("row", c)) for c in columns}))

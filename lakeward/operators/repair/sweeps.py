@@ -136,10 +136,10 @@ class Sweeps:
         spec, scratch = self._spec, self._scratch
         hopeful = self._assumed().where("present <= 1 AND NOT blocked")
         hopeful = hopeful.join(self._letters.select("letter", "wanted"), "letter")
-        likely = hopeful.join(
-            likely_rows(hopeful, self._rows, spec, scratch, self._longest), "letter"
+        likely = likely_rows(hopeful, self._rows, spec, scratch, self._longest)
+        candidates = derive(
+            hopeful.join(likely, "letter"), row_id="likely_row", applies=f"applies OR {optimistic}"
         )
-        candidates = derive(likely, row_id="likely_row", applies=f"applies OR {optimistic}")
         fitting = fitting_letters(self._edits(candidates), spec, scratch, self._longest)
         guesses = fitting.selectExpr("letter", "row_id AS guess")
         guessed = derive(

@@ -99,9 +99,8 @@ def reconcile(source: DataFrame, lake: DataFrame, spec: TableSpec) -> DataFrame:
         for column in spec.schema
         if column.dataType == StringType()
     }
-    both = packed(source, spec, "source").join(
-        packed(lake, spec, "lake"), key_columns(spec), "full"
-    )
+    dumped, held = packed(source, spec, "source"), packed(lake, spec, "lake")
+    both = dumped.join(held, key_columns(spec), "full")
     one_sided = [("only_in_source", "lake IS NULL"), ("only_in_lake", "source IS NULL")]
     differing = differing_columns(spec, "source", "lake", as_dumped)
     return (

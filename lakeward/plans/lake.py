@@ -162,9 +162,13 @@ class Lake:
         return ParquetTable.create(self.spark, self.output(spec.name), spec, initial)
 
     def written(self, rows: DataFrame, like: TableSpec, key: Sequence[str] = ()) -> DataFrame:
-        """Commit ``rows`` as a table with the key and partitioning of ``like``, and read it."""
+        """Commit ``rows`` as a table with the key and partitioning of ``like``, and read it.
+
+        This ends the run: the scratch tables that ``rows`` came from are removed.
+        """
         table = self.new_table(replace(like, schema=rows.schema, key=key or like.key), empty=True)
-        table.overwrite(rows)
+        with self.scratch:
+            table.overwrite(rows)
         return table.read()
 
     def ingest_job(self, *feeds: Feed, kind: type[Job] = IngestJob, **options: Any) -> Job:

@@ -47,9 +47,8 @@ def scan_matching(spark: SparkSession, folder: str, image: str = _PASSPORT_HOLDE
 
 def count_matches(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored rows each repairable letter describes, or why that cannot be told."""
-    return _matches(Lake(spark, folder)).select(
-        *_LETTER_ID, "target_table", "status", "match_count"
-    )
+    matches = _matches(Lake(spark, folder))
+    return matches.select(*_LETTER_ID, "target_table", "status", "match_count")
 
 
 def lookup_shape_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from datetime import datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,9 +51,8 @@ def build(spark: SparkSession, kind: Any, value: Any, place: str = "settings") -
     if origin is UnionType:
         if value is None and NoneType in arguments:
             return None
-        return build(
-            spark, _best_fit([k for k in arguments if k is not NoneType], value), value, place
-        )
+        choices = [choice for choice in arguments if choice is not NoneType]
+        return build(spark, _best_fit(choices, value), value, place)
     if origin is Sequence:
         items = enumerate(_expect(value, list, place))
         return [build(spark, arguments[0], item, f"{place}[{index}]") for index, item in items]
@@ -63,7 +63,7 @@ def build(spark: SparkSession, kind: Any, value: Any, place: str = "settings") -
         return _build_one(spark, kind, value, place)
     except SettingsError:
         raise
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         raise SettingsError(f"{place}: {error}") from error
 
 
@@ -84,9 +84,8 @@ def _build_one(spark: SparkSession, kind: type, value: Any, place: str) -> Any:
 
 
 def _attributes(spark: SparkSession, kind: type, value: Any, place: str) -> dict[str, Any]:
-    given, hints, fields = _expect(
-        value, dict, place
-    ), get_type_hints(kind), dataclasses.fields(kind)
+    given = _expect(value, dict, place)
+    hints, fields = get_type_hints(kind), dataclasses.fields(kind)
     if unknown := sorted(set(given) - {field.name for field in fields}):
         raise SettingsError(f"{place}: unknown setting {', '.join(unknown)}")
     required = (f.name for f in fields if f.default is f.default_factory is dataclasses.MISSING)

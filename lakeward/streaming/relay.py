@@ -50,21 +50,9 @@ class ForwardJob(MessageJob):
         rewritten = envelopes.rewrite_envelopes(messages, self.rekey, self.salvage_passes)
         if self.dead_letters:
             rewritten = batch.scratch.save(rewritten).rows
-        outputs = [
-            (self.output, rewritten.where("readable")),
-            (
-                self.dead_letters,
-                derive(rewritten.where("NOT readable"), error_info=f"'{MALFORMED}'"),
-            ),
-        ]
-        side_by_side(
-            batch.spark,
-            (
-                partial(log.append, rows.drop("readable"), batch.name)
-                for log, rows in outputs
-                if log
-            ),
-        )
+            rejects = derive(rewritten.where("NOT readable"), error_info=f"'{MALFORMED}'")
+            self.dead_letters.append(rejects.drop("readable"), batch.name)
+        self.output.append(rewritten.where("readable").drop("readable"), batch.name)
 
 
 @dataclass(frozen=True, kw_only=True)

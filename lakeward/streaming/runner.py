@@ -186,4 +186,6 @@ def catch_up_together(spark: SparkSession, jobs: Sequence[StreamJob]) -> None:
             queries.append(replace(job, interval_seconds=CATCH_UP_INTERVAL_SECONDS).start(spark))
             running.callback(queries[-1].stop)
         for query in queries:
+            # The first wait can be ended by a poll that began before the previous job had finished.
+            query.processAllAvailable()
             query.processAllAvailable()

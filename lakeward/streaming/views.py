@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.folders import Scratch
 from lakeward.functions.sql import identifier, period_start
 from lakeward.operators.frames import derive, union_all
 from lakeward.operators.history import HELD_ROW, replay
@@ -21,7 +22,10 @@ from lakeward.streaming.runner import Batch
 
 @dataclass(frozen=True, kw_only=True)
 class ViewJob(IngestJob):
-    """An ingest into one ``ParquetTable`` that keeps a second table in the folder ``report``."""
+    """An ingest into one ``ParquetTable`` that keeps a second table in the folder ``report``.
+
+    The report reflects this job's changes only, so no other job should write to the table.
+    """
 
     report: str
 
@@ -65,12 +69,23 @@ class CommitDeltasJob(ViewJob):
 
     def _publish(self, batch: Batch, changes: DataFrame, version: int) -> None:
         spec = self.table.spec
-        period = [*key_columns(spec), "commit_start"]
+        spans = self._spans(changes, version, batch.scratch)
+        for unfinished in batch.recall("open"):
+            spans = self._continued(unfinished, spans)
+        spans = batch.scratch.save(spans, latest="string(max(commit_start))")
+        latest = F.lit(spans.figures["latest"]).cast("timestamp_ntz")
+        batch.remember("open", lambda: spans.rows.where(F.col("commit_start") == latest))
+        deltas = with_change_kind(spans.rows, spec, "old", "new").selectExpr(
+            "commit_start", *named_keys(spec), "change_kind", "changes", "old", "new"
+        )
+        batch.upsert(self.report, deltas, ("commit_start", *spec.key), gone="change_kind IS NULL")
+
+    def _spans(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
+        """Per key and period, the number of ``changes`` and the ``old`` and ``new`` row."""
+        spec, start = self.table.spec, period_start("appended_at", self.period_seconds)
         steps = (
-            derive(
-                keyed(changes, spec), commit_start=period_start("appended_at", self.period_seconds)
-            )
-            .groupBy(*period)
+            derive(keyed(changes, spec), commit_start=start)
+            .groupBy(*self._span_id)
             .agg(
                 F.expr("max_by(struct(position, row_kind, row), position) AS last_change"),
                 F.expr("count(1) AS changes"),
@@ -78,30 +93,22 @@ class CommitDeltasJob(ViewJob):
             .select("commit_start", "changes", "last_change.*")
         )
         held = self.touched_rows(changes, version)
-        spans = (
-            replay(held, steps, spec, {"held": HELD_ROW}, batch.scratch)
-            .where("row_kind IS NOT NULL")
-            .selectExpr(
-                *period, "changes", "held.row AS old", "IF(row_kind = '-D', NULL, row) AS new"
-            )
+        replayed = replay(held, steps, spec, {"held": HELD_ROW}, scratch)
+        return replayed.where("row_kind IS NOT NULL").selectExpr(
+            *self._span_id, "changes", "held.row AS old", "IF(row_kind = '-D', NULL, row) AS new"
         )
-        if carried := batch.recall("open"):
-            spans = (
-                union_all([derive(carried[0], part="0"), derive(spans, part="1")])
-                .groupBy(*period)
-                .agg(
-                    F.expr("sum(changes) AS changes"),
-                    F.expr("min_by(old, part) AS old"),
-                    F.expr("max_by(new, part) AS new"),
-                )
-            )
-        spans = batch.scratch.save(spans, latest="string(max(commit_start))")
-        latest = F.lit(spans.figures["latest"]).cast("timestamp_ntz")
-        batch.remember("open", lambda: spans.rows.where(F.col("commit_start") == latest))
-        deltas = with_change_kind(spans.rows, spec, "old", "new").selectExpr(
-            "commit_start", *named_keys(spec), "change_kind", "changes", "old", "new"
+
+    def _continued(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        parts = union_all([derive(earlier, part="0"), derive(later, part="1")])
+        return parts.groupBy(*self._span_id).agg(
+            F.expr("sum(changes) AS changes"),
+            F.expr("min_by(old, part) AS old"),
+            F.expr("max_by(new, part) AS new"),
         )
-        batch.upsert(self.report, deltas, ("commit_start", *spec.key), gone="change_kind IS NULL")
+
+    @property
+    def _span_id(self) -> list[str]:
+        return [*key_columns(self.table.spec), "commit_start"]
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -79,9 +79,8 @@ def encrypt(text, passphrase):
         return None
     data = text.encode()
     padding = 16 - len(data) % 16
-    return base64.b64encode(
-        _each_block(_seal, data + bytes([padding] * padding), passphrase)
-    ).decode()
+    padded = data + bytes([padding] * padding)
+    return base64.b64encode(_each_block(_seal, padded, passphrase)).decode()
 
 
 @cache

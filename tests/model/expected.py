@@ -168,7 +168,7 @@ def dead_letter_sink(lake):
         if not c.accepted:
             m, table = c.message, c.message.topic if c.verdict == "rowDataLack" else None
             added = filled({"errorInfo": c.verdict, "tableLoader": table})
-            letter = m.payload if m.envelope is None else _compact(m.lake_envelope | added)
+            letter = m.payload if m.envelope is None else to_json(m.lake_envelope | added)
             reject = c.image_no, c.verdict, table, m.member("OP"), letter
             yield *m.id, m.appended_at, *reject, "ingest_errors", 0
 
@@ -240,17 +240,15 @@ def apply_partial_updates(lake):
 
 def upsert_daily_partitions(lake):
     rows = lake.stored(CONTACTS)
-    for day, changes in grouped(
-        lake.effects(CONTACTS), lambda c: c.message.appended_at.date()
-    ).items():
+    days = grouped(lake.effects(CONTACTS), lambda c: c.message.appended_at.date())
+    for day, changes in days.items():
         before = set(rows)
         _, touched = lake.ingested(CONTACTS, changes, rows)
         sizes = Counter(key[2] for key in rows)
         for region, keys in grouped(touched, lambda key: key[2]).items():
             fates = Counter((key in before, key in rows) for key in keys)
-            yield day, region, fates[
-                False, True
-            ], fates[True, True], fates[True, False], sizes[region]
+            counts = fates[False, True], fates[True, True], fates[True, False]
+            yield day, region, *counts, sizes[region]
 
 
 def _as_of(lake, time):
@@ -343,10 +341,9 @@ def apply_in_source_order(lake):
 def ingest_all_topics(lake):
     for table in COLUMNS:
         kinds = Counter(c.kind if c.accepted else "rejected" for c in lake.changes(table))
-        counts = len(
-            lake.messages(table)
-        ), kinds["+I"] + kinds["+U"], kinds["-D"], kinds["rejected"]
-        yield table, *counts, len(lake.stored(table)), len(lake.ingested(table)[0])
+        counts = kinds["+I"] + kinds["+U"], kinds["-D"], kinds["rejected"]
+        sizes = len(lake.stored(table)), len(lake.ingested(table)[0])
+        yield table, len(lake.messages(table)), *counts, *sizes
 
 
 def stream_commit_deltas(lake):
@@ -572,9 +569,8 @@ def consumer_lag(lake):
     committed = _committed(lake)
     for partition, messages in _partitions(lake).items():
         for group in {group for group, topic, _ in committed if topic == partition[0]}:
-            offset, end = committed.get((group, *partition)), max(
-                m.msg_offset for m in messages
-            ) + 1
+            offset = committed.get((group, *partition))
+            end = max(m.msg_offset for m in messages) + 1
             waiting = [m.appended_at for m in messages if offset is None or m.msg_offset >= offset]
             yield group, *partition, offset, end, len(waiting), min(waiting, default=None)
 
@@ -715,9 +711,8 @@ def reconcile_snapshot(lake):
         for key in source.keys() ^ held.keys():
             yield *key, "only_in_source" if key in source else "only_in_lake", None
         for key in source.keys() & held.keys():
-            if columns := _names(
-                c for c in held[key] if seen(source[key], c) != seen(held[key], c)
-            ):
+            differing = (c for c in held[key] if seen(source[key], c) != seen(held[key], c))
+            if columns := _names(differing):
                 yield *key, "different", columns
 
 

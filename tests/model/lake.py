@@ -77,8 +77,9 @@ def filled(image):
 
 
 def rekeyed(image):
-    secrets = (name for name in SECRET_FIELDS if name in image)
-    return image | {n: encrypt(decrypt(text_of(image[n]), FEED_KEY), LAKE_KEY) for n in secrets}
+    secrets = filled(image).keys() & SECRET_FIELDS
+    sealed = {name: encrypt(decrypt(text_of(image[name]), FEED_KEY), LAKE_KEY) for name in secrets}
+    return {name: value for name, value in image.items() if name not in secrets} | filled(sealed)
 
 
 @dataclass(eq=False)

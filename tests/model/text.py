@@ -54,9 +54,8 @@ def without_nulls(value):
 def salvage(text):
     pieces = text.split('"')
     for index in range(len(pieces) - 1):
-        pieces[index], pieces[
-            index + 1
-        ] = pieces[index].rstrip(SPACE), pieces[index + 1].lstrip(SPACE)
+        pieces[index] = pieces[index].rstrip(SPACE)
+        pieces[index + 1] = pieces[index + 1].lstrip(SPACE)
     text = '"'.join(pieces)
     text = text and "{" + text[1:]
 

@@ -80,9 +80,8 @@ class OddLake:
             name.upper(): self.value(name, COLUMNS[table][name], passphrase) for name in columns
         }
         if self.sometimes(0.1):
-            image[
-                self.random.choice(["EXTRA", "cust_id", *image])
-            ] = self.random.choice([None, "1"])
+            member = self.random.choice(["EXTRA", "cust_id", *image])
+            image[member] = self.random.choice([None, "1"])
         return self.random.choice([None, "{}", []]) if self.sometimes(0.03) else image
 
     def feed_image(self, table):

@@ -112,7 +112,6 @@ def test_splitting_a_feed_twice_doubles_nothing(spark, tmp_path):
     ((letter, *address),) = fetch(
         rejected.read(spark).select("payload", "out_topic", "out_partition")
     )
-    assert json.loads(letter) == delete(A="a") | {
-        "errorInfo": "rowDataLack", "tableLoader": "small"
-    }
+    added = {"errorInfo": "rowDataLack", "tableLoader": "small"}
+    assert json.loads(letter) == delete(A="a") | added
     assert address == ["errors", 3]
