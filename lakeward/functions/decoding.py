@@ -83,6 +83,7 @@ def typed_row(spec: TableSpec, image: str, tree: str = "CAST(NULL AS VARIANT)")
 
 
 def typed_column(spec: TableSpec, column: str, text: str, tree: str) -> str:
+    """One column's value from its member's text or, if it is nested, from the image's tree."""
     data_type = spec.schema[column].dataType
     if isinstance(data_type, NESTED_TYPES):
         value = _typed_tree(_branch(tree, spec.members[column]), data_type)

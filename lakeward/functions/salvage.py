@@ -12,8 +12,8 @@ KEPT_ESCAPES = "01234567bnrt'\""
 
 # One salvage pass as (pattern, replacement) pairs, applied in this order.
 _SALVAGE_STEPS = (
-    # White space that touches a double quote.
-    (r'(?<=")\s++|(?<!\s)\s++(?=")', ""),
+    # White space that touches a double quote. A run is tried only from its start.
+    (r'\s(?:(?<="\s)\s*+|(?<!\s\s)\s*+(?="))', ""),
     # A garbled first character.
     (r"(?s)\A.", "{"),
     # Quotes inside a value. A match starts at the value's opening or at the quote just replaced,

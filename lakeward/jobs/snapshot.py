@@ -11,7 +11,7 @@ from lakeward.folders import Scratch
 from lakeward.functions.cipher import Rekey
 from lakeward.operators import snapshots
 from lakeward.operators.changelog import TAKES_EFFECT
-from lakeward.operators.frames import derive, spread, totals
+from lakeward.operators.frames import derive, totals
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import KeyedTable
@@ -48,12 +48,8 @@ class SnapshotLoad:
 
     def load(self, lines: DataFrame, scratch: Scratch) -> None:
         spark = lines.sparkSession
-        judged = snapshots.judge_lines(
-            spread(lines, *snapshots.LINE_ID),
-            self.source.field_lists(spark),
-            self.table.spec,
-            self.rekey,
-        )
+        field_lists = self.source.field_lists(spark)
+        judged = snapshots.judge_lines(lines, field_lists, self.table.spec, self.rekey)
         saved = scratch.save(
             derive(
                 judged,

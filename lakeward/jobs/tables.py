@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeward.folders import Scratch
 from lakeward.functions.cipher import Rekey
 from lakeward.functions.sql import identifier, literal
-from lakeward.operators.frames import derive, top_per_key, union_all
+from lakeward.operators.frames import derive, spread, top_per_key, union_all
 from lakeward.operators.merge import key_columns, keyed, named_keys, packed
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog
@@ -109,7 +109,7 @@ def rotate_key(
     target may have a column ``failures`` for the number of values that a row lost.
     """
     with Scratch(rows.sparkSession) as scratch:
-        rotated = rekeyed_rows(rows, target.spec, rekey)
+        rotated = rekeyed_rows(spread(rows, *target.spec.key), target.spec, rekey)
         rotated = scratch.save(derive(rotated, original="IF(failures > 0, original, NULL)")).rows
         damaged = rotated.where("failures > 0").select("original.*")
         side_by_side(

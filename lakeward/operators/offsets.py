@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.folders import Scratch
@@ -31,6 +31,7 @@ class Start:
         group: For ``committedoffsets``, the consumer group to take over from.
         commits: For ``committedoffsets``, the path of a Parquet table of commits with the columns
             ``group_id``, ``topic``, ``partition_id``, ``next_offset`` and ``committed_at``.
+            The ``progress`` log of an ingest or copy job is such a table.
     """
 
     mode: str = "earliest"
@@ -51,6 +52,18 @@ class Start:
         if missing := [name for name in needs.get(self.mode, []) if getattr(self, name) is None]:
             raise ValueError(f"start mode {self.mode} needs {' and '.join(missing)}")
 
+    def committed_offsets(self, spark: SparkSession) -> DataFrame:
+        """The ``latest_commits`` of the group that is taken over."""
+        commits = spark.read.option("recursiveFileLookup", "true").parquet(self.commits)
+        return latest_commits(commits.where(f"group_id = {literal(self.group)}"))
+
+
+def as_commits(messages: DataFrame, group: str, *figures: Column) -> DataFrame:
+    """The commits of a consumer group that has just read ``messages``, with further aggregates."""
+    next_offset = F.expr("max(msg_offset) + 1 AS next_offset")
+    reached = messages.groupBy(*PARTITION).agg(next_offset, *figures)
+    return derive(reached, group_id=literal(group), committed_at=moment(datetime.now(UTC)))
+
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's last commit per partition. It counts even if an earlier one was higher."""
@@ -74,8 +87,7 @@ def start_offsets(log: DataFrame, starts: Sequence[Start]) -> DataFrame:
     choices = []
     for index, start in enumerate(starts):
         if start.mode == "committedoffsets":
-            commits = log.sparkSession.read.parquet(start.commits)
-            latest = latest_commits(commits.where(f"group_id = {literal(start.group)}"))
+            latest = start.committed_offsets(log.sparkSession)
             committed = latest.selectExpr(*PARTITION, f"committed_offset AS at_{index}")
             bounds = bounds.join(committed, PARTITION, "left")
         offset = {

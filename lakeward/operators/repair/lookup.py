@@ -242,10 +242,6 @@ class Lookup:
         )
 
 
-def _anchors_of(requests: DataFrame) -> DataFrame:
-    return requests.where("defect IS NULL").select("anchor", "shape").distinct()
-
-
 def _variety(value: str) -> str:
     """The share of distinct values among those asked for, lowered where there are only a few."""
     return f"hll_sketch_estimate(hll_sketch_agg({value})) / (count({value}) + 10)"

@@ -14,7 +14,7 @@ from lakeward.functions.sql import PADDING, first_of, let, literal, struct_of, t
 from lakeward.operators import changelog
 from lakeward.operators.changelog import ACCEPTED, REJECTED
 from lakeward.operators.envelopes import INSERT_IMAGE, REASON_MEMBER
-from lakeward.operators.frames import derive, unpack
+from lakeward.operators.frames import derive, spread, unpack
 from lakeward.operators.merge import differing_columns, key_columns, named_keys, packed
 from lakeward.spec import TableSpec
 
@@ -47,7 +47,7 @@ def lines_to_images(lines: DataFrame, field_lists: Mapping[int, str]) -> DataFra
         return f"IF({fits}, map({', '.join(pairs)}), NULL)"
 
     images = ", ".join([*map(image, field_lists), "CAST(NULL AS MAP<STRING, STRING>)"])
-    split = derive(lines, pieces="split(line_text, ',', -1)")
+    split = derive(spread(lines, *LINE_ID), pieces="split(line_text, ',', -1)")
     return unpack(split, struct_of({"image": f"coalesce({images})"})).drop("pieces")
 
 
@@ -85,6 +85,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 
 def file_ledger(judged: DataFrame) -> DataFrame:
+    """Per file, how many lines were short, rejected for another reason, or loaded."""
     figures = (F.expr(sql).alias(name) for name, sql in LEDGER_FIGURES.items())
     return judged.groupBy("dump_id", "file_no").agg(*figures)
 

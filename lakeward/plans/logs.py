@@ -67,7 +67,8 @@ def resume_committed(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver what the stopped ingest group had not yet read of the three table topics."""
     lake = Lake(spark, folder)
     source = lake.change_feed(*FEEDS, start=_start(lake, "committedoffsets"))
-    job = _run(lake, CopyJob, source, output=lake.log("delivered"), positions=lake.log("positions"))
+    outputs = {"output": lake.log("delivered"), "progress": lake.log("progress")}
+    job = _run(lake, CopyJob, source, group=INGEST_GROUP, **outputs)
     return job.output.read(spark, MESSAGE_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from lakeward.operators.changelog import TAKES_EFFECT
 from lakeward.operators.damage import damage_clusters
 from lakeward.operators.dead_letters import sample_rejects
 from lakeward.operators.forecast import forecast_volume
-from lakeward.operators.frames import union_all
+from lakeward.operators.frames import spread, union_all
 from lakeward.operators.repair.suggestions import suggest_matches
 from lakeward.plans.lake import (
     CONTACTS,
@@ -48,8 +48,9 @@ def cipher_audit(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
     images = changelog.expand_changelog(lake.parsed(CONTACTS)).where("image IS NOT NULL")
     members = {member.lower(): member for member in LAKE_CIPHER.members}
+    stored = spread(lake.stored(CUST_CONTACTS), *CUST_CONTACTS.key)
     places = {
-        "lake": (lake.stored(CUST_CONTACTS), {column: column for column in members}),
+        "lake": (stored, {column: column for column in members}),
         "feed": (images, {column: member_text("image", m) for column, m in members.items()}),
     }
     ciphers = {"feed_key": FEED_CIPHER, "lake_key": LAKE_CIPHER}
@@ -142,7 +143,8 @@ def approx_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_lookup_selectivity(spark: SparkSession, folder: str) -> DataFrame:
     """How well each customer column, or pair of columns, could stand in for the key."""
     columns = [column for column in CUST_INFO.columns if column not in CUST_INFO.key]
-    return estimates.lookup_selectivity(Lake(spark, folder).stored(CUST_INFO), columns)
+    customers = spread(Lake(spark, folder).stored(CUST_INFO), *CUST_INFO.key)
+    return estimates.lookup_selectivity(customers, columns)
 
 
 def suggest_repair_match(

@@ -14,7 +14,7 @@ from lakeward.folders import Folder
 from lakeward.functions.sql import literal, literals
 from lakeward.operators.envelopes import MESSAGE_ID
 from lakeward.operators.frames import spread
-from lakeward.operators.offsets import PARTITION, Start, latest_commits, start_offsets
+from lakeward.operators.offsets import PARTITION, Start, start_offsets
 
 MESSAGE_SCHEMA = (
     "topic string, partition_id bigint, msg_offset bigint,"
@@ -140,11 +140,8 @@ class KafkaTopics:
     def _offset(self, spark: SparkSession, topic: str) -> int:
         if self.start.mode == "offsets":
             return self.start.offset
-        commits = spark.read.parquet(self.start.commits).where(
-            f"group_id = {literal(self.start.group)} AND topic = {literal(topic)}"
-            f" AND partition_id = {self.partition:d}"
-        )
-        commit = latest_commits(commits).first()
+        assigned = f"topic = {literal(topic)} AND partition_id = {self.partition:d}"
+        commit = self.start.committed_offsets(spark).where(assigned).first()
         earliest = -2
         return commit.committed_offset if commit else earliest
 

@@ -17,7 +17,7 @@ from lakeward.operators.changelog import REJECTED, SKIPPED, TAKES_EFFECT, Feed
 from lakeward.operators.dead_letters import dead_letters, with_letters
 from lakeward.operators.envelopes import MESSAGE_ID, ORDERS, parse_envelopes
 from lakeward.operators.frames import derive, spread, totals
-from lakeward.operators.offsets import PARTITION
+from lakeward.operators.offsets import as_commits
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import CatalogTable, KeyedTable
@@ -51,6 +51,7 @@ class IngestJob(MessageJob):
         routes: The table of each topic.
         dead_letters: Takes all rejects, each with its reason.
         progress: Takes the position reached and the counts of each partition, per batch.
+        group: The consumer group under which ``progress`` records the positions.
         order: Which change to a key wins: the last by ``arrival``, by ``offset`` within one
             partition, or in the ``source``'s commit order.
         completeness: How an image is judged complete; see ``changelog.verdict``.
@@ -62,6 +63,7 @@ class IngestJob(MessageJob):
     routes: Sequence[Route]
     dead_letters: MessageLog
     progress: FolderLog | None = None
+    group: str = "ingest"
     order: str = "arrival"
     completeness: str = changelog.BY_POSITION
     delete_old_keys: bool = False
@@ -96,10 +98,14 @@ class IngestJob(MessageJob):
         judged = batch.scratch.save(self.judge(spread(batch.rows, *MESSAGE_ID))).rows
         # Tables come first, so that a repair never looks for a row that its batch has yet to write.
         self.write_tables(batch, judged)
-        logs = [partial(self.dead_letters.append, dead_letters(judged), batch.name)]
+        logs = partial(self._write_logs, batch, judged)
+        side_by_side(batch.spark, [logs, *(route.table.compact for route in self.routes)])
+
+    def _write_logs(self, batch: Batch, judged: DataFrame) -> None:
+        """Progress comes last: whoever takes over from it must not miss a dead letter."""
+        self.dead_letters.append(dead_letters(judged), batch.name)
         if self.progress:
-            logs.append(partial(self.progress.append, _progress(judged), batch.name))
-        side_by_side(batch.spark, [*logs, *(route.table.compact for route in self.routes)])
+            self.progress.append(_progress(judged, self.group), batch.name)
 
     def judge(self, messages: DataFrame) -> DataFrame:
         """One row per verdict and per null payload, with all that the outputs need."""
@@ -159,9 +165,10 @@ class IngestJob(MessageJob):
         return totals(entries, ["partition_id"], figures, F.expr("max(next_offset) AS next_offset"))
 
 
-def _progress(judged: DataFrame) -> DataFrame:
-    return judged.groupBy(*PARTITION).agg(
-        F.expr("max(msg_offset) + 1 AS next_offset"),
+def _progress(judged: DataFrame, group: str) -> DataFrame:
+    return as_commits(
+        judged,
+        group,
         F.expr("count_if(nvl(image_no, 0) = 0) AS messages"),
         F.expr(f"count_if({TAKES_EFFECT} AND row_kind != '-D') AS upserts"),
         F.expr(f"count_if({TAKES_EFFECT} AND row_kind = '-D') AS deletes"),

@@ -12,7 +12,7 @@ from lakeward.operators import envelopes
 from lakeward.operators.changelog import MALFORMED
 from lakeward.operators.envelopes import ARRIVAL_ORDER, MESSAGE_ID
 from lakeward.operators.frames import derive, spread, union_all
-from lakeward.operators.offsets import PARTITION
+from lakeward.operators.offsets import as_commits
 from lakeward.operators.skew import along_timeline, previous
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
@@ -21,16 +21,19 @@ from lakeward.streaming.runner import Batch, MessageJob
 
 @dataclass(frozen=True, kw_only=True)
 class CopyJob(MessageJob):
-    """Deliver every message unchanged; ``positions`` takes each partition's ``next_offset``."""
+    """Deliver every message unchanged.
+
+    ``progress`` takes the position reached in each partition, as commits of the consumer ``group``.
+    """
 
     output: MessageLog
-    positions: FolderLog | None = None
+    progress: FolderLog | None = None
+    group: str = "copy"
 
     def process(self, batch: Batch) -> None:
         self.output.append(batch.rows, batch.name)
-        if self.positions:
-            next_offset = F.expr("max(msg_offset) + 1 AS next_offset")
-            self.positions.append(batch.rows.groupBy(*PARTITION).agg(next_offset), batch.name)
+        if self.progress:
+            self.progress.append(as_commits(batch.rows, self.group), batch.name)
 
 
 @dataclass(frozen=True, kw_only=True)

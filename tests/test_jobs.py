@@ -178,6 +178,19 @@ def test_the_latest_position_is_fixed_at_the_first_start(spark, at, tmp_path):
     )
 
 
+def test_a_job_takes_over_from_the_progress_of_another(
+    spark, command, at, tmp_path, ingest_settings
+):
+    append_file(tmp_path / "log", [message(4, insert(ID="1")), message(5, None)])
+    command("ingest", **ingest_settings, progress=at("progress"), group="first")
+    append_file(tmp_path / "log", [message(9, "unread")])
+    start = {"mode": "committedOffsets", "group": "first", "commits": at("progress")["path"]}
+    command(
+        "copy", source=at("log") | {"start": start}, output=at("out"), checkpoint=f"{tmp_path}/c"
+    )
+    assert fetch(FolderLog(**at("out")).read(spark).select("payload")) == [("unread",)]
+
+
 def test_a_period_that_a_batch_cuts_in_two_is_published_whole(spark, table, at, tmp_path):
     job = CommitDeltasJob(
         source=StoredLog(**at("log"), files_per_batch=1),

@@ -50,6 +50,10 @@ def test_filters_reach_the_scan(explained, plan, pushed):
     assert all(condition in text for condition in pushed)
 
 
+def test_changes_are_reduced_per_key_before_the_shuffle(explained):
+    assert "row_number(), 1, Partial" in explained(merges.net_changes)
+
+
 def test_a_small_lookup_filters_a_narrow_scan_before_any_shuffle(spark, scratch, capsys):
     letters = read_letters(helpers.messages(spark, [letter(delete(CUST_NAME="A"), "cust_info")]))
     lookup = Lookup(repair_requests(letters, CUST_INFO), CUST_INFO, scratch)
