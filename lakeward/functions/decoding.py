@@ -72,12 +72,11 @@ def typed_row(spec: TableSpec, image: str, tree: str = "CAST(NULL AS VARIANT)")
     ``image`` maps member names to texts. ``tree`` is the same image as a VARIANT; only lists,
     maps and structs are read from it, to tell them from strings that look like JSON.
     """
-    by_name = {name: member_text(image, member) for name, member in spec.members.items()}
-    by_place = {name: f"get(map_values({image}), {i})" for i, name in enumerate(spec.columns)}
-    # Searching a map is linear, so images that list the columns in order are read by position.
+    by_name = ", ".join(member_text(image, member) for member in spec.members.values())
     names = f"array({literals(spec.members.values())})"
+    # Searching a map is linear, so images that list the columns in order are read by position.
     in_order = f"map_keys({image}) = slice({names}, 1, size({image}))"
-    texts = f"IF({in_order}, {struct_of(by_place)}, {struct_of(by_name)})"
+    texts = f"IF({in_order}, map_values({image}), array({by_name}))"
     row = _record(texts, spec.columns, lambda name, text: typed_column(spec, name, text, tree))
     return f"IF({image} IS NULL, NULL, {row})"
 
@@ -125,12 +124,13 @@ def _branch(tree: str, member: str) -> str:
 
 
 def _record(raw: str, names: Sequence[str], read: Callable[[str, str], str]) -> str:
-    """The struct ``raw`` with each field as ``read`` types it; null if that loses any of them."""
-    values = {name: read(name, field("_raw", name)) for name in names}
+    """A struct of the list ``raw``, typed by ``read``; null if that loses any of its values."""
+    given = {name: f"get(_raw, {index})" for index, name in enumerate(names)}
+    values = {name: read(name, given[name]) for name in names}
     lost = any_of(
-        f"{field('_typed', name)} IS NULL AND {field('_raw', name)} IS NOT NULL"
-        for name, value in values.items()
-        if value != field("_raw", name)
+        f"{field('_typed', name)} IS NULL AND {given[name]} IS NOT NULL"
+        for name in names
+        if values[name] != given[name]
     )
     return let("_raw", raw, let("_typed", struct_of(values), f"IF({lost}, NULL, _typed)"))
 
@@ -151,7 +151,7 @@ def _typed_tree(tree: str, data_type: T.DataType) -> str:
             return _container(members, values, "map_values({})")
         case T.StructType():
             types = {part.name: part.dataType for part in data_type}
-            raw = struct_of({name: f"_parts[{literal(name.upper())}]" for name in types})
+            raw = f"array({', '.join(member_text('_parts', name.upper()) for name in types)})"
             record = _record(raw, list(types), lambda name, part: _typed_tree(part, types[name]))
             return let("_parts", members, f"IF(_parts IS NULL, NULL, {record})")
     return let("_leaf", documents.value_text(tree), typed("_leaf", data_type))

@@ -94,6 +94,11 @@ def micros(time: str) -> str:
     return f"(({time} - {_EPOCH}) DIV {_MICROSECOND})"
 
 
+def from_micros(count: str) -> str:
+    """The inverse of ``micros``."""
+    return f"({_EPOCH} + {count} * {_MICROSECOND})"
+
+
 def period_start(time: str, seconds: int) -> str:
     """The start of the period of ``seconds`` that a timestamp without zone falls into."""
     excess = f"pmod({micros(time)}, {seconds * 1_000_000}L)"

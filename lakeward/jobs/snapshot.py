@@ -29,7 +29,8 @@ class SnapshotLoad:
         source: The dumps.
         table: The table to load.
         dead_letters: Takes the rejected lines, each with its reason.
-        forward: Takes every line that is not short as an insert message, before validation.
+        forward: Takes every line that is not short as an insert message, before validation. A
+            folder of these can be the source of an ingest; their topic is the table's name.
         ledger: Takes the counts of each file.
         rekey: How fields are rekeyed before anything is written.
     """
@@ -60,11 +61,11 @@ class SnapshotLoad:
         )
         judged, batch = saved.rows, f"{WRITER}-{saved.figures['content']}"
         outputs = [
-            (self.dead_letters, snapshots.rejected_lines),
-            (self.forward, snapshots.forwarded_inserts),
-            (self.ledger, snapshots.file_ledger),
+            (self.dead_letters, snapshots.rejected_lines(judged, self.table.spec.name)),
+            (self.forward, snapshots.forwarded_inserts(judged, self.table.spec.name)),
+            (self.ledger, snapshots.file_ledger(judged)),
         ]
-        appends = [partial(log.append, rows_of(judged), batch) for log, rows_of in outputs if log]
+        appends = [partial(log.append, rows, batch) for log, rows in outputs if log]
         merge = partial(self.table.merge, judged.where(TAKES_EFFECT), WRITER)
         side_by_side(spark, [merge, *appends])
         self.table.compact()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from lakeward.functions import decoding
 from lakeward.functions.cipher import Rekey
-from lakeward.functions.sql import PADDING, first_of, let, literal, struct_of, trimmed
+from lakeward.functions.sql import PADDING, first_of, from_micros, let, literal, struct_of, trimmed
 from lakeward.operators import changelog
 from lakeward.operators.changelog import ACCEPTED, REJECTED
 from lakeward.operators.envelopes import INSERT_IMAGE, REASON_MEMBER
@@ -71,16 +71,30 @@ def judge_lines(
     return derive(judged, row_kind="'+I'", position=f"array({', '.join(LINE_ID)})")
 
 
-def forwarded_inserts(judged: DataFrame) -> DataFrame:
+def forwarded_inserts(judged: DataFrame, topic: str) -> DataFrame:
     """An insert message for every line that is not short, whatever its verdict."""
-    return judged.where("image IS NOT NULL").selectExpr(*LINE_ID, f"{insert_message()} AS payload")
+    return _as_messages(judged.where("image IS NOT NULL"), topic, f"{insert_message()} AS payload")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(judged: DataFrame, topic: str) -> DataFrame:
     """Dead letters: the insert with its reason, or the text of a short line."""
-    letter = f"coalesce({insert_message(**{REASON_MEMBER: 'verdict'})}, line_text)"
-    return judged.where(REJECTED).selectExpr(
-        *LINE_ID, "verdict AS error_info", f"{letter} AS payload"
+    letter = f"coalesce({insert_message(**{REASON_MEMBER: 'verdict'})}, line_text) AS payload"
+    return _as_messages(judged.where(REJECTED), topic, "verdict AS error_info", letter)
+
+
+def _as_messages(lines: DataFrame, topic: str, *content: str) -> DataFrame:
+    """Give lines the columns of messages, such that their arrival order is their dump order.
+
+    A file stands for a partition and a line for an offset. The time is only ``dump_id``
+    microseconds into 1970, which also puts every dump before any real change.
+    """
+    return lines.selectExpr(
+        f"{literal(topic)} AS topic",
+        "file_no AS partition_id",
+        "line_no AS msg_offset",
+        f"{from_micros('dump_id')} AS appended_at",
+        "dump_id",
+        *content,
     )
 
 

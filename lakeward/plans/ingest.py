@@ -162,14 +162,13 @@ def bootstrap_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
     first = lake.dump_runs(CUST_INFO)[:1]
     start = Start("timestamp", timestamp=first[0].dumped_at) if first else Start()
-    table = lake.new_table(CUST_INFO, empty=True)
+    table, rejects = lake.new_table(CUST_INFO, empty=True), lake.log("dead_letters")
     job = lake.ingest_job(
         kind=BootstrapJob,
         source=lake.change_feed(CUSTOMERS, start=start),
         routes=[Route(CUSTOMERS.topic, table)],
-        load=SnapshotLoad(
-            source=lake.dumps(first), table=table, dead_letters=lake.log("rejected_lines")
-        ),
+        dead_letters=rejects,
+        load=SnapshotLoad(source=lake.dumps(first), table=table, dead_letters=rejects),
     )
     job.catch_up(spark)
     origin = f"IF(_stamp.writer = {literal(job.writer(spark))}, 'feed', 'dump')"

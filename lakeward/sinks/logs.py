@@ -11,8 +11,6 @@ from lakeward.folders import Folder
 from lakeward.functions.sql import literal
 from lakeward.operators.frames import derive
 
-_SOURCE_ORDER = ("appended_at", "partition_id", "msg_offset", "dump_id", "file_no", "line_no")
-
 
 @dataclass(frozen=True)
 class FolderLog:
@@ -63,8 +61,8 @@ class KafkaLog:
 
     def records(self, messages: DataFrame) -> DataFrame:
         if self.ordered:
-            order = [name for name in _SOURCE_ORDER if name in messages.columns]
-            messages = messages.repartition(1).sortWithinPartitions(*order)
+            arrival = ("appended_at", "partition_id", "msg_offset")
+            messages = messages.repartition(1).sortWithinPartitions(*arrival)
         return messages.selectExpr(
             f"{literal(self.topic)} AS topic",
             f"{self.partition:d} AS partition",

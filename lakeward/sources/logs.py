@@ -11,7 +11,7 @@ from datetime import UTC
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.folders import Folder
-from lakeward.functions.sql import literal, literals
+from lakeward.functions.sql import from_micros, literal, literals
 from lakeward.operators.envelopes import MESSAGE_ID
 from lakeward.operators.frames import spread
 from lakeward.operators.offsets import PARTITION, Start, start_offsets
@@ -151,12 +151,11 @@ MessageSource = StoredLog | KafkaTopics
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The connector's records under the columns of ``MESSAGE_SCHEMA``."""
-    since_1970 = "unix_micros(timestamp) * INTERVAL '0.000001' SECOND"
     return records.selectExpr(
         "topic",
         "bigint(partition) AS partition_id",
         "offset AS msg_offset",
-        f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + {since_1970} AS appended_at",
+        f"{from_micros('unix_micros(timestamp)')} AS appended_at",
         "string(key) AS msg_key",
         "string(value) AS payload",
     )

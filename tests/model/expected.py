@@ -374,9 +374,11 @@ def load_encrypted_snapshot(lake, table=CONTACTS):
 
 
 def forward_sink(lake):
-    for line, image in lake.dump_images(lake.dumps(CONTACTS)):
+    for (dump_id, *place), image in lake.dump_images(lake.dumps(CONTACTS)):
         if image:
-            yield *line, _compact({"OP": "I", "columnInfo": rekeyed(image)}), "contacts_snapshot", 0
+            time = datetime(1970, 1, 1, microsecond=dump_id)
+            payload = _compact({"OP": "I", "columnInfo": rekeyed(image)})
+            yield CONTACTS, *place, time, dump_id, payload, "contacts_snapshot", 0
 
 
 def _partitions(lake):

@@ -81,7 +81,7 @@ def test_load_then_ingest_then_repair(
     (tmp_path / "dump" / "1.txt").write_text("ID,A,B\n1,one,secret\n2,two,\n3,three,x\n4\n")
     for _ in range(2):
         command("load-snapshot", **load_settings, forward=at("inserts"), rekey=rekey)
-    reasons = FolderLog(**at("bad_lines")).read(spark).select("line_no", "error_info")
+    reasons = FolderLog(**at("bad_lines")).read(spark).select("msg_offset", "error_info")
     assert_same_rows(reasons, [(1, "decodeError"), (5, "shortLine")])
     inserts = fetch(FolderLog(**at("inserts")).read(spark).select("payload"))
     assert len(inserts) == 4 and "secret" not in str(inserts)
@@ -129,6 +129,21 @@ def test_repair_follows_a_running_ingest_without_undoing_newer_changes(
     assert not spark.streams.active
 
 
+def test_forwarded_inserts_fill_another_table(spark, command, table, at, tmp_path, load_settings):
+    (tmp_path / "dump" / "2.txt").write_text("1,first,\n2,only,\n")
+    (tmp_path / "dump" / "10.txt").write_text("1,last,\n")
+    command("load-snapshot", **load_settings, forward=at("inserts"))
+    copy = ParquetTable.create(spark, spec=SMALL, **at("copy"))
+    IngestJob(
+        source=StoredLog(**at("inserts")),
+        routes=[Route("small", copy)],
+        dead_letters=FolderLog(**at("dead")),
+        checkpoint=f"{tmp_path}/ingest",
+    ).catch_up(spark)
+    for filled in (table, copy):
+        assert_same_rows(filled.read(), [(1, "last", ""), (2, "only", "")])
+
+
 def test_dump_files_may_land_in_any_order(command, table, tmp_path, load_settings):
     for name, text in (("part10.txt", "1,late,\n"), ("part9.txt", "1,early,\n2,early,\n")):
         (tmp_path / "dump" / name).write_text(text)
