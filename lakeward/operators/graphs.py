@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +11,8 @@ from lakeward.operators import envelopes
 from lakeward.operators.changelog import ACCEPTED, moves_key
 from lakeward.operators.frames import derive, union_all
 from lakeward.operators.skew import along_timeline, salted_join, slice_rows, upcoming
-from lakeward.session import ship_with_tasks
 from lakeward.spec import TableSpec
 
-ship_with_tasks(__name__)
-
 
 def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links ``(link, successor, value)`` without cycles, the last ``value`` and the ``hops``.
@@ -45,20 +39,20 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For edges ``(a, b)``, each ``vertex`` and a label for its ``component``.
 
-    Every step merges each vertex into the neighbour, or itself, with the least hash, which shrinks
-    the graph by a constant factor whatever its shape (randomised contraction; Bögeholz, Brand and
-    Todor, ICDE 2020). The last steps would cost more to schedule than to compute, so what is left
-    once it fits into a slice is finished by one task.
+    Every step merges each vertex into the one with the least hash within two hops. That shrinks
+    the graph by a constant factor whatever its shape, and finishes a star at once (local
+    contraction; Łącki, Mirrokni and Włodarczyk, 2018).
     """
     graph, merges = scratch.save(edges.distinct()), []
-    while not merges or graph.count > slice_rows(edges):
-        rank = f"xxhash64({len(merges)}, {{}})".format
-        ends = graph.rows.selectExpr(
-            "explode(array(a, b)) AS vertex", f"IF({rank('a')} < {rank('b')}, a, b) AS lesser"
-        )
-        merged = scratch.save(
-            ends.groupBy("vertex").agg(F.expr(f"min_by(lesser, {rank('lesser')}) AS component"))
+    while graph.count:
+        least = F.expr(f"min_by(component, xxhash64({len(merges)}, component)) AS component")
+        ends = graph.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, component)")
+        arcs = ends.distinct()
+        near = arcs.groupBy(F.expr("vertex AS neighbour")).agg(least)
+        two_hops = salted_join(
+            arcs.toDF("vertex", "neighbour"), near, ["neighbour"], ["vertex"], longest=graph.count
         )
+        merged = scratch.save(two_hops.groupBy("vertex").agg(least))
         pairs = graph.rows
         for end, other in ("ab", "ba"):
             labels = merged.rows.selectExpr(f"vertex AS {end}", f"component AS new_{end}")
@@ -67,28 +61,12 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         merges.append(merged)
         graph = scratch.save(pairs.where("a != b").distinct())
 
-    remainder = graph.rows.toDF("vertex", "component")
-    components = remainder.coalesce(1).mapInArrow(_union_find, remainder.schema)
+    components = merges.pop().rows if merges else graph.rows.toDF("vertex", "component")
     for merged in reversed(merges):
         later = components.selectExpr("vertex AS component", "component AS final")
         joined = salted_join(merged.rows, later, ["component"], ["vertex"], "left", merged.count)
         components = joined.selectExpr("vertex", "coalesce(final, component) AS component")
-    return scratch.save(components).rows
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(vertex: Hashable) -> Hashable:
-        while parents.setdefault(vertex, vertex) != vertex:
-            parents[vertex] = vertex = parents[parents[vertex]]
-        return vertex
-
-    for batch in batches:
-        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
+    return scratch.save(components).rows if merges else components
 
 
 def key_lineage(judged: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:

@@ -18,6 +18,8 @@ from lakeward.operators.frames import cores, derive
 
 SLICE_ROWS_SETTING = "spark.lakeward.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
+BROADCAST_ROWS_SETTING = "spark.lakeward.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 # Samples are broadcast, so they are held to this many fixed-width rows.
 MAX_SAMPLE_ROWS = 100_000
 SLICES_PER_CORE = 8
@@ -28,6 +30,12 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def broadcast_if_few(saved: Saved) -> DataFrame:
+    """Narrow rows as the side of a join: broadcast if their count allows it, else shuffled."""
+    limit = saved.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return F.broadcast(saved.rows) if saved.count <= int(limit) else saved.rows
+
+
 @dataclass(frozen=True)
 class Look:
     """An aggregate over the rows of a key that come before, or after, the current row.
