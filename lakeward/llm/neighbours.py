@@ -32,7 +32,7 @@ def nearest_neighbours(
     vectors if there are fewer than ``k``.
 
     A row takes no part if its id is null or its vector is null, zero, or has a null or non-finite
-    component. Shorter vectors are padded with zeros. Of rows with one id the greatest vector counts.
+    component. Shorter vectors are padded with zeros. Of rows with one id the greatest counts.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -24,6 +24,62 @@ from lakeward.operators.frames import derive
 
 CONTEXT_TOKENS = 4096
 
+# DuckDB statements over the same tables that return what the plans of these names do.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id AS id, false AS is_item, coalesce(text, '') AS text FROM documents
+    UNION ALL SELECT item_id, true, coalesce(text, '') FROM benchmark
+), split AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), windows AS (
+    SELECT id::VARCHAR AS item_id, least(len(words), 10) AS width,
+        unnest([words[i : i + 9] FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS run
+    FROM split WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT id, width, unnest(generate_series(1, len(words) - width + 1)) AS place,
+        unnest([words[i : i + width - 1] FOR i IN generate_series(1, len(words) - width + 1)])
+            AS run
+    FROM split, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, item_id, unnest(range(place, place + width)) AS word
+    FROM runs JOIN windows USING (width, run)
+)
+SELECT id AS doc_id, any_value(n_words) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    count(word) > 0 AS contaminated
+FROM (SELECT id, len(words) AS n_words FROM split WHERE NOT is_item) LEFT JOIN hits USING (id)
+GROUP BY id
+"""
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([words[i : i + 3] FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS run
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(run) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (run) GROUP BY 1, 2
+), links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -70,9 +126,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     ``grown_shard`` is null.
     """
     documents = read_table(spark, folder, "documents")
-    return assign_shards(documents, ["lang", "source", "n_chars"], shards=16).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = assign_shards(documents, ["lang", "source", "n_chars"], shards=16)
+    described = derive(placed, law="'bytes'", grown_shard="int(NULL)")
+    return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
