@@ -8,6 +8,8 @@ were about, so grouping them is a plain aggregation and no two payloads are ever
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,13 @@ _CANCEL_SOUND_PARTS = (
     (rf"(?<=\[)(?:{_VALUE},)++", ""),
     (rf"\[{_VALUE}\]", "[]"),
 )
-# Strings become "", words a, other values 9 and unprintable characters ?. Envelopes nest 3 deep.
+# Strings become "", words a, other values 9 and unprintable characters ?.
 _SKELETON_STEPS = (
     (rf'\G([^"]*+"){_SOUND_TEXT}("?)', "$1$2"),
     (r'(?<!")\s++|(?<="")\s++', ""),
     (r"[\p{C}�]++", "?"),
     (r"\b(?:null|true|false)\b|-?\b\d[\d.]*+", "9"),
     (r"\p{L}[\p{L}\p{N}]*+", "a"),
-    *_CANCEL_SOUND_PARTS * 3,
 )
 
 # The kinds of damage. The first pattern that fits the start of a skeleton decides, and its group
@@ -59,9 +60,6 @@ def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
     """
     parsed = parse_envelopes(messages, keep=HEADER)
     malformed = parsed.where("status = 'malformed'").select(*messages.columns)
-    skeleton = "payload"
-    for pattern, replacement in _SKELETON_STEPS:
-        skeleton = replaced(skeleton, pattern, replacement)
     patterns = {kind: literal(rf"(?s)\A{pattern}") for kind, pattern in _KINDS}
     signatures = (
         f"WHEN _skeleton RLIKE {pattern} THEN regexp_extract(_skeleton, {pattern}, 1)"
@@ -75,7 +73,7 @@ def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
     }
     retried = parse_envelopes(malformed, salvage_passes, lax=True, keep=HEADER)
     return (
-        unpack(retried, let("_skeleton", skeleton, struct_of(diagnosis)))
+        unpack(retried, let("_skeleton", _skeleton("payload"), struct_of(diagnosis)))
         .groupBy("damage", "signature")
         .agg(
             F.expr("count(1) AS messages"),
@@ -86,3 +84,20 @@ def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
             F.expr("min_by(payload, struct(length(payload), payload)) AS example"),
         )
     )
+
+
+def _skeleton(payload: str) -> str:
+    """Each round cancels one level of nesting. Those after the last that helps cost nothing."""
+    rounds = f"sequence(0, regexp_count(_masked, {literal(r'[\]}]')}))"
+    first = struct_of({"text": "_masked", "before": "''"})
+    shorter = _rewritten("_at.text", _CANCEL_SOUND_PARTS)
+    cancelled = struct_of({"text": shorter, "before": "_at.text"})
+    step = f"(_at, _round) -> IF(_at.text = _at.before, _at, {cancelled})"
+    folded = f"aggregate({rounds}, {first}, {step}, _at -> _at.text)"
+    return let("_masked", _rewritten(payload, _SKELETON_STEPS), folded)
+
+
+def _rewritten(text: str, steps: Iterable[tuple[str, str]]) -> str:
+    for pattern, replacement in steps:
+        text = replaced(text, pattern, replacement)
+    return text
