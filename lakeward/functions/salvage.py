@@ -29,7 +29,7 @@ _LAX_TOKEN = (
     rf"(?s){STRING_TOKEN}|{_SINGLE_QUOTED}|{_BARE_NAME}(?:\s*+:)?"
     r"|[\[{,]\s*+,|,\s*+[\]}]|\s++|[\d.+-]++|."
 )
-_STRING_PIECE = r"""(?s)\\(?:[0-3][0-7]{2}|[0-7]{1,2}|x\p{XDigit}{2}|.)|[^\\"\x00-\x1f]++|."""
+_STRING_PIECE = r"""(?s)\\(?:x\p{XDigit}{2}|.)|[^\\"\x00-\x1f]++|."""
 
 
 def salvaged(text: str) -> str:
@@ -42,8 +42,9 @@ def salvaged(text: str) -> str:
 def standardised(text: str) -> str:
     """Lax JSON as standard JSON, without changing any value.
 
-    Covers single quotes, bare names, trailing commas, octal and ``\\x`` escapes, and raw control
-    characters in strings. Anything else is left for the strict parser to refuse.
+    Covers single quotes, bare names, trailing commas, the escapes ``\\0`` to ``\\7`` (one digit
+    each) and ``\\x``, and raw control characters in strings. Anything else is left for the strict
+    parser to refuse.
     """
     bare_name = rf"({_BARE_NAME})\s*+:"
     trailing_comma = r",\s*+[\]}]"
@@ -63,10 +64,10 @@ def _piece() -> str:
     def escape(hex_digits: str) -> str:
         return f"concat('\\\\u', lpad({hex_digits}, 4, '0'))"
 
-    octal, hexadecimal, control = r"\\[0-7]+", r"\\x\p{XDigit}{2}", r"[\x00-\x1f]"
+    octal, hexadecimal, control = r"\\[0-7]", r"\\x\p{XDigit}{2}", r"[\x00-\x1f]"
     escaped_apostrophe = literal("\\'")
     return f"""CASE
-        WHEN {matches("piece", octal)} THEN {escape("conv(substr(piece, 2), 8, 16)")}
+        WHEN {matches("piece", octal)} THEN {escape("substr(piece, 2)")}
         WHEN {matches("piece", hexadecimal)} THEN {escape("substr(piece, 3)")}
         WHEN piece = '"' OR {matches("piece", control)} THEN {escape("hex(ascii(piece))")}
         WHEN piece = {escaped_apostrophe} THEN right(piece, 1)
