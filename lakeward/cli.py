@@ -9,8 +9,9 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from lakeward.jobs import feeds, tables
+from lakeward.jobs.redrive import Redrive
 from lakeward.jobs.snapshot import SnapshotLoad
-from lakeward.jobs.tables import CompactTable, CreateTable
 from lakeward.session import build_session
 from lakeward.settings import SettingsError, build
 from lakeward.streaming import monitors, relay, views
@@ -20,11 +21,19 @@ from lakeward.streaming.runner import StreamJob
 from lakeward.streaming.snapshots import BootstrapJob, SnapshotWatch
 
 JOBS = {
-    "create-table": CreateTable,
-    "compact-table": CompactTable,
+    "create-table": tables.CreateTable,
+    "compact-table": tables.CompactTable,
     "ingest": IngestJob,
     "load-snapshot": SnapshotLoad,
     "repair": RepairJob,
+    "backfill": tables.Backfill,
+    "daily-merge": tables.DailyMerge,
+    "history": tables.BuildHistory,
+    "bulk-repair": tables.BulkRepair,
+    "rotate-key": tables.RotateKey,
+    "redrive": Redrive,
+    "split-feed": feeds.SplitFeed,
+    "clean-feed": feeds.CleanFeed,
     "bootstrap": BootstrapJob,
     "watch-snapshots": SnapshotWatch,
     "copy": relay.CopyJob,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 import tempfile
 import threading
 import uuid
@@ -13,8 +15,11 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.lakeward.runFolder"
+_NOTE = "_saved.json"
 
 # The local file system checks for the target and renames in two steps, so threads take turns.
 _RENAME_LOCK = threading.Lock()
@@ -81,23 +86,42 @@ class Folder:
         finally:
             staged.remove()
 
-    def move_to(self, target: Folder) -> bool:
-        """Rename atomically. Returns false, and changes nothing, if the target exists."""
+    def move_to(self, target: Folder, overwrite: bool = False) -> bool:
+        """Rename atomically. Returns false, and changes nothing, if the target is in the way."""
         context = self._hadoop("fs.FileContext").getFileContext(
             self._files.getUri(), self._files.getConf()
         )
-        no_options = self.spark.sparkContext._gateway.new_array(
-            self._hadoop("fs.Options$Rename"), 0
-        )
+        choices = self._hadoop("fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE if overwrite else choices.NONE
+        self._files.mkdirs(target._path.getParent())
         with _RENAME_LOCK:
             try:
-                context.rename(self._path, target._path, no_options)
+                context.rename(self._path, target._path, options)
             except Py4JJavaError:
                 if target.exists() and self.exists():
                     return False
                 raise
         return True
 
+    def save(self, rows: DataFrame, **figures: str) -> Saved:
+        """Write ``rows`` here, and compute the SQL aggregates in ``figures`` in the same pass."""
+        aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
+        observation = Observation()
+        observed = rows.observe(observation, F.expr("count(1) AS _count"), *aggregates)
+        observed.write.parquet(self.path)
+        measured = dict(observation.get)
+        note = {"schema": rows.schema.jsonValue(), "figures": measured}
+        (self / _NOTE).write_text(json.dumps(note, default=str))
+        written = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+        return Saved(written, measured.pop("_count"), measured)
+
+    def saved(self) -> Saved:
+        """What ``save`` has left here, without running a job. Figures are as JSON has them."""
+        note = json.loads((self / _NOTE).read_text())
+        written = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path)
+        return Saved(written, note["figures"].pop("_count"), note["figures"])
+
     def publish_once(self, name: str, write: Callable[[Folder], None]) -> Folder:
         """Let ``write`` fill the subfolder ``name`` unless it exists. It appears whole."""
         target = self / name
@@ -118,15 +142,27 @@ class Folder:
 def new_shared_folder(spark: SparkSession, label: str) -> Folder:
     """A fresh folder that every executor can reach, below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
+    named = spark.conf.get(_RUN_FOLDER_SETTING, None) or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if (root := named or context.getCheckpointDir()) is None:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeward-"))
         root = context.getCheckpointDir()
     return Folder(spark, root) / f"lakeward-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def leaving_nothing(spark: SparkSession) -> Iterator[None]:
+    """Put all shared folders that are made meanwhile into a new one, and remove it at the end."""
+    own = new_shared_folder(spark, "session")
+    spark.conf.set(_RUN_FOLDER_SETTING, own.path)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RUN_FOLDER_SETTING)
+        own.remove()
+
+
 @dataclass(frozen=True)
 class Saved:
     """Rows read back from a scratch table, with figures taken while they were written."""
@@ -152,12 +188,9 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
+    def new_folder(self) -> Folder:
+        return self._folder / uuid.uuid4().hex
+
     def save(self, rows: DataFrame, **figures: str) -> Saved:
-        """Write ``rows`` and compute the SQL aggregates in ``figures`` in the same pass."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
-        observation = Observation()
-        rows.observe(observation, F.expr("count(1) AS _count"), *aggregates).write.parquet(path)
-        measured = dict(observation.get)
-        written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        return Saved(written, measured.pop("_count"), measured)
+        """As ``Folder.save``, in a new folder."""
+        return self.new_folder().save(rows, **figures)

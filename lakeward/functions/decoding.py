@@ -85,7 +85,7 @@ def typed_column(spec: TableSpec, column: str, text: str, tree: str) -> str:
     """One column's value from its member's text or, if it is nested, from the image's tree."""
     data_type = spec.schema[column].dataType
     if isinstance(data_type, NESTED_TYPES):
-        value = _typed_tree(_branch(tree, spec.members[column]), data_type)
+        value = _typed_tree(_branch(tree, spec.members[column]), data_type, spec)
         return f"IF({text} IS NULL, NULL, {value})"
     return typed(text, data_type, spec.formats.get(column))
 
@@ -135,7 +135,7 @@ def _record(raw: str, names: Sequence[str], read: Callable[[str, str], str]) ->
     return let("_raw", raw, let("_typed", struct_of(values), f"IF({lost}, NULL, _typed)"))
 
 
-def _typed_tree(tree: str, data_type: T.DataType) -> str:
+def _typed_tree(tree: str, data_type: T.DataType, spec: TableSpec) -> str:
     """A VARIANT as a value of any type; null if it, or anything inside it, cannot be read."""
     present = "IF(is_variant_null(_part), NULL, _part)"
     elements = f"transform(try_variant_get({tree}, '$', 'array<variant>'), _part -> {present})"
@@ -143,16 +143,16 @@ def _typed_tree(tree: str, data_type: T.DataType) -> str:
         (_name, _part) -> {present})"""
     match data_type:
         case T.ArrayType():
-            element = _typed_tree("_part", data_type.elementType)
+            element = _typed_tree("_part", data_type.elementType, spec)
             return _container(elements, f"transform(_parts, _part -> {element})", "{}")
         case T.MapType(keyType=T.StringType()):
-            value = _typed_tree("_part", data_type.valueType)
+            value = _typed_tree("_part", data_type.valueType, spec)
             values = f"transform_values(_parts, (_name, _part) -> {value})"
             return _container(members, values, "map_values({})")
         case T.StructType():
             types = {part.name: part.dataType for part in data_type}
-            raw = f"array({', '.join(member_text('_parts', name.upper()) for name in types)})"
-            record = _record(raw, list(types), lambda name, part: _typed_tree(part, types[name]))
+            raw = f"array({', '.join(member_text('_parts', spec.member(n)) for n in types)})"
+            record = _record(raw, list(types), lambda n, part: _typed_tree(part, types[n], spec))
             return let("_parts", members, f"IF(_parts IS NULL, NULL, {record})")
     return let("_leaf", documents.value_text(tree), typed("_leaf", data_type))
 

@@ -6,7 +6,10 @@ copes with everything else. Both have habits that would change results:
 * They stop after the first value. A text is therefore parsed inside an array that also holds the
   text's hash, and the hash comes out in its place only if nothing followed the object.
 * They respell numbers, so that ``1.50`` would read as ``1.5``. The few texts with such numbers
-  carry them through the VARIANT parser as marked strings.
+  carry them through the VARIANT parser as strings that start with the row's column ``mark``. That
+  holds the text's hash, so no text contains its own mark.
+* They spell nested values differently. Those always go to the VARIANT parser, which writes them
+  compactly and with their members in order of name.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ WHITE_SPACE = " \t\n\r"
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 TEXT, TEXT_MAP, VARIANT_MAP = "string", "map<string,string>", "map<string,variant>"
 
-_MARK = "number-6f1c0b7e52d94a38:"
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _EXPONENT = r"[eE][+-]?\d++"
 _RESPELT = rf"(?:{_INTEGER}(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0|-?[1-9]\d{{38,}}+)"
@@ -44,42 +46,53 @@ def _struct_type(members: Mapping[str, str]) -> str:
 def read_plain(text: str, members: Mapping[str, str]) -> str:
     """The ``members`` of a plain object as a struct; null if the text needs a closer look.
 
-    Plain means valid, with every member of its expected kind, no name twice in a map, and no
-    bare number, which the parser is told to refuse.
+    Plain means valid, with every member of its expected kind, no name twice in a map, nothing
+    nested, and no bare number, which the parser is told to refuse.
     """
     seal = """'{"seal":"', _seal, '"}'"""
     sealed = f"""concat('{{"parts":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
     schema = f"parts array<{_struct_type(members)}>, flawed string"
-    maps = (field("_read.parts[1]", name) for name, kind in members.items() if kind == TEXT_MAP)
-    repeats = any_of(f"array_size(array_distinct(map_keys({m}))) < size({m})" for m in maps)
+    doubts = any_of(_doubt(field("_read.parts[1]", name), kind) for name, kind in members.items())
     plain = f"""_read.flawed IS NULL AND size(_read.parts) = 3
-        AND _read.parts[0].seal = _seal AND _read.parts[2].seal = _seal AND {repeats} IS NOT TRUE"""
+        AND _read.parts[0].seal = _seal AND _read.parts[2].seal = _seal AND {doubts} IS NOT TRUE"""
     read = f"from_json({sealed}, {literal(schema)}, {_STRICT})"
     checked = let("_read", read, f"IF({plain}, _read.parts[1], NULL)")
     return let("_seal", f"string(xxhash64({text}))", checked)
 
 
-def read_any(text: str, marked: str, members: Mapping[str, str]) -> str:
+def _doubt(value: str, kind: str) -> str:
+    """Whether a member may be nested, or is a map with such a value or a repeated name."""
+    if kind == TEXT:
+        return f"startswith({value}, '{{') OR startswith({value}, '[')"
+    repeats = f"array_size(array_distinct(map_keys({value}))) < size({value})"
+    texts = f"concat_ws(':', '', map_values({value}))"
+    nested = f"contains({texts}, ':{{') OR contains({texts}, ':[')"
+    return f"{value} IS NOT NULL AND ({repeats} OR {nested})"
+
+
+def read_any(text: str, mark: str, members: Mapping[str, str]) -> str:
     """As ``read_plain``, for any standard JSON object. A member of another kind gives null."""
     is_object = f"startswith(trim(LEADING {literal(WHITE_SPACE)} FROM {text}), '{{')"
     is_whole = f"try_variant_get(_document, '$[1]', 'bigint') = xxhash64({text})"
     values = at("_document", as_type=_struct_type(members))
     # In the struct's own JSON, a number is a whole string or sits escaped inside a nested text.
-    restored = replaced(f"to_json({values})", rf'(?:\\")?{_MARK}([\d.eE+-]++)(?:\\")?', "$1")
-    values = f"IF({marked}, from_json({restored}, {literal(_struct_type(members))}), {values})"
-    return let("_document", parsed(text, marked), f"IF({is_whole} AND {is_object}, {values}, NULL)")
+    restored = _restored(f"to_json({values})", mark, r'(?:\\")?')
+    marked = f"from_json({restored}, {literal(_struct_type(members))})"
+    values = f"IF({mark} IS NULL, {values}, {marked})"
+    return let("_document", parsed(text, mark), f"IF({is_whole} AND {is_object}, {values}, NULL)")
 
 
-def needs_marks(text: str) -> str:
-    """Whether the text may hold a number that a parser would spell differently."""
+def mark_for(text: str) -> str:
+    """The text's mark if it may hold a number that a parser would spell differently, else null."""
     number = rf"[:,\[]\s*+{_RESPELT}{_VALUE_END}"
-    return f"({text} RLIKE {literal(number)})"
+    return f"IF({text} RLIKE {literal(number)}, concat('number', xxhash64({text}), ':'), NULL)"
 
 
-def parsed(text: str, marked: str) -> str:
-    """A text as a VARIANT document for ``at``, with its numbers marked if ``marked`` holds."""
-    with_marks = replaced(text, rf"(?s)\G({_UP_TO_NEXT_RESPELT})({_RESPELT})", f'$1"{_MARK}$2"')
-    content = f"IF({marked}, {with_marks}, {text})"
+def parsed(text: str, mark: str) -> str:
+    """A text as a VARIANT document for ``at``, with its numbers marked if it has a ``mark``."""
+    next_number = literal(rf"(?s)\G({_UP_TO_NEXT_RESPELT})({_RESPELT})")
+    quoted = f"""concat({literal('$1"')}, {mark}, {literal('$2"')})"""
+    content = f"IF({mark} IS NULL, {text}, regexp_replace({text}, {next_number}, {quoted}))"
     return f"try_parse_json(concat('[', {content}, ',', xxhash64({text}), ']'))"
 
 
@@ -91,8 +104,13 @@ def at(document: str, *names: str, as_type: str = "variant") -> str:
 
 def unmarked(text: str) -> str:
     """Text taken from a document, with its numbers as the source spelt them."""
-    restored = replaced("_taken", rf'"?{_MARK}([\d.eE+-]++)"?', "$1")
-    return let("_taken", text, f"IF(contains(_taken, '{_MARK}'), {restored}, _taken)")
+    restored = _restored("_taken", "mark", '"?')
+    return let("_taken", text, f"IF(contains(_taken, mark), {restored}, _taken)")
+
+
+def _restored(text: str, mark: str, quote: str) -> str:
+    number = literal(rf"([\d.eE+-]++){quote}")
+    return f"regexp_replace({text}, concat({literal(quote)}, {mark}, {number}), {literal('$1')})"
 
 
 def value_text(value: str) -> str:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from lakeward.folders import Scratch
 from lakeward.functions.cipher import Rekey
@@ -14,39 +15,52 @@ from lakeward.operators import changelog
 from lakeward.operators.changelog import ACCEPTED, Feed
 from lakeward.operators.dead_letters import dead_letters, with_letters
 from lakeward.operators.envelopes import MESSAGE_ID, parse_envelopes, rewrite_envelopes
+from lakeward.operators.frames import spread
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
+from lakeward.sources.logs import StoredLog
 
 
-def clean_feed(messages: DataFrame, output: MessageLog, run_name: str) -> None:
-    """Copy the payloads that are standard JSON objects, compactly, and drop all others."""
-    rewritten = rewrite_envelopes(messages, Rekey(), salvage_passes=0)
-    output.append(rewritten.where("readable").drop("readable"), run_name)
+@dataclass(frozen=True, kw_only=True)
+class CleanFeed:
+    """Copy the payloads that are standard JSON objects, compactly, once per ``run_name``."""
 
+    source: StoredLog
+    output: MessageLog
+    run_name: str
 
-def split_feed(
-    messages: DataFrame,
-    feeds: Sequence[Feed],
-    accepted: FolderLog,
-    rejected: MessageLog,
-    run_name: str,
-) -> None:
+    def run(self, spark: SparkSession) -> None:
+        messages = spread(self.source.read(spark), *MESSAGE_ID)
+        rewritten = rewrite_envelopes(messages, Rekey(), salvage_passes=0)
+        self.output.append(rewritten.where("readable").drop("readable"), self.run_name)
+
+
+@dataclass(frozen=True, kw_only=True)
+class SplitFeed:
     """Write typed changes and dead letters to separate outputs, parsing each message once.
 
     A change has its row in the column named after its topic. A second run under the same name
     adds nothing to a folder.
     """
-    spark = messages.sparkSession
-    rows = {f"row_{index}": feed.topic for index, feed in enumerate(feeds)}
-    shared = [*MESSAGE_ID, "appended_at", "image_no", "row_kind"]
-    images = changelog.per_image(changelog.judge_messages(parse_envelopes(messages), feeds))
-    lettered = with_letters(images, feeds).select(
-        *shared, *rows, "verdict", "op", "target_table", "letter"
-    )
-    with Scratch(spark) as scratch:
-        lettered = scratch.save(lettered).rows
-        changes = lettered.where(f"verdict = '{ACCEPTED}'").selectExpr(
-            *shared, *(f"{row} AS {identifier(topic)}" for row, topic in rows.items())
+
+    source: StoredLog
+    feeds: Sequence[Feed]
+    accepted: FolderLog
+    rejected: MessageLog
+    run_name: str
+
+    def run(self, spark: SparkSession) -> None:
+        rows = {f"row_{index}": feed.topic for index, feed in enumerate(self.feeds)}
+        shared = [*MESSAGE_ID, "appended_at", "image_no", "row_kind"]
+        parsed = parse_envelopes(spread(self.source.read(spark), *MESSAGE_ID))
+        images = changelog.per_image(changelog.judge_messages(parsed, self.feeds))
+        lettered = with_letters(images, self.feeds).select(
+            *shared, *rows, "verdict", "op", "target_table", "letter"
         )
-        outputs = [(accepted, changes), (rejected, dead_letters(lettered))]
-        side_by_side(spark, (partial(log.append, part, run_name) for log, part in outputs))
+        with Scratch(spark) as scratch:
+            lettered = scratch.save(lettered).rows
+            changes = lettered.where(f"verdict = '{ACCEPTED}'").selectExpr(
+                *shared, *(f"{row} AS {identifier(topic)}" for row, topic in rows.items())
+            )
+            outputs = [(self.accepted, changes), (self.rejected, dead_letters(lettered))]
+            side_by_side(spark, (partial(log.append, part, self.run_name) for log, part in outputs))

@@ -10,21 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward.folders import Scratch
 from lakeward.functions.cipher import Rekey
 from lakeward.operators import snapshots
-from lakeward.operators.changelog import TAKES_EFFECT
+from lakeward.operators.changelog import REJECTED, TAKES_EFFECT
 from lakeward.operators.frames import derive, totals
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import KeyedTable
 from lakeward.sources.dumps import DumpSource
 
-# All loads write under one name, so that dump order decides and not the time of loading.
-WRITER = "dumps"
-
 
 @dataclass(frozen=True, kw_only=True)
 class SnapshotLoad:
     """Upsert the lines of dumps. The last line of a key wins, and nothing is deleted.
 
+    In a Parquet table every change of a feed beats every dump, whichever is written first.
+
     Attributes:
         source: The dumps.
         table: The table to load.
@@ -45,7 +44,7 @@ class SnapshotLoad:
     def run(self, spark: SparkSession) -> None:
         """Load everything. The logs know a rerun by its content, and double nothing."""
         with Scratch(spark) as scratch:
-            self.load(self.source.read(spark, scratch), scratch)
+            self.load(self.source.read(spark), scratch)
 
     def load(self, lines: DataFrame, scratch: Scratch) -> None:
         spark = lines.sparkSession
@@ -53,20 +52,22 @@ class SnapshotLoad:
         judged = snapshots.judge_lines(lines, field_lists, self.table.spec, self.rekey)
         saved = scratch.save(
             derive(
-                judged,
-                line_hash="xxhash64(position, line_text, verdict)",
+                judged.drop("position"),
+                line_hash="xxhash64(dump_id, file_no, line_text, verdict)",
                 line_text="IF(image IS NULL, line_text, NULL)",
+                image="image" if self.forward else f"IF({REJECTED}, image, NULL)",
             ),
-            content="hex(nvl(bit_xor(line_hash), 0))",
+            content="hex(xxhash64(sum(CAST(line_hash AS DECIMAL(20)))))",
         )
-        judged, batch = saved.rows, f"{WRITER}-{saved.figures['content']}"
+        judged = derive(self.source.numbered(saved.rows, scratch), position=snapshots.DUMP_ORDER)
+        batch = f"dumps-{saved.figures['content']}"
         outputs = [
             (self.dead_letters, snapshots.rejected_lines(judged, self.table.spec.name)),
             (self.forward, snapshots.forwarded_inserts(judged, self.table.spec.name)),
             (self.ledger, snapshots.file_ledger(judged)),
         ]
         appends = [partial(log.append, rows, batch) for log, rows in outputs if log]
-        merge = partial(self.table.merge, judged.where(TAKES_EFFECT), WRITER)
+        merge = partial(self.table.merge, judged.where(TAKES_EFFECT), from_dump=True)
         side_by_side(spark, [merge, *appends])
         self.table.compact()
 

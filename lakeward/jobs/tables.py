@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from lakeward.folders import Scratch
 from lakeward.functions.cipher import Rekey
 from lakeward.functions.sql import identifier, literal
+from lakeward.operators.changelog import TAKES_EFFECT, Feed, validate_changes
+from lakeward.operators.envelopes import MESSAGE_ID, parse_envelopes
 from lakeward.operators.frames import derive, spread, top_per_key, union_all
+from lakeward.operators.history import change_history
 from lakeward.operators.merge import key_columns, keyed, named_keys, packed
+from lakeward.operators.repair.bulk import delete_rows, patch_rows
+from lakeward.operators.repair.lookup import read_letters
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog
 from lakeward.sinks.tables import KeyedTable, ParquetTable
+from lakeward.sources.logs import StoredLog
 from lakeward.spec import TableSpec
 
+_BULK_REPAIRS = {"updates": patch_rows, "deletes": delete_rows}
+
 
 @dataclass(frozen=True)
 class CreateTable:
@@ -39,13 +47,121 @@ class CreateTable:
 
 @dataclass(frozen=True)
 class CompactTable:
-    """Fold all commits of a Parquet table into one, and print the superseded folders."""
+    """Fold a Parquet table's pending changes, so that it is current as plain Parquet."""
 
     table: ParquetTable
 
     def run(self, spark: SparkSession) -> None:
         self.table.compact(force=True)
-        print(*self.table.superseded_folders(), sep="\n")
+
+
+@dataclass(frozen=True, kw_only=True)
+class FeedJob:
+    """A job on the accepted changes in a stored log.
+
+    Attributes:
+        source: The log.
+        topic: The topic to take from it.
+        table: The table that the topic feeds.
+        rekey: How fields are rekeyed on the way.
+        delete_old_keys: Whether an update that changes the key also removes the old row.
+    """
+
+    source: StoredLog
+    topic: str
+    table: KeyedTable
+    rekey: Rekey = Rekey()
+    delete_old_keys: bool = False
+
+    def changelog(self, spark: SparkSession) -> DataFrame:
+        parsed = parse_envelopes(spread(self.source.read(spark), *MESSAGE_ID))
+        feed = Feed(self.topic, self.table.spec, self.rekey)
+        return validate_changes(parsed, feed, delete_old_keys=self.delete_old_keys)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Backfill(FeedJob):
+    """Upsert a stored log into a table in one commit, and fold it. A rerun changes nothing."""
+
+    def run(self, spark: SparkSession) -> None:
+        self.table.merge(self.changelog(spark).where(TAKES_EFFECT))
+        self.table.compact(force=True)
+
+
+@dataclass(frozen=True, kw_only=True)
+class DailyMerge(FeedJob):
+    """Upsert a stored log day by day, and ``report`` the effects once per ``run_name``."""
+
+    report: FolderLog
+    run_name: str
+
+    def run(self, spark: SparkSession) -> None:
+        with Scratch(spark) as scratch:
+            effects = merge_daily(self.changelog(spark).where(TAKES_EFFECT), self.table, scratch)
+            self.report.append(effects, self.run_name)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BuildHistory(FeedJob):
+    """Write every version of every row to the table in ``output``, replacing what that holds.
+
+    ``table`` is the state before the log, and is left alone.
+    """
+
+    output: str
+
+    def run(self, spark: SparkSession) -> None:
+        spec = self.table.spec
+        with Scratch(spark) as scratch:
+            versions = change_history(self.table.read(), self.changelog(spark), spec, scratch)
+            spec = replace(spec, schema=versions.schema, key=[*spec.key, "version_no"])
+            ParquetTable.open_or_create(spark, self.output, spec).overwrite(versions)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BulkRepair:
+    """Fill ``target`` with ``table`` after one pass of a backlog's ``updates`` or ``deletes``.
+
+    The table is left alone, so a rerun gives the same target.
+    """
+
+    source: StoredLog
+    table: KeyedTable
+    target: KeyedTable
+    apply: str = "updates"
+
+    def __post_init__(self) -> None:
+        _refuse_same(self.table, self.target)
+        if self.apply not in _BULK_REPAIRS:
+            raise ValueError(f"cannot apply {self.apply!r}; use one of {list(_BULK_REPAIRS)}")
+
+    def run(self, spark: SparkSession) -> None:
+        letters = read_letters(spread(self.source.read(spark), *MESSAGE_ID))
+        with Scratch(spark) as scratch:
+            repair = _BULK_REPAIRS[self.apply]
+            self.target.overwrite(repair(letters, self.table.read(), self.table.spec, scratch))
+
+
+@dataclass(frozen=True, kw_only=True)
+class RotateKey:
+    """Fill ``target`` with ``table`` under a new passphrase, and ``quarantine`` unreadable rows."""
+
+    table: KeyedTable
+    target: KeyedTable
+    rekey: Rekey
+    quarantine: FolderLog
+    run_name: str
+
+    def __post_init__(self) -> None:
+        _refuse_same(self.table, self.target)
+
+    def run(self, spark: SparkSession) -> None:
+        rotate_key(self.table.read(), self.target, self.rekey, self.quarantine, self.run_name)
+
+
+def _refuse_same(table: KeyedTable, target: KeyedTable) -> None:
+    if table.name == target.name:
+        raise ValueError("the target must be another table, or a rerun would apply this twice")
 
 
 def merge_daily(changes: DataFrame, table: KeyedTable, scratch: Scratch) -> DataFrame:
@@ -61,7 +177,7 @@ def merge_daily(changes: DataFrame, table: KeyedTable, scratch: Scratch) -> Data
     daily = scratch.save(daily.sortWithinPartitions("load_day"), days="collect_set(load_day)")
     effects = scratch.save(_daily_effects(table.read(), daily.rows, spec)).rows
     for day in sorted(daily.figures["days"]):
-        table.merge(daily.rows.where(f"load_day = DATE'{day}'"), writer="daily-merge")
+        table.merge(daily.rows.where(f"load_day = DATE'{day}'"))
     return effects
 
 

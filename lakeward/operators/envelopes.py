@@ -20,6 +20,8 @@ from lakeward.functions.sql import field, let, literal, literals, micros, struct
 from lakeward.operators.frames import unpack
 
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
+# The Kafka header in which a published message keeps its place in arrival order.
+POSITION_HEADER = "lakeward.position"
 
 # The envelope members that the jobs read. A dead letter also has a reason and a table, and may
 # have a delete's old image under ``Delete``.
@@ -33,7 +35,7 @@ CHANGE = HEADER | dict.fromkeys(IMAGE_MEMBERS, TEXT_MAP)
 LETTER = CHANGE | {DELETE_IMAGE: TEXT_MAP}
 
 # The whole envelope, parsed anew from its text, for rewriting it or reading nested values.
-DOCUMENT = documents.parsed("text", "marked")
+DOCUMENT = documents.parsed("text", "mark")
 _MEMBERS = documents.at(DOCUMENT, as_type=VARIANT_MAP)
 
 # Attempts at a payload are numbered; salvage passes count from 1.
@@ -76,7 +78,7 @@ def parse_envelopes(
 
     Adds ``status`` (``valid``, ``lax``, ``repaired``, ``malformed``, or null for a null payload),
     ``passes`` (the salvage pass that succeeded), ``text`` (what was parsed in the end, else the
-    payload), ``marked`` (see ``documents``) and ``envelope``, a struct of the members in ``keep``.
+    payload), ``mark`` (see ``documents``) and ``envelope``, a struct of the members in ``keep``.
     """
     if salvage_passes < 0:
         raise ValueError("salvage_passes must not be negative")
@@ -99,9 +101,9 @@ def _careful_attempts(salvage_passes: int, lax: bool, keep: Mapping[str, str]) -
         status = f"IF(_number = {number}, {its_status}, {status})"
         text = f"IF(_number = {number}, {its_text}, {text})"
 
-    envelope = documents.read_any("_text", "_marked", keep)
-    result = _parsed(status, envelope, "_text", "_marked", "IF(_number > 0, _number, NULL)")
-    attempt = let("_text", text, let("_marked", documents.needs_marks("_text"), result))
+    envelope = documents.read_any("_text", "_mark", keep)
+    result = _parsed(status, envelope, "_text", "_mark", "IF(_number > 0, _number, NULL)")
+    attempt = let("_text", text, let("_mark", documents.mark_for("_text"), result))
     given_up = _parsed("IF(payload IS NULL, NULL, 'malformed')", "_plain")
     numbers = ", ".join(map(str, [*attempts, *range(1, salvage_passes + 1)]))
     return f"""aggregate(array({numbers}), {given_up},
@@ -110,9 +112,9 @@ def _careful_attempts(salvage_passes: int, lax: bool, keep: Mapping[str, str]) -
 
 
 def _parsed(
-    status: str, envelope: str, text: str = "payload", marked: str = "false", passes: str = "NULL"
+    status: str, envelope: str, text: str = "payload", mark: str = "NULL", passes: str = "NULL"
 ) -> str:
-    values = {"status": status, "passes": f"int({passes})", "text": text, "marked": marked}
+    values = {"status": status, "passes": f"int({passes})", "text": text, "mark": f"string({mark})"}
     return struct_of({**values, "envelope": envelope})
 
 

@@ -10,7 +10,7 @@ from lakeward.functions.sql import field, fields, identifier, struct_of
 from lakeward.operators import envelopes
 from lakeward.operators.changelog import ACCEPTED, moves_key
 from lakeward.operators.frames import derive, union_all
-from lakeward.operators.skew import along_timeline, salted_join, slice_rows, upcoming
+from lakeward.operators.skew import along_timeline, salted_join, unshuffled_if_few, upcoming
 from lakeward.spec import TableSpec
 
 
@@ -46,16 +46,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     graph, merges = scratch.save(edges.distinct()), []
     while graph.count:
         least = F.expr(f"min_by(component, xxhash64({len(merges)}, component)) AS component")
-        ends = graph.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, component)")
-        arcs = ends.distinct()
+        pairs = unshuffled_if_few(graph)
+        arcs = pairs.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, component)")
+        arcs = arcs.distinct()
         near = arcs.groupBy(F.expr("vertex AS neighbour")).agg(least)
         two_hops = salted_join(
             arcs.toDF("vertex", "neighbour"), near, ["neighbour"], ["vertex"], longest=graph.count
         )
         merged = scratch.save(two_hops.groupBy("vertex").agg(least))
-        pairs = graph.rows
         for end, other in ("ab", "ba"):
-            labels = merged.rows.selectExpr(f"vertex AS {end}", f"component AS new_{end}")
+            labels = unshuffled_if_few(merged).toDF(end, f"new_{end}")
             pairs = salted_join(pairs, labels, [end], [other], longest=graph.count)
         pairs = pairs.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         merges.append(merged)

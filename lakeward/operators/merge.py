@@ -7,11 +7,13 @@ first reduces them to one per key, partly before the shuffle, so hot keys cost n
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.sql import field, fields, identifier, names_where, struct_of
+from lakeward.folders import Scratch
+from lakeward.functions.sql import any_of, field, fields, identifier, names_where, struct_of
 from lakeward.operators.frames import derive, top_per_key, union_all
 from lakeward.spec import TableSpec
 
@@ -34,11 +36,11 @@ def keyed(rows: DataFrame, spec: TableSpec, row: str = "row") -> DataFrame:
     return derive(rows, **dict(zip(key_columns(spec), fields(row, spec.key))))
 
 
-def packed(table: DataFrame, spec: TableSpec, name: str = "row") -> DataFrame:
-    """A table as its ``key_columns`` and one struct column of whole rows."""
+def packed(table: DataFrame, spec: TableSpec, name: str = "row", *more: str) -> DataFrame:
+    """A table as its ``key_columns``, one struct column of whole rows, and ``more``."""
     row = struct_of({column: identifier(column) for column in spec.columns})
     keys = (f"{identifier(key)} AS {alias}" for key, alias in zip(spec.key, key_columns(spec)))
-    return table.selectExpr(*keys, f"{row} AS {name}")
+    return table.selectExpr(*keys, f"{row} AS {name}", *more)
 
 
 def patched(spec: TableSpec, row: str, patch: str) -> str:
@@ -65,6 +67,57 @@ def latest_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return top_per_key(keyed(changes, spec), key_columns(spec), "position")
 
 
+def changes_key(spec: TableSpec, old: str, new: str) -> str:
+    """Whether two rows have different keys; null if either is missing."""
+    pairs = zip(fields(old, spec.key), fields(new, spec.key))
+    return any_of(f"{before} != {after}" for before, after in pairs)
+
+
+@dataclass(frozen=True)
+class Edits:
+    """Repairs that were worked out from a table.
+
+    Attributes:
+        rows: Each repaired row as ``old``, with its ``_stamp``, and as ``new`` unless deleted.
+        seen: The ``parts`` of the table at that time, if they are known.
+        moves: Whether a row may have got another key.
+    """
+
+    rows: DataFrame
+    seen: list[str] | None = None
+    moves: bool = True
+
+
+def edits_as_changes(edits: DataFrame, spec: TableSpec) -> DataFrame:
+    """A delete for each key that a row leaves, and an update for each that one ends at."""
+    left = f"IF({changes_key(spec, 'old', 'new')} IS NOT FALSE, old, NULL)"
+    steps = f"explode(map('-D', {left}, '+U', new)) AS (row_kind, row)"
+    return edits.selectExpr("_stamp", steps).where("row IS NOT NULL")
+
+
+def still_valid(edits: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    """The edits whose row has the same ``_stamp`` in ``table``, and whose new key is free.
+
+    A move is void as a whole. Its row then stays where it is, which may block another move.
+    """
+    keys, rows = key_columns(spec), packed(table, spec, "row", "_stamp")
+    unchanged = keyed(edits, spec, "old").alias("own").join(
+        rows.alias("now"),
+        F.expr(" AND ".join(f"own.{name} <=> now.{name}" for name in (*keys, "_stamp"))),
+        "left_semi",
+    )
+    valid = scratch.save(unchanged, moves=f"count_if({changes_key(spec, 'old', 'new')})")
+    if not valid.figures["moves"]:
+        return valid.rows
+    claimed = rows.select(*keys).join(keyed(valid.rows, spec, "new"), keys, "left_semi")
+    occupied, count = scratch.save(claimed).rows, None
+    while valid.count != count:
+        taken = occupied.join(keyed(valid.rows, spec, "old"), keys, "left_anti")
+        unblocked = keyed(valid.rows, spec, "new").join(taken, keys, "left_anti")
+        count, valid = valid.count, scratch.save(unblocked)
+    return valid.rows
+
+
 def before_and_after(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key, its ``stored`` row, its final ``row`` and the other columns of its last change."""
     both = packed(table, spec, "stored").join(

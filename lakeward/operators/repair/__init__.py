@@ -2,6 +2,6 @@
 
 ``lookup`` finds the rows that a partial image describes. ``bulk`` repairs against the table as
 stored. ``serial`` gives the result of handling letters one at a time; it splits them into
-independent ``groups``, hands small groups to ``replay`` and large ones to ``sweeps``.
-``suggestions`` helps people with the letters that match nothing.
+independent ``groups`` and hands those to ``replay``. ``suggestions`` helps people with the
+letters that match nothing.
 """

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.folders import Saved, Scratch
-from lakeward.functions.sql import any_of, field, fields, identifier, literals
+from lakeward.functions.sql import field, identifier, literals
 from lakeward.operators.envelopes import MESSAGE_ID
 from lakeward.operators.frames import derive, top_per_key, union_all
+from lakeward.operators.merge import changes_key, key_columns, keyed, packed, patched
 from lakeward.operators.repair.lookup import (
     AMBIGUOUS,
     NO_MATCH,
@@ -21,7 +22,6 @@ from lakeward.operators.repair.lookup import (
     matched_on,
     repair_requests,
 )
-from lakeward.operators.merge import key_columns, keyed, packed, patched
 from lakeward.operators.skew import salted_join
 from lakeward.session import side_by_side
 from lakeward.spec import TableSpec
@@ -124,5 +124,4 @@ def delete_rows(
 def _with_patched_row(matches: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the patched ``row``, put its key in the ``key_columns``, and flag key ``moves``."""
     rows = keyed(derive(matches, row=patched(spec, "stored", "patch")), spec)
-    pairs = zip(key_columns(spec), fields("stored", spec.key))
-    return derive(rows, moves=any_of(f"{new} != {old}" for new, old in pairs))
+    return derive(rows, moves=changes_key(spec, "stored", "row"))

@@ -1,12 +1,13 @@
-"""Split letters and the rows that they may touch into groups that cannot affect each other.
+"""Find the rows that letters may touch, and split both into groups that cannot affect each other.
 
 A vague letter, such as "the customer of level 3", would tie the whole table together. But a row
 is first changed by a letter that singles it out, so rows that only vague letters describe never
 change. A vague letter with two such rows stays ambiguous whatever happens, and needs no group.
 
-The other letters are linked through values. A letter can only match a row that holds its anchor,
-either as stored or because a patch wrote it; and two rows can only compete for a key if they
-share its first column. The connected components of these links are the groups.
+Any other letter is linked to the rows that it matches as stored. It can come to match a further
+row only if a patch writes one of its values, and if each of them is stored or written somewhere.
+Only then is it also linked to whatever holds or writes the rarest of them. A patch that moves a
+row is linked to the key that it claims. The connected components are the groups.
 """
 
 from __future__ import annotations
@@ -15,70 +16,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.folders import Saved, Scratch
-from lakeward.operators.frames import derive, spread, top_per_key, union_all
+from lakeward.functions.sql import field, fields, struct_of
+from lakeward.operators.frames import derive, top_per_key, union_all
 from lakeward.operators.graphs import connected_components
 from lakeward.operators.merge import key_columns, keyed
-from lakeward.operators.repair.lookup import Lookup, cell, cells
+from lakeward.operators.repair.lookup import Lookup, cells
 from lakeward.operators.skew import salted_join
-from lakeward.spec import TableSpec
 
 # A lookup with more stored matches than this is vague.
 MAX_PRECISE_MATCHES = 24
 
 
-def independent_groups(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> Saved:
-    """The members of every ``group``: requests, and ``packed`` rows numbered from 1 in ``row_id``.
+class Members:
+    """The letters of a ``Lookup`` and the ``rows`` that matter to them, from one scan.
 
-    A usable request that is left out is ambiguous.
+    Attributes:
+        vague: The requests that are certain to be ambiguous.
+        letters: The other usable requests.
+        rows: The rows that those may change, once per probe that matches. If patches move rows, a
+            scan of the keys adds the ``bystander`` rows that may be in the way.
+        size: At least the number of letters and of rows that may change.
     """
-    rows = derive(rows, vertex=cell("row", lookup.spec.key[0]))
-    reachable, vague = _reachable_rows(lookup, rows, scratch)
-    usable = lookup.requests.where("defect IS NULL").selectExpr(
-        "anchor AS vertex", "letter", "position", "probe", "op", "wanted", "patch"
-    )
-    flagged = salted_join(usable, vague, ["probe"], ["letter"], "left", lookup.size)
-    letters = flagged.where("vague IS NULL").drop("vague")
-    components = connected_components(_links(letters, reachable, lookup), scratch)
-    groups = components.withColumnRenamed("component", "group")
-    letters = salted_join(letters, groups, ["vertex"], ["letter"], "left", lookup.size)
-    involved = _with_wanted_keys(rows.join(groups, "vertex"), reachable.rows, usable, lookup.spec)
-    members = [
-        derive(letters, group="coalesce(group, vertex)"),
-        derive(involved, row_id="1 + monotonically_increasing_id()"),
-    ]
-    return scratch.save(union_all(members).drop("vertex", *key_columns(lookup.spec)))
-
-
-def _links(letters: DataFrame, reachable: Saved, lookup: Lookup) -> DataFrame:
-    """Edges from rows and patches to the anchors that they hold, and from patches to keys."""
-    patches = derive(letters, cells=cells("patch", lookup.columns))
-    held = union_all([reachable.rows, patches]).selectExpr(
-        "letter", "vertex AS a", "explode(cells) AS b"
-    )
-    anchors = letters.selectExpr("vertex AS b").distinct()
-    most_holders = reachable.count + lookup.size
-    supplies = salted_join(
-        held.where("b IS NOT NULL"), anchors, ["b"], ["a", "letter"], longest=most_holders
-    )
-    claims = letters.selectExpr("vertex AS a", f"{cell('patch', lookup.spec.key[0])} AS b")
-    return union_all([supplies.select("a", "b"), claims.where("b IS NOT NULL")])
-
-
-def _with_wanted_keys(
-    rows: DataFrame, reachable: DataFrame, letters: DataFrame, spec: TableSpec
-) -> DataFrame:
-    """Drop rows that merely share the first key column with a group, which may be very many.
-
-    Every part of a key that a patch can ask for comes from a reachable row or from a patch.
-    """
-    sources = union_all([reachable, keyed(letters, spec, "patch")])
-    for part in key_columns(spec)[1:]:
-        rows = rows.join(sources.select(part).distinct(), part, "left_semi")
-    return rows
-
 
-def _reachable_rows(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> tuple[Saved, DataFrame]:
-    """The rows that a repair may change, and the probes that are certain to stay ``vague``.
+    def __init__(self, lookup: Lookup, rows: DataFrame, scratch: Scratch):
+        self._lookup, self._scratch = lookup, scratch
+        reachable, vague = _reachable_rows(lookup, rows, scratch)
+        usable = derive(lookup.requests.where("defect IS NULL"), vertex="xxhash64(probe)")
+        if vague is None:
+            usable = derive(usable, vague="false")
+        else:
+            usable = salted_join(usable, vague, ["probe"], ["letter"], "left", lookup.size)
+        self.vague, self.letters = usable.where("vague"), usable.where("vague IS NOT TRUE")
+        self._matched = derive(reachable.rows, vertex=self._place("row"))
+        self.size = lookup.size + reachable.count
+        self.rows = derive(self._matched, bystander="false")
+        if lookup.moves:
+            self.rows = union_all([self.rows, self._bystanders(rows)])
+
+    def grouped(self) -> tuple[DataFrame, DataFrame]:
+        """The ``letters`` and the ``rows``, each with its ``group``."""
+        matches = self._matched.selectExpr("vertex AS a", "xxhash64(probe) AS b")
+        edges = union_all([matches, self._claims(), *self._dependencies()])
+        groups = connected_components(edges, self._scratch)
+
+        def with_group(members: DataFrame, *identity: str) -> DataFrame:
+            joined = salted_join(members, groups, ["vertex"], identity, "left", self.size)
+            return derive(joined, group="nvl(component, vertex)")
+
+        keys = key_columns(self._lookup.spec)
+        return with_group(self.letters, "letter"), with_group(self.rows, *keys)
+
+    def _dependencies(self) -> list[DataFrame]:
+        """Edges to its rarest value from a letter that patches may help, and from all holders."""
+        wanted, patch = (cells(row, self._lookup.columns) for row in ("wanted", "patch"))
+        written = f"explode(array_except({patch}, {wanted})) AS b"
+        supplies = union_all(
+            [
+                self._matched.selectExpr("vertex AS a", "explode(cells) AS b"),
+                self.letters.selectExpr("vertex AS a", written, "true AS is_written"),
+            ]
+        ).where("b IS NOT NULL")
+        supply = supplies.groupBy("b").agg(
+            F.expr("count(1) AS holders"), F.expr("bool_or(is_written) AS is_written")
+        )
+        needs = self.letters.selectExpr(
+            "vertex AS a", "letter", f"explode(array_compact({wanted})) AS b"
+        )
+        rarest = (
+            salted_join(needs, supply, ["b"], ["letter"], "left", self.size)
+            .groupBy("a")
+            .agg(
+                F.expr("min(struct(holders, b)).b AS b"),
+                F.expr("count(holders) = count(1) AND bool_or(is_written) AS depends"),
+            )
+            .where("depends")
+        )
+        held = salted_join(supplies, rarest.select("b").distinct(), ["b"], ["a"], longest=self.size)
+        return [rarest.select("a", "b"), held.select("a", "b")]
+
+    def _place(self, row: str) -> str:
+        """A hash of the key columns that patches write all or none of; null for none."""
+        values = fields(row, self._lookup.key_written_together)
+        return f"IF({values[0]} IS NULL, NULL, xxhash64({', '.join(values)}))"
+
+    def _claims(self) -> DataFrame:
+        claims = self.letters.selectExpr("vertex AS a", f"{self._place('patch')} AS b")
+        return claims.where("b IS NOT NULL")
+
+    def _bystanders(self, rows: DataFrame) -> DataFrame:
+        """The keys that a move may run into. Each of their parts comes from a row or a patch."""
+        spec = self._lookup.spec
+        patches = derive(keyed(self.letters, spec, "patch"), vertex=self._place("patch"))
+        sources = union_all([self._matched, patches])
+        together = self._lookup.key_written_together
+        apart = (part for part, name in zip(key_columns(spec), spec.key) if name not in together)
+        rows = derive(rows, vertex=self._place("row"))
+        for part in ("vertex", *apart):
+            rows = rows.join(sources.select(part).distinct(), part, "left_semi")
+        only_key = {c: field("row", c) if c in spec.key else "NULL" for c in spec.columns}
+        row = F.expr(struct_of(only_key)).cast(spec.row_type).alias("row")
+        return rows.select("vertex", *key_columns(spec), row, F.lit(True).alias("bystander"))
+
+
+def _reachable_rows(
+    lookup: Lookup, rows: DataFrame, scratch: Scratch
+) -> tuple[Saved, DataFrame | None]:
+    """The rows that a repair may change, and the probes, if any, that are sure to stay ``vague``.
 
     One scan keeps a few matches of every probe. If nearly all that were kept of a vague probe turn
     out to be reachable, which is rare, its remaining matches are looked at in another scan.
@@ -88,9 +131,11 @@ def _reachable_rows(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> tuple[
     while True:
         found = scratch.save(_a_few_matches(lookup, rows, doubtful), precise="count_if(NOT vague)")
         reachable.append(found.rows.where("NOT vague"))
-        witnesses.append(found.rows.where("vague"))
         count += found.figures["precise"]
-        reached = derive(union_all(reachable).select(*keys).distinct(), reached="true")
+        if found.count == count and not witnesses:
+            return found, None
+        witnesses.append(found.rows.where("vague"))
+        reached = derive(union_all(reachable).select(*keys), reached="true")
         vague = scratch.save(
             union_all(witnesses)
             .join(reached, keys, "left")
@@ -108,10 +153,8 @@ def _reachable_rows(lookup: Lookup, rows: DataFrame, scratch: Scratch) -> tuple[
 
 def _a_few_matches(lookup: Lookup, rows: DataFrame, among: DataFrame | None) -> DataFrame:
     """All matches of each precise probe, and a few of each ``vague`` one, chosen by hash."""
-    keys = key_columns(lookup.spec)
-    matches = lookup.probes_of(spread(rows, *keys), keys, among).drop("row")
-    by_hash = f"struct(vertex, {', '.join(keys)})"
+    keys = ", ".join(key_columns(lookup.spec))
+    matches = lookup.probes_of(derive(rows, whole="row"), among).withColumnRenamed("whole", "row")
+    by_hash = f"struct(xxhash64({keys}), {keys})"
     few = top_per_key(matches, ["probe"], by_hash, MAX_PRECISE_MATCHES + 1)
-    few = derive(few, vague=f"count(1) OVER (PARTITION BY probe) > {MAX_PRECISE_MATCHES}")
-    asked = (lookup.requests if among is None else among).select("probe").distinct()
-    return few.join(asked, "probe", "left_semi")
+    return derive(few, vague=f"count(1) OVER (PARTITION BY probe) > {MAX_PRECISE_MATCHES}")

@@ -10,6 +10,7 @@ be wanted; the row spells out a probe text for each, and equal probes mean an ex
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -22,6 +23,7 @@ from lakeward.functions import decoding, documents
 from lakeward.functions.sql import (
     any_of,
     field,
+    fields,
     first_of,
     identifier,
     literal,
@@ -42,15 +44,14 @@ from lakeward.operators.envelopes import (
 )
 from lakeward.operators.frames import derive, spread, unpack
 from lakeward.operators.merge import key_columns, packed
-from lakeward.operators.skew import salted_join
+from lakeward.operators.skew import broadcast_rows, salted_join, unshuffled_if_few
 from lakeward.spec import TableSpec
 
 UNKNOWN_TABLE, BAD_IMAGE, EMPTY_IMAGE = "unknownTable", "badImage", "emptyImage"
 NO_MATCH, UNIQUE, AMBIGUOUS = "noMatch", "unique", "ambiguous"
 
-BROADCAST_LOOKUPS_SETTING = "spark.lakeward.broadcastLookups"
-# A lookup is broadcast as two hashes and its flags: about a hundred bytes, whatever its values.
-DEFAULT_BROADCAST_LOOKUPS = 1_000_000
+# More lookups than this would hit most row groups anyway.
+MAX_PUSHED_LOOKUPS = 100
 
 
 def read_letters(messages: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def repair_requests(letters: DataFrame, spec: TableSpec, carry: Sequence[str] =
     cannot be looked up, and is null if it can. ``carry`` names further columns to keep.
     """
     aimed = letters.where(f"repairable AND target_table = {literal(spec.name)}")
-    new_tree = documents.at(documents.parsed("payload", "marked"), AFTER_IMAGE)
+    new_tree = documents.at(documents.parsed("payload", "mark"), AFTER_IMAGE)
     patch = f"IF(op = 'U', {decoding.typed_row(spec, 'new_image', new_tree)}, NULL)"
     typed = unpack(aimed, struct_of({"wanted": _wanted(spec), "patch": patch}))
     defect = first_of([(BAD_IMAGE, "op = 'U' AND patch IS NULL")], otherwise=_image_defect(spec))
@@ -103,12 +104,16 @@ def scan_matching(table: DataFrame, spec: TableSpec, image: Mapping[str, Any] |
         raise ValueError("the image has an unknown column or an unreadable value")
     for column, value in zip(spec.comparable, values):
         if value is not None:
-            kind = spec.schema[column].dataType.simpleString()
-            text = f"unhex('{value}')" if kind == "binary" else literal(value)
-            table = table.where(f"{identifier(column)} = CAST({text} AS {kind})")
+            table = table.where(f"{identifier(column)} = {_constant(spec, column, value)}")
     return table
 
 
+def _constant(spec: TableSpec, column: str, text: str) -> str:
+    """The value that ``comparable_text`` has spelt out."""
+    kind = spec.schema[column].dataType.simpleString()
+    return f"unhex('{text}')" if kind == "binary" else f"CAST({literal(text)} AS {kind})"
+
+
 def matched_on(spec: TableSpec) -> str:
     """The columns that a request compares, joined by commas."""
     return names_where({c: f"{field('wanted', c)} IS NOT NULL" for c in spec.comparable})
@@ -158,7 +163,11 @@ class Lookup:
         requests: The requests with a unique ``letter`` number and, unless defective, their
             ``probe`` and ``anchor``.
         size: Their number.
+        is_few: Whether they are few enough to be spelt out as a filter of the scan.
         columns: The columns that any of them compares, the most selective first.
+        moves: Whether any patch may give its row another key.
+        key_written_together: The first key column, and those that patches write whenever they
+            write it and never else.
     """
 
     def __init__(self, requests: DataFrame, spec: TableSpec, scratch: Scratch):
@@ -170,33 +179,43 @@ class Lookup:
             wanted_cells=cells("wanted", every),
         )
         varieties = ", ".join(_variety(f"wanted_cells[{index}]") for index in range(len(every)))
-        saved = scratch.save(prepared, variety=f"array({varieties})")
+        old, new = fields("wanted", spec.key), fields("patch", spec.key)
+        moves = any_of(f"{to} IS NOT NULL AND NOT {to} <=> {was}" for was, to in zip(old, new))
+        apart = ", ".join(f"bool_or(({to} IS NULL) != ({new[0]} IS NULL))" for to in new)
+        saved = scratch.save(
+            prepared,
+            variety=f"array({varieties})",
+            moves=f"bool_or({moves})",
+            apart=f"array({apart})",
+        )
         variety = dict(zip(every, saved.figures["variety"]))
         compared = [column for column in every if variety[column]] or list(spec.key)
 
         self.spec = spec
-        self.size = saved.count
+        self.size, self.is_few = saved.count, saved.count <= MAX_PUSHED_LOOKUPS
+        self.moves = bool(saved.figures["moves"])
+        self.key_written_together = [
+            column for column, is_apart in zip(spec.key, saved.figures["apart"]) if not is_apart
+        ]
         self.columns = sorted(
             compared, key=lambda column: ((column,) != spec.key, -variety[column])
         )
         by_rank = ", ".join(f"wanted_cells[{every.index(column)}]" for column in self.columns)
-        self.requests = derive(saved.rows, anchor=f"coalesce({by_rank})")
-        setting = requests.sparkSession.conf.get(BROADCAST_LOOKUPS_SETTING, None)
-        limit = int(setting or DEFAULT_BROADCAST_LOOKUPS)
-        self._broadcast = self.size <= limit or saved.rows.select(
-            "probe"
-        ).distinct().count() <= limit
-
-    def probes_of(
-        self, rows: DataFrame, identity: Sequence[str], among: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace each ``row`` by its ``cells``, once per ``probe`` under which it may be wanted.
-
-        No match is missed, though a probe may belong to no request. ``identity`` tells the rows
-        apart, and ``among`` narrows the search to some of the requests.
+        self.requests = derive(unshuffled_if_few(saved), anchor=f"coalesce({by_rank})")
+        limit = broadcast_rows(requests)
+        probes = saved.rows.select("probe").distinct()
+        self._broadcast = self.size <= limit or probes.count() <= limit
+
+    def probes_of(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Replace each ``packed`` row by its ``cells``, once per ``probe`` that may want it.
+
+        No match is missed, though a probe may belong to no request. ``among`` narrows the search
+        to some of the requests.
         """
+        keys = key_columns(self.spec)
         requests = (self.requests if among is None else among).where("defect IS NULL")
         anchors = requests.select("anchor", "shape").distinct()
+        rows = rows.where(self._holds_an_anchor(requests)) if self.is_few else spread(rows, *keys)
         compared = struct_of({column: field("row", column) for column in self.columns})
         rows = derive(rows, row=compared, cells=cells("row", self.columns))
         each_cell = "explode(cells) AS anchor"
@@ -207,30 +226,34 @@ class Lookup:
             is_asked = F.expr("xxhash64(probe) = asked")
             probed = unpack(shaped, struct_of({"probe": probe})).join(asked, is_asked, "left_semi")
         else:
-            held = rows.selectExpr(*identity, each_cell).where("anchor IS NOT NULL")
-            shaped = rows.join(salted_join(held, anchors, ["anchor"], identity), list(identity))
+            held = rows.selectExpr(*keys, each_cell).where("anchor IS NOT NULL")
+            shaped = rows.join(salted_join(held, anchors, ["anchor"], keys), keys)
             probed = derive(shaped, probe=probe)
         return probed.drop("row", "shape", "anchor")
 
+    def _holds_an_anchor(self, requests: DataFrame) -> str:
+        """A filter that reaches the scan, so that it skips partitions and row groups."""
+        texts = ", ".join(comparable_text(self.spec, "wanted", c) for c in self.columns)
+        wanted = defaultdict(set)
+        for (values,) in requests.selectExpr(f"array({texts})").collect():
+            column, text = next(pair for pair in zip(self.columns, values) if pair[1] is not None)
+            wanted[column].add(_constant(self.spec, column, text))
+            if text == "0.0":
+                wanted[column].add(_constant(self.spec, column, "-0.0"))
+        return any_of(f"{field('row', c)} IN ({', '.join(sorted(v))})" for c, v in wanted.items())
+
     def count_rows(self, rows: DataFrame) -> DataFrame:
         """Per probe, its ``match_count`` and, if that is 1, the ``key_columns`` of the row.
 
         Counting comes before any join with the requests, so a vague image cannot fan out.
         """
-        keys = key_columns(self.spec)
-        return (
-            self.probes_of(spread(rows, *keys), keys)
-            .groupBy("probe")
-            .agg(F.expr("count(1) AS match_count"), *(F.max(key).alias(key) for key in keys))
-        )
+        largest = (F.max(key).alias(key) for key in key_columns(self.spec))
+        per_probe = self.probes_of(rows).groupBy("probe")
+        return per_probe.agg(F.expr("count(1) AS match_count"), *largest)
 
     def matches(self, table: DataFrame) -> DataFrame:
         """The requests with their ``status`` and ``match_count`` against the table as it is."""
-        return self.matches_among(packed(table, self.spec))
-
-    def matches_among(self, rows: DataFrame) -> DataFrame:
-        """As ``matches``, for rows that are ``packed`` already."""
-        counts = self.count_rows(rows)
+        counts = self.count_rows(packed(table, self.spec))
         counted = salted_join(self.requests, counts, ["probe"], ["letter"], "left", self.size)
         found = first_of(
             [(NO_MATCH, "match_count IS NULL"), (UNIQUE, "match_count = 1")], literal(AMBIGUOUS)

@@ -6,69 +6,101 @@ import math
 from collections import defaultdict
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakeward.operators.frames import cores
+from lakeward.operators.frames import cores, union_all
 from lakeward.operators.repair.lookup import AMBIGUOUS, NO_MATCH, comparable_text
-from lakeward.operators.skew import slice_rows
+from lakeward.operators.skew import FEW_ROWS, slice_rows
 from lakeward.session import ship_with_tasks
 from lakeward.spec import TableSpec
 
 REPAIRED, KEY_CONFLICT = "repaired", "keyConflict"
-VERDICT_SCHEMA = "letter bigint, outcome string, pass int, row_id bigint, row_key string"
 
 ship_with_tasks(__name__)
 
 
-def replay_groups(members: DataFrame, size: int, spec: TableSpec, retry: bool) -> DataFrame:
-    """The last verdict on each letter among ``size`` members of ``independent_groups``.
+def replay_groups(
+    letters: DataFrame, rows: DataFrame, size: int, spec: TableSpec, retry: bool
+) -> DataFrame:
+    """The last verdict on each ``request``, and each edited row as it was and as it ends.
 
     Groups do not affect each other, so many small ones are replayed together as one bundle.
     """
-    bundles = max(cores(members), math.ceil(size / slice_rows(members)))
+    bundles = max(min(cores(rows), size // FEW_ROWS + 1), math.ceil(size / slice_rows(rows)))
     key = [spec.comparable.index(column) for column in spec.key]
 
     def texts(row: str) -> str:
         return f"array({', '.join(comparable_text(spec, row, c) for c in spec.comparable)})"
 
-    def replay(bundle: pa.Table) -> pa.Table:
-        types = [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.string()]
-        schema = pa.schema(zip(("letter", "outcome", "pass", "row_id", "row_key"), types))
-        verdicts = _verdicts(bundle.to_pylist(), key, retry)
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in verdicts], schema)
-
-    return (
-        members.selectExpr(
-            f"pmod(xxhash64(group), {bundles}) AS bundle",
-            "row_id",
-            "letter",
-            "position",
-            f"IF(letter IS NULL, {texts('row')}, {texts('wanted')}) AS values",
-            f"IF(op = 'U', {texts('patch')}, NULL) AS patch",
-        )
-        .groupBy("bundle")
-        .applyInArrow(replay, VERDICT_SCHEMA)
+    bundle = f"int(pmod(xxhash64(group), {bundles})) AS bundle"
+    patch = f"IF(op = 'U', {texts('patch')}, NULL) AS patch"
+    members = union_all(
+        [
+            rows.selectExpr(bundle, "row", "passenger", "bystander", f"{texts('row')} AS values"),
+            letters.selectExpr(
+                bundle, "patch AS row", "request", "position", f"{texts('wanted')} AS values", patch
+            ),
+        ]
     )
-
-
-def _verdicts(members: list[dict], key: list[int], retry: bool) -> list[tuple]:
-    rows = _Rows(key)
-    for member in members:
-        if member["letter"] is None:
-            rows.add(member["row_id"], _filled(member["values"]))
-    waiting = sorted((m for m in members if m["letter"] is not None), key=lambda m: m["position"])
-    verdicts, pass_number = {}, 1
+    verdict = ("string(NULL) AS outcome", "string(NULL) AS row_key", "int(NULL) AS pass")
+    events = members.selectExpr("request", *verdict, "row AS old", "row", "passenger").schema
+    dealt = members.repartitionById(bundles, "bundle") if bundles > 1 else members.coalesce(1)
+    return dealt.groupBy("bundle").applyInArrow(lambda own: _events(own, key, retry), events)
+
+
+def _events(bundle: pa.Table, key: list[int], retry: bool) -> pa.Table:
+    members = bundle.select(["bystander", "position", "values", "patch"]).to_pylist()
+    verdicts, applied = _replay(members, key, retry)
+    targets, letters = np.array(applied, np.int64).reshape(-1, 2).T
+    is_edited, is_gone = np.zeros((2, len(members)), bool)
+    is_edited[targets], is_gone[targets] = True, [members[i]["patch"] is None for i in letters]
+
+    # A column ends with the value of the last patch that filled it.
+    typed, columns = bundle["row"].combine_chunks(), []
+    for column in typed.flatten():
+        fills, sources = column.is_valid().to_numpy(False)[letters], np.arange(len(members))
+        sources[targets[fills]] = letters[fills]
+        columns.append(column.take(sources))
+    outcome, row_key, pass_number = zip(*verdicts)
+    events = {
+        "request": bundle["request"],
+        "outcome": pa.array(outcome, pa.string()),
+        "row_key": pa.array(row_key, pa.string()),
+        "pass": pa.array(pass_number, pa.int32()),
+        "old": _struct(typed.flatten(), typed.type, is_edited),
+        "row": _struct(columns, typed.type, is_edited & ~is_gone),
+        "passenger": bundle["passenger"],
+    }
+    return pa.table(events).filter(is_edited | events["outcome"].is_valid().to_numpy(False))
+
+
+def _struct(columns: list[pa.Array], kind: pa.StructType, present: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(columns, fields=list(kind), mask=pa.array(~present))
+
+
+def _replay(members: list[dict], key: list[int], retry: bool) -> tuple[list[tuple], list[tuple]]:
+    """Each member's verdict, and the repairs as pairs of row and letter in their order."""
+    rows, verdicts, applied = _Rows(key), [(None, None, None)] * len(members), []
+    stored = (i for i, member in enumerate(members) if member["position"] is None)
+    for index in sorted(stored, key=lambda i: members[i]["bystander"]):
+        rows.add(index, _filled(members[index]["values"]))
+    letters = (i for i, member in enumerate(members) if member["position"] is not None)
+    waiting, pass_number = sorted(letters, key=lambda i: members[i]["position"]), 1
     while waiting:
         failed = []
-        for letter in waiting:
+        for index in waiting:
+            letter = members[index]
             outcome, row_id, row_key = rows.repair(_filled(letter["values"]), letter["patch"])
-            verdicts[letter["letter"]] = letter["letter"], outcome, pass_number, row_id, row_key
-            if outcome != REPAIRED:
-                failed.append(letter)
+            verdicts[index] = outcome, row_key, pass_number
+            if outcome == REPAIRED:
+                applied.append((row_id, index))
+            else:
+                failed.append(index)
         waiting = failed if retry and len(failed) < len(waiting) else []
         pass_number += 1
-    return list(verdicts.values())
+    return verdicts, applied
 
 
 def _filled(values: list[str | None]) -> dict[int, str]:
@@ -85,10 +117,11 @@ class _Rows:
         self._by_value: dict[tuple[int, str], set[int]] = defaultdict(set)
 
     def add(self, row_id: int, row: dict[int, str]) -> None:
-        self._rows[row_id] = row
-        self._by_key[self._key(row)] = row_id
-        for value in row.items():
-            self._by_value[value].add(row_id)
+        """Of rows with one key, the first counts."""
+        if self._by_key.setdefault(self._key(row), row_id) == row_id:
+            self._rows[row_id] = row
+            for value in row.items():
+                self._by_value[value].add(row_id)
 
     def repair(self, wanted: dict[int, str], patch: list[str | None] | None) -> tuple:
         """Patch the one row with the wanted values, or without a patch delete it."""

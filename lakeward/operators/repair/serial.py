@@ -2,8 +2,9 @@
 
 Each letter must see all earlier repairs: a rename lets a later letter find the row, and a delete
 can make an ambiguous lookup unique. Most letters have nothing to do with each other, though. They
-fall into many small groups that tasks replay side by side. A group too large for a task, such as
-the letters of a hot row, is solved by the whole cluster instead.
+fall into many groups that tasks replay side by side, so a chain costs no more jobs than a single
+letter. A task takes at most a slice of a group's letters. The slices of a hot row follow each
+other, each starting from the rows that the one before has left.
 """
 
 from __future__ import annotations
@@ -11,79 +12,137 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeward.folders import Saved, Scratch
-from lakeward.functions.sql import fields, struct_of
-from lakeward.operators.frames import derive, union_all
-from lakeward.operators.merge import packed, patched
-from lakeward.operators.repair.groups import independent_groups
+from lakeward.folders import Folder, Saved, Scratch
+from lakeward.operators.frames import derive, top_per_key, union_all
+from lakeward.operators.merge import changes_key, key_columns, keyed, packed
+from lakeward.operators.repair.groups import Members
 from lakeward.operators.repair.lookup import AMBIGUOUS, Lookup
 from lakeward.operators.repair.replay import REPAIRED, replay_groups
-from lakeward.operators.repair.sweeps import Sweeps
-from lakeward.operators.skew import slice_rows
+from lakeward.operators.skew import along_timeline, broadcast_if_few, slice_rows, sum_before
 from lakeward.spec import TableSpec
 
+_VERDICT = ("request", "outcome", "row_key", "pass")
+
 
 @dataclass(frozen=True)
 class Repairs:
-    """What a batch of letters does to a table.
+    """What a batch of letters does to a table, as one saved table of verdicts and edited rows."""
 
-    Attributes:
-        outcomes: Each request with its ``outcome``, the matched ``row_key`` before the patch, and
-            ``repaired_in_pass``.
-        changes: The net effect on the table, as ``row_kind``, ``row`` and ``position``.
-    """
+    events: Saved
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """Each request's ``outcome``, matched ``row_key`` before the patch, and repairing pass."""
+        verdicts = self.events.rows.where("outcome IS NOT NULL").selectExpr(
+            "request.*",
+            "outcome",
+            "row_key",
+            f"IF(outcome = '{REPAIRED}', pass, NULL) AS repaired_in_pass",
+        )
+        return verdicts.drop("position", "op", "wanted", "patch", "defect")
 
-    outcomes: DataFrame
-    changes: DataFrame
+    @property
+    def edits(self) -> DataFrame:
+        """Each repaired row as ``old``, with its ``_stamp``, and as ``new`` unless deleted."""
+        edited = self.events.rows.where("old IS NOT NULL")
+        return edited.selectExpr("old", "row AS new", "passenger AS _stamp")
+
+    @property
+    def moves(self) -> bool:
+        """Whether any row gets another key."""
+        return self.events.figures["moves"] > 0
 
 
 def repair_in_order(
-    requests: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch, retry: bool = False
+    requests: DataFrame,
+    table: DataFrame,
+    spec: TableSpec,
+    scratch: Scratch,
+    retry: bool = False,
+    into: Folder | None = None,
 ) -> Repairs:
-    """Handle ``repair_requests`` by ``position``; with ``retry``, until a pass repairs nothing."""
-    lookup = Lookup(requests, spec, scratch)
-    members = independent_groups(lookup, packed(table, spec), scratch)
-    verdicts = scratch.save(_verdicts(members, lookup, scratch, retry)).rows
-    described = [name for name in requests.columns if name not in ("wanted", "patch", "defect")]
-    outcomes = lookup.requests.join(verdicts, "letter", "left").selectExpr(
-        *described,
-        f"coalesce(defect, outcome, '{AMBIGUOUS}') AS outcome",
-        "row_key",
-        f"IF(outcome = '{REPAIRED}', pass, NULL) AS repaired_in_pass",
-    )
-    return Repairs(outcomes.drop("position", "op"), _net_changes(members.rows, verdicts, spec))
-
-
-def _verdicts(members: Saved, lookup: Lookup, scratch: Scratch, retry: bool) -> DataFrame:
-    small, swept, limit = members.rows, [], slice_rows(members.rows)
-    if members.count > limit:
-        large = scratch.save(small.groupBy("group").count().where(f"count > {limit}"))
-        if large.count:
-            crowd = scratch.save(small.join(large.rows, "group", "left_semi"))
-            swept.append(Sweeps(crowd, lookup, scratch).verdicts(retry))
-            small = small.join(large.rows, "group", "left_anti")
-    return union_all([replay_groups(small, members.count, lookup.spec, retry), *swept])
-
-
-def _net_changes(members: DataFrame, verdicts: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each repaired row leaves its stored key and, unless deleted, comes back fully patched."""
-    letters = members.where("letter IS NOT NULL").select("letter", "position", "op", "patch")
-    applied = verdicts.where(f"outcome = '{REPAIRED}'").join(letters, "letter")
-    last_values = (
-        f"max_by({value}, IF({value} IS NULL, NULL, turn))"
-        for value in fields("patch", spec.columns)
-    )
-    totals = (
-        derive(applied, turn="concat(array(bigint(pass)), position)")
-        .groupBy("row_id")
-        .agg(
-            F.expr("bool_or(op = 'D') AS deleted"),
-            F.expr(struct_of(dict(zip(spec.columns, last_values)))).alias("patch"),
+    """Handle ``repair_requests`` by ``position``; with ``retry``, until a pass repairs nothing.
+
+    The table may have a ``_stamp``, which is passed on. The result is saved ``into`` a folder.
+    """
+    stamp = "_stamp" if "_stamp" in table.columns else "0"
+    rows = packed(table, spec, "row", f"{stamp} AS passenger")
+    events = _Replay(spec, scratch, requests.columns).events(requests, rows, retry)
+    moves = f"count_if({changes_key(spec, 'old', 'row')})"
+    return Repairs((into or scratch.new_folder()).save(events, moves=moves))
+
+
+@dataclass(frozen=True)
+class _Replay:
+    spec: TableSpec
+    scratch: Scratch
+    request_columns: list[str]
+
+    def events(self, requests: DataFrame, rows: DataFrame, retry: bool) -> DataFrame:
+        """A verdict per request, and per edited row ``old``, its last ``row`` and ``passenger``."""
+        lookup = Lookup(requests.select(self.request_columns), self.spec, self.scratch)
+        request = f"struct({', '.join(self.request_columns)})"
+        members = Members(lookup, rows, self.scratch)
+        settled = union_all([lookup.requests.where("defect IS NOT NULL"), members.vague])
+        outcome = f"nvl(defect, '{AMBIGUOUS}') AS outcome"
+        events = [settled.selectExpr(f"{request} AS request", outcome)]
+        if lookup.is_few:
+            letters, involved = (derive(m, group="0L") for m in (members.letters, members.rows))
+        else:
+            letters, involved = members.grouped()
+
+        limit = slice_rows(requests)
+        if lookup.size > limit:
+            crowded = self.scratch.save(letters.groupBy("group").count().where(f"count > {limit}"))
+            groups = broadcast_if_few(crowded)
+            if crowded.count:
+                hot = (frame.join(groups, "group", "left_semi") for frame in (letters, involved))
+                events.append(self._slice_by_slice(*hot, limit, retry))
+            letters, involved = (m.join(groups, "group", "left_anti") for m in (letters, involved))
+        letters = derive(letters, request=request)
+        replayed = replay_groups(letters, involved, members.size, self.spec, retry)
+        return union_all([replayed, *events])
+
+    def _slice_by_slice(
+        self, letters: DataFrame, rows: DataFrame, limit: int, retry: bool
+    ) -> DataFrame:
+        """Each turn takes the next slice of every group, and finds its own rows among theirs."""
+        earlier = {"earlier": sum_before("1")}
+        queued = letters.select("group", *self.request_columns)
+        queued = along_timeline(queued, ["group"], "position", earlier, self.scratch)
+        queued = derive(queued, turn=f"earlier DIV {limit}").sortWithinPartitions("turn")
+        queued = self.scratch.save(queued, turns="max(turn) + 1")
+        rows = top_per_key(rows, key_columns(self.spec), "bystander", first=True)
+        rows = derive(rows, passenger="struct(row, passenger, false AS is_edited)")
+        rows, verdicts, repaired = self._saved_rows(rows), [], 0
+        for turn in range(queued.figures["turns"]):
+            events, rows = self._advance(queued.rows.where(f"turn = {turn}"), rows, retry=False)
+            verdicts.append(events.rows.where("outcome IS NOT NULL").select(*_VERDICT))
+            repaired += events.figures["repaired"]
+        verdicts = union_all(verdicts)
+        if retry and 0 < repaired < queued.count:
+            failed = verdicts.where(f"outcome != '{REPAIRED}'").select("request.*")
+            events, rows = self._advance(failed, rows, retry=True)
+            later = events.rows.where("outcome IS NOT NULL").select(*_VERDICT)
+            later = later.withColumn("pass", later["pass"] + 1)
+            verdicts = verdicts.where(f"outcome = '{REPAIRED}'").unionByName(later)
+        edited = rows.where("passenger.is_edited")
+        edited = edited.selectExpr("passenger.row AS old", "row", "passenger.passenger")
+        return union_all([verdicts, edited])
+
+    def _advance(
+        self, requests: DataFrame, rows: DataFrame, retry: bool
+    ) -> tuple[Saved, DataFrame]:
+        """The events of some requests, and the rows after them. A deleted one stays as null."""
+        repaired = f"count_if(outcome = '{REPAIRED}')"
+        events = self.scratch.save(self.events(requests, rows, retry), repaired=repaired)
+        edited = keyed(events.rows.where("old IS NOT NULL"), self.spec, "old")
+        untouched = rows.join(edited, key_columns(self.spec), "left_anti")
+        edited = derive(
+            edited, passenger="struct(passenger.row, passenger.passenger, true AS is_edited)"
         )
-    )
-    final = f"IF(deleted, NULL, {patched(spec, 'row', 'patch')})"
-    steps = f"stack(2, '-D', row, array(0L), '+U', {final}, array(1L)) AS (row_kind, row, position)"
-    repaired = totals.join(members.select("row_id", "row"), "row_id")
-    return repaired.selectExpr(steps).where("row IS NOT NULL")
+        return events, self._saved_rows(union_all([untouched, edited]))
+
+    def _saved_rows(self, rows: DataFrame) -> DataFrame:
+        return keyed(self.scratch.save(rows.select("row", "passenger")).rows, self.spec)

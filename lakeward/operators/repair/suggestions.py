@@ -1,18 +1,24 @@
 """Suggest the row that a letter means when its mistyped or stale image matches none.
 
-Candidates come from relaxed lookups: ignoring case, spaces and punctuation, the image as a whole,
-without one column, or by one column alone. A lookup proposes a row only if it singles it out, so
-a common name yields nothing instead of thousands of pairs.
+Candidates come from relaxed lookups that ignore case, spaces and punctuation: by the image as a
+whole, without one column, or by one column alone, and each of those with one value only roughly
+right. A text is roughly right if it agrees outside one of a few gaps, which covers a wrong,
+missing, extra or swapped character; a day or an amount if it is in a neighbouring range.
+
+The rows that one lookup finds agree with the image alike. So however many there are, a few stand
+for them all and divide their odds, and a common name yields no pairs to speak of.
 
 Each candidate is compared with the image column by column. Operators' past decisions teach how
 much an equal, a near or a different value in each column speaks for a match (Fellegi and Sunter,
-"A Theory for Record Linkage", 1969).
+"A Theory for Record Linkage", 1969). A letter's candidates, and the chance that none is meant, then
+share its probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.folders import Scratch
-from lakeward.functions.sql import field, identifier, moment, struct_of
-from lakeward.operators.frames import derive, top_per_key
-from lakeward.operators.repair.lookup import NO_MATCH, UNIQUE, Lookup, repair_requests
+from lakeward.functions.sql import field, fields, identifier, moment, struct_of
+from lakeward.operators.frames import derive, top_per_key, unpack
 from lakeward.operators.merge import key_columns, packed
-from lakeward.operators.skew import salted_join
+from lakeward.operators.repair.lookup import NO_MATCH, Lookup, repair_requests
+from lakeward.operators.skew import narrow_join, salted_join
 from lakeward.spec import TableSpec
 
 LETTER_ID = ["partition_id", "msg_offset"]
@@ -35,6 +41,13 @@ EQUAL, NEAR, DIFFERENT = AGREEMENTS = range(3)
 PRIOR_SHARES = {True: (0.65, 0.3, 0.05), False: (0.3, 0.02, 0.68)}
 PRIOR_WEIGHT = 10
 
+# A text is cut into one piece more than there are gaps, and each gap blanks two neighbours.
+GAPS = 5
+# Amounts within this share of each other are near.
+TOLERANCE = 0.05
+STAND_INS = 8
+_PROBE = "xxhash64(transform(places, _place -> forms[_place]))"
+
 
 def suggest_matches(
     letters: DataFrame,
@@ -60,8 +73,12 @@ def suggest_matches(
     ).rows
     pairs = scratch.save(_compared_candidates(unmatched, table, spec, scratch)).rows
     log_odds = _learnt_log_odds(pairs.where("NOT held_out"), reviews, spec)
-    scored = derive(pairs, score=f"1 / (1 + exp(-({log_odds})))").where(f"score >= {min_score}")
-    best = top_per_key(scored, LETTER_ID, f"struct(score, {', '.join(keys)})")
+    weighed = derive(pairs, odds=f"exp({log_odds}) / alike")
+    rivals = f"sum(odds * greatest(alike / {STAND_INS}, 1))"
+    score = f"round(odds / (1 + {rivals} OVER (PARTITION BY {', '.join(LETTER_ID)})), 9)"
+    scored = derive(weighed, score=score)
+    likely = scored.where(f"score >= {min_score}")
+    best = top_per_key(likely, LETTER_ID, f"struct(score, {', '.join(keys)})")
     suggested = (f"{key} AS {identifier(f'suggested_{name}')}" for key, name in zip(keys, spec.key))
     return unmatched.select(*LETTER_ID, "held_out").join(
         best.selectExpr(*LETTER_ID, *suggested, "score"), LETTER_ID, "left"
@@ -71,38 +88,91 @@ def suggest_matches(
 def _compared_candidates(
     unmatched: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
 ) -> DataFrame:
-    """Per letter and candidate, the ``agreement`` in each comparable column."""
-    columns, keys = spec.comparable, key_columns(spec)
-
-    def plain(column: str, value: str) -> str:
-        if spec.schema[column].dataType != T.StringType():
-            return value
-        return rf"lower(regexp_replace({value}, r'[^\p{{L}}\p{{N}}]', ''))"
-
-    # Relaxation i keeps only column i, -i drops it, and 0 keeps all; columns count from 1.
-    present = ", ".join(f"{field('wanted', column)} IS NOT NULL" for column in columns)
-    relaxations = f"""explode(filter(sequence(-{len(columns)}, {len(columns)}),
-        i -> i = 0 OR array({present})[abs(i) - 1]))"""
-    kept = {
-        column: f"IF(relaxation = {i} OR relaxation <= 0 AND relaxation != -{i},"
-        f" {plain(column, field('wanted', column))}, NULL)"
-        for i, column in enumerate(columns, start=1)
-    }
-    relaxed = derive(derive(unmatched, relaxation=relaxations), wanted=struct_of(kept))
-    relaxed = derive(relaxed.where(f"true IN ({present})"), defect="string(NULL)")
-
-    rows = packed(table, spec)
-    plain_rows = derive(rows, row=struct_of({c: plain(c, field("row", c)) for c in columns}))
-    found = Lookup(relaxed, spec, scratch).matches_among(plain_rows).where(f"status = '{UNIQUE}'")
-    found = scratch.save(found.select(*LETTER_ID, *keys).distinct())
-    agreement = ", ".join(_agreement(spec, column) for column in columns)
+    """Per letter and candidate, the ``agreement`` in each column and how many are ``alike``."""
+    keys, blocking, rows = key_columns(spec), _Blocking(spec, unmatched), packed(table, spec)
+    asking = scratch.save(blocking.requests(unmatched))
+    anchors = scratch.save(asking.rows.select("anchor", "places").distinct())
+    asked = scratch.save(asking.rows.select("probe").distinct())
+    held = derive(blocking.with_forms(rows, "row"), anchor="explode(array_compact(forms))")
+    probed = derive(narrow_join(held, anchors, ["anchor"], keys), probe=_PROBE)
+    found = scratch.save(narrow_join(probed.select("probe", *keys), asked, ["probe"], keys)).rows
+    by_hash = f"struct(xxhash64({', '.join(keys)}), {', '.join(keys)})"
+    sizes = found.groupBy("probe").agg(F.expr("count(1) AS alike"))
+    stand_ins = top_per_key(found, ["probe"], by_hash, STAND_INS).join(sizes, "probe")
+    pairs = scratch.save(
+        salted_join(asking.rows, stand_ins, ["probe"], LETTER_ID, longest=asking.count)
+        .groupBy(*LETTER_ID, *keys)
+        .agg(F.expr("min(alike) AS alike"))
+    )
+    agreement = ", ".join(_agreement(spec, column) for column in spec.comparable)
     return (
-        salted_join(found.rows, rows, keys, LETTER_ID, longest=found.count)
+        salted_join(pairs.rows, rows, keys, LETTER_ID, longest=pairs.count)
         .join(unmatched, LETTER_ID)
-        .selectExpr(*LETTER_ID, "held_out", *keys, f"array({agreement}) AS agreement")
+        .selectExpr(*LETTER_ID, "held_out", *keys, "alike", f"array({agreement}) AS agreement")
     )
 
 
+class _Blocking:
+    """Rows and images as a list of hashed *forms*: each column's plain value, and its rough ones.
+
+    A relaxed lookup asks for equal forms at some ``places``. As in ``lookup``, the first of them
+    is the ``anchor`` that tells a row under which places it may be wanted.
+    """
+
+    def __init__(self, spec: TableSpec, images: DataFrame):
+        varieties = (f"approx_count_distinct({v})" for v in fields("wanted", spec.comparable))
+        variety = dict(zip(spec.comparable, images.selectExpr(*varieties).first()))
+        used = sorted(filter(variety.get, variety), key=variety.get, reverse=True) or spec.key
+        self._types = {column: spec.schema[column].dataType for column in used}
+
+    def with_forms(self, rows: DataFrame, row: str, shift: str = "0") -> DataFrame:
+        plain = {column: field(row, column) for column in self._types}
+        for column, value in plain.items():
+            if self._types[column] == T.StringType():
+                plain[column] = rf"lower(regexp_replace({value}, r'[^\p{{L}}\p{{N}}]', ''))"
+        forms = (
+            f"IF({field('plain', column)} IS NULL, NULL, xxhash64({place}, {form}))"
+            for place, (column, form) in enumerate(self._forms(shift))
+        )
+        rows = unpack(rows, struct_of({"plain": struct_of(plain)}))
+        return unpack(rows, struct_of({"forms": f"array({', '.join(forms)})"}))
+
+    def requests(self, images: DataFrame) -> DataFrame:
+        """Each form alone and with the other columns' plain values, and those values alone."""
+        columns, choices = [column for column, _ in self._forms("0")], set()
+        for place, column in enumerate(columns):
+            others = [columns.index(other) for other in self._types if other != column]
+            choices |= {(place,), tuple(sorted([place, *others])), tuple(others)}
+        listed = ", ".join(f"array({', '.join(map(str, places))})" for places in sorted(choices))
+        shifted = derive(images, shift="explode(array(-1, 0, 1))")
+        shifted = self.with_forms(shifted, "wanted", "shift")
+        filled = "_places -> filter(_places, _place -> forms[_place] IS NOT NULL)"
+        relaxed = derive(shifted, places=f"explode(transform(array({listed}), {filled}))")
+        asking = (*LETTER_ID, "places", "forms[places[0]] AS anchor", f"{_PROBE} AS probe")
+        return relaxed.where("size(places) > 0").selectExpr(*asking).distinct()
+
+    def _forms(self, shift: str) -> Iterator[tuple[str, str]]:
+        for column in self._types:
+            plain = field("plain", column)
+            yield from ((column, form) for form in (plain, *self._rough(column, plain, shift)))
+
+    def _rough(self, column: str, value: str, shift: str) -> list[str]:
+        """What a value shares with one that is ``shift`` characters, days or ranges away."""
+        match self._types[column]:
+            case T.StringType():
+                size = f"(length({value}) + {shift})"
+                cuts = [f"int({size} * {piece} DIV {GAPS + 1})" for piece in range(GAPS + 2)]
+                return [
+                    f"{size}, left({value}, {start}), right({value}, {size} - {stop})"
+                    for start, stop in zip(cuts, cuts[2:])
+                ]
+            case T.DateType() | T.TimestampNTZType() | T.TimestampType():
+                return [f"unix_date(date({value})) + {shift}"]
+            case T.FractionalType():
+                return [f"rint(log({1 / (1 - TOLERANCE)}D, abs(double({value})))) + {shift}"]
+        return []
+
+
 def _agreement(spec: TableSpec, column: str) -> str:
     wanted, stored = field("wanted", column), field("row", column)
     match spec.schema[column].dataType:
@@ -111,7 +181,7 @@ def _agreement(spec: TableSpec, column: str) -> str:
         case T.DateType() | T.TimestampNTZType() | T.TimestampType():
             near = f"abs(date_diff({wanted}, {stored})) <= 1"
         case T.FractionalType():
-            near = f"abs(double({wanted}) - {stored}) <= 0.05 * abs(double({stored}))"
+            near = f"abs(double({wanted}) - {stored}) <= {TOLERANCE} * abs(double({stored}))"
         case _:
             near = "false"
     return f"""CASE WHEN {wanted} = {stored} THEN {EQUAL} WHEN {near} THEN {NEAR}

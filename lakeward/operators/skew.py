@@ -20,6 +20,8 @@ SLICE_ROWS_SETTING = "spark.lakeward.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 BROADCAST_ROWS_SETTING = "spark.lakeward.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Up to this many rows take less time to handle than to exchange between tasks.
+FEW_ROWS = 1000
 # Samples are broadcast, so they are held to this many fixed-width rows.
 MAX_SAMPLE_ROWS = 100_000
 SLICES_PER_CORE = 8
@@ -30,10 +32,19 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def broadcast_rows(rows: DataFrame) -> int:
+    """How many narrow rows may be broadcast."""
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_few(saved: Saved) -> DataFrame:
     """Narrow rows as the side of a join: broadcast if their count allows it, else shuffled."""
-    limit = saved.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return F.broadcast(saved.rows) if saved.count <= int(limit) else saved.rows
+    return F.broadcast(saved.rows) if saved.count <= broadcast_rows(saved.rows) else saved.rows
+
+
+def unshuffled_if_few(saved: Saved) -> DataFrame:
+    """A handful of rows as one partition, which needs no shuffle to be grouped or joined."""
+    return saved.rows.coalesce(1) if saved.count <= FEW_ROWS else saved.rows
 
 
 @dataclass(frozen=True)
@@ -76,11 +87,6 @@ def sum_before(value: str) -> Look:
     return Look(value, "sum({value})", "sum({value})", "nvl({inside}, 0) + nvl({outside}, 0)")
 
 
-def xor_before(value: str) -> Look:
-    xor = "bit_xor({value})"
-    return Look(value, xor, xor, "nvl({inside}, 0) ^ nvl({outside}, 0)")
-
-
 def along_timeline(
     rows: DataFrame,
     keys: Sequence[str],
@@ -104,14 +110,6 @@ def along_timeline(
     return derive(rows, **results)
 
 
-def in_slices(
-    rows: DataFrame, keys: Sequence[str], order: str, scratch: Scratch, longest: int | None = None
-) -> DataFrame:
-    """Add ``_slice``, which cuts each key's rows into consecutive runs of about ``slice_rows``."""
-    rows, is_cut = _cut_if_large(rows, keys, order, scratch, longest)
-    return rows.drop("_is_cut") if is_cut else derive(rows, _slice="0")
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -147,6 +145,15 @@ def salted_join(
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_join(
+    rows: DataFrame, lookup: Saved, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """Join ``rows`` to narrow ones: by broadcast if their count allows it, else with salt."""
+    if lookup.count <= broadcast_rows(rows):
+        return rows.join(F.broadcast(lookup.rows), list(keys))
+    return salted_join(rows, lookup.rows, keys, identity)
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 

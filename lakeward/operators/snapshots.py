@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from lakeward.operators.merge import differing_columns, key_columns, named_keys,
 from lakeward.spec import TableSpec
 
 LINE_ID = ("dump_id", "file_no", "line_no")
+DUMP_ORDER = f"array({', '.join(LINE_ID)})"
 SHORT_LINE = "shortLine"
 LEDGER_FIGURES = {
     "line_count": "count(1)",
@@ -28,11 +29,16 @@ LEDGER_FIGURES = {
 }
 
 
-def field_names(field_list: str) -> list[str]:
-    return [name.strip(PADDING).upper() for name in field_list.split(",")]
+def field_names(field_list: str, members: Collection[str] = ()) -> list[str]:
+    """The names in any case, as ``members`` spells them or else in upper case."""
+    spelling = {member.upper(): member for member in members}
+    names = (name.strip(PADDING).upper() for name in field_list.split(","))
+    return [spelling.get(name, name) for name in names]
 
 
-def lines_to_images(lines: DataFrame, field_lists: Mapping[int, str]) -> DataFrame:
+def lines_to_images(
+    lines: DataFrame, field_lists: Mapping[int, str], members: Collection[str] = ()
+) -> DataFrame:
     """Add each line's ``image``, which is null if the line has fewer values than its dump names.
 
     There is no quoting and no header. Extra values are dropped, empty ones stay empty, and of a
@@ -40,7 +46,7 @@ def lines_to_images(lines: DataFrame, field_lists: Mapping[int, str]) -> DataFra
     """
 
     def image(dump_id: int) -> str:
-        names = field_names(field_lists[dump_id])
+        names = field_names(field_lists[dump_id], members)
         places = {name: index for index, name in enumerate(names)}
         pairs = (f"{literal(name)}, {trimmed(f'pieces[{i}]')}" for name, i in places.items())
         fits = f"dump_id = {dump_id:d} AND size(pieces) >= {len(names)}"
@@ -61,14 +67,14 @@ def judge_lines(
     lines: DataFrame, field_lists: Mapping[int, str], spec: TableSpec, rekey: Rekey = Rekey()
 ) -> DataFrame:
     """The lines as a changelog, with ``image``, ``row``, ``position`` and ``verdict``."""
-    images = lines_to_images(lines, field_lists)
+    images = lines_to_images(lines, field_lists, spec.members.values())
     if rekey.members:
         readable = f"map_filter({rekey.image('image')}, (_name, _text) -> _text IS NOT NULL)"
         images = derive(images, image=readable)
     verdict = changelog.verdict(spec, "'+I'", "image", "_row")
     judged = {"row": "_row", "verdict": first_of([(SHORT_LINE, "image IS NULL")], verdict)}
     judged = unpack(images, let("_row", decoding.typed_row(spec, "image"), struct_of(judged)))
-    return derive(judged, row_kind="'+I'", position=f"array({', '.join(LINE_ID)})")
+    return derive(judged, row_kind="'+I'", position=DUMP_ORDER)
 
 
 def forwarded_inserts(judged: DataFrame, topic: str) -> DataFrame:

@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from lakeward.folders import leaving_nothing
 from lakeward.plans import ingest, logs, merges, messages, repairs, reports
 from lakeward.session import build_session
 
@@ -25,11 +26,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("folder", help="the folder of the lake's Parquet tables")
         command.add_argument("--output", help="a new folder for the result, instead of a preview")
     arguments = parser.parse_args(argv)
-    result = PLANS[arguments.plan](build_session(f"lakeward-{arguments.plan}"), arguments.folder)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    spark = build_session(f"lakeward-{arguments.plan}")
+    with leaving_nothing(spark):
+        result = PLANS[arguments.plan](spark, arguments.folder)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

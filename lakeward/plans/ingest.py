@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -9,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.decoding import member_text
 from lakeward.functions.sql import literal
+from lakeward.jobs.redrive import Redrive
 from lakeward.jobs.snapshot import SnapshotLoad
 from lakeward.operators import snapshots
 from lakeward.operators.changelog import Feed
-from lakeward.operators.frames import totals
+from lakeward.operators.envelopes import ARRIVAL_ORDER
+from lakeward.operators.frames import derive, totals, union_all
 from lakeward.operators.offsets import Start
 from lakeward.plans.lake import (
     CONTACTS,
@@ -24,11 +28,25 @@ from lakeward.plans.lake import (
     Lake,
     flat_device_columns,
 )
+from lakeward.sinks.catalog import ORDER_PROPERTY, REQUIRED_PROPERTY, CatalogTable
 from lakeward.sinks.tables import ParquetTable
+from lakeward.sources.logs import StoredLog
 from lakeward.streaming.ingest import PROGRESS_SCHEMA, Route
 from lakeward.streaming.snapshots import BootstrapJob
 from lakeward.streaming.views import CommitDeltasJob, ControlTotalsJob
 
+_LINE_PLAN_COLUMNS = {
+    "LineId": "bigint NOT NULL",
+    "Region": "string",
+    "shardNo": "int",
+    "CustId": "bigint",
+    "PlanCode": "string",
+    "MonthlyFee": "decimal(8,2)",
+    "Roaming": "boolean",
+    "ChangedAt": "timestamp_ntz",
+    "Remark": "string",
+}
+
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after its whole feed has streamed into it."""
@@ -70,6 +88,57 @@ def _ingested(lake: Lake, feed: Feed, **options: Any) -> ParquetTable:
     return job.routes[0].table
 
 
+def ingest_catalog_table(
+    spark: SparkSession, folder: str, name: str | None = None, write_tasks: int | None = None
+) -> DataFrame:
+    """A catalog table of price plans after the billing system's lax, mixed-case feed.
+
+    The job knows only the table's ``name``. Without one, an empty table is made for it first.
+    """
+    lake = Lake(spark, folder)
+    tasks = write_tasks or spark.sparkContext.defaultParallelism
+    table = CatalogTable(spark, name or _new_line_plans(lake), write_tasks=tasks)
+    source = StoredLog(lake.input("lax_feed"), ["line_plans"])
+    job = lake.ingest_job(source=source, routes=[Route("line_plans", table)], lax_json=True)
+    job.catch_up(spark)
+    return table.read().toDF(*(re.sub(r"\B(?=[A-Z])", "_", c).lower() for c in table.spec.columns))
+
+
+def _new_line_plans(lake: Lake) -> str:
+    name = f"line_plans_{uuid.uuid4().hex}"
+    columns = ", ".join(f"{column} {kind}" for column, kind in _LINE_PLAN_COLUMNS.items())
+    lake.spark.sql(
+        f"""CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (Region, shardNo)
+        LOCATION {literal(lake.output("line_plans"))}
+        TBLPROPERTIES ('{REQUIRED_PROPERTY}' = 'LineId',
+            '{ORDER_PROPERTY}' = '{",".join(_LINE_PLAN_COLUMNS)}')"""
+    )
+    return name
+
+
+def redrive_after_new_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers after ingest, a new column, and a second chance for their dead letters."""
+    lake = Lake(spark, folder)
+    ingest = lake.ingest_job(CUSTOMERS)
+    ingest.catch_up(spark)
+    table = ingest.routes[0].table
+    Redrive(
+        table=table,
+        topic=CUSTOMERS.topic,
+        dead_letters=ingest.dead_letters,
+        column="loyalty_tier",
+        column_type="string",
+        still_rejected=lake.log("still_rejected"),
+    ).run(spark)
+    # A row was redriven if the change that it comes from is among the first run's rejects.
+    letters = ingest.dead_letters.read(spark).where("op != 'U' OR image_no = 1")
+    rejected = letters.selectExpr(f"{ARRIVAL_ORDER} AS position", "true AS redriven")
+    rows = derive(table.read(stamps=True), position="_stamp.position")
+    changed = rows.where("position IS NOT NULL").join(rejected, "position", "left")
+    flagged = union_all([changed, rows.where("position IS NULL")])
+    return flagged.selectExpr(*table.spec.columns, "redriven IS TRUE AS redriven")
+
+
 def ingest_all_topics(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Feed all tables from one stream, and draw up the balance of each."""
     lake = Lake(spark, folder)
@@ -171,5 +240,5 @@ def bootstrap_then_stream(spark: SparkSession, folder: str) -> DataFrame:
         load=SnapshotLoad(source=lake.dumps(first), table=table, dead_letters=rejects),
     )
     job.catch_up(spark)
-    origin = f"IF(_stamp.writer = {literal(job.writer(spark))}, 'feed', 'dump')"
+    origin = "IF(_stamp.is_change, 'feed', 'dump')"
     return table.read(stamps=True).selectExpr(*CUST_INFO.columns, f"{origin} AS origin")

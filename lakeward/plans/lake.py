@@ -156,21 +156,26 @@ class Lake:
     def log(self, name: str, topic: str | None = None) -> FolderLog:
         return FolderLog(self.output(name), topic)
 
-    def new_table(self, spec: TableSpec, empty: bool = False) -> ParquetTable:
+    def new_table(self, spec: TableSpec, empty: bool = False, **options: Any) -> ParquetTable:
         """A table in the workspace that starts as the stored one, or empty."""
         initial = None if empty else self.input(spec.name)
-        return ParquetTable.create(self.spark, self.output(spec.name), spec, initial)
+        return ParquetTable.create(self.spark, self.output(spec.name), spec, initial, **options)
 
-    def written(self, rows: DataFrame, like: TableSpec, key: Sequence[str] = ()) -> DataFrame:
+    def written(self, rows: DataFrame, like: TableSpec) -> DataFrame:
         """Commit ``rows`` as a table with the key and partitioning of ``like``, and read it.
 
         This ends the run: the scratch tables that ``rows`` came from are removed.
         """
-        table = self.new_table(replace(like, schema=rows.schema, key=key or like.key), empty=True)
+        table = self.new_table(replace(like, schema=rows.schema), empty=True)
         with self.scratch:
             table.overwrite(rows)
         return table.read()
 
+    def finished(self, rows: DataFrame) -> DataFrame:
+        """Write a result to the workspace, and remove the scratch tables that it came from."""
+        with self.scratch:
+            return (self.workspace / "result").save(rows).rows
+
     def ingest_job(self, *feeds: Feed, kind: type[Job] = IngestJob, **options: Any) -> Job:
         """An ingest of ``feeds`` into new tables, with its logs and checkpoint in the workspace."""
         if "routes" not in options:

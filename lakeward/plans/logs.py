@@ -45,7 +45,7 @@ def resolve_start_offsets(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
     log = lake.messages()
     starts = offsets.start_offsets(log, [_start(lake, mode) for mode in START_MODES])
-    return offsets.backlog(log, starts, lake.scratch).drop("oldest_waiting")
+    return lake.finished(offsets.backlog(log, starts, lake.scratch).drop("oldest_waiting"))
 
 
 def _start(lake: Lake, mode: str) -> Start:
@@ -55,7 +55,8 @@ def _start(lake: Lake, mode: str) -> Start:
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each consumer group is behind in every partition of its topics."""
     lake = Lake(spark, folder)
-    return offsets.consumer_lag(lake.messages(), lake.read("offset_commits"), lake.scratch)
+    commits = lake.read("offset_commits")
+    return lake.finished(offsets.consumer_lag(lake.messages(), commits, lake.scratch))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:

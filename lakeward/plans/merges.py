@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.cipher import Rekey
 from lakeward.functions.sql import first_of, moment
-from lakeward.jobs.tables import merge_daily, rotate_key
-from lakeward.operators import changelog, graphs, history, merge
-from lakeward.operators.changelog import TAKES_EFFECT
+from lakeward.jobs.tables import Backfill, BuildHistory, DailyMerge, rotate_key
+from lakeward.operators import changelog, graphs, merge
+from lakeward.operators.changelog import TAKES_EFFECT, Feed
 from lakeward.operators.envelopes import ARRIVAL_ORDER
 from lakeward.operators.frames import derive
 from lakeward.plans.lake import (
@@ -24,6 +25,7 @@ from lakeward.plans.lake import (
     NEXT_CIPHER,
     Lake,
 )
+from lakeward.sinks.tables import ParquetTable
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,11 +45,16 @@ def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Commit the contact changes on top of the partitioned table, without rewriting it."""
+    """The contacts after their stored feed is upserted into Parquet, partitioned by region."""
     lake = Lake(spark, folder)
-    table = lake.new_table(CUST_CONTACTS)
-    table.merge(lake.changes(CONTACTS), writer="backfill")
-    return table.read()
+    job = Backfill(**_feed_settings(lake, CONTACTS))
+    job.run(spark)
+    return job.table.read()
+
+
+def _feed_settings(lake: Lake, feed: Feed) -> dict[str, Any]:
+    source, table = lake.change_feed(feed), lake.new_table(feed.spec)
+    return {"source": source, "topic": feed.topic, "table": table, "rekey": feed.rekey}
 
 
 def apply_key_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +79,9 @@ def apply_partial_updates(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the contact changes day by day, and report each day's effect on each region."""
     lake = Lake(spark, folder)
-    return merge_daily(lake.changes(CONTACTS), lake.new_table(CUST_CONTACTS), lake.scratch)
+    job = DailyMerge(**_feed_settings(lake, CONTACTS), report=lake.log("effects"), run_name="all")
+    job.run(spark)
+    return job.report.read(spark)
 
 
 def table_as_of(
@@ -87,10 +96,9 @@ def table_as_of(
 def change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write every version of every customer with the period in which the lake showed it."""
     lake = Lake(spark, folder)
-    versions = history.change_history(
-        lake.stored(CUST_INFO), lake.changelog(CUSTOMERS), CUST_INFO, lake.scratch
-    )
-    return lake.written(versions, CUST_INFO, key=[*CUST_INFO.key, "version_no"])
+    job = BuildHistory(**_feed_settings(lake, CUSTOMERS), output=lake.output("history"))
+    job.run(spark)
+    return ParquetTable(spark, job.output).read()
 
 
 def net_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +111,7 @@ def key_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a customer number, followed to the number that the customer ends with."""
     lake = Lake(spark, folder)
     judged = changelog.judge_messages(lake.parsed(CUSTOMERS), [CUSTOMERS])
-    return graphs.key_lineage(judged, CUST_INFO, lake.scratch)
+    return lake.finished(graphs.key_lineage(judged, CUST_INFO, lake.scratch))
 
 
 def rotate_table_key(spark: SparkSession, folder: str) -> DataFrame:

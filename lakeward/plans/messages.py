@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward.functions import decoding
 from lakeward.functions.cipher import FieldCipher
 from lakeward.functions.decoding import member_text
-from lakeward.jobs.feeds import clean_feed, split_feed
+from lakeward.jobs.feeds import CleanFeed, SplitFeed
 from lakeward.operators import changelog, envelopes
 from lakeward.operators.changelog import BY_NAME, DECODE_ERROR, REJECTED
 from lakeward.operators.envelopes import AFTER_IMAGE, BEFORE_IMAGE, HEADER, INSERT_IMAGE, MESSAGE_ID
@@ -79,7 +79,7 @@ def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Write a clean feed of compact JSON, and describe what was written."""
     lake = Lake(spark, folder)
     output = lake.log("clean_feed")
-    clean_feed(lake.payloads(), output, "all")
+    CleanFeed(source=lake.change_feed(), output=output, run_name="all").run(spark)
     return envelopes.parse_envelopes(output.read(spark), 0, keep=HEADER).selectExpr(
         *MESSAGE_ID,
         f"{envelopes.member('OP')} AS op",
@@ -158,7 +158,8 @@ def dead_letter_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Split the feeds into changes and rejects, and return the error topic as it was written."""
     lake = Lake(spark, folder)
     rejected = lake.log("dead_letters", topic="ingest_errors")
-    split_feed(lake.payloads(*FEEDS), FEEDS, lake.log("accepted"), rejected, "all")
+    outputs = {"accepted": lake.log("accepted"), "rejected": rejected}
+    SplitFeed(source=lake.change_feed(*FEEDS), feeds=FEEDS, run_name="all", **outputs).run(spark)
     return rejected.read(spark)
 
 

@@ -12,6 +12,7 @@ from lakeward.operators import envelopes
 from lakeward.operators.repair import bulk, lookup
 from lakeward.plans.lake import CUST_CONTACTS, CUST_INFO, CUSTOMERS, FEEDS, Lake
 from lakeward.session import side_by_side
+from lakeward.sinks.tables import FOLD_SHARE
 from lakeward.sources.logs import StoredLog
 from lakeward.spec import TableSpec
 from lakeward.streaming.ingest import IngestJob
@@ -47,13 +48,15 @@ def scan_matching(spark: SparkSession, folder: str, image: str = _PASSPORT_HOLDE
 
 def count_matches(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored rows each repairable letter describes, or why that cannot be told."""
-    matches = _matches(Lake(spark, folder))
-    return matches.select(*_LETTER_ID, "target_table", "status", "match_count")
+    lake = Lake(spark, folder)
+    matches = _matches(lake).select(*_LETTER_ID, "target_table", "status", "match_count")
+    return lake.finished(matches)
 
 
 def lookup_shape_report(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of columns by which letters describe rows, and how well each finds just one."""
-    return bulk.lookup_shapes(_matches(Lake(spark, folder)))
+    lake = Lake(spark, folder)
+    return lake.finished(bulk.lookup_shapes(_matches(lake)))
 
 
 def _matches(lake: Lake) -> DataFrame:
@@ -64,10 +67,8 @@ def _matches(lake: Lake) -> DataFrame:
 def lookup_partial(spark: SparkSession, folder: str) -> DataFrame:
     """The whole stored customer that each letter with a unique match describes."""
     lake = Lake(spark, folder)
-    found = bulk.unique_matches(
-        lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch
-    )
-    return found.rows.select(*_LETTER_ID, "op", "matched_on", "stored.*")
+    found = bulk.unique_matches(lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch)
+    return lake.finished(found.rows.select(*_LETTER_ID, "op", "matched_on", "stored.*"))
 
 
 def repair_to_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def repair_to_changelog(spark: SparkSession, folder: str) -> DataFrame:
     completed = bulk.completed_changes(
         lake.letters(), lake.stored(CUST_INFO), CUST_INFO, lake.scratch
     )
-    return completed.select(*_LETTER_ID, "row_kind", "row.*")
+    return lake.finished(completed.select(*_LETTER_ID, "row_kind", "row.*"))
 
 
 def repair_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +103,7 @@ def repair_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_encrypted_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The contacts after all letters. Ciphertext is compared and stored as the letters give it."""
-    table = _repaired(Lake(spark, folder), CUST_CONTACTS).tables[0]
-    table.compact(force=True)
-    return table.read()
+    return _repaired(Lake(spark, folder), CUST_CONTACTS).tables[0].read()
 
 
 def repair_all_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +132,12 @@ def retry_escalations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _repaired(lake: Lake, *specs: TableSpec, retry: bool = False) -> RepairJob:
+    """Partitioned tables fold in every batch, so that a moved row leaves its old folder at once."""
+    shares = (0 if spec.partition_columns else FOLD_SHARE for spec in specs)
+    tables = (partial(lake.new_table, spec, fold_share=s) for spec, s in zip(specs, shares))
     job = RepairJob(
         source=lake.error_feed(),
-        tables=side_by_side(lake.spark, (partial(lake.new_table, spec) for spec in specs)),
+        tables=side_by_side(lake.spark, tables),
         other_tables=[spec.name for spec in _ALL_TABLES if spec not in specs],
         escalations=lake.log("escalations", topic="repair_errors"),
         outcomes=lake.log("outcomes"),
@@ -148,15 +150,24 @@ def _repaired(lake: Lake, *specs: TableSpec, retry: bool = False) -> RepairJob:
 
 def ingest_then_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The customers after their feed, and then after the repair of that feed's own rejects."""
-    ingest, repair = _ingest_and_repair(Lake(spark, folder))
-    ingest.catch_up(spark)
-    repair.catch_up(spark)
+    return _one_after_the_other(Lake(spark, folder), "change_feed")
+
+
+def repair_patch_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``ingest_then_repair``, for a week in which the source logs mostly patches."""
+    return _one_after_the_other(Lake(spark, folder), "patch_feed")
+
+
+def _one_after_the_other(lake: Lake, log: str) -> DataFrame:
+    ingest, repair = _ingest_and_repair(lake, log)
+    ingest.catch_up(lake.spark)
+    repair.catch_up(lake.spark)
     return repair.tables[0].read()
 
 
 def ingest_with_live_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The customers after both jobs ran at once; ``written_by`` names the last writer of a row."""
-    ingest, repair = _ingest_and_repair(Lake(spark, folder))
+    ingest, repair = _ingest_and_repair(Lake(spark, folder), "change_feed")
     catch_up_together(spark, [ingest, repair])
     writers = [("repair", "_stamp.revision > 0"), ("ingest", "_stamp IS NOT NULL")]
     written_by = first_of(writers, "'stored'")
@@ -164,8 +175,8 @@ def ingest_with_live_repair(spark: SparkSession, folder: str) -> DataFrame:
     return rows.selectExpr(*CUST_INFO.columns, f"{written_by} AS written_by")
 
 
-def _ingest_and_repair(lake: Lake) -> tuple[IngestJob, RepairJob]:
-    ingest = lake.ingest_job(CUSTOMERS)
+def _ingest_and_repair(lake: Lake, log: str) -> tuple[IngestJob, RepairJob]:
+    ingest = lake.ingest_job(CUSTOMERS, source=StoredLog(lake.input(log), [CUSTOMERS.topic]))
     repair = RepairJob(
         source=StoredLog(ingest.dead_letters.path),
         tables=[ingest.routes[0].table],

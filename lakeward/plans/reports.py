@@ -82,17 +82,15 @@ def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
 def before_image_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Old customer images that contradict the row which the lake held when they arrived."""
     lake = Lake(spark, folder)
-    return history.audit_before_images(
-        lake.stored(CUST_INFO), lake.changelog(CUSTOMERS), CUST_INFO, lake.scratch
-    )
+    stored, changes = lake.stored(CUST_INFO), lake.changelog(CUSTOMERS)
+    return lake.finished(history.audit_before_images(stored, changes, CUST_INFO, lake.scratch))
 
 
 def wiped_columns_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted customer updates that blanked values by leaving their columns out."""
     lake = Lake(spark, folder)
-    return history.audit_wiped_columns(
-        lake.stored(CUST_INFO), lake.changelog(CUSTOMERS), CUST_INFO, lake.scratch
-    )
+    stored, changes = lake.stored(CUST_INFO), lake.changelog(CUSTOMERS)
+    return lake.finished(history.audit_wiped_columns(stored, changes, CUST_INFO, lake.scratch))
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +109,15 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
 def replay_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions in groups that share no row, so that the groups can be replayed in parallel."""
     lake = Lake(spark, folder)
-    return graphs.replay_groups(changelog.validate_feeds(lake.parsed(*FEEDS), FEEDS), lake.scratch)
+    verdicts = changelog.validate_feeds(lake.parsed(*FEEDS), FEEDS)
+    return lake.finished(graphs.replay_groups(verdicts, lake.scratch))
 
 
 def sample_dead_letters(spark: SparkSession, folder: str, size: int = 20) -> DataFrame:
     """A fair and repeatable sample of the rejects of each topic and reason."""
     lake = Lake(spark, folder)
-    return sample_rejects(changelog.validate_feeds(lake.parsed(*FEEDS), FEEDS), size, lake.scratch)
+    verdicts = changelog.validate_feeds(lake.parsed(*FEEDS), FEEDS)
+    return lake.finished(sample_rejects(verdicts, size, lake.scratch))
 
 
 def cluster_malformed_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +152,7 @@ def suggest_repair_match(
 ) -> DataFrame:
     """The customer that each letter without a match probably means, learnt from past decisions."""
     lake = Lake(spark, folder)
-    return suggest_matches(
+    suggestions = suggest_matches(
         lake.letters(),
         lake.stored(CUST_INFO),
         CUST_INFO,
@@ -160,6 +160,7 @@ def suggest_repair_match(
         held_out_from,
         lake.scratch,
     )
+    return lake.finished(suggestions)
 
 
 def forecast_feed_volume(

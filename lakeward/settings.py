@@ -18,7 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from lakeward.sinks.tables import CatalogTable, ParquetTable
+from lakeward.sinks.catalog import CatalogTable
+from lakeward.sinks.tables import FOLD_SHARE, ParquetTable
 from lakeward.spec import TableSpec
 
 
@@ -30,12 +31,14 @@ class SettingsError(ValueError):
 class _ParquetTableSettings:
     path: str
     write_tasks: int | None = None
+    fold_share: float = FOLD_SHARE
 
 
 @dataclass(frozen=True)
 class _CatalogTableSettings:
     name: str
     spec: TableSpec | None = None
+    write_tasks: int | None = None
 
 
 _TABLE_SETTINGS = {ParquetTable: _ParquetTableSettings, CatalogTable: _CatalogTableSettings}

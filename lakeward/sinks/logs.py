@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.folders import Folder
-from lakeward.functions.sql import literal
+from lakeward.functions.sql import literal, struct_of
+from lakeward.operators.envelopes import ARRIVAL_ORDER, POSITION_HEADER
 from lakeward.operators.frames import derive
 
 
@@ -46,27 +47,25 @@ class FolderLog:
 class KafkaLog:
     """One fixed partition of a Kafka topic. Messages have no key; a retry may repeat them.
 
-    Consumers take a partition's order for the order of the changes, and only a single producer can
-    keep it. Without ``ordered``, all tasks publish at once.
+    All tasks publish at once, so the records of one batch may overtake each other. A header gives
+    each one's position in its source, by which the jobs that read it order it.
     """
 
     servers: str
     topic: str
     partition: int = 0
-    ordered: bool = True
     connector_options: Mapping[str, str] = field(default_factory=dict)
 
     def open(self, spark: SparkSession) -> None:
         """Nothing to do: the topic belongs to the broker."""
 
     def records(self, messages: DataFrame) -> DataFrame:
-        if self.ordered:
-            arrival = ("appended_at", "partition_id", "msg_offset")
-            messages = messages.repartition(1).sortWithinPartitions(*arrival)
+        header = {"key": literal(POSITION_HEADER), "value": f"binary(to_json({ARRIVAL_ORDER}))"}
         return messages.selectExpr(
             f"{literal(self.topic)} AS topic",
             f"{self.partition:d} AS partition",
             "payload AS value",
+            f"array({struct_of(header)}) AS headers",
         )
 
     def append(self, rows: DataFrame, batch: str) -> None:

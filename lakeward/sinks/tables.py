@@ -1,68 +1,65 @@
-"""Keyed tables that take upserts and deletes: plain Parquet folders, or a catalog's tables."""
+"""A keyed table in plain Parquet, for clusters without a table format that supports ``MERGE``."""
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.folders import Folder
-from lakeward.functions.sql import field, identifier, literal, struct_of
-from lakeward.operators.frames import cores, derive, is_small, top_per_key
-from lakeward.operators.merge import latest_changes
+from lakeward.folders import Folder, Scratch
+from lakeward.functions.sql import any_of, field, identifier, literal
+from lakeward.operators.frames import MIN_SPLIT_BYTES, cores, derive, is_small, top_per_key
+from lakeward.operators.merge import Edits, edits_as_changes, latest_changes, still_valid
+from lakeward.sinks.catalog import CatalogTable
 from lakeward.spec import TableSpec
 
-# Changes are folded together once there are this many commits of them, and into the base once
-# they reach this share of its size. Every row is thus rewritten a bounded number of times.
-MAX_PENDING_COMMITS = 16
-MAX_PENDING_SHARE = 0.25
+# Pending changes are folded once they reach this share of the base, or fill this many folders.
+FOLD_SHARE, MAX_PENDING = 0.25, 200
 
-_STAMP = T.StructType(
-    [
-        T.StructField("era", T.LongType()),
-        T.StructField("position", T.ArrayType(T.LongType())),
-        T.StructField("revision", T.LongType()),
-        T.StructField("writer", T.StringType()),
-    ]
-)
-_DEFINITION, _NOTE = "_table.json", "_commit.json"
-
-
-class _Commits(NamedTuple):
-    """A subfolder that holds the effect of the commits ``first`` to ``last``."""
-
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.first:08d}-{self.last:08d}"
+_STAMP = "struct<is_change: boolean, position: array<bigint>, revision: bigint>"
+_DEFINITION = "_table.json"
+_TURNS: dict[str, threading.RLock] = {}
 
 
 class ParquetTable:
-    """A keyed table in a folder, for clusters without a table format that supports ``MERGE``.
+    """A base, changes appended beside it, and a fold that makes the two a new base.
 
-    A commit appends a numbered subfolder of changed rows and delete markers, and shows it by one
-    atomic rename. It costs as much as its changes, however large the table is. Reading keeps the
-    row with the greatest ``_stamp`` of each key, and compaction writes that result down.
+    Of a key's records the one with the greatest ``_stamp`` counts: dumps rank below changes, and
+    then the position decides. So batches may be cut anywhere, come in any order and be repeated,
+    provided that all jobs use the same kind of position.
 
-    Among consecutive commits of one writer the greatest position wins, so batches may be cut
-    anywhere, come in any order and be repeated. When another writer takes over, a new era begins
-    whose changes beat everything before.
+    ``spark.read.parquet`` on the folder gives the rows as of the last fold. A fold moves what it
+    supersedes to ``_retired``, where a retention job may delete it; as with any overwritten
+    Parquet, a read under way must then start again. Jobs of one application take turns.
+
+    Attributes:
+        write_tasks: How many tasks write, each with its own keys.
+        fold_share: The share of the base's size at which pending changes are folded. With 0 every
+            batch is, and the folder is always current as plain Parquet.
     """
 
-    def __init__(self, spark: SparkSession, path: str, write_tasks: int | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.write_tasks = write_tasks
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        write_tasks: int | None = None,
+        fold_share: float = FOLD_SHARE,
+    ):
+        self.spark, self.folder = spark, Folder(spark, path)
+        self.write_tasks, self.fold_share = write_tasks, fold_share
+        self.name = self.folder.path
+        self.turn = _TURNS.setdefault(self.name, threading.RLock())
         if not self.exists(spark, path):
             raise ValueError(f"there is no table at {path}")
-        self.spec = TableSpec.from_json(json.loads((self.folder / _DEFINITION).read_text()))
+        definition = json.loads((self.folder / _DEFINITION).read_text())
+        self._initial = definition.pop("initial")
+        self.spec = TableSpec.from_json(definition)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -70,115 +67,105 @@ class ParquetTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, spec: TableSpec, initial: str | None = None
+        cls, spark: SparkSession, path: str, spec: TableSpec, initial: str | None = None, **options
     ) -> ParquetTable:
         """A new table, empty or starting as the Parquet data at ``initial``.
 
-        That data is never changed. An unpartitioned table reads it in place until it compacts.
+        That data is never changed. An unpartitioned table reads it in place until it folds.
         """
-        folder = Folder(spark, path)
-        with folder.staging() as staged:
-            staged.write_text(json.dumps(spec.to_json()))
-            if folder.names() or not staged.move_to(folder / _DEFINITION):
-                raise ValueError(f"cannot create a table at {path}: the folder is not empty")
-        table = cls(spark, path)
-        if initial and spec.partition_columns:
-            table.overwrite(spark.read.parquet(initial))
-        elif initial:
-            table._commit(None, {"files": initial})
+        folder, copied = Folder(spark, path), bool(initial and spec.partition_columns)
+        if folder.names() or not _define(folder, spec, None if copied else initial):
+            raise ValueError(f"cannot create a table at {path}: the folder is not empty")
+        table = cls(spark, path, **options)
+        if copied:
+            table.overwrite(spark.read.schema(spec.row_type).parquet(initial))
         return table
 
-    def version(self) -> int:
-        """The number of the latest commit; -1 before the first."""
-        return max((commits.last for commits in self._listed()), default=-1)
-
-    def read(self, version: int | None = None, stamps: bool = False) -> DataFrame:
-        """The rows as of a commit, by default the latest; with ``stamps`` also their ``_stamp``."""
-        rows = self._records(version).where("_deleted IS NOT TRUE")
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, path: str, spec: TableSpec) -> ParquetTable:
+        return cls(spark, path) if cls.exists(spark, path) else cls.create(spark, path, spec)
+
+    def add_column(self, name: str, data_type: T.DataType) -> None:
+        """Add a last column that is null in every row, unless it is there. No row is rewritten."""
+        if name not in self.spec.columns:
+            schema = T.StructType([*self.spec.schema, T.StructField(name, data_type)])
+            self.spec = replace(self.spec, schema=schema)
+            _define(self.folder, self.spec, self._initial, anew=True)
+        elif self.spec.schema[name].dataType != data_type:
+            raise ValueError(f"table {self.spec.name} has a column {name} of another type")
+
+    def parts(self) -> list[str]:
+        """The folders that make up the table now. While they are the same, so are the rows."""
+        return [*self._bases()[-1:], *self._pending()]
+
+    def read(self, stamps: bool = False) -> DataFrame:
+        """The current rows; with ``stamps`` also their ``_stamp``, which is null if untouched."""
+        rows = self._records(self._pending()).where("NOT _deleted")
         return rows.drop("_deleted") if stamps else rows.drop("_deleted", "_stamp")
 
-    def merge(self, changes: DataFrame, writer: str) -> None:
-        """Commit the last of each key's changes, without reading the table."""
-        note = self._latest_note()
-        era = note.get("era", 0) + (note.get("writer") != writer)
-        values = [f"{era}L", "_position", "0L", literal(writer)]
-        stamp = struct_of(dict(zip(_STAMP.names, values)))
-        records = derive(self._as_records(changes), _stamp=stamp)
-        self._commit(records, {"era": era, "writer": writer})
+    def merge(self, changes: DataFrame, from_dump: bool = False) -> None:
+        """Append the last of each key's changes, without reading the table."""
+        stamp = f"CAST(struct({not from_dump}, position, 0) AS {_STAMP})"
+        latest = latest_changes(changes.select("row_kind", "row", "position"), self.spec)
+        self._append(self._as_records(derive(latest, _stamp=stamp)))
 
-    def amend(self, changes: DataFrame, version: int) -> None:
-        """Commit corrections that were worked out from the table as of ``version``.
+    def amend(self, edits: Edits) -> None:
+        """Append repairs, each just above the record that it replaces, so newer changes win.
 
-        Each ranks just above the row that it corrects, so a change that another job has merged
-        in the meantime still wins, and the two jobs need no lock.
+        If the table has changed since they were worked out, those that it contradicts are void.
         """
-        key, records = list(self.spec.key), self._as_records(changes)
-        seen = self._records(version).select(*map(identifier, key), "_stamp")
-        records = records.join(seen.join(records, key, "left_semi"), key, "left")
-        values = ["_stamp.era", "_stamp.position", "nvl(_stamp.revision, 0) + 1", "_stamp.writer"]
-        stamp = struct_of(dict(zip(_STAMP.names, values)))
-        self._commit(derive(records, _stamp=stamp), self._latest_note())
+        key = list(self.spec.key)
+        with self.turn, Scratch(self.spark) as scratch:
+            rows = edits.rows
+            if edits.seen != self.parts():
+                rows = still_valid(rows, self.read(stamps=True), self.spec, scratch)
+            records = self._as_records(edits_as_changes(rows, self.spec))
+            if edits.moves:
+                there = self._records(self._pending()).join(records, key, "left_semi")
+                there = there.selectExpr(*map(identifier, key), "_stamp AS _replaced")
+                records = top_per_key(records, list(map(identifier, key)), "NOT _deleted")
+                records = records.join(there, key, "left")
+                records = derive(records, _stamp="greatest(_stamp, _replaced)")
+            revised = "struct(true, IF(_stamp.is_change, _stamp.position, NULL), {})"
+            revised = revised.format("nvl(_stamp.revision, 0) + 1")
+            self._append(derive(records, _stamp=f"CAST({revised} AS {_STAMP})"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows in one commit."""
-        records = derive(rows, _stamp=f"CAST(NULL AS {_STAMP.simpleString()})", _deleted="false")
-        self._commit(records, self._latest_note(), _Commits(0, self.version() + 1))
+        """Replace all rows at once."""
+        with self.turn:
+            records = derive(rows, _stamp=f"CAST(NULL AS {_STAMP})", _deleted="false")
+            self._replace_base(records, self._pending())
 
     def compact(self, force: bool = False) -> None:
-        """Fold pending commits if that is due. Superseded folders stay for readers under way."""
-        current = self._current()
-        if len(current) < 2:
-            return
-        sizes = [Folder(self.spark, self._files(commits)).size() for commits in current]
-        if not force and sum(sizes[1:]) < MAX_PENDING_SHARE * sizes[0]:
-            if len(current) <= MAX_PENDING_COMMITS:
-                return
-            # Folders larger than all later ones together stay, so that sizes grow in tiers.
-            small = (i for i in range(1, len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :]))
-            current = current[next(small, -2) :]
-        folded = _Commits(current[0].first, current[-1].last)
-        self._commit(self._newest(self._scan(current)), self._note(current[-1]), folded)
-
-    def superseded_folders(self) -> list[str]:
-        """What a retention job may delete once no reader or stopped job needs older versions."""
-        unused = set(self._listed()) - set(self._current())
-        return [(self.folder / commits.name).path for commits in sorted(unused)]
-
-    def _listed(self) -> list[_Commits]:
-        return [_Commits(*map(int, name.split("-"))) for name in self.folder.names()]
-
-    def _current(self, version: int | None = None) -> list[_Commits]:
-        """The fewest folders that cover all commits up to ``version``, oldest first."""
-        widest = {commits.last: commits for commits in sorted(self._listed(), reverse=True)}
-        last = max(widest, default=-1) if version is None else version
-        chosen = []
-        while last >= 0:
-            chosen.insert(0, widest[last])
-            last = widest[last].first - 1
-        return chosen
-
-    def _note(self, commits: _Commits) -> dict[str, Any]:
-        return json.loads((self.folder / f"{commits.name}/{_NOTE}").read_text())
-
-    def _latest_note(self) -> dict[str, Any]:
-        current = self._current()
-        note = self._note(current[-1]) if current else {}
-        return {name: value for name, value in note.items() if name != "files"}
-
-    def _files(self, commits: _Commits) -> str:
-        own = f"{self.folder.path}/{commits.name}"
-        return self._note(commits).get("files", own) if commits.last == 0 else own
-
-    def _records(self, version: int | None) -> DataFrame:
+        """Fold the pending changes into the base, if that is due."""
+        with self.turn:
+            pending = self._pending()
+            if pending and (force or len(pending) >= MAX_PENDING or self._has_outgrown_base()):
+                self._replace_base(self._records(pending), pending)
+
+    def _has_outgrown_base(self) -> bool:
+        bases = [self.folder / name for name in self._bases()]
+        base = bases[-1] if bases else self._initial and Folder(self.spark, self._initial)
+        base_bytes = max(base.size() if base else 0, MIN_SPLIT_BYTES)
+        return (self.folder / "_pending").size() >= self.fold_share * base_bytes
+
+    def _bases(self) -> list[str]:
+        return self.folder.names()
+
+    def _pending(self) -> list[str]:
+        return [f"_pending/{name}" for name in (self.folder / "_pending").names()]
+
+    def _records(self, pending: Sequence[str]) -> DataFrame:
         """One row or delete marker per key. Few pending changes do not shuffle the base."""
-        current = self._current(version)
-        base = self._scan(current[:1])
-        if len(current) < 2:
+        base, key = self._base(), list(self.spec.key)
+        if not pending:
             return base
-        pending, key = self._scan(current[1:]), list(self.spec.key)
-        rivals = base.select(*map(identifier, key), "_stamp").join(pending, key, "left_semi")
-        survivors = self._unbeaten(base, pending, ">=")
-        return survivors.unionByName(self._unbeaten(self._newest(pending), rivals, ">"))
+        changes = self._scan(self.folder / "_pending", *(self.folder / name for name in pending))
+        rivals = base.where("_stamp IS NOT NULL").join(changes, key, "left_semi")
+        newest = changes
+        if len(pending) > 1:
+            newest = top_per_key(changes, list(map(identifier, key)), "_stamp")
+        return self._unbeaten(base, changes, ">=").unionByName(self._unbeaten(newest, rivals, ">"))
 
     def _unbeaten(self, records: DataFrame, rivals: DataFrame, comparison: str) -> DataFrame:
         same_key = (f"own.{name} = rival.{name}" for name in map(identifier, self.spec.key))
@@ -186,121 +173,97 @@ class ParquetTable:
         beaten = F.expr(" AND ".join([*same_key, beats]))
         return records.alias("own").join(rivals.alias("rival"), beaten, "left_anti")
 
-    def _newest(self, records: DataFrame) -> DataFrame:
-        return top_per_key(records, [identifier(name) for name in self.spec.key], "_stamp")
-
-    def _scan(self, folders: Sequence[_Commits]) -> DataFrame:
-        schema = self.spec.row_type.add("_stamp", _STAMP).add("_deleted", T.BooleanType())
-        if not folders:
-            return self.spark.createDataFrame([], schema).where("false")
-        if partitions := self.spec.partition_columns:
-            schema = schema.add("_partition", T.StructType([schema[name] for name in partitions]))
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        records = reader.parquet(*map(self._files, folders))
-        return derive(records, **{c: field("_partition", c) for c in partitions}).drop("_partition")
+    def _base(self) -> DataFrame:
+        if bases := self._bases():
+            base = self.folder / bases[-1]
+            rows, markers = self._scan(base), base / "_deleted/keys"
+            if not markers.exists():
+                return rows
+            return rows.unionByName(derive(self._scan(markers), _deleted="true"))
+        rows = self.spark.read.schema(self.spec.row_type).parquet(*filter(None, [self._initial]))
+        rows = rows if self._initial else rows.where("false")
+        return derive(rows, _stamp=f"CAST(NULL AS {_STAMP})", _deleted="false")
+
+    def _scan(self, root: Folder, *below: Folder) -> DataFrame:
+        texts = self._text_partitions()
+        extra = f"_stamp {_STAMP}, _deleted boolean, _unnamed map<string, string>"
+        schema = T.StructType([*self.spec.row_type, *T.StructType.fromDDL(extra)])
+        reader = self.spark.read.schema(schema).option("basePath", root.path)
+        records = reader.parquet(*(folder.path for folder in below or [root]))
+        if texts:
+            # Each side of the union skips the other's folders, so filters still prune.
+            nameless = any_of(f"{identifier(name)} IS NULL" for name in texts)
+            exact = {name: f"nvl({identifier(name)}, {field('_unnamed', name)})" for name in texts}
+            restored = derive(records.where(nameless), **exact)
+            records = records.where(f"NOT {nameless}").unionByName(restored)
+        columns = map(identifier, self.spec.columns)
+        return records.selectExpr(*columns, "_stamp", "_deleted IS TRUE AS _deleted")
+
+    def _text_partitions(self) -> list[str]:
+        types = {name: self.spec.schema[name].dataType for name in self.spec.partition_columns}
+        return [name for name, data_type in types.items() if data_type == T.StringType()]
 
     def _as_records(self, changes: DataFrame) -> DataFrame:
-        """A delete marker keeps only the key, so that deleted values leave with compaction."""
+        """A delete marker keeps only the key, so that deleted values leave with the next fold."""
         values = {
             name: field("row" if name in self.spec.key else "IF(row_kind = '-D', NULL, row)", name)
             for name in self.spec.columns
         }
-        return latest_changes(changes.select("row_kind", "row", "position"), self.spec).selectExpr(
-            *(f"{value} AS {identifier(name)}" for name, value in values.items()),
-            "row_kind = '-D' AS _deleted",
-            "position AS _position",
-        )
-
-    def _commit(
-        self, records: DataFrame | None, note: dict[str, Any], covering: _Commits | None = None
-    ) -> None:
-        """Publish under the next free number, or as a folder ``covering`` some commits."""
+        named = (f"{value} AS {identifier(name)}" for name, value in values.items())
+        return changes.selectExpr(*named, "_stamp", "row_kind = '-D' AS _deleted")
+
+    def _append(self, records: DataFrame) -> None:
+        with self.folder.staging() as staged:
+            self._write(records, staged)
+            with self.turn:
+                staged.move_to(self.folder / f"_pending/lakeward_batch=b{uuid.uuid4().hex}")
+
+    def _replace_base(self, records: DataFrame, pending: Sequence[str]) -> None:
+        """A stop between the moves is harmless: the last base counts, and changes may repeat."""
+        bases = self._bases()
+        number = int(bases[-1].partition("=")[2]) + 1 if bases else 0
         with self.folder.staging() as staged:
-            if records is not None:
-                self._write(records, staged.path)
-            (staged / _NOTE).write_text(json.dumps(note))
-            while True:
-                following = self.version() + 1
-                commits = covering or _Commits(following, following)
-                if staged.move_to(self.folder / commits.name) or covering:
-                    return
-
-    def _write(self, records: DataFrame, path: str) -> None:
+            self._write(records, staged, "_deleted")
+            rows, markers = staged / "_deleted=false", staged / "_deleted=true"
+            rows.create()
+            if markers.exists():
+                markers.move_to(rows / "_deleted/keys")
+            if not rows.move_to(self.folder / f"fold={number:08d}"):
+                raise RuntimeError(f"another application has just folded {self.folder.path}")
+        for name in (*pending, *bases):
+            (self.folder / name).move_to(self.folder / f"_retired/{name}")
+
+    def _write(self, records: DataFrame, folder: Folder, *split_by: str) -> None:
         records = records.select(*map(identifier, self.spec.columns), "_stamp", "_deleted")
         partitions = self.spec.partition_columns
-        if partitions:
-            values = struct_of({name: identifier(name) for name in partitions})
-            labels = {name: _folder_label(name) for name in partitions}
-            records = derive(records, _partition=values, **labels)
         if self.write_tasks:
             records = records.repartition(self.write_tasks, *map(identifier, self.spec.key))
         elif partitions and is_small(records):
             records = records.repartition(cores(records), *map(identifier, partitions))
         elif partitions:
             records = records.hint("rebalance", *partitions)
-        records.write.partitionBy(*partitions).parquet(path)
-
-
-def _folder_label(column: str) -> str:
-    """A partition value as a folder can be named. The files keep the exact value.
-
-    Folders cannot tell empty text from null or from Spark's name for null, nor be very long.
-    """
-    text = f"nullif(string({identifier(column)}), '__HIVE_DEFAULT_PARTITION__')"
-    return f"IF(octet_length({text}) > 64, sha1({text}), {text})"
-
-
-class CatalogTable:
-    """A table of a catalog whose format supports ``MERGE INTO``, such as Iceberg or Delta.
-
-    The table has no columns for positions, so order holds within a batch and a later batch
-    always wins.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec | None = None):
-        self.spark = spark
-        self.name = name
-        self.spec = spec or TableSpec(
-            name,
-            spark.table(name).schema,
-            [column.name for column in spark.catalog.listColumns(name) if column.isPartition],
-        )
-
-    def version(self) -> None:
-        return None
-
-    def read(self, version: None = None) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def merge(self, changes: DataFrame, writer: str = "") -> None:
-        session, view = changes.sparkSession, f"lakeward_changes_{uuid.uuid4().hex}"
-        latest_changes(changes, self.spec).select("row_kind", "row").createTempView(view)
-        try:
-            session.sql(self.merge_statement(view))
-        finally:
-            session.catalog.dropTempView(view)
-
-    def amend(self, changes: DataFrame, version: None = None) -> None:
-        self.merge(changes)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        rows.select(*map(identifier, self.spec.columns)).write.insertInto(self.name, overwrite=True)
-
-    def compact(self, force: bool = False) -> None:
-        """Nothing to do: the table format has its own maintenance."""
-
-    def merge_statement(self, view: str) -> str:
-        new = {identifier(name): field("source.row", name) for name in self.spec.columns}
-        same_key = (f"target.{name} = {new[name]}" for name in map(identifier, self.spec.key))
-        assignments = (f"target.{name} = {value}" for name, value in new.items())
-        return (
-            f"MERGE INTO {self.name} AS target USING {view} AS source ON {' AND '.join(same_key)}"
-            " WHEN MATCHED AND source.row_kind = '-D' THEN DELETE"
-            f" WHEN MATCHED THEN UPDATE SET {', '.join(assignments)}"
-            " WHEN NOT MATCHED AND source.row_kind != '-D'"
-            f" THEN INSERT ({', '.join(new)}) VALUES ({', '.join(new.values())})"
-        )
+        records = _with_folder_names(records, self._text_partitions())
+        records.write.partitionBy(*split_by, *partitions).parquet(folder.path)
+
+
+def _with_folder_names(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put the rare texts that cannot name a folder into ``_unnamed``, in the folder of null."""
+    if not columns:
+        return records
+    unfit = "({0} IN ('', '__HIVE_DEFAULT_PARTITION__') OR octet_length({0}) > 64)".format
+    values = {name: identifier(name) for name in columns}
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return derive(
+        records,
+        _unnamed=f"IF({any_of(map(unfit, values.values()))}, map({pairs}), NULL)",
+        **{name: f"IF({unfit(value)}, NULL, {value})" for name, value in values.items()},
+    )
+
+
+def _define(folder: Folder, spec: TableSpec, initial: str | None, anew: bool = False) -> bool:
+    with folder.staging() as staged:
+        staged.write_text(json.dumps({**spec.to_json(), "initial": initial}))
+        return staged.move_to(folder / _DEFINITION, overwrite=anew)
 
 
 KeyedTable = ParquetTable | CatalogTable

@@ -1,7 +1,8 @@
 """Database exports: lines of comma-separated values, plus a list of their field names.
 
 Both kinds of source give lines as ``dump_id``, ``file_no``, ``line_no`` and ``line_text``. The
-three numbers, ascending, are the order in which lines take effect.
+three numbers, ascending, are the order in which lines take effect. A text file's lines get their
+final numbers from ``numbered``, once they have been saved with whatever was made of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lakeward.folders import Folder, Scratch
 from lakeward.functions.sql import any_of, literal
 from lakeward.operators.frames import derive, union_all
+from lakeward.operators.skew import broadcast_if_few
 
 
 @dataclass(frozen=True)
@@ -57,17 +59,34 @@ class TextDumps:
             raise ValueError(f"there is no field file at {', '.join(missing)}")
         return {dump_id: file.read_text() for dump_id, file in files.items()}
 
-    def read(self, spark: SparkSession, scratch: Scratch) -> DataFrame:
-        return number_lines(self._located_lines(spark.read), scratch)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return counted_per_task(self._located_lines(spark.read))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The lines of files as they land. Each batch is to be passed to ``number_lines``."""
+        """The lines of files as they land. Each batch is to be passed to ``counted_per_task``."""
         # Copied files keep their old dates, and Spark would ignore those older than a week.
         reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._located_lines(reader)
 
+    def numbered(self, saved: DataFrame, scratch: Scratch) -> DataFrame:
+        """Number the lines of each file from 1, although a large file is read in many splits.
+
+        Running totals of the splits' line counts tell every split where its numbers start, so the
+        lines themselves are neither sorted nor gathered. They must have been saved, because a
+        second scan could cut the files elsewhere if executors had come or gone.
+        """
+        split = ["dump_id", "file_no", "path", "block_start"]
+        file = "PARTITION BY dump_id, file_no ORDER BY path, block_start"
+        shifts = (
+            saved.groupBy(*split)
+            .agg(F.expr("count(1) AS line_count"), F.expr("max(line_no) AS last_in_task"))
+            .selectExpr(*split, f"sum(line_count) OVER ({file}) - last_in_task AS shift")
+        )
+        shifted = saved.join(broadcast_if_few(scratch.save(shifts)), split)
+        return derive(shifted, line_no="line_no + shift").drop("path", "block_start", "shift")
+
     def _located_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         def lines(dump: Dump) -> DataFrame:
             path = "try_url_decode(_metadata.file_path)"
@@ -93,31 +112,17 @@ class StoredDumps:
     def field_lists(self, spark: SparkSession) -> dict[int, str]:
         return dict(self.fields)
 
-    def read(self, spark: SparkSession, scratch: Scratch | None = None) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         picked = any_of(f"dump_id = {dump_id:d}" for dump_id in self.fields)
         return spark.read.parquet(self.path).where(picked)
 
+    def numbered(self, saved: DataFrame, scratch: Scratch) -> DataFrame:
+        return saved
 
-DumpSource = TextDumps | StoredDumps
 
+DumpSource = TextDumps | StoredDumps
 
-def number_lines(located: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the lines of each file from 1, although a large file is read in many splits.
 
-    Running totals of the splits' line counts tell every split where its numbers start, so the
-    lines themselves are neither sorted nor gathered. They are saved first, because a second scan
-    could cut the files elsewhere if executors had come or gone.
-    """
-    split = ["dump_id", "file_no", "path", "block_start"]
-    lines = derive(located, in_task=f"monotonically_increasing_id() % {1 << 33}L")
-    lines = scratch.save(lines).rows
-    earlier = """sum(line_count) OVER (PARTITION BY dump_id, file_no ORDER BY path, block_start)
-        - line_count"""
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.expr("count(1) AS line_count"), F.expr("min(in_task) AS first_in_task"))
-        .selectExpr(*split, f"{earlier} - first_in_task + 1 AS shift")
-    )
-    return lines.join(scratch.save(shifts).rows, split).selectExpr(
-        "dump_id", "file_no", "in_task + shift AS line_no", "line_text"
-    )
+def counted_per_task(located: DataFrame) -> DataFrame:
+    """Give the lines a provisional ``line_no``, which counts up within each split."""
+    return derive(located, line_no=f"monotonically_increasing_id() % {1 << 33}L")

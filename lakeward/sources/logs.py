@@ -5,21 +5,24 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.folders import Folder
-from lakeward.functions.sql import from_micros, literal, literals
-from lakeward.operators.envelopes import MESSAGE_ID
-from lakeward.operators.frames import spread
+from lakeward.functions.sql import any_of, from_micros, literal, literals
+from lakeward.operators.envelopes import MESSAGE_ID, POSITION_HEADER
+from lakeward.operators.frames import derive, spread
 from lakeward.operators.offsets import PARTITION, Start, start_offsets
+from lakeward.operators.skew import broadcast_rows
 
 MESSAGE_SCHEMA = (
     "topic string, partition_id bigint, msg_offset bigint,"
     " appended_at timestamp_ntz, msg_key string, payload string"
 )
+# Up to this many start offsets become a filter of the scan; more are joined.
+MAX_PUSHED_OFFSETS = 1000
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class StoredLog:
         partition: The one partition to read; all of them, new ones included, if null.
         start: Where to begin in each partition.
         files_per_batch: The most files in one batch. By default a backlog is a single batch.
+            A job that depends on order makes as many batches, but cuts them by arrival time.
     """
 
     path: str
@@ -47,20 +51,27 @@ class StoredLog:
             return self._from_fixed_start(messages)
         return _from_offsets(messages, start_offsets(messages, [self.start]))
 
-    def stream(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: Folder, *more: str) -> DataFrame:
         """The messages as a stream. The start is resolved once and kept in ``checkpoint``."""
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self._layout(spark))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = self._assigned(reader.parquet(_streamable(Folder(spark, self.path))))
+        messages = self._assigned(reader.parquet(_streamable(Folder(spark, self.path))), *more)
         if self.start.mode in ("earliest", "offsets"):
             return self._from_fixed_start(messages)
 
         def resolve(folder: Folder) -> None:
-            start_offsets(self._present(spark), [self.start]).write.parquet(folder.path)
+            folder.save(start_offsets(self._present(spark), [self.start]))
+
+        return _from_offsets(messages, checkpoint.publish_once("start", resolve).saved().rows)
+
+    def uncut_stream(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
+        """All new files at once, with each message's ``file``, for a job that cuts them itself."""
+        whole = replace(self, files_per_batch=None)
+        return whole.stream(spark, checkpoint, "_metadata.file_path AS file")
 
-        pinned = checkpoint.publish_once("start", resolve)
-        return _from_offsets(messages, spark.read.parquet(pinned.path))
+    def batches_for(self, files: int) -> int:
+        return -(-files // self.files_per_batch) if self.files_per_batch else 1
 
     def parallel_stream(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
         """As ``stream``, spread over the cores if the log is too small to occupy them."""
@@ -74,8 +85,8 @@ class StoredLog:
         """Subfolders such as ``topic=orders`` are partitions; any others just hold more files."""
         return {"recursiveFileLookup": not Folder(spark, self.path).has("*=*")}
 
-    def _assigned(self, messages: DataFrame) -> DataFrame:
-        messages = messages.select(*MESSAGE_ID, "appended_at", "msg_key", "payload")
+    def _assigned(self, messages: DataFrame, *more: str) -> DataFrame:
+        messages = messages.selectExpr(*MESSAGE_ID, "appended_at", "msg_key", "payload", *more)
         if self.topics:
             messages = messages.where(f"topic IN ({literals(self.topics)})")
         if self.partition is not None:
@@ -94,12 +105,16 @@ class KafkaTopics:
 
     The start modes ``offsets`` and ``committedoffsets`` need one assigned partition, because the
     connector wants an offset for every partition that it reads.
+
+    With ``source_positions``, a record that a ``KafkaLog`` has published takes the position of
+    the message that it came from. Turn that off to record progress in this topic's own offsets.
     """
 
     servers: str
     topics: Sequence[str]
     partition: int | None = None
     start: Start = Start()
+    source_positions: bool = True
     connector_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -109,7 +124,7 @@ class KafkaTopics:
             raise ValueError(f"start mode {self.start.mode} needs a partition")
 
     def options(self, spark: SparkSession) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers}
+        options = {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true"}
         if self.partition is None:
             options["subscribe"] = ",".join(self.topics)
         else:
@@ -118,10 +133,17 @@ class KafkaTopics:
         return {**options, **self._start_options(spark), **self.connector_options}
 
     def stream(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.options(spark)).load())
+        records = spark.readStream.format("kafka").options(**self.options(spark)).load()
+        return from_kafka(records if self.source_positions else records.drop("headers"))
 
     parallel_stream = stream
 
+    def uncut_stream(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
+        return derive(self.stream(spark, checkpoint), file="string(NULL)")
+
+    def batches_for(self, files: int) -> int:
+        return 1
+
     def _start_options(self, spark: SparkSession) -> dict[str, str]:
         start = self.start
         if start.mode == "timestamp":
@@ -151,11 +173,15 @@ MessageSource = StoredLog | KafkaTopics
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The connector's records under the columns of ``MESSAGE_SCHEMA``."""
-    return records.selectExpr(
+    position = "array(unix_micros(timestamp), partition, offset)"
+    if "headers" in records.columns:
+        header = f"get(headers.value, int(array_position(headers.key, '{POSITION_HEADER}')) - 1)"
+        position = f"nvl(from_json(string({header}), 'array<bigint>'), {position})"
+    return derive(records, position=position).selectExpr(
         "topic",
-        "bigint(partition) AS partition_id",
-        "offset AS msg_offset",
-        f"{from_micros('unix_micros(timestamp)')} AS appended_at",
+        "position[1] AS partition_id",
+        "position[2] AS msg_offset",
+        f"{from_micros('position[0]')} AS appended_at",
         "string(key) AS msg_key",
         "string(value) AS payload",
     )
@@ -163,7 +189,14 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def _from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Partitions without a start offset appeared later and are read whole."""
-    started = messages.join(offsets.select(*PARTITION, "start_offset"), PARTITION, "left")
+    offsets = offsets.select(*PARTITION, "start_offset")
+    starts = offsets.take(MAX_PUSHED_OFFSETS + 1)
+    if len(starts) <= MAX_PUSHED_OFFSETS:
+        passed = "topic = {} AND partition_id = {:d} AND msg_offset < {:d}".format
+        return messages.where(f"NOT {any_of(passed(literal(t), p, o) for t, p, o in starts)}")
+    if offsets.count() <= broadcast_rows(offsets):
+        offsets = offsets.hint("broadcast")
+    started = messages.join(offsets, PARTITION, "left")
     return started.where("nvl(msg_offset >= start_offset, true)").select(*messages.columns)
 
 

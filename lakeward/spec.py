@@ -26,6 +26,7 @@ class TableSpec:
         key: The key columns. When left out, it is the required columns plus the partition
             fields, except shards and fields named after the last required column.
         formats: String columns that hold a ``uuid`` or a ``time`` of day.
+        upper_case_members: Whether images spell names in upper case, or exactly as the table does.
     """
 
     name: str
@@ -33,6 +34,7 @@ class TableSpec:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     formats: Mapping[str, str] = field(default_factory=dict)
+    upper_case_members: bool = True
 
     def __post_init__(self) -> None:
         key = set(self.key or self._derived_key())
@@ -60,8 +62,12 @@ class TableSpec:
 
     @property
     def members(self) -> dict[str, str]:
-        """The name of each column inside a row image, which the source writes in upper case."""
-        return {name: name.upper() for name in self.columns}
+        """The name of each column inside a row image."""
+        return {name: self.member(name) for name in self.columns}
+
+    def member(self, name: str) -> str:
+        """The name of a column, or of a field inside one, as images spell it."""
+        return name.upper() if self.upper_case_members else name
 
     @property
     def comparable(self) -> list[str]:
@@ -88,6 +94,7 @@ class TableSpec:
             "partition_by": list(self.partition_by),
             "key": list(self.key),
             "formats": dict(self.formats),
+            "upper_case_members": self.upper_case_members,
         }
 
     @classmethod

@@ -16,11 +16,12 @@ from lakeward.operators import changelog
 from lakeward.operators.changelog import REJECTED, SKIPPED, TAKES_EFFECT, Feed
 from lakeward.operators.dead_letters import dead_letters, with_letters
 from lakeward.operators.envelopes import MESSAGE_ID, ORDERS, parse_envelopes
-from lakeward.operators.frames import derive, spread, totals
+from lakeward.operators.frames import derive, totals
 from lakeward.operators.offsets import as_commits
 from lakeward.session import side_by_side
+from lakeward.sinks.catalog import CatalogTable
 from lakeward.sinks.logs import FolderLog, MessageLog
-from lakeward.sinks.tables import CatalogTable, KeyedTable
+from lakeward.sinks.tables import KeyedTable
 from lakeward.streaming.runner import Batch, MessageJob
 
 PROGRESS_SCHEMA = (
@@ -88,14 +89,14 @@ class IngestJob(MessageJob):
 
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
         self.dead_letters.open(spark)
-        return changelog.of_feeds(self.source.stream(spark, checkpoint), self.feeds).drop("msg_key")
+        return changelog.of_feeds(super().read(spark, checkpoint), self.feeds).drop("msg_key")
 
     @property
     def feeds(self) -> list[Feed]:
         return [route.feed for route in self.routes]
 
     def process(self, batch: Batch) -> None:
-        judged = batch.scratch.save(self.judge(spread(batch.rows, *MESSAGE_ID))).rows
+        judged = batch.scratch.save(self.judge(batch.payloads)).rows
         # Tables come first, so that a repair never looks for a row that its batch has yet to write.
         self.write_tables(batch, judged)
         logs = partial(self._write_logs, batch, judged)
@@ -139,10 +140,7 @@ class IngestJob(MessageJob):
         return accepted.withColumnRenamed(f"row_{self.routes.index(route)}", "row")
 
     def write_tables(self, batch: Batch, judged: DataFrame) -> None:
-        merges = (
-            partial(route.table.merge, self.changes(judged, route), batch.writer)
-            for route in self.routes
-        )
+        merges = (partial(route.table.merge, self.changes(judged, route)) for route in self.routes)
         side_by_side(batch.spark, merges)
 
     def account(self, spark: SparkSession, route: Route, **sums: str) -> DataFrame:
@@ -154,7 +152,7 @@ class IngestJob(MessageJob):
         of_topic = f"topic = {literal(route.topic)}"
         reached = self.progress.read(spark, PROGRESS_SCHEMA).where(of_topic)
         letters = self.dead_letters.read(spark, PROGRESS_SCHEMA).where(of_topic)
-        rows = route.table.read(stamps=True).where(f"_stamp.writer = '{self.writer(spark)}'")
+        rows = route.table.read(stamps=True).where("_stamp.is_change AND size(_stamp.position) > 0")
         partition = f"element_at(_stamp.position, {-1 if self.order == 'offset' else -2})"
         entries = [
             reached.select("partition_id", "next_offset"),

@@ -25,24 +25,27 @@ from lakeward.operators.envelopes import (
     member,
     parse_envelopes,
 )
-from lakeward.operators.frames import derive, spread, union_all
+from lakeward.operators.frames import derive, union_all
 from lakeward.operators.offsets import PARTITION
-from lakeward.operators.skew import along_timeline, max_before
+from lakeward.operators.skew import along_timeline, broadcast_if_few, max_before
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import MessageLog
 from lakeward.sinks.tables import ParquetTable
+from lakeward.streaming.ordering import OrderedJob
 from lakeward.streaming.runner import Batch, MessageJob
 
 
 @dataclass(frozen=True, kw_only=True)
-class LateChangesJob(MessageJob):
+class LateChangesJob(OrderedJob):
     """Copy to ``output`` the messages whose source time lags behind their partition's newest."""
 
+    SCOPE = PARTITION
+
     output: MessageLog
     tolerance_seconds: int = 1
 
     def process(self, batch: Batch) -> None:
-        parsed = parse_envelopes(spread(batch.rows, *MESSAGE_ID), keep=HEADER)
+        parsed = parse_envelopes(batch.payloads, keep=HEADER)
         timed = parsed.selectExpr(
             *MESSAGE_ID, f"{ARRIVAL_ORDER} AS position", f"{SOURCE_TIME} AS op_time"
         )
@@ -53,7 +56,7 @@ class LateChangesJob(MessageJob):
             seconds_late="(newest_before - op_time) DIV INTERVAL 1 SECOND",
         )
         late = compared.where(f"seconds_late > {self.tolerance_seconds:d}").drop("position")
-        flagged = batch.rows.join(batch.scratch.save(late).rows, list(MESSAGE_ID))
+        flagged = batch.rows.join(broadcast_if_few(batch.scratch.save(late)), list(MESSAGE_ID))
         newest = timed.rows.groupBy(*PARTITION).agg(F.expr("max(op_time) AS op_time"))
         carried = derive(newest, position="CAST(array() AS ARRAY<BIGINT>)")
         side_by_side(
@@ -81,7 +84,7 @@ class ReportJob(MessageJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class StallsJob(ReportJob):
+class StallsJob(ReportJob, OrderedJob):
     """Report each silence of a partition, with the burst of messages that ends it.
 
     Between batches a partition keeps its last ``burst_seconds`` and the arrival before them,
@@ -89,6 +92,7 @@ class StallsJob(ReportJob):
     """
 
     KEY = (*PARTITION, "silent_from")
+    SCOPE = PARTITION
 
     silence_seconds: int = 600
     burst_seconds: int = 60
@@ -99,16 +103,16 @@ class StallsJob(ReportJob):
             raise ValueError("burst_seconds must be positive and at most silence_seconds")
 
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
-        messages = self.source.stream(spark, checkpoint)
-        return messages.selectExpr(*PARTITION, "appended_at", "1L AS messages")
+        return super().read(spark, checkpoint).drop("msg_key", "payload")
 
     def process(self, batch: Batch) -> None:
-        arrivals = batch.scratch.save(union_all([batch.rows, *batch.recall("tail")])).rows
+        arrivals = batch.rows.selectExpr(*PARTITION, "appended_at", "1L AS messages")
+        arrivals = batch.scratch.save(union_all([arrivals, *batch.recall("tail")])).rows
         side_by_side(
             batch.spark,
             [
                 lambda: batch.upsert(self.report, self._stalls(arrivals, batch), self.KEY),
-                partial(batch.remember, "tail", partial(self._tail, arrivals)),
+                partial(batch.remember, "tail", partial(self._tail, arrivals, batch.reached)),
             ],
         )
 
@@ -136,12 +140,10 @@ class StallsJob(ReportJob):
             )
         )
 
-    def _tail(self, arrivals: DataFrame) -> DataFrame:
-        ends = arrivals.groupBy(*PARTITION).agg(F.expr("max(appended_at) AS end_at"))
-        recent = F.expr(f"IF(appended_at > end_at - {self._burst}, appended_at, NULL) AS recent")
+    def _tail(self, arrivals: DataFrame, reached: str) -> DataFrame:
+        recent = F.expr(f"IF(appended_at > {reached} - {self._burst}, appended_at, NULL) AS recent")
         return (
-            arrivals.join(ends, PARTITION)
-            .groupBy(*PARTITION, recent)
+            arrivals.groupBy(*PARTITION, recent)
             .agg(F.expr("max(appended_at) AS appended_at"), F.expr("sum(messages) AS messages"))
             .drop("recent")
         )
@@ -215,8 +217,8 @@ class RejectAlertsJob(ReportJob):
 class TransactionsJob(ReportJob):
     """Reassemble source transactions across topics and partitions, and show which have holes.
 
-    The state holds one bit per sequence number, in blocks of 64. A huge transaction is thus many
-    small entries, and a resent message sets a bit that is set already.
+    Spark's state store holds the sequence numbers seen and one entry of fixed size for each
+    transaction, however large that is. A batch reads and reports only those that it touches.
     """
 
     KEY = ("transaction_id",)
@@ -224,33 +226,19 @@ class TransactionsJob(ReportJob):
     def read(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
         parsed = parse_envelopes(self.source.parallel_stream(spark, checkpoint), keep=HEADER)
         parts = derive(parsed, transaction_id=member("TRANSACTION_ID"), seq=SEQUENCE_NUMBER)
-        return (
-            parts.where("transaction_id IS NOT NULL AND seq > 0")
-            .groupBy("transaction_id", F.expr("seq DIV 64 AS block"))
+        parts = parts.where("transaction_id IS NOT NULL AND seq > 0")
+        arrivals = parts.select("transaction_id", "topic", "appended_at")
+        new_numbers = parts.select("transaction_id", "seq").dropDuplicates()
+        transactions = (
+            union_all([arrivals, new_numbers])
+            .groupBy("transaction_id")
             .agg(
-                F.expr("count(1) AS messages"),
-                F.expr("bit_or(shiftleft(1L, int(seq % 64))) AS seen"),
+                F.expr("count(appended_at) AS messages"),
+                F.expr("count(seq) AS distinct_seqs"),
                 F.expr("max(seq) AS max_seq"),
-                F.expr("collect_set(topic) AS topics"),
+                F.expr("size(collect_set(topic)) AS topics"),
                 F.expr("min(appended_at) AS first_at"),
                 F.expr("max(appended_at) AS last_at"),
             )
         )
-
-    def process(self, batch: Batch) -> None:
-        updated = batch.scratch.save(batch.rows).rows
-        blocks = batch.upsert(f"{self.checkpoint}/blocks", updated, (*self.KEY, "block"))
-        transactions = (
-            blocks.read()
-            .join(updated, "transaction_id", "left_semi")
-            .groupBy("transaction_id")
-            .agg(
-                F.expr("sum(messages) AS messages"),
-                F.expr("sum(bit_count(seen)) AS distinct_seqs"),
-                F.expr("max(max_seq) AS max_seq"),
-                F.expr("size(array_distinct(flatten(collect_set(sort_array(topics))))) AS topics"),
-                F.expr("min(first_at) AS first_at"),
-                F.expr("max(last_at) AS last_at"),
-            )
-        )
-        batch.upsert(self.report, derive(transactions, gapless="distinct_seqs = max_seq"), self.KEY)
+        return derive(transactions, gapless="distinct_seqs = max_seq")

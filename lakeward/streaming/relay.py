@@ -5,17 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from lakeward.functions.cipher import Rekey
 from lakeward.operators import envelopes
 from lakeward.operators.changelog import MALFORMED
 from lakeward.operators.envelopes import ARRIVAL_ORDER, MESSAGE_ID
-from lakeward.operators.frames import derive, spread, union_all
+from lakeward.operators.frames import derive, union_all
 from lakeward.operators.offsets import as_commits
-from lakeward.operators.skew import along_timeline, previous
+from lakeward.operators.skew import along_timeline, broadcast_if_few, previous
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
+from lakeward.streaming.ordering import OrderedJob
 from lakeward.streaming.runner import Batch, MessageJob
 
 
@@ -49,7 +48,7 @@ class ForwardJob(MessageJob):
     salvage_passes: int = 1
 
     def process(self, batch: Batch) -> None:
-        messages = spread(batch.rows, *MESSAGE_ID).where("payload IS NOT NULL")
+        messages = batch.payloads.where("payload IS NOT NULL")
         rewritten = envelopes.rewrite_envelopes(messages, self.rekey, self.salvage_passes)
         if self.dead_letters:
             rewritten = batch.scratch.save(rewritten).rows
@@ -59,13 +58,15 @@ class ForwardJob(MessageJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class DropResendsJob(MessageJob):
+class DropResendsJob(OrderedJob):
     """Drop a message if its topic had the same payload at most ``within_seconds`` before.
 
     Only digests are shuffled, and only those of each topic's last seconds are kept between
-    batches. Batches must follow each other in arrival order.
+    batches.
     """
 
+    SCOPE = ("topic",)
+
     output: MessageLog
     within_seconds: int = 30
 
@@ -84,14 +85,13 @@ class DropResendsJob(MessageJob):
             seen.count,
         )
         resends = copies.where(f"appended_at <= last_copy_at + {reach}").select(*MESSAGE_ID)
-        resends = batch.scratch.save(resends).rows
-        ends = seen.rows.groupBy("topic").agg(F.expr("max(appended_at) AS end_at"))
-        recent = seen.rows.join(ends, "topic").where(f"appended_at >= end_at - {reach}")
+        resends = broadcast_if_few(batch.scratch.save(resends))
+        recent = seen.rows.where(f"appended_at >= {batch.reached} - {reach}")
         kept = batch.rows.join(resends, list(MESSAGE_ID), "left_anti")
         side_by_side(
             batch.spark,
             [
                 partial(self.output.append, kept, batch.name),
-                partial(batch.remember, "recent", lambda: recent.drop("end_at")),
+                partial(batch.remember, "recent", lambda: recent),
             ],
         )

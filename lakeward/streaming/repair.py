@@ -14,24 +14,26 @@ from lakeward.functions.sql import first_of, literal, literals
 from lakeward.operators import envelopes
 from lakeward.operators.changelog import MALFORMED, SKIPPED
 from lakeward.operators.envelopes import HEADER, MESSAGE_ID, TABLE_MEMBER
-from lakeward.operators.frames import derive, spread, union_all
+from lakeward.operators.frames import derive, union_all
+from lakeward.operators.merge import Edits
 from lakeward.operators.repair.lookup import UNKNOWN_TABLE, read_letters, repair_requests
 from lakeward.operators.repair.replay import REPAIRED
 from lakeward.operators.repair.serial import Repairs, repair_in_order
 from lakeward.session import side_by_side
 from lakeward.sinks.logs import FolderLog, MessageLog
 from lakeward.sinks.tables import KeyedTable
-from lakeward.streaming.runner import Batch, MessageJob
+from lakeward.streaming.ordering import OrderedJob
+from lakeward.streaming.runner import Batch
 
-_VERSIONS = "versions.json"
+_SEEN, _OTHERS = "seen.json", "others"
 
 
 @dataclass(frozen=True, kw_only=True)
-class RepairJob(MessageJob):
+class RepairJob(OrderedJob):
     """Patch or delete the one row that each incomplete change describes.
 
     The result is that of handling the letters one at a time in arrival order, each seeing the
-    repairs before it, provided that batches follow each other in that order.
+    repairs before it.
 
     Attributes:
         source: The dead letters.
@@ -60,45 +62,41 @@ class RepairJob(MessageJob):
         # Repeating a repair on the repaired table would give other answers, so the decisions are
         # recorded first and only their effects are ever repeated.
         decided = batch.record("decisions", partial(self._decide, batch))
-        versions = json.loads((decided / _VERSIONS).read_text())
-        outcomes = batch.spark.read.parquet(f"{decided.path}/outcomes")
-        tables = {table.spec.name: table for table in self.tables}
+        seen = json.loads((decided / _SEEN).read_text())
+        repairs = {name: Repairs((decided / str(n)).saved()) for n, name in enumerate(seen)}
+        outcomes = union_all(
+            [(decided / _OTHERS).saved().rows, *(done.outcomes for done in repairs.values())]
+        )
 
-        def amend(index: int, name: str) -> None:
-            changes = batch.spark.read.parquet(f"{decided.path}/changes-{index}")
-            tables[name].amend(changes, versions[name])
-            tables[name].compact()
+        def amend(table: KeyedTable) -> None:
+            done = repairs[table.spec.name]
+            table.amend(Edits(done.edits, seen[table.spec.name], done.moves))
+            table.compact()
 
-        writes = [partial(amend, *entry) for entry in enumerate(versions)]
+        writes = [partial(amend, table) for table in self.tables if table.spec.name in seen]
         writes.append(partial(self.escalations.append, escalations(outcomes), batch.name))
         if self.outcomes:
             writes.append(partial(self.outcomes.append, outcomes.drop("payload"), batch.name))
         side_by_side(batch.spark, writes)
 
     def _decide(self, batch: Batch, folder: Folder) -> None:
-        """Write the outcomes, each table's changes, and the versions that these start from."""
+        """Write each table's repairs, the parts that it had, and the other letters' outcomes."""
         names = [table.spec.name for table in self.tables]
         aimed = ", ".join(f"count_if(repairable AND target_table = {literal(n)})" for n in names)
-        letters = read_letters(spread(batch.rows, *MESSAGE_ID))
-        saved = batch.scratch.save(letters, aimed=f"array({aimed})")
+        saved = batch.scratch.save(read_letters(batch.payloads), aimed=f"array({aimed})")
         tables = [table for table, count in zip(self.tables, saved.figures["aimed"]) if count]
-        versions = {table.spec.name: table.version() for table in tables}
 
-        def repair(table: KeyedTable) -> Repairs:
+        def repair(number: int, table: KeyedTable) -> tuple[str, list[str] | None]:
             requests = repair_requests(saved.rows, table.spec, carry=["appended_at", "payload"])
-            rows = table.read(versions[table.spec.name])
-            return repair_in_order(requests, rows, table.spec, batch.scratch, self.retry)
-
-        repairs = side_by_side(batch.spark, (partial(repair, table) for table in tables))
-        results = {f"changes-{index}": done.changes for index, done in enumerate(repairs)}
-        results["outcomes"] = union_all(
-            [self._not_looked_up(saved.rows), *(done.outcomes for done in repairs)]
-        )
-        side_by_side(
-            batch.spark,
-            (partial(rows.write.parquet, f"{folder.path}/{n}") for n, rows in results.items()),
-        )
-        (folder / _VERSIONS).write_text(json.dumps(versions))
+            with table.turn:
+                parts, rows, into = table.parts(), table.read(stamps=True), folder / str(number)
+                repair_in_order(requests, rows, table.spec, batch.scratch, self.retry, into)
+            return table.spec.name, parts
+
+        others = partial((folder / _OTHERS).save, self._not_looked_up(saved.rows))
+        repairs = (partial(repair, *numbered) for numbered in enumerate(tables))
+        _, *seen = side_by_side(batch.spark, [others, *repairs])
+        (folder / _SEEN).write_text(json.dumps(dict(seen)))
 
     def _not_looked_up(self, letters: DataFrame) -> DataFrame:
         """The outcomes of the letters that reach none of this job's tables."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.folders import Folder, Scratch
+from lakeward.operators.envelopes import MESSAGE_ID
+from lakeward.operators.frames import spread
+from lakeward.operators.skew import FEW_ROWS
 from lakeward.sinks.tables import ParquetTable
 from lakeward.sources.logs import MessageSource
 from lakeward.spec import TableSpec
@@ -43,11 +46,13 @@ class Journal:
 
         return (self._checkpoint / label).publish_once(str(number), make)
 
-    def forget_before(self, number: int) -> None:
-        """Remove the entries that this run made for earlier batches."""
-        for made in [made for made in self._made if made[1] < number]:
-            self.entry(*made).remove()
-            self._made.remove(made)
+    def forget_old(self) -> None:
+        """Remove the entries that this run has made, except the last of each label."""
+        latest = dict(self._made).items()
+        for made in self._made:
+            if made not in latest:
+                self.entry(*made).remove()
+        self._made = list(latest)
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,9 @@ class Batch:
         writer: A name for the checkpoint that no other checkpoint has.
         journal: Results that outlast the batch.
         scratch: Intermediate tables that last until the batch ends.
+        size: At least the number of its rows, if that is known.
+        reached: In an ordered job, SQL for the arrival time before which a row can get no more
+            neighbours.
     """
 
     rows: DataFrame
@@ -67,6 +75,8 @@ class Batch:
     writer: str
     journal: Journal
     scratch: Scratch
+    size: int | None = None
+    reached: str | None = None
 
     @property
     def name(self) -> str:
@@ -76,37 +86,37 @@ class Batch:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def payloads(self) -> DataFrame:
+        """Its messages, laid out for the work of parsing them."""
+        is_few = self.size is not None and self.size <= FEW_ROWS
+        return self.rows if is_few else spread(self.rows, *MESSAGE_ID)
+
     def record(self, label: str, write: Callable[[Folder], None]) -> Folder:
         """Let ``write`` fill this batch's folder, unless an earlier attempt has filled it."""
         return self.journal.record(label, self.number, write)
 
     def remember(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows that are computed once, however often the batch is attempted."""
-        folder = self.record(label, lambda staged: compute().write.parquet(staged.path))
-        return self.spark.read.parquet(folder.path)
+        return self.record(label, lambda staged: staged.save(compute())).saved().rows
 
     def recall(self, label: str) -> list[DataFrame]:
         """What the previous batch remembered, as a list that is empty in the first batch."""
         if self.number == 0:
             return []
-        return [self.spark.read.parquet(self.journal.entry(label, self.number - 1).path)]
+        return [self.journal.entry(label, self.number - 1).saved().rows]
 
-    def upsert(
-        self, path: str, rows: DataFrame, key: Sequence[str], gone: str = "false"
-    ) -> ParquetTable:
+    def upsert(self, path: str, rows: DataFrame, key: Sequence[str], gone: str = "false") -> None:
         """Put rows into a table that the job makes and owns; those that are ``gone`` leave it."""
-        if ParquetTable.exists(self.spark, path):
-            table = ParquetTable(self.spark, path)
-        else:
-            table = ParquetTable.create(self.spark, path, TableSpec("report", rows.schema, key=key))
+        spec = TableSpec("report", rows.schema, key=key)
+        table = ParquetTable.open_or_create(self.spark, path, spec)
         changes = rows.selectExpr(
             f"IF({gone}, '-D', '+U') AS row_kind",
             "struct(*) AS row",
             f"array({self.number}L) AS position",
         )
-        table.merge(changes, self.writer)
+        table.merge(changes)
         table.compact()
-        return table
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -135,14 +145,20 @@ class StreamJob(ABC):
     def process(self, batch: Batch) -> None:
         """Write the outputs of one batch."""
 
+    def batches(self, delivery: Batch, is_complete: bool) -> Iterator[Batch]:
+        """The batches in which to handle what Spark delivers at once."""
+        yield delivery
+
     def start(self, spark: SparkSession, until_caught_up: bool = False) -> StreamingQuery:
         checkpoint = Folder(spark, self.checkpoint)
         writer, journal = self.writer(spark), Journal(checkpoint)
 
         def process(rows: DataFrame, number: int) -> None:
+            journal.forget_old()
             with Scratch(spark) as scratch:
-                self.process(Batch(rows, number, writer, journal, scratch))
-            journal.forget_before(number - 1)
+                delivery = Batch(rows, number, writer, journal, scratch)
+                for batch in self.batches(delivery, is_complete=until_caught_up):
+                    self.process(batch)
 
         interval = f"{int(self.interval_seconds * 1000)} milliseconds"
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": interval}
@@ -189,3 +205,6 @@ def catch_up_together(spark: SparkSession, jobs: Sequence[StreamJob]) -> None:
             # The first wait can be ended by a poll that began before the previous job had finished.
             query.processAllAvailable()
             query.processAllAvailable()
+    # Now that no partition has more to come, what was held back for order can go through.
+    for job in jobs:
+        job.catch_up(spark)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.folders import Folder
 from lakeward.jobs.snapshot import SnapshotLoad
-from lakeward.sources.dumps import TextDumps, number_lines
+from lakeward.sources.dumps import TextDumps, counted_per_task
 from lakeward.streaming.ingest import IngestJob
 from lakeward.streaming.runner import Batch, StreamJob
 
@@ -29,7 +29,7 @@ class SnapshotWatch(StreamJob):
         return self.load.source.stream(spark)
 
     def process(self, batch: Batch) -> None:
-        self.load.load(number_lines(batch.rows, batch.scratch), batch.scratch)
+        self.load.load(counted_per_task(batch.rows), batch.scratch)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -17,6 +17,7 @@ from lakeward.operators.merge import key_columns, keyed, named_keys, with_change
 from lakeward.session import side_by_side
 from lakeward.sinks.tables import ParquetTable
 from lakeward.streaming.ingest import IngestJob
+from lakeward.streaming.ordering import OrderedJob
 from lakeward.streaming.runner import Batch
 
 
@@ -41,35 +42,33 @@ class ViewJob(IngestJob):
     def result(self, spark: SparkSession) -> DataFrame:
         return ParquetTable(spark, self.report).read()
 
-    def version_before(self, batch: Batch) -> int:
-        """The table's version at the batch's first attempt, which a repeat would not find."""
-        noted = batch.record("version", lambda f: (f / "n").write_text(str(self.table.version())))
-        return int((noted / "n").read_text())
+    def rows_before(self, batch: Batch, changes: DataFrame) -> DataFrame:
+        """The ``touched_rows`` at the batch's first attempt, which a repeat would not find."""
+        return batch.remember("before", partial(self.touched_rows, changes))
 
-    def touched_rows(self, changes: DataFrame, version: int) -> DataFrame:
+    def touched_rows(self, changes: DataFrame) -> DataFrame:
         spec = self.table.spec
         keys = keyed(changes, spec).selectExpr(*named_keys(spec)).distinct()
-        return self.table.read(version).join(keys, list(spec.key), "left_semi")
+        return self.table.read().join(keys, list(spec.key), "left_semi")
 
 
 @dataclass(frozen=True, kw_only=True)
-class CommitDeltasJob(ViewJob):
+class CommitDeltasJob(ViewJob, OrderedJob):
     """Publish, per ``period_seconds`` of arrival time, the rows that ended up different.
 
     A period that a batch cuts in two is carried over and published again when it has grown.
-    Batches must follow each other in arrival order.
     """
 
     period_seconds: int = 10
 
     def write_tables(self, batch: Batch, judged: DataFrame) -> None:
-        version = self.version_before(batch)
-        publish = partial(self._publish, batch, self.changes(judged, self.routes[0]), version)
+        changes = self.changes(judged, self.routes[0])
+        publish = partial(self._publish, batch, changes, self.rows_before(batch, changes))
         side_by_side(batch.spark, [publish, partial(super().write_tables, batch, judged)])
 
-    def _publish(self, batch: Batch, changes: DataFrame, version: int) -> None:
+    def _publish(self, batch: Batch, changes: DataFrame, held: DataFrame) -> None:
         spec = self.table.spec
-        spans = self._spans(changes, version, batch.scratch)
+        spans = self._spans(changes, held, batch.scratch)
         for unfinished in batch.recall("open"):
             spans = self._continued(unfinished, spans)
         spans = batch.scratch.save(spans, latest="string(max(commit_start))")
@@ -80,7 +79,7 @@ class CommitDeltasJob(ViewJob):
         )
         batch.upsert(self.report, deltas, ("commit_start", *spec.key), gone="change_kind IS NULL")
 
-    def _spans(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
+    def _spans(self, changes: DataFrame, held: DataFrame, scratch: Scratch) -> DataFrame:
         """Per key and period, the number of ``changes`` and the ``old`` and ``new`` row."""
         spec, start = self.table.spec, period_start("appended_at", self.period_seconds)
         steps = (
@@ -92,7 +91,6 @@ class CommitDeltasJob(ViewJob):
             )
             .select("commit_start", "changes", "last_change.*")
         )
-        held = self.touched_rows(changes, version)
         replayed = replay(held, steps, spec, {"held": HELD_ROW}, scratch)
         return replayed.where("row_kind IS NOT NULL").selectExpr(
             *self._span_id, "changes", "held.row AS old", "IF(row_kind = '-D', NULL, row) AS new"
@@ -123,23 +121,23 @@ class ControlTotalsJob(ViewJob):
     sums: Mapping[str, str]
 
     def write_tables(self, batch: Batch, judged: DataFrame) -> None:
-        version = self.version_before(batch)
-        super().write_tables(batch, judged)
         changes = self.changes(judged, self.routes[0])
-        totals = batch.remember("totals", partial(self._totals, batch, changes, version))
+        held = self.rows_before(batch, changes)
+        super().write_tables(batch, judged)
+        totals = batch.remember("totals", partial(self._totals, batch, changes, held))
         groups = f"to_json(struct({', '.join(map(identifier, self.group_by))}))"
         batch.upsert(self.report, derive(totals, _group=groups), ["_group"], gone="row_count = 0")
 
     def result(self, spark: SparkSession) -> DataFrame:
         return super().result(spark).drop("_group")
 
-    def _totals(self, batch: Batch, changes: DataFrame, version: int) -> DataFrame:
+    def _totals(self, batch: Batch, changes: DataFrame, held: DataFrame) -> DataFrame:
         if not (carried := batch.recall("totals")):
             return self._summed(self.table.read(), "+")
         parts = [
             carried[0].where("row_count != 0"),
-            self._summed(self.touched_rows(changes, version), "-"),
-            self._summed(self.touched_rows(changes, self.table.version()), "+"),
+            self._summed(held, "-"),
+            self._summed(self.touched_rows(changes), "+"),
         ]
         added_up = (
             F.sum(name).cast(carried[0].schema[name].dataType).alias(name)

@@ -48,6 +48,12 @@ def setting(spark):
         yield set_option
 
 
+@pytest.fixture
+def jobs_so_far(spark):
+    """Tells how many Spark jobs the session has started."""
+    return spark._jsc.sc().dagScheduler().numTotalJobs
+
+
 @pytest.fixture(scope="session")
 def lake(tmp_path_factory):
     """The sample lake with odd rows added, and its model."""

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
@@ -12,18 +13,30 @@ from tests.model.lake import (
     CONTACTS,
     DEVICES,
     FEED_KEY,
+    IMAGES,
     INFO,
     LAKE_KEY,
     NEXT_KEY,
     SECRET_FIELDS,
+    Change,
     Repairer,
     Request,
     filled,
     image_of,
+    judge,
     key_of,
     rekeyed,
 )
-from tests.model.text import PADDING, decode, parse, salvage, text_of, to_json, without_nulls
+from tests.model.text import (
+    PADDING,
+    decode,
+    parse,
+    parse_lax,
+    salvage,
+    text_of,
+    to_json,
+    without_nulls,
+)
 
 REPLAY_TIME = datetime(2024, 5, 9, 12)
 SECOND = timedelta(seconds=1)
@@ -522,14 +535,47 @@ def retry_escalations(lake):
     return [(*request.message.place, *result) for request, result in results.items()]
 
 
-def ingest_then_repair(lake):
-    repairer = Repairer(INFO, lake.ingested(INFO)[0])
-    for c in lake.changes(INFO):
+def ingest_then_repair(lake, changes=None):
+    changes = changes or lake.changes(INFO)
+    repairer = Repairer(INFO, lake.ingested(INFO, [c for c in changes if c.takes_effect])[0])
+    for c in changes:
         if c.verdict == "rowDataLack":
             repairer.handle(Request(c.message, c.message.envelope | {"tableLoader": INFO}))
     return rows_of(repairer.rows)
 
 
+def repair_patch_feed(lake):
+    return ingest_then_repair(lake, [c for m in lake.log("patch_feed") for c in m.changes])
+
+
+def redrive_after_new_column(lake):
+    columns = COLUMNS[INFO] | {"loyalty_tier": "string"}
+    untouched = {"loyalty_tier": None, "redriven": False}
+    rows = {key: row | untouched for key, row in lake.stored(INFO).items()}
+    for c in lake.changes(INFO):
+        row = decode(c.image, columns)
+        if c.accepted:
+            replace(c, row=c.row | untouched).apply_to(rows)
+        elif judge(INFO, c.kind, c.image, row) == "accepted":
+            replace(c, row=row | {"redriven": True}).apply_to(rows)
+    return rows_of(rows)
+
+
+def ingest_catalog_table(lake):
+    names = "LineId Region shardNo CustId PlanCode MonthlyFee Roaming ChangedAt Remark".split()
+    kinds = "bigint string int bigint string fee boolean timestamp string".split()
+    rows = {}
+    for m in lake.log("lax_feed"):
+        envelope = m.strict or parse_lax(m.payload or "") or m.envelope or {}
+        for kind, member in IMAGES.get(text_of(envelope.get("OP")), []):
+            image = image_of(envelope, member)
+            if (row := decode(image, dict(zip(names, kinds)), spelling=str)) is None:
+                break
+            if judge("line_plans", kind, image, row) == "accepted":
+                Change(m, 0, kind, "accepted", image, row).apply_to(rows)
+    return rows_of(rows)
+
+
 # The log
 
 

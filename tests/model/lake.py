@@ -55,6 +55,7 @@ KEYS = {
     INFO: ("cust_id",),
     CONTACTS: ("cust_id", "contact_seq", "region_code"),
     DEVICES: ("device_id",),
+    "line_plans": ("LineId", "Region"),
 }
 IMAGES = {
     "I": [("+I", "columnInfo")],
@@ -179,6 +180,7 @@ class Change:
 
 
 def judge(table, kind, image, row):
+    """``row`` may have further columns at its end."""
     if row is None:
         return "decodeError"
     values, count = list(row.values()), len(filled(image))
@@ -272,16 +274,16 @@ class Model:
     def stored(self, table):
         return {key_of(table, row): row for row in self.read(table)}
 
-    def _log(self, name):
+    def log(self, name):
         return sorted((Message(**row) for row in self.read(name)), key=lambda m: m.arrival)
 
     @cached_property
     def feed(self):
-        return self._log("change_feed")
+        return self.log("change_feed")
 
     @cached_property
     def letters(self):
-        return [letter for letter in self._log("error_feed") if letter.payload is not None]
+        return [letter for letter in self.log("error_feed") if letter.payload is not None]
 
     @cached_property
     def requests(self):

@@ -78,6 +78,26 @@ def salvage(text):
     return "".join(result)
 
 
+def parse_lax(text):
+    """Rewrites single quotes, bare names, trailing commas and lax escapes, one token at a time."""
+
+    def escape(found):
+        char = found[0][-1]
+        if len(found[0]) == 2 and char not in "'01234567":
+            return found[0]
+        return f"\\u{int(char) if char.isdigit() else ord(char):04x}"
+
+    def standard(found):
+        string, name, _ = found.groups()
+        if string:
+            return '"' + re.sub(r'(?s)\\.|["\0-\x1f]', escape, string[1:-1]) + '"'
+        return f'"{name}"' if name else found[3] or ""
+
+    strings = r""""(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'"""
+    names = r"(?<![\w$])(?!\d)[\w$]+(?=\s*:)"
+    return parse(re.sub(rf"(?s)({strings})|({names})|([\[{{,]\s*,)|,(?=\s*[\]}}])", standard, text))
+
+
 def _spelt(value, pattern):
     text = text_of(value).strip(PADDING)
     if not re.fullmatch(pattern, text, re.ASCII):
@@ -102,9 +122,9 @@ def _float(value):
     return number
 
 
-def _money(value):
+def _money(value, limit=10**10):
     cents = Decimal(_spelt(value, NUMBER)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-    _within(abs(cents), 10**10)
+    _within(abs(cents), limit)
     return cents + 0
 
 
@@ -130,6 +150,7 @@ _READERS = {
     "int": lambda value: _within(int(_spelt(value, r"[+-]?\d+")), 2**31),
     "bigint": lambda value: _within(int(_spelt(value, r"[+-]?\d+")), 2**63),
     "money": _money,
+    "fee": lambda value: _money(value, 10**6),
     "float": _float,
     "double": _double,
     "date": lambda value: date.fromisoformat(_spelt(value, r"\d{4}-\d\d-\d\d")),
@@ -147,11 +168,11 @@ def typed(value, kind):
     return None if value is None else _READERS[kind](value)
 
 
-def decode(image, columns):
+def decode(image, columns, spelling=str.upper):
     """The typed row, or ``None`` if the image is missing or holds an unreadable value."""
     if image is None:
         return None
     try:
-        return {name: typed(image.get(name.upper()), kind) for name, kind in columns.items()}
+        return {name: typed(image.get(spelling(name)), kind) for name, kind in columns.items()}
     except (ValueError, ArithmeticError):
         return None

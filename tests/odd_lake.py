@@ -193,7 +193,8 @@ def write_lake(folder, like, keep_rows=True, seed=1):
         dumps = [odd.dump(901, INFO), odd.dump(902, CONTACTS)]
         extra["dump_runs"] = [run for run, _ in dumps]
         extra["dump_lines"] = [line for _, lines in dumps for line in lines]
-    for name, rows in (extra | {"offset_commits": [], "repair_reviews": []}).items():
+    unchanged = dict.fromkeys(("offset_commits", "repair_reviews", "patch_feed", "lax_feed"), [])
+    for name, rows in (extra | unchanged).items():
         given = pq.read_table(f"{like}/{name}.parquet")
         parts = [pa.Table.from_pylist(rows, given.schema), given if keep_rows else given[:0]]
         pq.write_table(pa.concat_tables(parts), f"{folder}/{name}.parquet")

@@ -28,7 +28,7 @@ NO_STANDARD_OBJECT = [
 LAX = {
     "{'OP':'say \"hi\", it\\'s {me},'}": 'say "hi", it\'s {me},',
     '{ OP : "a, b: c,]", PK:{ID:[1e3,true,],},}': "a, b: c,]",
-    r'{"OP":"\101\7\x42\\101"}': "A\x07B\\101",
+    r'{"OP":"\101\7\x42\\101"}': "\x0101\x07B\\101",
     '{"OP":"two\nlines "}': "two\nlines ",
 }
 
@@ -105,6 +105,21 @@ def test_values_keep_their_spelling_when_read_and_rewritten(spark):
     )
 
 
+def test_a_nested_value_has_one_text_whatever_else_the_message_holds(spark):
+    nested = '{ "b": "\\u0031", "a": ["2"] }'
+    payloads = [f'{{"OP":{nested},"After":{{"ID":{n},"A":{nested}}}}}' for n in ('"1"', 1, 1.5)]
+    assert set(parsed(spark, payloads, "envelope.OP", "envelope.After.A")) == {
+        ('{"a":["2"],"b":"1"}',) * 2
+    }
+
+
+def test_a_string_that_looks_like_a_marked_number_stays_as_it_is(spark):
+    ((mark,),) = parsed(spark, ['{"After":{"N":1.50}}'], "mark")
+    payload = f'{{"After":{{"A":"{mark}12","N":1.50}}}}'
+    assert parsed(spark, [payload], "map_values(envelope.After)") == [([f"{mark}12", "1.50"],)]
+    assert rewrite_envelopes(messages(spark, [payload]), Rekey(), 0).first().payload == payload
+
+
 def test_of_a_repeated_name_the_last_counts(spark):
     payloads = ['{"OP":"I","OP":"U","After":{"A":"1","A":"2"}}', '{"OP":"I","OP":null,"After":{}}']
     assert parsed(spark, payloads, "envelope.OP", "envelope.After.A") == [("U", "2"), (None, None)]

@@ -1,17 +1,21 @@
 """The jobs from their settings files to their outputs. Passphrases are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lakeward import cli
+from lakeward.folders import Folder, new_shared_folder
 from lakeward.operators.offsets import Start
+from lakeward.plans import __main__ as plans_command
 from lakeward.settings import SettingsError, build
 from lakeward.sinks.logs import FolderLog
 from lakeward.sinks.tables import ParquetTable
 from lakeward.sources.logs import KafkaTopics, StoredLog
 from lakeward.streaming.ingest import IngestJob, Route
-from lakeward.streaming.relay import CopyJob
+from lakeward.streaming.relay import CopyJob, DropResendsJob
 from lakeward.streaming.repair import RepairJob
 from lakeward.streaming.runner import catch_up_together
 from lakeward.streaming.views import CommitDeltasJob
@@ -19,9 +23,11 @@ from tests.helpers import (
     SMALL,
     append_file,
     assert_same_rows,
+    data_folder,
     delete,
     fetch,
     insert,
+    letter,
     message,
     update,
 )
@@ -220,3 +226,107 @@ def test_a_period_that_a_batch_cuts_in_two_is_published_whole(spark, table, at,
     job.catch_up(spark)
     deltas = job.result(spark).select("id", "change_kind", "changes", "new.a")
     assert fetch(deltas) == [(2, "insert", 2, "x")]
+
+
+def test_a_running_job_waits_for_all_partitions_and_refuses_late_messages(spark, at, tmp_path):
+    settings = {"output": FolderLog(**at("out")), "checkpoint": f"{tmp_path}/checkpoint"}
+    job = DropResendsJob(source=StoredLog(**at("log")), interval_seconds=0.1, **settings)
+
+    def kept():
+        return sorted(offset for (offset,) in fetch(job.output.read(spark).select("msg_offset")))
+
+    append_file(tmp_path / "log", [message(1, "a", partition=1), message(5, "b"), message(9, "c")])
+    query = job.start(spark)
+    try:
+        query.processAllAvailable()
+        assert kept() == [1]
+        append_file(tmp_path / "log", [message(4, "b", partition=1), message(6, "d", partition=1)])
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert kept() == [1, 4, 6]
+    finally:
+        query.stop()
+    job.catch_up(spark)
+    assert kept() == [1, 4, 6, 9]
+
+    append_file(tmp_path / "log", [message(7, "late", partition=1)])
+    with pytest.raises(StreamingQueryException, match="offset 7 of small.1 comes after"):
+        job.catch_up(spark)
+    replace(job, accept_late=True).catch_up(spark)
+    assert kept() == [1, 4, 6, 7, 9]
+
+
+def test_one_letter_costs_few_spark_jobs(spark, command, table, at, tmp_path, jobs_so_far):
+    table.overwrite(spark.createDataFrame([(1, "a", None)], SMALL.row_type))
+    append_file(tmp_path / "dead", [message(0, letter(update({"A": "a"}, {"B": "b"})))])
+    logs = {"source": at("dead"), "escalations": at("stuck"), "outcomes": at("outcomes")}
+    before = jobs_so_far()
+    command("repair", tables=[at("table")], checkpoint=f"{tmp_path}/repair", **logs)
+    assert jobs_so_far() - before <= 15
+    assert fetch(table.read()) == [(1, "a", "b")]
+
+
+def test_every_batch_job_can_run_twice_on_one_target(spark, command, table, at, tmp_path):
+    feed = [insert(ID="1", A="a"), update({"ID": "1"}, {"ID": "1", "A": "b"}), "junk"]
+    append_file(tmp_path / "log", [message(*entry) for entry in enumerate(feed)])
+    renames = (letter(update({"A": old}, {"A": new})) for old, new in ("bc", "cd"))
+    append_file(tmp_path / "letters", [message(*entry) for entry in enumerate(renames)])
+    spec = {"name": "small", "schema": "id bigint NOT NULL, a string, b string"}
+    for name in ("repaired", "rotated"):
+        command("create-table", **at(name), spec=spec)
+    command("create-table", **at("daily"), spec=spec | {"partition_by": ["a"]})
+    topic = {"source": at("log"), "topic": "small", "table": at("table")}
+    once = {"source": at("log"), "run_name": "first"}
+    feeds = [{"topic": "small", "spec": spec}]
+    runs = {
+        "history": topic | {"output": at("history")["path"]},
+        "backfill": topic,
+        "daily-merge": topic | once | {"table": at("daily"), "report": at("effects")},
+        "bulk-repair": {"source": at("letters"), "table": at("table"), "target": at("repaired")},
+        "rotate-key": {
+            "table": at("table"),
+            "target": at("rotated"),
+            "rekey": {"encrypt": {"passphrase": PASSPHRASE, "fields": "A"}},
+            "quarantine": at("quarantine"),
+            "run_name": "first",
+        },
+        "split-feed": once | {"feeds": feeds, "accepted": at("yes"), "rejected": at("no")},
+        "clean-feed": once | {"output": at("clean")},
+    }
+    for job, settings in runs.items():
+        assert [command(job, **settings), command(job, **settings)] == [0, 0]
+    tables = {
+        "history": ["a", "b"],
+        "table": ["b"],
+        "daily": ["a", "b"],
+        "repaired": ["c"],
+        "rotated": [encrypt("b", PASSPHRASE)],
+    }
+    for name, values in tables.items():
+        assert_same_rows(ParquetTable(spark, **at(name)).read().select("a"), zip(values))
+    logs = {"effects": 2, "quarantine": 0, "yes": 3, "no": 1, "clean": 2}
+    assert {name: FolderLog(**at(name)).read(spark).count() for name in logs} == logs
+
+
+def test_a_redrive_fills_a_new_column_but_spares_newer_changes(
+    spark, command, at, tmp_path, ingest_settings
+):
+    wide = [update({"ID": key}, {"ID": key, "A": "a", "B": "b", "C": "7"}) for key in "123"]
+    feed = [*wide, insert(ID="2", A="newer", C="8"), delete(ID="3"), delete(A="keyless")]
+    append_file(tmp_path / "log", [message(*entry) for entry in enumerate(feed)])
+    command("ingest", **ingest_settings)
+    logs = {"dead_letters": at("dead"), "still_rejected": at("still")}
+    for _ in range(2):
+        command("redrive", table=at("table"), topic="small", column="c", column_type="int", **logs)
+        rows = ParquetTable(spark, **at("table")).read()
+        assert_same_rows(rows, [(1, "a", "b", 7), (2, "newer", None, None)])
+        rejected = FolderLog(**at("still")).read(spark).select("msg_offset", "error_info")
+        assert fetch(rejected) == [(5, "rowDataLack")]
+
+
+def test_a_plan_from_the_command_line_leaves_only_its_output(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(plans_command, "build_session", lambda name: spark)
+    shared = Folder(spark, new_shared_folder(spark, "unused").path.rpartition("/")[0])
+    before = shared.names()
+    plans_command.main(["consumer_lag", data_folder("sf0.001"), "--output", f"{tmp_path}/lag"])
+    assert shared.names() == before and spark.read.parquet(f"{tmp_path}/lag").count()

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeward.operators.damage import damage_clusters
+from lakeward.operators.repair.lookup import read_letters
+from lakeward.operators.repair.suggestions import suggest_matches
 from lakeward.plans import messages as message_plans
 from lakeward.plans import repairs, reports
-from tests.helpers import assert_same_rows, data_folder, fetch, messages
+from tests.helpers import SMALL, assert_same_rows, data_folder, delete, fetch, letter, messages
 from tests.model import expected
 from tests.model.expected import grouped
 from tests.model.lake import COLUMNS, INFO, Model
@@ -166,6 +168,33 @@ def test_like_damage_lands_in_one_cluster(spark):
     )
 
 
+def test_the_kind_of_damage_does_not_depend_on_depth(spark):
+    payloads = ['{"A":"1","B":[' * n + "2" + '],"C":{}}' * n + " ok" for n in (3, 4, 6, 40)]
+    clusters = damage_clusters(messages(spark, payloads))
+    assert fetch(clusters.select("damage", "messages")) == [("text after the object", 4)]
+
+
+def test_a_mistyped_value_is_enough_for_a_suggestion_but_a_common_one_is_not(spark, scratch):
+    # The paper numbers and names are made up for the test.
+    papers = [f"P{n * 7919**3 % 10**12:012d}" for n in range(300)]
+    rows = [(n, p, "Ann Lee" if n % 3 else f"Bo {p[::-1]}") for n, p in enumerate(papers)]
+    images = [
+        ({"A": f"{papers[1][:4]}X{papers[1][5:]}"}, 1),
+        ({"A": papers[2][1:]}, 2),
+        ({"A": f"{papers[4][:6]}{papers[4][7]}{papers[4][6]}{papers[4][8:]}"}, 4),
+        ({"A": f"{papers[5]}7", "B": "Ann Lee"}, 5),
+        ({"B": "Ann Lea"}, None),
+        ({"A": "Q" * 13}, None),
+    ]
+    letters = read_letters(messages(spark, [letter(delete(**image)) for image, _ in images]))
+    columns = "partition_id long, msg_offset long, reviewed_at timestamp_ntz, id long"
+    reviews = spark.createDataFrame([], columns)
+    table = spark.createDataFrame(rows, SMALL.row_type)
+    suggested = suggest_matches(letters, table, SMALL, reviews, HELD_OUT_FROM, scratch)
+    meant = enumerate(key for _, key in images)
+    assert_same_rows(suggested.select("msg_offset", "suggested_id"), meant)
+
+
 def test_lax_parsing_only_ever_improves_on_strict_parsing(spark, lake):
     strict = {row[:3]: row for row in expected.parse_envelopes(lake)}
     rows = fetch(message_plans.parse_lax_envelopes(spark, lake.folder))

@@ -11,7 +11,9 @@ from tests.helpers import data_folder, delete, letter
 
 
 @pytest.fixture
-def explained(spark, capsys):
+def explained(spark, capsys, monkeypatch):
+    monkeypatch.setattr(Lake, "finished", lambda lake, rows: rows)
+
     def explain(plan):
         plan(spark, data_folder("sf0.001")).explain("formatted")
         return capsys.readouterr().out
@@ -58,10 +60,18 @@ def test_a_small_lookup_filters_a_narrow_scan_before_any_shuffle(spark, scratch,
     letters = read_letters(helpers.messages(spark, [letter(delete(CUST_NAME="A"), "cust_info")]))
     lookup = Lookup(repair_requests(letters, CUST_INFO), CUST_INFO, scratch)
     rows = packed(Lake(spark, data_folder("sf0.001")).stored(CUST_INFO), CUST_INFO)
-    lookup.probes_of(rows, ["key_0"]).explain("formatted")
+    lookup.probes_of(rows).explain("formatted")
     text = capsys.readouterr().out
     assert "ReadSchema: struct<cust_id:bigint,cust_name:string>" in text
     assert "BroadcastHashJoin LeftSemi" in text and "SortMergeJoin" not in text
+    assert "EqualTo(cust_name,A)" in text
+
+
+def test_start_offsets_reach_the_scan_and_no_payload_is_shuffled(explained, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = explained(logs.start_from)
+    assert "GreaterThanOrEqual(msg_offset," in text.partition("PushedFilters")[2]
+    assert "Exchange" not in text
 
 
 @pytest.mark.parametrize("plan", [logs.offset_gaps, logs.consumer_lag, reports.approx_hot_keys])

@@ -1,16 +1,15 @@
-"""Repairs in parallel equal repairs one at a time, by replay and by sweeps."""
+"""Repairs in parallel equal repairs one at a time."""
 
 import random
 
 import pytest
 
-from lakeward.operators.merge import apply_changes
-from lakeward.operators.repair import groups, lookup
+from lakeward.operators.merge import apply_changes, edits_as_changes, packed
+from lakeward.operators.repair import groups, lookup, replay, serial
 from lakeward.operators.repair.serial import repair_in_order
-from lakeward.operators.repair.sweeps import Sweeps
-from lakeward.operators.skew import SLICE_ROWS_SETTING
-from lakeward.plans.lake import CUST_CONTACTS
-from tests.helpers import assert_same_rows, delete, fetch, letter, messages, update
+from lakeward.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
+from lakeward.plans.lake import CUST_CONTACTS, CUST_INFO, Lake
+from tests.helpers import assert_same_rows, data_folder, delete, fetch, letter, messages, update
 from tests.model.expected import rows_of
 from tests.model.lake import COLUMNS, CONTACTS, Repairer, Request, key_of
 
@@ -46,18 +45,17 @@ def check(spark, scratch):
             assert outcomes == [
                 (outcome, key and "|".join(map(str, key))) for outcome, key in handled
             ]
-        assert_same_rows(apply_changes(table, repairs.changes, CUST_CONTACTS), rows_of(model.rows))
+        changes = edits_as_changes(repairs.edits, CUST_CONTACTS)
+        changes = changes.selectExpr("*", "row_kind != '-D' AS position")
+        assert_same_rows(apply_changes(table, changes, CUST_CONTACTS), rows_of(model.rows))
         return [outcome for outcome, _ in outcomes]
 
     return run
 
 
 @pytest.fixture
-def sweeps(monkeypatch):
-    """A list that grows by one entry per sweep."""
-    made, sweep = [], Sweeps._sweep
-    monkeypatch.setattr(Sweeps, "_sweep", lambda self: made.append(1) or sweep(self))
-    return made
+def always_grouped(monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_PUSHED_LOOKUPS", 0)
 
 
 def tangle(seed, row_count, letter_count):
@@ -102,7 +100,7 @@ def test_each_letter_sees_the_repairs_before_it(check):
     assert check(rows, [change for change, _ in steps]) == [outcome for _, outcome in steps]
 
 
-def test_a_vague_lookup_can_come_down_to_one_row(check, monkeypatch):
+def test_a_vague_lookup_can_come_down_to_one_row(check, monkeypatch, always_grouped):
     monkeypatch.setattr(groups, "MAX_PRECISE_MATCHES", 2)
     rows = [contact(n, kind="a" if n < 5 else None, value="b" if n > 2 else None) for n in range(6)]
     rows += [contact(n, "bystander") for n in range(6, 12)]
@@ -111,26 +109,57 @@ def test_a_vague_lookup_can_come_down_to_one_row(check, monkeypatch):
     assert check(rows, changes) == ["repaired"] * 6 + ["ambiguous"]
 
 
-@pytest.mark.parametrize(("seed", "retry"), [(1, False), (2, True)])
-def test_tangled_letters_by_replay(check, setting, sweeps, seed, retry):
-    setting(lookup.BROADCAST_LOOKUPS_SETTING, 0 if retry else 1000)
-    assert len(set(check(*tangle(seed, 150, 400), retry))) == 4
-    assert not sweeps
+@pytest.mark.parametrize(
+    ("seed", "retry", "rows"), [(1, False, 150), (2, True, 150), (4, False, 900)]
+)
+def test_tangled_letters_in_many_bundles(check, setting, monkeypatch, seed, retry, rows):
+    setting(BROADCAST_ROWS_SETTING, 0 if retry else 1000)
+    monkeypatch.setattr(replay, "FEW_ROWS", 1)
+    monkeypatch.setattr(replay, "cores", lambda rows: 16)
+    assert len(set(check(*tangle(seed, rows, 400), retry))) == 4
 
 
-def test_tangled_letters_by_sweeps(check, monkeypatch, sweeps):
-    monkeypatch.setattr("lakeward.operators.repair.serial.slice_rows", lambda rows: 3)
+def test_tangled_letters_slice_by_slice(check, monkeypatch):
+    monkeypatch.setattr(serial, "slice_rows", lambda rows: 20)
     assert len(set(check(*tangle(3, 30, 50), retry=True))) == 4
-    assert sweeps
 
 
-def test_long_chains_on_a_hot_row_take_few_sweeps(check, setting, sweeps):
-    setting(SLICE_ROWS_SETTING, 300)
+def test_no_task_gets_more_than_a_slice_of_a_hot_row(check, setting, monkeypatch):
+    setting(SLICE_ROWS_SETTING, 100)
+    largest = []
+
+    def watched(letters, *more):
+        largest.append(letters.groupBy("group").count().selectExpr("nvl(max(count), 0)").first()[0])
+        return replay.replay_groups(letters, *more)
+
+    monkeypatch.setattr(serial, "replay_groups", watched)
     renames = [rename(f"n{step}", f"n{step + 1}") for step in range(400)]
     resent_and_broken = [*renames[:100], renames[99], *renames[100:320], *renames[321:]]
     outcomes = check([contact(1, "n0"), contact(2, "n380")], resent_and_broken)
     assert outcomes.count("repaired") == 340
-    assert 0 < len(sweeps) <= 8
+    assert max(largest) == 100
+
+
+def test_the_jobs_for_a_chain_of_key_changes_do_not_grow_with_its_length(check, jobs_so_far):
+    def jobs(length):
+        moves = [update({"CUST_ID": str(n)}, {"CUST_ID": str(n + 1)}) for n in range(length)]
+        before = jobs_so_far()
+        assert set(check([contact(n) for n in range(length)], moves[::-1])) == {"repaired"}
+        return jobs_so_far() - before
+
+    assert jobs(1000) < 2 * jobs(125)
+
+
+def test_mistyped_letters_with_one_common_value_do_not_fuse_groups(spark, scratch):
+    lake = Lake(spark, data_folder("sf0.1"))
+    mistyped = [delete(ID_TYPE="NATIONAL", CUST_LEVEL="99"), delete(ID_TYPE="TYPO", CUST_LEVEL="1")]
+    added = lookup.read_letters(messages(spark, [letter(m, CUST_INFO.name) for m in mistyped]))
+    requests = lookup.repair_requests(lake.letters().unionByName(added), CUST_INFO)
+    rows = packed(lake.stored(CUST_INFO), CUST_INFO)
+    prepared = lookup.Lookup(requests, CUST_INFO, scratch)
+    letters, rows = groups.Members(prepared, rows, scratch).grouped()
+    members = letters.select("group", "letter").union(rows.select("group", "key_0").distinct())
+    assert max(size for _, size in members.groupBy("group").count().collect()) < 100
 
 
 @pytest.mark.parametrize("image", [{}, {"CONTACT_NAME": None}, {"cust_id": "1"}, {"CUST_ID": "x"}])

@@ -30,23 +30,23 @@ def frame(spark, events):
 
 
 def test_looks_along_a_sliced_timeline_equal_a_loop(spark, scratch, events):
-    kinds = (skew.previous, skew.upcoming, skew.max_before, skew.sum_before, skew.xor_before)
+    kinds = (skew.previous, skew.upcoming, skew.max_before, skew.sum_before)
     looks = {kind.__name__: kind("value") for kind in kinds}
     result = skew.along_timeline(frame(spark, events), ["key"], "position", looks, scratch)
     expected = []
     for rows in grouped(events, lambda event: event[0]).values():
-        before, xor = [], 0
+        before = []
         for index, (_, position, value) in enumerate(rows):
             after = next((row[2] for row in rows[index + 1 :] if row[2] is not None), None)
             last, most = (before[-1], max(before)) if before else (None, None)
-            expected.append((position, last, after, most, sum(before), xor))
+            expected.append((position, last, after, most, sum(before)))
             if value is not None:
-                before, xor = [*before, value], xor ^ value
+                before.append(value)
     assert_same_rows(result.select("position", *looks), expected)
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_runs(spark, scratch, events):
-    sliced = skew.in_slices(frame(spark, events), ["key"], "position", scratch)
+    sliced = skew._sliced(scratch.save(frame(spark, events)), ["key"], "position", scratch)
     slices = [
         number for _, number in sorted(fetch(sliced.where("key = 0").select("position", "_slice")))
     ]

@@ -33,7 +33,11 @@ def commits(spark, tmp_path):
         ("committedOffsets", [2, 7, 8]),
     ],
 )
-def test_start_modes_of_a_stored_log(spark, tmp_path, commits, mode, offsets):
+@pytest.mark.parametrize("most_pushed", [0, 1000])
+def test_start_modes_of_a_stored_log(
+    spark, tmp_path, monkeypatch, commits, mode, offsets, most_pushed
+):
+    monkeypatch.setattr("lakeward.sources.logs.MAX_PUSHED_OFFSETS", most_pushed)
     append_file(
         tmp_path / "log", [*(message(n, "") for n in (5, 7, 8)), message(2, "", partition=1)]
     )
@@ -85,8 +89,11 @@ def test_kafka_records_in_and_out(spark):
     ]
     texts = list(map(str, range(20)))
     outgoing = KafkaLog("broker:9092", "errors", 2).records(messages(spark, texts).repartition(4))
-    assert outgoing.columns == ["topic", "partition", "value"]
-    assert fetch(outgoing) == [("errors", 2, text) for text in texts]
+    assert outgoing.rdd.getNumPartitions() == 4
+    assert_same_rows(outgoing.drop("headers"), [("errors", 2, text) for text in texts])
+    stored = outgoing.selectExpr("*", "-1L AS offset", "now() AS timestamp", "binary(NULL) AS key")
+    ordered = from_kafka(stored).orderBy("appended_at", "partition_id", "msg_offset")
+    assert fetch(ordered.drop("topic")) == fetch(messages(spark, texts).drop("topic"))
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch, setting, tmp_path):
@@ -97,8 +104,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch, setting,
     for number, lines in files.items():
         (tmp_path / "data" / f"export {number}.txt").write_bytes("\n".join(lines).encode())
     source = TextDumps([Dump(7, f"{tmp_path}/data", f"{tmp_path}/fields")])
+    numbered = source.numbered(scratch.save(source.read(spark)).rows, scratch)
     assert_same_rows(
-        source.read(spark, scratch),
+        numbered.select("dump_id", "file_no", "line_no", "line_text"),
         [(7, number, *line) for number, lines in files.items() for line in enumerate(lines, 1)],
     )
     with pytest.raises(ValueError, match="no field file"):

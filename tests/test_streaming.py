@@ -31,29 +31,56 @@ STREAMS = [
     "stream_transactions",
     "stream_window_counts",
 ]
+ORDERED = [
+    "repair_stream",
+    "repair_encrypted_stream",
+    "repair_all_tables",
+    "stream_commit_deltas",
+    "stream_drop_resends",
+    "stream_feed_stalls",
+    "stream_late_changes",
+]
+
+
+def in_order(log):
+    """Three files, cut between a message and its prompt resend."""
+    resends = [
+        index
+        for index, (first, second) in enumerate(pairwise(log), start=1)
+        if first.payload == second.payload and (second.appended_at - first.appended_at).seconds < 4
+    ]
+    cuts = [0, resends[len(resends) // 3], resends[2 * len(resends) // 3], len(log)]
+    return [log[start:end] for start, end in pairwise(cuts)]
+
+
+def backwards(log):
+    return [log[len(log) // 2 :], log[: len(log) // 2]]
+
+
+def by_partition(log):
+    return expected.grouped(log, lambda message: message.partition_id == 0).values()
+
+
+CUTS = {cut.__name__: cut for cut in (in_order, backwards, by_partition)}
+CASES = [f"{name}-{cut}" for cut in CUTS for name in (STREAMS if cut == "in_order" else ORDERED)]
 
 
 @pytest.fixture(scope="module")
-def cut_lake(tmp_path_factory):
-    """A lake whose logs are three files each, cut between a message and its prompt resend."""
-    folder = tmp_path_factory.mktemp("cut")
-    lake = Model(write_lake(folder, like=data_folder("sf0.001"), seed=2))
-    for name, log in (("change_feed", lake.feed), ("error_feed", lake.letters)):
-        resends = [
-            index
-            for index, (first, second) in enumerate(pairwise(log), start=1)
-            if first.payload == second.payload
-            and (second.appended_at - first.appended_at).seconds < 4
-        ]
-        cuts = [0, resends[len(resends) // 3], resends[2 * len(resends) // 3], len(log)]
-        os.remove(folder / f"{name}.parquet")
-        for start, end in pairwise(cuts):
-            append_file(folder / f"{name}.parquet", [asdict(message) for message in log[start:end]])
-    return lake
+def cut_lakes(tmp_path_factory):
+    """The same lake with its two logs cut into files in each way."""
+    lakes = {}
+    for label, cut in CUTS.items():
+        folder = tmp_path_factory.mktemp(label)
+        lakes[label] = lake = Model(write_lake(folder, like=data_folder("sf0.001"), seed=2))
+        for name, log in (("change_feed", lake.feed), ("error_feed", lake.letters)):
+            os.remove(folder / f"{name}.parquet")
+            for file in cut(log):
+                append_file(folder / f"{name}.parquet", list(map(asdict, file)))
+    return lakes
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, cut_lake):
+def results(request, spark, cut_lakes):
     """The plans with one file per batch, each job dying once after it has written batch 1."""
     catch_up = StreamJob.catch_up
 
@@ -69,11 +96,16 @@ def results(request, spark, cut_lake):
             catch_up(Crashing(**settings), session)
         catch_up(type(job)(**settings), session)
 
+    def run_case(case):
+        name, cut = case.split("-")
+        return run(spark, name, cut_lakes[cut].folder)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "catch_up", catch_up_with_a_crash)
-        yield from run_selected(request, lambda name: run(spark, name, cut_lake.folder))
+        yield from run_selected(request, run_case)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_a_crash_change_nothing(name, results, cut_lake):
-    assert_same_rows(results[name].result(), getattr(expected, name)(cut_lake))
+@pytest.mark.parametrize("name", CASES)
+def test_batches_and_a_crash_change_nothing(name, results, cut_lakes):
+    model = getattr(expected, name.split("-")[0])
+    assert_same_rows(results[name].result(), model(cut_lakes["in_order"]))

@@ -1,3 +1,5 @@
+import re
+import uuid
 from dataclasses import replace
 from functools import partial
 
@@ -5,10 +7,12 @@ import pytest
 
 from lakeward.functions.cipher import FieldCipher, Rekey
 from lakeward.jobs.tables import merge_daily, rotate_key
+from lakeward.operators.merge import Edits
 from lakeward.session import side_by_side
 from lakeward.sinks import tables
+from lakeward.sinks.catalog import CatalogTable
 from lakeward.sinks.logs import FolderLog
-from lakeward.sinks.tables import CatalogTable, ParquetTable
+from lakeward.sinks.tables import ParquetTable
 from tests.helpers import SMALL, START, assert_same_rows, fetch
 from tests.model.aes import encrypt
 
@@ -23,8 +27,17 @@ def changes(spark, *steps):
     return spark.createDataFrame(rows, schema)
 
 
-def contents(table, version=None):
-    return {key: a for key, a, _ in fetch(table.read(version))}
+def contents(table):
+    return {key: a for key, a, _ in fetch(table.read())}
+
+
+def edits(table, **targets):
+    """Repairs of the rows with the given ``a``: each becomes ``fixed`` and gets the given id."""
+    listed = ", ".join(f"'{a}', {key}L" for a, key in targets.items())
+    new = f"named_struct('id', map({listed})[a], 'a', 'fixed', 'b', b) AS new"
+    rows = table.read(stamps=True).selectExpr("struct(id, a, b) AS old", new, "_stamp")
+    rows = rows.where("new.id IS NOT NULL")
+    return Edits(table.spark.createDataFrame(rows.collect(), rows.schema), table.parts())
 
 
 @pytest.fixture
@@ -32,58 +45,97 @@ def table(spark, tmp_path):
     return ParquetTable.create(spark, f"{tmp_path}/table", SMALL)
 
 
-def test_batches_of_one_writer_may_come_in_any_order_and_twice(spark, table):
+@pytest.fixture
+def in_catalog(spark):
+    name = f"plain_{uuid.uuid4().hex}"
+    spark.sql(
+        f"""CREATE TABLE {name} (id bigint, a string, b string) USING parquet
+        TBLPROPERTIES ('lakeward.required' = 'id')"""
+    )
+    return CatalogTable(spark, name)
+
+
+def test_batches_may_come_in_any_order_twice_and_from_several_jobs(spark, table):
     early = changes(spark, (1, "+I", 1, "old"), (2, "+I", 2, "old"), (3, "+I", 3, "only"))
     late = changes(spark, (4, "+U", 1, "new"), (5, "-D", 2, None), (6, "-D", 9, None))
     for batch in (late, early, early):
-        table.merge(batch, "feed")
+        ParquetTable(spark, table.folder.path).merge(batch)
         table.compact(force=batch is early)
     assert contents(table) == {1: "new", 3: "only"}
-    assert contents(table, version=0) == {1: "new"}
 
 
-def test_a_writer_that_takes_over_beats_all_earlier_positions(spark, table):
-    table.merge(changes(spark, (100, "+I", 1, "dump")), "dump")
-    table.merge(changes(spark, (1, "+U", 1, "feed")), "feed")
-    assert contents(table) == {1: "feed"}
+def test_a_dump_never_beats_a_change_however_late_it_is_loaded(spark, table):
+    dump = changes(spark, *((100, "+I", key, "dump") for key in (1, 2, 3)))
+    table.merge(dump, from_dump=True)
+    table.merge(changes(spark, (1, "+U", 1, "feed"), (2, "-D", 2, None)))
+    table.compact(force=True)
+    table.merge(dump, from_dump=True)
+    assert contents(table) == {1: "feed", 3: "dump"}
 
 
 def test_a_correction_loses_to_changes_merged_in_the_meantime(spark, table):
-    table.merge(changes(spark, (1, "+I", 1, "a"), (2, "+I", 2, "a"), (3, "-D", 3, None)), "feed")
-    seen = table.version()
-    table.merge(changes(spark, (4, "+U", 1, "newer")), "feed")
-    table.amend(changes(spark, *((0, "+U", key, "fixed") for key in (1, 2, 3))), seen)
-    assert contents(table) == {1: "newer", 2: "fixed", 3: "fixed"}
-    table.merge(changes(spark, (2, "+I", 2, "a"), (5, "-D", 3, None)), "feed")
+    table.merge(changes(spark, (1, "+I", 1, "a"), (2, "+I", 2, "b"), (2, "+I", 4, "c")))
+    table.merge(changes(spark, (3, "-D", 3, None)))
+    decided = edits(table, a=1, b=2, c=3)
+    table.merge(changes(spark, (4, "+U", 1, "newer")))
+    for _ in range(2):
+        table.amend(decided)
+        assert contents(table) == {1: "newer", 2: "fixed", 3: "fixed"}
+    table.merge(changes(spark, (2, "+I", 2, "b"), (5, "-D", 3, None)))
     assert contents(table) == {1: "newer", 2: "fixed"}
 
 
+@pytest.mark.parametrize("kind", ["table", "in_catalog"])
+def test_a_move_that_a_change_contradicts_is_void_as_a_whole(spark, request, kind):
+    table = request.getfixturevalue(kind)
+    rows = {1: "updated", 5: "deleted", 7: "blocked", 9: "behind", 11: "free"}
+    table.merge(changes(spark, *((1, "+I", *row) for row in rows.items())))
+    decided = edits(table, updated=2, deleted=6, blocked=8, behind=7, free=12)
+    table.merge(changes(spark, (2, "+U", 1, "newer"), (3, "-D", 5, None), (4, "+I", 8, "taken")))
+    table.amend(decided)
+    assert contents(table) == {1: "newer", 7: "blocked", 8: "taken", 9: "behind", 12: "fixed"}
+
+
 def test_simultaneous_commits_all_land(spark, table):
-    merges = (partial(table.merge, changes(spark, (k, "+I", k, "x")), "feed") for k in range(4))
-    side_by_side(spark, merges)
-    assert (table.version(), len(contents(table))) == (3, 4)
+    side_by_side(spark, (partial(table.merge, changes(spark, (k, "+I", k, "x"))) for k in range(4)))
+    assert (len(table.parts()), len(contents(table))) == (4, 4)
 
 
 def test_a_failed_write_leaves_the_old_table(spark, table):
-    table.merge(changes(spark, (1, "+I", 1, "kept")), "feed")
+    table.merge(changes(spark, (1, "+I", 1, "kept")))
     failing = spark.range(9).selectExpr("id", "IF(id = 8, raise_error('lost'), '') AS a", "'' AS b")
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing)
     assert contents(table) == {1: "kept"}
 
 
-def test_small_commits_are_folded_without_rewriting_a_large_base(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_COMMITS", 2)
+def test_small_commits_leave_the_base_alone_until_there_are_many(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING", 3)
     table.overwrite(spark.range(5000).selectExpr("id", "sha1(string(id)) AS a", "'' AS b"))
+    sizes = []
     for key in range(3):
-        table.merge(changes(spark, (key, "-D", key, None)), "feed")
+        table.merge(changes(spark, (key, "-D", key, None)))
         table.compact()
-    superseded = [path.rsplit("/", 1)[1] for path in table.superseded_folders()]
-    assert "00000001-00000001" in superseded
-    assert "00000000-00000000" not in superseded
+        sizes.append(len(table.parts()))
+    assert sizes == [2, 3, 1]
     assert sorted(contents(table)) == list(range(3, 5000))
 
 
+def test_a_folded_table_is_plain_parquet_that_prunes(spark, tmp_path, capsys):
+    table = ParquetTable.create(spark, str(tmp_path), BY_A)
+    for steps in (
+        [(1, "+I", 1, "north"), (1, "+I", 2, "south"), (1, "+I", 3, "north")],
+        [(2, "-D", 3, "north"), (2, "+U", 1, "north")],
+    ):
+        table.merge(changes(spark, *steps))
+        table.compact(force=True)
+    for plain in (spark.read.parquet(str(tmp_path)), table.read()):
+        assert_same_rows(plain.select("id", "a"), [(1, "north"), (2, "south")])
+        plain.where("a = 'south'").explain("formatted")
+        assert re.search(r"PartitionFilters: .*= south", capsys.readouterr().out)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
 def test_a_daily_merge_writes_only_touched_partitions_and_can_be_repeated(spark, scratch, tmp_path):
     table = ParquetTable.create(spark, str(tmp_path), BY_A)
     table.overwrite(changes(spark, (0, "+I", 1, "north"), (0, "+I", 2, "")).select("row.*"))
@@ -115,10 +167,42 @@ def test_opening_needs_a_table_and_creating_needs_none(spark, table, tmp_path):
         ParquetTable.create(spark, table.folder.path, SMALL)
 
 
-def test_a_catalog_table_merges_by_one_statement(spark):
-    spark.createDataFrame([(1, "a", "b")], SMALL.schema).write.saveAsTable("plain")
-    table = CatalogTable(spark, "plain", SMALL)
-    assert contents(table) == {1: "a"}
+def test_a_catalog_table_of_plain_files_is_known_by_its_name(spark, tmp_path):
+    spark.sql(
+        f"""CREATE TABLE lines (Id bigint, Area string, shardNo int, Note string) USING parquet
+        PARTITIONED BY (Area, shardNo) LOCATION '{tmp_path}'
+        TBLPROPERTIES ('lakeward.required' = 'Id', 'lakeward.columns' = 'Id,Area,shardNo,Note')"""
+    )
+    table, definition = CatalogTable(spark, "lines", write_tasks=3), spark.table("lines").schema
+    assert table.spec.key == ("Id", "Area")
+    assert list(table.spec.members.values()) == ["Id", "Area", "shardNo", "Note"]
+
+    def merge(*steps):
+        schema = f"position int, row_kind string, row {table.spec.row_type.simpleString()}"
+        table.merge(spark.createDataFrame([(0, kind, row) for kind, *row in steps], schema))
+
+    merge(*(("+I", n, "big", 0, "old") for n in range(50)), ("+I", 1, "a", 1, "old"))
+    untouched = set(tmp_path.glob("Area=big/*/*.parquet"))
+    merge(("+U", 1, "a", None, "moved"), ("+I", 1, "", 2, "blank"), ("-D", 7, "b", 1, None))
+    assert len(untouched) == 3 and untouched == set(tmp_path.glob("Area=big/*/*.parquet"))
+    assert_same_rows(
+        table.read().where("Area != 'big'"), [(1, "a", None, "moved"), (1, "", 2, "blank")]
+    )
+    merge(("-D", 1, "a", 5, None), ("-D", 1, "", None, None))
+    assert (spark.table("lines").count(), spark.table("lines").schema) == (50, definition)
+
+
+def test_a_missing_or_keyless_catalog_table_is_refused(spark):
+    spark.sql("CREATE TABLE keyless (id bigint) USING parquet")
+    for name, complaint in (("keyless", "no key"), ("absent", "no table")):
+        with pytest.raises(ValueError, match=complaint):
+            CatalogTable(spark, name)
+
+
+def test_any_other_format_merges_by_one_statement(spark, in_catalog, monkeypatch):
+    monkeypatch.setattr("lakeward.sinks.catalog.PLAIN_FORMATS", ())
+    spark.sql(f"ALTER TABLE {in_catalog.name} RENAME TO plain")
+    table = CatalogTable(spark, "plain", write_tasks=2)
     assert table.merge_statement("v").replace("`", "") == (
         "MERGE INTO plain AS target USING v AS source ON target.id = source.row.id"
         " WHEN MATCHED AND source.row_kind = '-D' THEN DELETE"
