@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -148,10 +149,10 @@ def _members(distinct: Saved, steps: Steps) -> Saved:
     )
     shared = buckets.where("holders > 1")
     met = salted_join(postings, shared, ["key"], ["digest"], longest=distinct.count)
-    per_set = met.groupBy("digest", "doc_id", "n_shingles")
-    return steps.save(
-        per_set.agg(F.expr("collect_list(key) AS keys"), F.expr("min(typical).digest AS pivot"))
+    per_set = met.groupBy("digest", "doc_id", "n_shingles").agg(
+        F.expr("collect_list(key) AS keys"), F.expr("min(typical) AS typical")
     )
+    return steps.save(derive(per_set, pivot="typical.digest"))
 
 
 def _sets(rows: DataFrame, members: Saved, length: int, steps: Steps) -> DataFrame:
@@ -181,10 +182,10 @@ class _Tiles:
         families = followers.groupBy("pivot").agg(F.expr(self._pieces))
         probing = salted_join(followers, families, ["pivot"], ["digest"], longest=members.count)
         probing = derive(probing, piece="pmod(xxhash64(digest), pieces)", probes="true")
-        pivots = members.rows.selectExpr("digest", "digest AS pivot", "keys").join(families, "pivot")
+        pivots = derive(members.rows, pivot="digest").join(families, "pivot")
         pivots = derive(pivots, piece="explode(sequence(0, pieces - 1))", probes="false")
         seats = derive(
-            probing.unionByName(pivots, allowMissingColumns=True),
+            probing.unionByName(pivots),
             tile="xxhash64(pivot, piece)",
             is_indexed="NOT probes",
             label="digest",
@@ -195,23 +196,28 @@ class _Tiles:
     def remaining_links(self, labelled: Saved) -> DataFrame:
         """Compare the sets that share a key but not a label.
 
-        A pivot's followers make two *parts*, those that link to it and those that do not. Sets
-        with a common key mostly have the same pivot, so a key spans few parts.
+        A set goes to the tiles between its own piece and the pieces of every part that has one of
+        its keys. Sets with a common key mostly have the same region, so a key spans few parts.
         """
-        marked = derive(labelled.rows, part="xxhash64(pivot, label = pivot)")
-        postings = derive(marked, key="explode(keys)").drop("keys")
-        spans = postings.groupBy("key").agg(F.expr("min(label) != max(label) AS is_open"))
-        open_keys = spans.where("is_open").select("key")
-        unsettled = self._steps.save(
-            salted_join(postings, open_keys, ["key"], ["digest"], longest=labelled.count)
-            .groupBy("digest", "n_shingles", "label", "part")
+        unsettled = self._steps.save(_unsettled(labelled))
+        join = partial(salted_join, identity=["digest"], longest=unsettled.count)
+        parts = unsettled.rows.groupBy("part").agg(F.expr(self._pieces))
+        postings = derive(unsettled.rows, key="explode(keys)").drop("keys")
+        present = postings.selectExpr("key", "part AS other").distinct()
+        meetings = (
+            join(postings, present, ["key"])
+            .where("part != other OR NOT is_connected")
+            .groupBy("digest", "label", "part", "other")
             .agg(F.expr("collect_list(key) AS keys"))
         )
-        per_part = unsettled.rows.groupBy("part")
-        parts = per_part.agg(F.expr(self._pieces), F.expr("min(label) != max(label) AS is_mixed"))
-        chunks = salted_join(unsettled.rows, parts, ["part"], ["digest"], longest=unsettled.count)
-        chunks = derive(chunks, piece="pmod(xxhash64(digest), pieces)")
-        return self._links(chunks.join(_meetings(unsettled.rows, parts), ["part", "piece"]))
+        sized = join(join(meetings, parts, ["part"]), parts.toDF("other", "others"), ["other"])
+        paired = derive(
+            derive(sized, piece="explode(sequence(0, others - 1))"),
+            own="array(part, pmod(xxhash64(digest), pieces))",
+            met="array(other, piece)",
+        )
+        tile = "xxhash64(least(own, met), greatest(own, met))"
+        return self._links(derive(paired, tile=tile, probes="own <= met", is_indexed="own >= met"))
 
     def _links(self, seats: DataFrame) -> DataFrame:
         similarity = self._similarity
@@ -233,20 +239,20 @@ class _Tiles:
         return filled.groupBy("tile").applyInArrow(link, "a binary, b binary")
 
 
-def _meetings(unsettled: DataFrame, parts: DataFrame) -> DataFrame:
-    """For each piece of a part, its ``tile`` with every piece of a part that shares a key."""
-    held = unsettled.selectExpr("explode(keys) AS key", "part").distinct()
-    pairs = held.toDF("key", "one").join(held.toDF("key", "other"), "key").where("one <= other")
-    pairs = pairs.drop("key").distinct()
-    for side in ("one", "other"):
-        sized = pairs.join(parts.withColumnRenamed("part", side), side)
-        needed = sized.where("one != other OR is_mixed")
-        pairs = needed.selectExpr(*pairs.columns, f"explode(sequence(0, pieces - 1)) AS {side}_piece")
-    tiles = derive(
-        pairs.where("one != other OR one_piece <= other_piece"),
-        tile="xxhash64(one, one_piece, other, other_piece)",
-        is_own="one = other AND one_piece = other_piece",
+def _unsettled(labelled: Saved) -> DataFrame:
+    """The sets that have ``keys`` in common with other labels, each in its ``part``.
+
+    A set's *region* is the most typical pivot of those that it meets. A region has two parts: the
+    sets that link to that pivot, which need no comparing among themselves, and the others.
+    """
+    postings = derive(labelled.rows, key="explode(keys)").drop("keys")
+    buckets = postings.groupBy("key").agg(
+        F.expr("min(label) != max(label) AS is_open"), F.expr("min(typical) AS region")
+    )
+    open_keys = buckets.where("is_open")
+    per_set = (
+        salted_join(postings, open_keys, ["key"], ["digest"], longest=labelled.count)
+        .groupBy("digest", "n_shingles", "label")
+        .agg(F.expr("collect_list(key) AS keys"), F.expr("min(region).digest AS region"))
     )
-    sides = "stack(2, one, one_piece, true, other, other_piece, false) AS (part, piece, probes)"
-    seats = tiles.selectExpr("tile", "is_own", sides).where("probes OR NOT is_own")
-    return derive(seats, is_indexed="is_own OR NOT probes")
+    return derive(per_set, is_connected="label = region", part="xxhash64(region, label = region)")

@@ -122,6 +122,8 @@ def spanning_links(
     A pair is a candidate if it shares a key and is not yet connected, by equal ``labels`` or by
     earlier links. Its sketches rule out most; the rest are verified on the sets.
     """
+    if not len(probing) or not len(indexed):
+        return
     sizes = np.array([len(shingles) for shingles in sets])
     segments = similarity.segments(int(sizes.mean()).bit_length())
     sketches = np.array([sketch(shingles, segments) for shingles in sets])
