@@ -14,6 +14,8 @@ import zstandard
 BLOCK_BYTES = 7 << 20
 # What a row counts besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 64
+# The intermediate arrays of so many words stay in the processor's cache.
+HASHED_AT_ONCE = 1 << 14
 
 # The bytes that separate words.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -74,11 +76,15 @@ def split_words(texts: pa.Array, separators: bytes, fold_case: bool = True) -> W
 def _hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time, each with its distance from the end, and add those up."""
     eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
-    chunks = (ends - starts + 7) >> 3
-    places = ranges(starts, chunks, 8)
-    remaining = (np.repeat(ends, chunks) - places).view(np.uint64)
-    values = eight_bytes[places] << (64 - 8 * np.minimum(remaining, 8))
-    return mix(sums(mix(mix(values) + remaining), offsets_of(chunks)))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), HASHED_AT_ONCE):
+        some = slice(first, first + HASHED_AT_ONCE)
+        chunks = (ends[some] - starts[some] + 7) >> 3
+        places = ranges(starts[some], chunks, 8)
+        remaining = (np.repeat(ends[some], chunks) - places).view(np.uint64)
+        values = eight_bytes[places] << (64 - 8 * np.minimum(remaining, 8))
+        hashes[some] = mix(sums(mix(mix(values) + remaining), offsets_of(chunks)))
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:

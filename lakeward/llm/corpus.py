@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,24 +12,27 @@ from lakeward.functions.sql import identifier
 from lakeward.operators.frames import spread
 from lakeward.operators.skew import broadcast_if_few
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 class Steps(Scratch):
-    """Scratch tables for steps that shuffle a whole corpus.
+    """Scratch tables for steps that work through a whole corpus, under ``STEP_SETTINGS``.
 
-    Once a step's table is written nothing needs its shuffle files, so they are released then
-    and not at some later garbage collection. A job's disk space is that of its largest step.
+    Once a step's table is written nothing needs its shuffle files, so they are released then and
+    not at some later garbage collection. Rows are large, so they reach Python in small batches.
     """
 
     def save(self, rows: DataFrame, **figures: str) -> Saved:
-        settings = rows.sparkSession.conf
-        before = settings.get(SHUFFLE_CLEANUP_SETTING)
-        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        session = rows.sparkSession.conf
+        with ExitStack() as restoring:
+            for name, value in STEP_SETTINGS.items():
+                if (before := session.get(name)) != value:
+                    restoring.callback(session.set, name, before)
+                    session.set(name, value)
             return super().save(rows, **figures)
-        finally:
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def lasting(rows: DataFrame) -> Saved:
