@@ -62,12 +62,11 @@ def read_plain(text: str, members: Mapping[str, str]) -> str:
 
 def _doubt(value: str, kind: str) -> str:
     """Whether a member may be nested, or is a map with such a value or a repeated name."""
+    opens = "startswith({0}, '{{') OR startswith({0}, '[')".format
     if kind == TEXT:
-        return f"startswith({value}, '{{') OR startswith({value}, '[')"
+        return opens(value)
     repeats = f"array_size(array_distinct(map_keys({value}))) < size({value})"
-    texts = f"concat_ws(':', '', map_values({value}))"
-    nested = f"contains({texts}, ':{{') OR contains({texts}, ':[')"
-    return f"{value} IS NOT NULL AND ({repeats} OR {nested})"
+    return f"{repeats} OR exists(map_values({value}), _held -> {opens('_held')})"
 
 
 def read_any(text: str, mark: str, members: Mapping[str, str]) -> str:
