@@ -45,7 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens`` and ``token_ids``."""
-    return encode_texts(docs, ByteBpe.load(tokenizer_file("byte_bpe_50k.tiktoken")))
+    return lasting(encode_texts(docs, ByteBpe.load(tokenizer_file("byte_bpe_50k.tiktoken")))).rows
 
 
 STAGES = [
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Steps(spark) as steps:
         for _, stage in filters:
             docs = steps.save(stage(spark, docs, sf_dir)).rows
-        return lasting(last(spark, docs, sf_dir)).rows
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
