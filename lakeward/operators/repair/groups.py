@@ -43,7 +43,7 @@ class Members:
         reachable, vague = _reachable_rows(lookup, rows, scratch)
         usable = derive(lookup.requests.where("defect IS NULL"), vertex="xxhash64(probe)")
         if vague is None:
-            usable = derive(usable, vague="false")
+            usable = derive(usable, vague="boolean(NULL)")
         else:
             usable = salted_join(usable, vague, ["probe"], ["letter"], "left", lookup.size)
         self.vague, self.letters = usable.where("vague"), usable.where("vague IS NOT TRUE")
@@ -67,7 +67,10 @@ class Members:
         return with_group(self.letters, "letter"), with_group(self.rows, *keys)
 
     def _dependencies(self) -> list[DataFrame]:
-        """Edges to its rarest value from a letter that patches may help, and from all holders."""
+        """Edges to its rarest value from a letter that patches may help, and from all holders.
+
+        A letter that was vague at first needs them too, as not all its matches are listed.
+        """
         wanted, patch = (cells(row, self._lookup.columns) for row in ("wanted", "patch"))
         written = f"explode(array_except({patch}, {wanted})) AS b"
         supplies = union_all(
@@ -80,16 +83,17 @@ class Members:
             F.expr("count(1) AS holders"), F.expr("bool_or(is_written) AS is_written")
         )
         needs = self.letters.selectExpr(
-            "vertex AS a", "letter", f"explode(array_compact({wanted})) AS b"
+            "vertex AS a", "letter", "vague", f"explode(array_compact({wanted})) AS b"
         )
         rarest = (
             salted_join(needs, supply, ["b"], ["letter"], "left", self.size)
             .groupBy("a")
             .agg(
                 F.expr("min(struct(holders, b)).b AS b"),
-                F.expr("count(holders) = count(1) AND bool_or(is_written) AS depends"),
+                F.expr("count(holders) = count(1) AS is_possible"),
+                F.expr("bool_or(is_written OR vague IS NOT NULL) AS depends"),
             )
-            .where("depends")
+            .where("is_possible AND depends")
         )
         held = salted_join(supplies, rarest.select("b").distinct(), ["b"], ["a"], longest=self.size)
         return [rarest.select("a", "b"), held.select("a", "b")]
@@ -121,13 +125,13 @@ class Members:
 def _reachable_rows(
     lookup: Lookup, rows: DataFrame, scratch: Scratch
 ) -> tuple[Saved, DataFrame | None]:
-    """The rows that a repair may change, and the probes, if any, that are sure to stay ``vague``.
+    """The rows that a repair may change, and whether each probe that seemed so stays ``vague``.
 
     One scan keeps a few matches of every probe. If nearly all that were kept of a vague probe turn
     out to be reachable, which is rare, its remaining matches are looked at in another scan.
     """
     keys, doubtful = key_columns(lookup.spec), None
-    reachable, witnesses, count = [], [], 0
+    reachable, witnesses, doubted, count = [], [], [], 0
     while True:
         found = scratch.save(_a_few_matches(lookup, rows, doubtful), precise="count_if(NOT vague)")
         reachable.append(found.rows.where("NOT vague"))
@@ -144,8 +148,13 @@ def _reachable_rows(
             in_doubt="count_if(in_doubt)",
         )
         if not vague.figures["in_doubt"]:
-            return Saved(union_all(reachable), count, {}), vague.rows.drop("in_doubt")
-        probes = vague.rows.where("in_doubt")
+            verdicts = vague.rows.drop("in_doubt")
+            if doubted:
+                verdicts = union_all([verdicts, *doubted]).groupBy("probe")
+                verdicts = verdicts.agg(F.expr("count(vague) > 0 AS vague"))
+            return Saved(union_all(reachable), count, {}), verdicts
+        probes = vague.rows.where("in_doubt").select("probe")
+        doubted.append(probes)
         doubtful = lookup.requests.join(probes, "probe", "left_semi")
         witnesses = [union_all(witnesses).join(probes, "probe", "left_anti")]
         rows = rows.join(reachable[-1], keys, "left_anti")

@@ -55,7 +55,10 @@ def check(spark, scratch):
 
 @pytest.fixture
 def always_grouped(monkeypatch):
+    """Even a few letters are grouped, and hardly any two groups are replayed together."""
     monkeypatch.setattr(lookup, "MAX_PUSHED_LOOKUPS", 0)
+    monkeypatch.setattr(replay, "FEW_ROWS", 1)
+    monkeypatch.setattr(replay, "cores", lambda rows: 16)
 
 
 def tangle(seed, row_count, letter_count):
@@ -112,10 +115,8 @@ def test_a_vague_lookup_can_come_down_to_one_row(check, monkeypatch, always_grou
 @pytest.mark.parametrize(
     ("seed", "retry", "rows"), [(1, False, 150), (2, True, 150), (4, False, 900)]
 )
-def test_tangled_letters_in_many_bundles(check, setting, monkeypatch, seed, retry, rows):
+def test_tangled_letters_in_many_bundles(check, setting, always_grouped, seed, retry, rows):
     setting(BROADCAST_ROWS_SETTING, 0 if retry else 1000)
-    monkeypatch.setattr(replay, "FEW_ROWS", 1)
-    monkeypatch.setattr(replay, "cores", lambda rows: 16)
     assert len(set(check(*tangle(seed, rows, 400), retry))) == 4
 
 
