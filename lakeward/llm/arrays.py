@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import zstandard
 
 # The text that a task works on at once. Its memory follows this, or the longest single text.
-BLOCK_BYTES = 7 << 20
+BLOCK_BYTES, PIECE_BYTES = 7 << 20, 1 << 19
 # What a row counts besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 64
 # The intermediate arrays of so many words stay in the processor's cache.
@@ -40,7 +40,24 @@ class Words(NamedTuple):
 def in_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each batch ends with the ``text`` that fills ``block_bytes``."""
+    """Regroup a task's rows, so that each batch ends with the ``text`` that fills it."""
+    release_memory()
+    yield from _regrouped(batches, block_bytes)
+    release_memory()
+
+
+def in_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """A block's texts a few at a time, for work that needs many times their size."""
+    return (piece["text"] for piece in _regrouped([pa.record_batch({"text": texts})], PIECE_BYTES))
+
+
+def release_memory() -> None:
+    """Arrow and numpy each keep what they free, and a worker serves many kinds of task in turn."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     held, room = [], block_bytes
     for batch in batches:
         filled = offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
@@ -128,6 +145,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.unique`` with the inverse, in half the memory."""
+    order = np.argsort(values)
+    is_first = run_starts(values[order])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return values[order[is_first]], places
+
+
 def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value among the distinct ``known`` ones, or -1."""
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
@@ -154,7 +180,9 @@ def binaries(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     """One row at a time without copying, for tables in which a row is a whole block."""
     for batch in batches:
-        yield from batch.to_struct_array()
+        for row in batch.to_struct_array():
+            release_memory()
+            yield row
 
 
 def only_row(table: pa.Table) -> pa.StructScalar:

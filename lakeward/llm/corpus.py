@@ -15,6 +15,8 @@ from lakeward.operators.skew import broadcast_if_few
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.page.size.row.check.min": "1",
 }
 
 
@@ -22,15 +24,16 @@ class Steps(Scratch):
     """Scratch tables for steps that work through a whole corpus, under ``STEP_SETTINGS``.
 
     Once a step's table is written nothing needs its shuffle files, so they are released then and
-    not at some later garbage collection. Rows are large, so they reach Python in small batches.
+    not at some later garbage collection. Rows are large, so they are read, passed to Python and
+    written in small batches. A setting that the session has made itself is left as it is.
     """
 
     def save(self, rows: DataFrame, **figures: str) -> Saved:
         session = rows.sparkSession.conf
         with ExitStack() as restoring:
             for name, value in STEP_SETTINGS.items():
-                if (before := session.get(name)) != value:
-                    restoring.callback(session.set, name, before)
+                if session.get(name, None) is None:
+                    restoring.callback(session.unset, name)
                     session.set(name, value)
             return super().save(rows, **figures)
 

@@ -110,7 +110,7 @@ def _profiles(rows: DataFrame, length: int, similarity: Similarity, steps: Steps
     def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = arrays.only_row(block)
         sizes, keys = unpack(row["sizes"]), unpack(row["keys"], np.uint64)
-        distinct, found = np.unique(keys, return_inverse=True)
+        distinct, found = arrays.distinct(keys)
         counts = shards.read(answers, distinct, 1)[0][found] // 2
         probes, oddness, stop = [], np.zeros(len(sizes), np.float32), 0
         for place, size in enumerate(sizes.tolist()):
@@ -159,7 +159,7 @@ def _sets(rows: DataFrame, members: Saved, length: int, steps: Steps) -> DataFra
     """The members' shingles, computed again because storing everybody's would cost more."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.in_blocks(batches):
+        for block in arrays.in_blocks(batches, arrays.PIECE_BYTES):
             sets = list(shingle_sets(block["text"], length))
             stored = [shingles.tobytes() for shingles in sets]
             yield pa.record_batch({"digest": list(map(digest, sets)), "shingles": stored})

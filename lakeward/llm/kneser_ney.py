@@ -12,6 +12,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,9 @@ class Coder:
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """All texts in a row, each between a begin and an end mark."""
+        return np.concatenate(list(map(self._encode, arrays.in_pieces(texts))))
+
+    def _encode(self, texts: pa.Array) -> np.ndarray:
         words = arrays.split_words(texts, arrays.WHITE_SPACE, fold_case=False)
         kinds = np.full(256, len(KINDS))
         for kind, members in enumerate(KINDS):
@@ -154,7 +158,7 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
         row = arrays.only_row(block)
         codes = unpack(row["codes"], np.uint64)
         offsets = np.append(np.flatnonzero(codes == BEGIN), len(codes))
-        levels = [np.unique(grams, return_inverse=True) for grams in coder.grams(codes)]
+        levels = list(map(arrays.distinct, coder.grams(codes)))
         keys = np.hstack([np.uint64(0), *(distinct for distinct, _ in levels)])
         weights, tokens = shards.read(answers, keys, 1)[0], np.diff(offsets) - 1
         total, start = tokens * weights[0], 1
@@ -184,9 +188,9 @@ def _frequent_words(texts: DataFrame, size: int) -> np.ndarray:
     """The most frequent words. Those seen once never are, so that the shapes get trained."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = partial(arrays.split_words, separators=arrays.WHITE_SPACE, fold_case=False)
         for block in arrays.in_blocks(batches):
-            words = arrays.split_words(block["text"], arrays.WHITE_SPACE, fold_case=False)
-            yield _counted(words.hashes)
+            yield _counted(np.hstack([split(p).hashes for p in arrays.in_pieces(block["text"])]))
 
     counts = _summed(texts.select("text").mapInArrow(count, "gram bigint, count bigint"))
     top = counts.where("count > 1").orderBy(F.desc("count"), "gram").limit(size)

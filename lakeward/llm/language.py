@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.sql import identifier
 from lakeward.llm import arrays
-from lakeward.llm.corpus import lasting, texts, without
+from lakeward.llm.corpus import Steps, lasting, texts, without
 from lakeward.operators.skew import broadcast_if_few
 
 UNDETERMINED = "und"
@@ -92,7 +92,9 @@ def train_language_model(
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     counted = texts(labelled, "lang").mapInArrow(count, "cell bigint, count bigint")
-    totals = counted.groupBy("cell").agg(F.expr("sum(count) AS count")).toArrow()
+    with Steps(documents.sparkSession) as steps:
+        summed = counted.groupBy("cell").agg(F.expr("sum(count) AS count"))
+        totals = steps.save(summed).rows.toArrow()
     counts = np.zeros((len(sizes), 1 << features.bits))
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
 

@@ -27,7 +27,11 @@ KEY_BITS = 48
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct shingle hashes. Fewer words than ``length`` are one shingle."""
-    words = arrays.split_words(texts, arrays.WHITE_SPACE)
+    for piece in arrays.in_pieces(texts):
+        yield from _shingle_sets(arrays.split_words(piece, arrays.WHITE_SPACE), length)
+
+
+def _shingle_sets(words: arrays.Words, length: int) -> Iterator[np.ndarray]:
     starts, counts = words.offsets[:-1], np.diff(words.offsets)
     shingles = np.zeros_like(words.hashes)
     for place in range(length):
