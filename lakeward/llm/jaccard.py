@@ -79,9 +79,18 @@ def similarity_classes(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Of each class of ``similarity_classes`` the rows with the smallest id, in all columns."""
+    """Of each class of ``similarity_classes`` the document with the smallest id, in all columns.
+
+    If that document's row is repeated, it stays once.
+    """
     classes = similarity_classes(documents, shingle_words, threshold)
-    return without(documents, classes.where("doc_id != component_id"))
+    kept = without(documents, classes.where("doc_id != component_id"))
+    staying = classes.where("doc_id = component_id").groupBy("doc_id").count()
+    repeated = lasting(staying.where("count > 1").drop("count"))
+    if not repeated.count:
+        return kept
+    copies = kept.join(broadcast_if_few(repeated), "doc_id", "left_semi")
+    return without(kept, repeated.rows).unionByName(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(rows: DataFrame, length: int, similarity: Similarity, steps: Steps) -> Saved:
@@ -166,7 +175,9 @@ def _sets(rows: DataFrame, members: Saved, length: int, steps: Steps) -> DataFra
 
     wanted = Saved(members.rows.select("doc_id"), members.count, {})
     chosen = rows.join(broadcast_if_few(wanted), "doc_id", "left_semi")
-    return steps.save(chosen.mapInArrow(shingle, "digest binary, shingles binary")).rows
+    sets = steps.save(chosen.mapInArrow(shingle, "digest binary, shingles binary"))
+    has_repeats = sets.count > members.count
+    return top_per_key(sets.rows, ["digest"], "digest") if has_repeats else sets.rows
 
 
 class _Tiles:

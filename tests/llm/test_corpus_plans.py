@@ -103,7 +103,8 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path, monk
         {130: f"{prose(72, 100)} {item} {prose(73, 100)}"},
         {},
     ]
-    rows = [*texts.items(), *(row for stage in planted for row in stage.items())]
+    texts[None] = prose(74, 30_000)
+    rows = [*texts.items(), (0, texts[0]), *(row for stage in planted for row in stage.items())]
     table = documents(spark, rows)
     table.write.parquet(f"{tmp_path}/documents.parquet")
     labels = {"doc_id": range(45), "quality": [1] * 45, "toxic": [0] * 45}
@@ -129,3 +130,9 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path, monk
         [(doc_id, encode(text)) for doc_id, text in texts.items()],
     )
     assert removed == list(map(set, planted))
+
+
+def test_an_empty_corpus_passes_through_every_stage(spark, folder, tmp_path):
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_table(f"{folder}/{name}")[:0], tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -82,7 +82,7 @@ def test_a_pair_exactly_at_the_threshold_links_across_size_bands(spark):
 
     texts = [run("a", 16), run("a", 20), run("b", 15), run("b", 19), run("c", 64), run("c", 80)]
     table = documents(spark, enumerate(texts))
-    kept = drop_near_duplicates(table, shingle_words=1)
+    kept = drop_near_duplicates(table.union(table.where("doc_id < 2")), shingle_words=1)
     assert_same_rows(kept, fetch(table.where("doc_id IN (0, 2, 3, 4)")))
 
 
