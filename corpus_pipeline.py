@@ -1,7 +1,10 @@
 """From raw documents to token ids: language, quality, near duplicates, benchmarks, tokens.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of ``documents``; an empty table passes through every one.
+All but the last return the columns that they were given, whatever those are called. Whole texts
+are judged, however long, and an empty table passes through. Null and empty texts leave at the
+language or quality stage; the later stages keep them, and they have no tokens. A row without an id
+cannot be rejected, and a repeated row stays once after the near duplicates are gone.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py CORPUS OUTPUT
 """
