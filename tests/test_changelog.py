@@ -1,11 +1,11 @@
 import json
 
-from lakeward.jobs.feeds import split_feed
+from lakeward.jobs.feeds import SplitFeed
 from lakeward.operators.changelog import BY_NAME, Feed, validate_changes, validate_feeds
 from lakeward.operators.envelopes import parse_envelopes
 from lakeward.plans.lake import FEEDS
 from lakeward.sinks.logs import FolderLog
-from lakeward.sources.logs import MESSAGE_SCHEMA
+from lakeward.sources.logs import MESSAGE_SCHEMA, StoredLog
 from tests.helpers import (
     SMALL,
     START,
@@ -104,10 +104,11 @@ def test_only_a_wholly_accepted_key_change_deletes_the_old_key(spark):
 
 def test_splitting_a_feed_twice_doubles_nothing(spark, tmp_path):
     accepted, rejected = FolderLog(f"{tmp_path}/good"), FolderLog(f"{tmp_path}/bad", "errors", 3)
+    source = StoredLog(f"{tmp_path}/log")
+    messages(spark, [insert(**FULL), delete(A="a")]).write.parquet(source.path)
+    job = SplitFeed(source=source, feeds=[FEED], accepted=accepted, rejected=rejected, run_name="r")
     for _ in range(2):
-        split_feed(
-            messages(spark, [insert(**FULL), delete(A="a")]), [FEED], accepted, rejected, "r"
-        )
+        job.run(spark)
     assert fetch(accepted.read(spark).select("row_kind", "small.*")) == [("+I", 1, "a", "b")]
     ((letter, *address),) = fetch(
         rejected.read(spark).select("payload", "out_topic", "out_partition")
