@@ -39,16 +39,17 @@ def salvaged(text: str) -> str:
     return text
 
 
-def standardised(text: str) -> str:
+def standardised(text: str, loose: bool = False) -> str:
     """Lax JSON as standard JSON, without changing any value.
 
-    Covers single quotes, bare names, trailing commas, the escapes ``\\0`` to ``\\7`` (one digit
-    each) and ``\\x``, and raw control characters in strings. Anything else is left for the strict
-    parser to refuse.
+    Covers single quotes, bare names, trailing commas and the escapes ``\\0`` to ``\\7``, one digit
+    each; if ``loose``, also ``\\x`` escapes and raw control characters in strings. Anything else
+    is left for the strict parser to refuse.
     """
     bare_name = rf"({_BARE_NAME})\s*+:"
     trailing_comma = r",\s*+[\]}]"
-    content = _rewritten("substr(token, 2, length(token) - 2)", _STRING_PIECE, "piece", _piece())
+    inside = "substr(token, 2, length(token) - 2)"
+    content = _rewritten(inside, _STRING_PIECE, "piece", _piece(loose))
     token = f"""CASE
         WHEN length(token) > 1 AND left(token, 1) IN ('"', {literal("'")})
             THEN concat('"', {content}, '"')
@@ -58,7 +59,7 @@ def standardised(text: str) -> str:
     return _rewritten(text, _LAX_TOKEN, "token", token)
 
 
-def _piece() -> str:
+def _piece(loose: bool) -> str:
     """An escape or a run of characters inside a lax string, as standard JSON spells it."""
 
     def escape(hex_digits: str) -> str:
@@ -68,8 +69,9 @@ def _piece() -> str:
     escaped_apostrophe = literal("\\'")
     return f"""CASE
         WHEN {matches("piece", octal)} THEN {escape("substr(piece, 2)")}
-        WHEN {matches("piece", hexadecimal)} THEN {escape("substr(piece, 3)")}
-        WHEN piece = '"' OR {matches("piece", control)} THEN {escape("hex(ascii(piece))")}
+        WHEN {loose} AND {matches("piece", hexadecimal)} THEN {escape("substr(piece, 3)")}
+        WHEN piece = '"' OR {loose} AND {matches("piece", control)}
+            THEN {escape("hex(ascii(piece))")}
         WHEN piece = {escaped_apostrophe} THEN right(piece, 1)
         ELSE piece END"""
 

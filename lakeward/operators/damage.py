@@ -55,7 +55,7 @@ _KINDS = (
 def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
     """One row per kind of ``damage`` and ``signature`` among the payloads that ingest gives up on.
 
-    ``curable`` counts those that lax parsing or ``salvage_passes`` passes would have saved, and
+    ``curable`` counts those that loose parsing or ``salvage_passes`` passes would have saved, and
     ``example`` is the shortest of them all.
     """
     parsed = parse_envelopes(messages, keep=HEADER)
@@ -71,7 +71,7 @@ def damage_clusters(messages: DataFrame, salvage_passes: int = 4) -> DataFrame:
         ),
         "signature": f"CASE {' '.join(signatures)} END",
     }
-    retried = parse_envelopes(malformed, salvage_passes, lax=True, keep=HEADER)
+    retried = parse_envelopes(malformed, salvage_passes, lax=True, keep=HEADER, loose=True)
     return (
         unpack(retried, let("_skeleton", _skeleton("payload"), struct_of(diagnosis)))
         .groupBy("damage", "signature")

@@ -70,11 +70,13 @@ def parse_envelopes(
     salvage_passes: int = 1,
     lax: bool = False,
     keep: Mapping[str, str] = CHANGE,
+    loose: bool = False,
 ) -> DataFrame:
     """Parse every payload, and give those that fail further attempts.
 
-    With ``lax``, a payload is first retried as lax JSON, which loses nothing. Then come up to
-    ``salvage_passes`` lossy passes, each on the result of the one before.
+    With ``lax``, a payload is first retried as lax JSON, which loses nothing and which ``loose``
+    widens as in ``standardised``. Then come up to ``salvage_passes`` lossy passes, each on the
+    result of the one before.
 
     Adds ``status`` (``valid``, ``lax``, ``repaired``, ``malformed``, or null for a null payload),
     ``passes`` (the salvage pass that succeeded), ``text`` (what was parsed in the end, else the
@@ -83,19 +85,20 @@ def parse_envelopes(
     if salvage_passes < 0:
         raise ValueError("salvage_passes must not be negative")
     documents.keep_last_of_repeated_names(messages.sparkSession)
-    plain, careful = _parsed("'valid'", "_plain"), _careful_attempts(salvage_passes, lax, keep)
+    lax_text = standardised("payload", loose) if lax else None
+    plain, careful = _parsed("'valid'", "_plain"), _careful_attempts(salvage_passes, lax_text, keep)
     either = f"IF(_plain IS NULL, {careful}, {plain})"
     return unpack(messages, let("_plain", documents.read_plain("payload", keep), either))
 
 
-def _careful_attempts(salvage_passes: int, lax: bool, keep: Mapping[str, str]) -> str:
+def _careful_attempts(salvage_passes: int, lax_text: str | None, keep: Mapping[str, str]) -> str:
     """A fold over the attempts that stops changing at the first success.
 
     The plan holds one copy of the parser however many attempts there are. ``_plain`` is null here.
     """
     attempts = {_AS_IT_IS: ("'valid'", "payload")}
-    if lax:
-        attempts[_AS_LAX_JSON] = ("'lax'", standardised("payload"))
+    if lax_text:
+        attempts[_AS_LAX_JSON] = ("'lax'", lax_text)
     status, text = "'repaired'", salvaged("IF(_number = 1, payload, _last.text)")
     for number, (its_status, its_text) in attempts.items():
         status = f"IF(_number = {number}, {its_status}, {status})"

@@ -90,7 +90,7 @@ def parse_lax(text):
     def standard(found):
         string, name, _ = found.groups()
         if string:
-            return '"' + re.sub(r'(?s)\\.|["\0-\x1f]', escape, string[1:-1]) + '"'
+            return '"' + re.sub(r'(?s)\\.|"', escape, string[1:-1]) + '"'
         return f'"{name}"' if name else found[3] or ""
 
     strings = r""""(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'"""

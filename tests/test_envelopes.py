@@ -128,12 +128,21 @@ def test_of_a_repeated_name_the_last_counts(spark):
 def test_lax_json_is_read_without_loss_before_salvage_is_tried(spark):
     others = {'{"OP":"I"}': ("valid", "I"), '{"OP":"a"b"}': ("repaired", "a‘b")}
     others |= dict.fromkeys(["{,}", "{OP:I}", "{'OP':'I'", '{"a":[1,,]}'], ("malformed", None))
-    assert parsed(spark, [*LAX, *others], "status", "envelope.OP", lax=True) == [
+    assert parsed(spark, [*LAX, *others], "status", "envelope.OP", lax=True, loose=True) == [
         *(("lax", value) for value in LAX.values()),
         *others.values(),
     ]
 
 
+def test_raw_control_characters_and_hex_escapes_are_damage_unless_asked_for(spark):
+    payloads = ['{"OP":"a\tb"}', "{OP:'a\nb'}", r'{"OP":"C:\x42"}', r"{OP:'\107',}"]
+    assert parsed(spark, payloads, "status", "envelope.OP", lax=True) == [
+        *[("malformed", None)] * 2,
+        ("repaired", r"C:\x42"),
+        ("lax", "\x0107"),
+    ]
+
+
 def test_long_values_are_handled_whole(spark):
     note = 'a "b" \\d ' * 50_000
     (row,) = parsed(spark, [f'{{"x":null,"OP":"{note}."}}'], "status", "envelope.OP")
