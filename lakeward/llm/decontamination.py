@@ -25,7 +25,7 @@ from lakeward.llm.suffix_arrays import Found, SuffixArray
 from lakeward.operators.frames import derive, union_all
 
 PAGE_BYTES = 16 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 _HITS = """doc_id bigint, text_hash bigint, n_words bigint,
     spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"""
