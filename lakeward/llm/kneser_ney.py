@@ -2,6 +2,7 @@
 
 The vocabulary is closed. A word outside it stands for its shape, the kinds of its first and last
 character, so that rare names cost a text little while shouting and runs of symbols cost much.
+A word said over and over stands for one code as well, or it would cost as little as a common word.
 An n-gram is its word codes side by side in one integer, which makes its context a shift and its
 shorter form a mask. The empty n-gram is 0.
 """
@@ -36,8 +37,10 @@ KINDS = (
     b",;:",
     b"\"'()[]",
 )
-BEGIN, END, FIRST_SHAPE = 1, 2, 3
+BEGIN, END, STUCK, FIRST_SHAPE = 1, 2, 3, 4
 FIRST_WORD = FIRST_SHAPE + (len(KINDS) + 1) ** 2
+# After so many equal words in a row, the further ones have the code STUCK.
+LONGEST_RUN = 5
 # Weights are whole multiples of this many log10 units, so their sums do not depend on the order.
 WEIGHT_UNIT = 1e-4
 # Discounts of counts 1, 2 and more, for text too small or regular to estimate them from.
@@ -78,6 +81,7 @@ class Coder:
         codes[offsets[:-1]] = BEGIN
         places = arrays.ranges(offsets[:-1] + 1, lengths)
         codes[places] = np.where(known < 0, shapes, FIRST_WORD + known)
+        codes[places[_equal_before(words) >= LONGEST_RUN]] = STUCK
         return codes
 
     def grams(self, codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -184,6 +188,14 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+def _equal_before(words: arrays.Words) -> np.ndarray:
+    """How many equal words stand directly before each word in its text."""
+    is_first = arrays.run_starts(words.hashes)
+    is_first[words.offsets[words.offsets < len(is_first)]] = True
+    places = np.arange(len(is_first))
+    return places - np.maximum.accumulate(places * is_first)
+
+
 def _frequent_words(texts: DataFrame, size: int) -> np.ndarray:
     """The most frequent words. Those seen once never are, so that the shapes get trained."""
 

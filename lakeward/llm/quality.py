@@ -25,6 +25,7 @@ def classify_quality(
     quantiles: tuple[float, float] = (0.01, 0.99),
     margin: float = 1.5,
     min_trusted_per_language: int = 30,
+    allowance: float = 6.0,
 ) -> DataFrame:
     """Judge ``documents`` (``doc_id``, ``text``, ``lang``) by those whose id is in ``trusted``.
 
@@ -34,10 +35,13 @@ def classify_quality(
     garbled text lies above, and monotonous text below. A null language, or one with fewer than
     ``min_trusted_per_language`` trusted documents, takes the quantiles of all languages together.
 
-    Each input row, repeated or not, gives ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the
-    bounds ``lowest`` and ``highest``, and ``keep``. A text without words, or null, is scored as
-    its end mark and never kept. A null id is not trusted. If no document is, the bounds are null
-    and all texts with words are kept.
+    One odd word would decide the perplexity of a short text. So a whole text's log10 probability
+    may miss the bounds by ``allowance``, which widens them by the factor ``leeway``.
+
+    Each input row, repeated or not, gives ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its
+    language's bounds ``lowest`` and ``highest``, ``leeway`` and ``keep``. A text without words, or
+    null, is scored as its end mark and never kept. A null id is not trusted. If no document is,
+    the bounds are null and all texts with words are kept.
     """
     with Steps(documents.sparkSession) as steps:
         present = trusted.select("doc_id").intersect(documents.select("doc_id")).dropna()
@@ -60,8 +64,10 @@ def classify_quality(
         judged = scores.join(broadcast_if_few(bounds), "lang", "left")
         if pooled:
             judged = judged.fillna({"lowest": pooled.lowest, "highest": pooled.highest})
-        keep = "n_tokens > 1 AND nvl(perplexity BETWEEN lowest AND highest, true) AS keep"
-        return lasting(judged.selectExpr(*scores.columns, "lowest", "highest", keep)).rows
+        judged = derive(judged, leeway=f"pow(10, {allowance}D / n_tokens)")
+        fits = "nvl(perplexity BETWEEN lowest / leeway AND highest * leeway, true)"
+        verdict = ("lowest", "highest", "leeway", f"n_tokens > 1 AND {fits} AS keep")
+        return lasting(judged.selectExpr(*scores.columns, *verdict)).rows
 
 
 def _bounds(

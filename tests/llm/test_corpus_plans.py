@@ -58,8 +58,8 @@ def test_quality_verdicts_agree_with_labels_that_were_not_used(spark, folder, tm
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     keeps = dict(fetch(plans.quality_verdicts(spark, str(tmp_path)).select("doc_id", "keep")))
     unused = labels[1::2].to_pylist()
-    assert np.mean([keeps[row["doc_id"]] for row in unused if row["quality"] == 1]) > 0.95
-    assert np.mean([keeps[row["doc_id"]] for row in unused if row["quality"] == 0]) < 0.3
+    assert np.mean([keeps[row["doc_id"]] for row in unused if row["quality"] == 1]) > 0.98
+    assert np.mean([keeps[row["doc_id"]] for row in unused if row["quality"] == 0]) < 0.1
 
 
 def test_shards_are_balanced(spark, folder):

@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -38,6 +39,12 @@ def test_discounts_follow_the_published_estimate():
     assert kneser_ney.modified_discounts(5, 0, 0, 0) == kneser_ney.FALLBACK_DISCOUNTS
 
 
+def test_a_run_of_one_word_gets_stuck_only_within_its_text():
+    coder, run = kneser_ney.Coder(np.zeros(0, np.uint64), 2), "so " * kneser_ney.LONGEST_RUN
+    assert kneser_ney.STUCK not in coder.encode(pa.array([run, "", run, f"{run}no {run}", ""]))
+    assert coder.encode(pa.array([f"{run}so so no"])).tolist().count(kneser_ney.STUCK) == 2
+
+
 def test_perplexities_equal_the_recursive_definition(spark, monkeypatch):
     monkeypatch.setattr(sharded, "KEYS_PER_SHARD", 10_000)
     training = [prose(seed, 150) for seed in range(40)]
@@ -66,15 +73,19 @@ def test_unseen_prose_stays_and_junk_goes_in_each_language(spark):
     alphabets = {"en": "etaonsh", "de": "ügkzwier"}
     rows = [(lang, prose(n, 200, alphabets[lang])) for n in range(60) for lang in alphabets]
     rows += [(None, prose(77, 200)), ("rare", prose(78, 200))]
+    rows += [("en", prose(79, 2) + " 2024")]
     good = len(rows)
     words = prose(80, 200).split()
     junk = ["!! ".join(words).upper(), " | ".join(words), "### ".join(words), "", None]
+    junk += [f"{words[0]} " * 200, "".join(f"{word} " * 20 for word in words[:10])]
     rows += [("en", text) for text in junk]
     table = documents(spark, [(n, text, lang) for n, (lang, text) in enumerate(rows)])
     trusted = spark.createDataFrame([(n,) for n in [*range(100), 5, None, 999]], "doc_id long")
     verdicts = classify_quality(table, trusted, max_training_documents=50).orderBy("doc_id")
     verdicts = verdicts.collect()
     assert [row.keep for row in verdicts] == [True] * good + [False] * len(junk)
+    short = verdicts[good - 1]
+    assert short.perplexity > short.highest and verdicts[0].leeway < 1.1
     bounds = {row.lang: (row.lowest, row.highest) for row in verdicts}
     assert bounds["en"] != bounds["de"] and bounds[None] == bounds["rare"]
 
