@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
@@ -30,6 +34,8 @@ BATCH_BYTES = 1 << 20
 # Byte b is the letter U+0100 + b. None of these is white space or special to sentencepiece.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+# A noncharacter, which no version of Unicode will make a letter or digit.
+_UNASSIGNED = "\uffff"
 
 # Field numbers and enumeration values of sentencepiece_model.proto.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -80,12 +86,13 @@ def encode_texts(documents: DataFrame, bpe: ByteBpe, packed: bool = False) -> Da
     string is special. A null or empty text has no tokens. Ids may be null or repeated.
     """
     shared = documents.sparkSession.sparkContext.broadcast((bpe.model, bpe.ranks, bpe.pattern))
+    newest = _newest_characters()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, ranks, pattern = shared.value
-        processor, split = SentencePieceProcessor(model_proto=model), regex.compile(pattern).findall
+        processor, splitter = SentencePieceProcessor(model_proto=model), regex.compile(pattern)
         for batch in arrays.in_blocks(batches, BATCH_BYTES):
-            found = [pa.array(split(text), pa.string()) for text in batch["text"].to_pylist()]
+            found = [pa.array(own, pa.string()) for own in _split(batch["text"], splitter, newest)]
             pre_tokens = pa.concat_arrays(found).dictionary_encode()
             pieces = _merged(processor, pre_tokens.dictionary).take(pre_tokens.indices)
             ids = ranks[pieces.values.to_numpy()]
@@ -132,6 +139,25 @@ def decode_tokens(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", BinaryType())]))
 
 
+@cache
+def _newest_characters() -> str:
+    """The letters and digits that ``regex`` knows and the tokenizer libraries do not know yet."""
+    word = r"[\p{L}\p{N}]+"
+    known = "".join(regex.findall(word, "".join(map(chr, range(sys.maxunicode + 1)))))
+    return tokenizers.normalizers.Replace(tokenizers.Regex(word), "").normalize_str(known)
+
+
+def _split(batch: pa.Array, splitter: regex.Pattern, newest: str) -> Iterator[list[str]]:
+    """Each text's pre-tokens, with the ``newest`` characters taken for unassigned ones."""
+    has_newest = pc.match_substring_regex(batch, f"[{_UNASSIGNED}{newest}]")
+    masks = str.maketrans(newest, _UNASSIGNED * len(newest)) if has_newest.true_count else {}
+    for text, needs_masks in zip(batch.to_pylist(), has_newest.to_pylist()):
+        if needs_masks:
+            yield [text[slice(*match.span())] for match in splitter.finditer(text.translate(masks))]
+        else:
+            yield splitter.findall(text)
+
+
 def _merged(processor: SentencePieceProcessor, pre_tokens: pa.Array) -> pa.ListArray:
     """The pieces of each pre-token. One that is a piece stays whole, even if no merges reach it."""
     spelt = [_as_letters(token) for token in pre_tokens.cast(pa.binary()).to_pylist()]

@@ -3,6 +3,7 @@
 import base64
 import random
 import struct
+from itertools import batched
 
 import pytest
 import sentencepiece
@@ -87,6 +88,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name, packed):
     )
 
 
+def test_every_character_is_split_as_the_library_splits_it(spark):
+    name = "byte_bpe_50k.tiktoken"
+    # Planes 0 to 3 hold all letters and digits. Only after those does "'s" stay one token.
+    units = [f"{chr(point)}'s " for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    rows = list(enumerate(map("".join, batched(units, 256))))
+    encoded = encode_texts(documents(spark, rows), ByteBpe.load(tokenizer_file(name)))
+    ids, encode = dict(encoded.select("doc_id", "token_ids").collect()), library_encoder(name)
+    assert [doc_id for doc_id, text in rows if ids[doc_id] != encode(text)] == []
+
+
 def test_a_vocabulary_with_gaps_and_a_token_that_no_merge_reaches(spark):
     bpe = ByteBpe.of({**{bytes([byte]): byte for byte in range(256)}, b"aa": 300, b"xyz": 400})
     encoded = encode_texts(documents(spark, [(1, "xyz aaa")]), bpe)
