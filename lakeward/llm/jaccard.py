@@ -23,7 +23,7 @@ from lakeward.folders import Saved
 from lakeward.llm import arrays
 from lakeward.llm.arrays import pack, unpack
 from lakeward.llm.corpus import Steps, lasting, texts, without
-from lakeward.llm.parity_sketch import Similarity, digest, shingle_sets, spanning_links
+from lakeward.llm.parity_sketch import Similarity, Tile, digest, shingle_sets
 from lakeward.llm.sharded import CELLS, Shards, share_counts
 from lakeward.operators.frames import derive, top_per_key
 from lakeward.operators.graphs import connected_components
@@ -35,6 +35,7 @@ SMALLEST_SET = 256
 
 _BLOCKS = "doc_ids array<bigint>, digests array<binary>, sizes binary, keys binary, n_keys bigint"
 _PROFILES = "doc_id bigint, digest binary, n_shingles bigint, oddness float, keys array<bigint>"
+_SEAT = ("tile", "digest", "keys", "label", "probes", "is_indexed")
 
 
 def similarity_classes(
@@ -42,6 +43,7 @@ def similarity_classes(
     shingle_words: int = 5,
     threshold: float = 0.8,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each input row ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -50,6 +52,9 @@ def similarity_classes(
     the Jaccard similarity of their sets is at least ``threshold``, and ``component_id`` is the
     smallest id that links lead to. ``tile_shingles`` bounds a task's memory and changes no result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links to. No pair
+    is ever a row, but the work then grows with the square of a group's distinct near copies.
+
     A null text or one without words has an empty set and links with nothing. So does a row with
     a null id, whose component is null. Repeated rows are copies of each other.
     """
@@ -70,10 +75,14 @@ def similarity_classes(
         placed = steps.save(placed.selectExpr("doc_id", "digest", "nvl(component, digest) AS root"))
         smallest = placed.rows.groupBy("root").agg(F.expr("min(doc_id) AS component_id"))
         classes = salted_join(placed.rows, smallest, ["root"], ["digest"], longest=placed.count)
-        classes = classes.select("digest", "component_id")
+        classes, counted = classes.select("digest", "component_id"), []
+        if count_links:
+            copies = steps.save(joining.groupBy("digest").agg(F.expr("count(1) AS copies")))
+            classes = classes.join(tiles.link_counts(members, copies.rows), "digest")
+            counted = ["IF(doc_id IS NULL, 0, nvl(n_links, 0)) AS n_links"]
         joined = salted_join(profiles.rows, classes, ["digest"], ["doc_id"], "left", profiles.count)
         own_or_class = "IF(doc_id IS NULL, NULL, nvl(component_id, doc_id)) AS component_id"
-        return lasting(joined.selectExpr("doc_id", "n_shingles", own_or_class)).rows
+        return lasting(joined.selectExpr("doc_id", "n_shingles", own_or_class, *counted)).rows
 
 
 def drop_near_duplicates(
@@ -205,7 +214,25 @@ class _Tiles:
         return self._steps.save(derive(labelled, label="nvl(label, digest)"))
 
     def remaining_links(self, labelled: Saved) -> DataFrame:
-        """Compare the sets that share a key but not a label.
+        """Compare the sets that share a key but not a label."""
+        return self._links(self._seats(labelled))
+
+    def link_counts(self, members: Saved, copies: DataFrame) -> DataFrame:
+        """Each set's ``n_links``: its further ``copies``, and those of the sets it links to."""
+        similarity = self._similarity
+
+        def count(tile: pa.Table) -> pa.Table:
+            counts = _opened(tile, similarity).link_counts(tile["copies"].to_numpy())
+            return pa.table({"digest": tile["digest"], "n_links": counts})
+
+        seats = self._seats(Saved(derive(members.rows, label="digest"), members.count, {}))
+        filled = seats.select(*_SEAT).join(self._sets.join(copies, "digest"), "digest")
+        across = filled.groupBy("tile").applyInArrow(count, "digest binary, n_links bigint")
+        counts = across.unionByName(copies.selectExpr("digest", "copies - 1 AS n_links"))
+        return counts.groupBy("digest").agg(F.expr("sum(n_links) AS n_links"))
+
+    def _seats(self, labelled: Saved) -> DataFrame:
+        """Seat any two sets that share a key but not a label together in exactly one tile.
 
         A set goes to the tiles between its own piece and the pieces of every part that has one of
         its keys. Sets with a common key mostly have the same region, so a key spans few parts.
@@ -228,28 +255,31 @@ class _Tiles:
             met="array(other, piece)",
         )
         tile = "xxhash64(least(own, met), greatest(own, met))"
-        return self._links(derive(paired, tile=tile, probes="own <= met", is_indexed="own >= met"))
+        return derive(paired, tile=tile, probes="own <= met", is_indexed="own >= met")
 
     def _links(self, seats: DataFrame) -> DataFrame:
         similarity = self._similarity
 
         def link(tile: pa.Table) -> pa.Table:
-            links = spanning_links(
-                [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in tile["shingles"]],
-                [keys.values.to_numpy() for keys in tile["keys"]],
-                tile["label"].combine_chunks().dictionary_encode().indices.to_numpy(),
-                np.flatnonzero(tile["probes"].to_numpy()),
-                np.flatnonzero(tile["is_indexed"].to_numpy()),
-                similarity,
-            )
+            labels = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+            links = _opened(tile, similarity).spanning_links(labels)
             a, b = np.array(list(links), np.int64).reshape(-1, 2).T
             return pa.table({"a": tile["digest"].take(a), "b": tile["digest"].take(b)})
 
-        seats = seats.select("tile", "digest", "keys", "label", "probes", "is_indexed")
-        filled = seats.join(self._sets, "digest")
+        filled = seats.select(*_SEAT).join(self._sets, "digest")
         return filled.groupBy("tile").applyInArrow(link, "a binary, b binary")
 
 
+def _opened(tile: pa.Table, similarity: Similarity) -> Tile:
+    return Tile(
+        [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in tile["shingles"]],
+        [keys.values.to_numpy() for keys in tile["keys"]],
+        np.flatnonzero(tile["probes"].to_numpy()),
+        np.flatnonzero(tile["is_indexed"].to_numpy()),
+        similarity,
+    )
+
+
 def _unsettled(labelled: Saved) -> DataFrame:
     """The sets that have ``keys`` in common with other labels, each in its ``part``.
 

@@ -113,38 +113,65 @@ class Similarity:
         return keys[np.lexsort((keys, counts))[private:needed]] if private < needed else keys[:0]
 
 
-def spanning_links(
-    sets: Sequence[np.ndarray],
-    keys: Sequence[np.ndarray],
-    labels: np.ndarray,
-    probing: np.ndarray,
-    indexed: np.ndarray,
-    similarity: Similarity,
-) -> Iterator[tuple[int, int]]:
-    """Links from ``probing`` to ``indexed`` sets that connect all that their true links connect.
-
-    A pair is a candidate if it shares a key and is not yet connected, by equal ``labels`` or by
-    earlier links. Its sketches rule out most; the rest are verified on the sets.
+class Tile:
+    """A bounded number of sets, of which the ``probing`` ones look for links to ``indexed`` ones.
+
+    A pair is a candidate if it shares a key. Its sketches rule out most; the rest are verified on
+    the sets.
     """
-    if not len(probing) or not len(indexed):
-        return
-    sizes = np.array([len(shingles) for shingles in sets])
-    segments = similarity.segments(int(sizes.mean()).bit_length())
-    sketches = np.array([sketch(shingles, segments) for shingles in sets])
-    held = np.concatenate([keys[other] for other in indexed])
-    by_key = np.argsort(held)
-    held, holders = held[by_key], np.repeat(indexed, [len(keys[i]) for i in indexed])[by_key]
-    labels = labels.copy()
-    for one in probing:
-        firsts, lasts = (np.searchsorted(held, keys[one], side) for side in ("left", "right"))
-        meets = np.zeros(len(sets), bool)
-        meets[holders[arrays.ranges(firsts, lasts - firsts)]] = True
-        others = np.flatnonzero(meets & (labels != labels[one]))
-        allowed = similarity.most_differences(sizes[others] + sizes[one])
-        near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
-        for other, most in zip(others[near], allowed[near]):
-            if labels[other] == labels[one]:
+
+    def __init__(
+        self,
+        sets: Sequence[np.ndarray],
+        keys: Sequence[np.ndarray],
+        probing: np.ndarray,
+        indexed: np.ndarray,
+        similarity: Similarity,
+    ):
+        self._sets, self._keys, self._similarity = sets, keys, similarity
+        self._probing = probing if len(indexed) else probing[:0]
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        segments = similarity.segments(int(self._sizes.mean()).bit_length())
+        self._sketches = np.array([sketch(shingles, segments) for shingles in sets])
+        held = np.concatenate([keys[0][:0], *(keys[other] for other in indexed)])
+        by_key = np.argsort(held)
+        self._held = held[by_key]
+        self._holders = np.repeat(indexed, [len(keys[other]) for other in indexed])[by_key]
+
+    def spanning_links(self, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links that connect all that the true ones do. Equal ``labels`` are connected already."""
+        labels = labels.copy()
+        for one in self._probing:
+            for other, most in zip(*self._candidates(one, labels != labels[one])):
+                if labels[other] == labels[one]:
+                    continue
+                if len(np.setxor1d(self._sets[one], self._sets[other], assume_unique=True)) <= most:
+                    labels[labels == labels[one]] = labels[other]
+                    yield one, other
+
+    def link_counts(self, weights: np.ndarray) -> np.ndarray:
+        """For each set, the sum of the ``weights`` of those that it links to."""
+        counts, waiting = np.zeros_like(weights), np.ones(len(weights), bool)
+        for one in self._probing:
+            waiting[one] = False
+            others, allowed = self._candidates(one, waiting)
+            if not len(others):
                 continue
-            if len(np.setxor1d(sets[one], sets[other], assume_unique=True)) <= most:
-                labels[labels == labels[one]] = labels[other]
-                yield one, other
+            theirs, sizes = np.concatenate([self._sets[i] for i in others]), self._sizes[others]
+            is_shared = arrays.places_in(self._sets[one], theirs) >= 0
+            shared = arrays.sums(is_shared, arrays.offsets_of(sizes))
+            linked = others[sizes + self._sizes[one] - 2 * shared <= allowed]
+            counts[one] += weights[linked].sum()
+            counts[linked] += weights[one]
+        return counts
+
+    def _candidates(self, one: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``wanted`` sets that may link to one, and in how many shingles each may differ."""
+        firsts = np.searchsorted(self._held, self._keys[one], "left")
+        lasts = np.searchsorted(self._held, self._keys[one], "right")
+        meets = np.zeros(len(wanted), bool)
+        meets[self._holders[arrays.ranges(firsts, lasts - firsts)]] = True
+        others = np.flatnonzero(meets & wanted)
+        allowed = self._similarity.most_differences(self._sizes[others] + self._sizes[one])
+        near = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1) <= allowed
+        return others[near], allowed[near]

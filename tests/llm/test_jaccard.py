@@ -16,18 +16,19 @@ from tests.llm.corpora import documents, prose, spaced_words, with_odd_rows
 
 
 def plain_classes(rows, length, threshold):
-    """By comparing all pairs."""
+    """Each row's id, size, class and number of links, by comparing all pairs."""
 
     def shingles(words):
         return {tuple(words[i : i + length]) for i in range(max(len(words) - length, 0) + 1)} - {()}
 
-    sets = {doc_id: shingles(spaced_words(text)) for doc_id, text in rows}
-    labels = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets.keys() - {None}, 2):
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(spaced_words(text)) for _, text in rows]
+    labels, links = list(ids), [0] * len(rows)
+    for a, b in combinations((row for row, doc_id in enumerate(ids) if doc_id is not None), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
             low, high = sorted((labels[a], labels[b]))
-            labels = {doc_id: low if label == high else label for doc_id, label in labels.items()}
-    return [(doc_id, len(sets[doc_id]), labels[doc_id]) for doc_id, _ in rows]
+            labels = [low if label == high else label for label in labels]
+            links[a], links[b] = links[a] + 1, links[b] + 1
+    return list(zip(ids, map(len, sets), labels, links))
 
 
 def edited(generator, text, edits):
@@ -65,14 +66,15 @@ def test_sketches_and_keys_differ_in_no_more_than_the_sets_do(members, toggled,
 def test_equals_all_pairs_on_odd_rows(spark):
     rows = with_odd_rows(tangled_corpus(1))
     classes = similarity_classes(documents(spark, rows), 4, 0.85)
-    assert_same_rows(classes, plain_classes(rows, 4, 0.85))
+    assert_same_rows(classes, [row[:3] for row in plain_classes(rows, 4, 0.85)])
 
 
 def test_equals_all_pairs_when_groups_are_split_and_nothing_is_broadcast(spark, setting):
     setting(SLICE_ROWS_SETTING, 60)
     setting(BROADCAST_ROWS_SETTING, 0)
-    rows = list(enumerate(tangled_corpus(2)))
-    classes = similarity_classes(documents(spark, rows), tile_shingles=2000)
+    rows = with_odd_rows(tangled_corpus(2))
+    rows.append((None, rows[0][1]))
+    classes = similarity_classes(documents(spark, rows), tile_shingles=2000, count_links=True)
     assert_same_rows(classes, plain_classes(rows, 5, 0.8))
 
 
@@ -102,4 +104,4 @@ def test_a_large_group_of_near_copies_is_linked_without_pairing_it_up(spark, mon
 
 
 def test_an_empty_table(spark):
-    assert fetch(similarity_classes(documents(spark, []))) == []
+    assert fetch(similarity_classes(documents(spark, []), count_links=True)) == []
