@@ -5,8 +5,10 @@ whole, without one column, or by one column alone, and each of those with one va
 right. A text is roughly right if it agrees outside one of a few gaps, which covers a wrong,
 missing, extra or swapped character; a day or an amount if it is in a neighbouring range.
 
-The rows that one lookup finds agree with the image alike. So however many there are, a few stand
-for them all and divide their odds, and a common name yields no pairs to speak of.
+Every row that a lookup finds is a candidate, so the work grows with the letters that name a common
+value times the rows that hold it. Those pairs are spread over tasks. A candidate divides its odds
+with the rows of the narrowest lookup that finds it or, if they are fewer, with those that agree at
+least as well in every column: one common value singles out nobody, but two of them together can.
 
 Each candidate is compared with the image column by column. Operators' past decisions teach how
 much an equal, a near or a different value in each column speaks for a match (Fellegi and Sunter,
@@ -30,7 +32,7 @@ from lakeward.functions.sql import field, fields, identifier, moment, struct_of
 from lakeward.operators.frames import derive, top_per_key, unpack
 from lakeward.operators.merge import key_columns, packed
 from lakeward.operators.repair.lookup import NO_MATCH, Lookup, repair_requests
-from lakeward.operators.skew import narrow_join, salted_join
+from lakeward.operators.skew import narrow_join, salted_join, slice_rows
 from lakeward.spec import TableSpec
 
 LETTER_ID = ["partition_id", "msg_offset"]
@@ -45,7 +47,7 @@ PRIOR_WEIGHT = 10
 GAPS = 5
 # Amounts within this share of each other are near.
 TOLERANCE = 0.05
-STAND_INS = 8
+_PER_LETTER = f"PARTITION BY {', '.join(LETTER_ID)}"
 _PROBE = "xxhash64(transform(places, _place -> forms[_place]))"
 
 
@@ -73,9 +75,9 @@ def suggest_matches(
     ).rows
     pairs = scratch.save(_compared_candidates(unmatched, table, spec, scratch)).rows
     log_odds = _learnt_log_odds(pairs.where("NOT held_out"), reviews, spec)
-    weighed = derive(pairs, odds=f"exp({log_odds}) / alike")
-    rivals = f"sum(odds * greatest(alike / {STAND_INS}, 1))"
-    score = f"round(odds / (1 + {rivals} OVER (PARTITION BY {', '.join(LETTER_ID)})), 9)"
+    weighed = derive(_by_agreement(pairs, keys), odds=f"exp({log_odds}) / alike")
+    rivals = "sum(odds * candidates)"
+    score = f"round(odds / (1 + {rivals} OVER ({_PER_LETTER})), 9)"
     scored = derive(weighed, score=score)
     likely = scored.where(f"score >= {min_score}")
     best = top_per_key(likely, LETTER_ID, f"struct(score, {', '.join(keys)})")
@@ -88,27 +90,51 @@ def suggest_matches(
 def _compared_candidates(
     unmatched: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
 ) -> DataFrame:
-    """Per letter and candidate, the ``agreement`` in each column and how many are ``alike``."""
+    """Per letter and candidate, the ``agreement`` in each column and the ``narrowest`` lookup."""
     keys, blocking, rows = key_columns(spec), _Blocking(spec, unmatched), packed(table, spec)
     asking = scratch.save(blocking.requests(unmatched))
     anchors = scratch.save(asking.rows.select("anchor", "places").distinct())
-    asked = scratch.save(asking.rows.select("probe").distinct())
+    asked = scratch.save(asking.rows.groupBy("probe").agg(F.expr("count(1) AS letters")))
     held = derive(blocking.with_forms(rows, "row"), anchor="explode(array_compact(forms))")
     probed = derive(narrow_join(held, anchors, ["anchor"], keys), probe=_PROBE)
-    found = scratch.save(narrow_join(probed.select("probe", *keys), asked, ["probe"], keys)).rows
-    by_hash = f"struct(xxhash64({', '.join(keys)}), {', '.join(keys)})"
-    sizes = found.groupBy("probe").agg(F.expr("count(1) AS alike"))
-    stand_ins = top_per_key(found, ["probe"], by_hash, STAND_INS).join(sizes, "probe")
-    pairs = scratch.save(
-        salted_join(asking.rows, stand_ins, ["probe"], LETTER_ID, longest=asking.count)
-        .groupBy(*LETTER_ID, *keys)
-        .agg(F.expr("min(alike) AS alike"))
-    )
+    found = scratch.save(narrow_join(probed.select("probe", *keys), asked, ["probe"], keys))
+    pairs = scratch.save(_paired(asking.rows, found.rows, keys, scratch))
     agreement = ", ".join(_agreement(spec, column) for column in spec.comparable)
-    return (
-        salted_join(pairs.rows, rows, keys, LETTER_ID, longest=pairs.count)
-        .join(unmatched, LETTER_ID)
-        .selectExpr(*LETTER_ID, "held_out", *keys, "alike", f"array({agreement}) AS agreement")
+    stored = salted_join(pairs.rows, rows, keys, LETTER_ID, longest=pairs.count)
+    return salted_join(stored, unmatched, LETTER_ID, keys, longest=pairs.count).selectExpr(
+        *LETTER_ID, "held_out", *keys, "narrowest", f"array({agreement}) AS agreement"
+    )
+
+
+def _paired(asking: DataFrame, found: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+    """Each letter with every row that it finds. A lookup has one salt per slice of its pairs."""
+    slices = f"ceil(double(count(1)) * max(letters) / {slice_rows(found)})"
+    sizes = F.expr("count(1) AS holders"), F.expr(f"least({slices}, count(1)) AS salts")
+    salts = scratch.save(found.groupBy("probe").agg(*sizes))
+    scattered = derive(
+        narrow_join(found, salts, ["probe"], keys), salt=f"pmod(xxhash64({', '.join(keys)}), salts)"
+    )
+    copied = derive(
+        narrow_join(asking, salts, ["probe"], LETTER_ID), salt="explode(sequence(0L, salts - 1))"
+    )
+    met = scattered.join(copied.select(*LETTER_ID, "probe", "salt"), ["probe", "salt"])
+    return met.groupBy(*LETTER_ID, *keys).agg(F.expr("min(holders) AS narrowest"))
+
+
+def _by_agreement(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """A letter's ``candidates`` that must score the same, counted, with their greatest key.
+
+    ``alike`` is the number of rows with which each of them divides its odds.
+    """
+    groups = pairs.groupBy(*LETTER_ID, "agreement", "narrowest").agg(
+        F.expr("count(1) AS candidates"), F.expr(f"max(struct({', '.join(keys)})) AS greatest")
+    )
+    peers = f"collect_list(struct(agreement, candidates)) OVER ({_PER_LETTER})"
+    is_worse = "zip_with(_peer.agreement, agreement, (_its, _own) -> (_its > _own) IS TRUE)"
+    counted = f"IF(array_contains({is_worse}, true), 0, _peer.candidates)"
+    alike = f"least(narrowest, aggregate(peers, 0L, (_sum, _peer) -> _sum + {counted})) AS alike"
+    return derive(groups, peers=peers).selectExpr(
+        *LETTER_ID, "agreement", "candidates", "greatest.*", alike
     )
 
 

@@ -11,6 +11,7 @@ import pytest
 from lakeward.operators.damage import damage_clusters
 from lakeward.operators.repair.lookup import read_letters
 from lakeward.operators.repair.suggestions import suggest_matches
+from lakeward.operators.skew import SLICE_ROWS_SETTING
 from lakeward.plans import messages as message_plans
 from lakeward.plans import repairs, reports
 from tests.helpers import SMALL, assert_same_rows, data_folder, delete, fetch, letter, messages
@@ -195,6 +196,21 @@ def test_a_mistyped_value_is_enough_for_a_suggestion_but_a_common_one_is_not(spa
     assert_same_rows(suggested.select("msg_offset", "suggested_id"), meant)
 
 
+@pytest.mark.parametrize("slice_size", [100_000, 100], ids=["whole", "salted"])
+def test_two_mistyped_common_values_single_out_their_row(spark, scratch, setting, slice_size):
+    setting(SLICE_ROWS_SETTING, slice_size)
+    # The streets and names are made up for the test. Sixty rows hold each, and one row each pair.
+    words = [f"{n * 7919**3 % 10**12:012d}" for n in range(1, 61)]
+    rows = [(n, f"Way {words[n // 60]}", f"Lee {words[n % 60]}") for n in range(3600)]
+    meant = rows[::401]
+    images = [delete(A=f"X{street[1:]}", B=name[:-1]) for _, street, name in meant]
+    letters = read_letters(messages(spark, list(map(letter, images))))
+    columns = "partition_id long, msg_offset long, reviewed_at timestamp_ntz, id long"
+    reviews, table = spark.createDataFrame([], columns), spark.createDataFrame(rows, SMALL.row_type)
+    suggested = suggest_matches(letters, table, SMALL, reviews, HELD_OUT_FROM, scratch)
+    assert_same_rows(suggested.select("msg_offset", "suggested_id"), enumerate(r[0] for r in meant))
+
+
 def test_lax_parsing_only_ever_improves_on_strict_parsing(spark, lake):
     strict = {row[:3]: row for row in expected.parse_envelopes(lake)}
     rows = fetch(message_plans.parse_lax_envelopes(spark, lake.folder))
