@@ -1,8 +1,9 @@
 """Find benchmark text in a training corpus, and remove the documents that hold it.
 
 Every task builds suffix arrays over its own documents, a shard at a time, and searches them for
-every suffix of every benchmark item. The corpus is never shuffled. The benchmark is broadcast in
-pages of a fixed size, and one that needs several pages takes a pass over the corpus for each.
+every suffix of every benchmark item. The corpus is never shuffled. The benchmark is written to the
+shared folder, from which tasks read it with Arrow in pages of a fixed size. So the corpus is read
+once and each suffix array is built once, however many pages there are.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lowered.
 """
@@ -10,11 +11,13 @@ Words are runs of digits, letters and non-ASCII characters, with A to Z lowered.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +25,14 @@ from lakeward.llm import arrays
 from lakeward.llm.arrays import Words
 from lakeward.llm.corpus import Steps, lasting, texts, without
 from lakeward.llm.suffix_arrays import Found, SuffixArray
-from lakeward.operators.frames import derive, union_all
+from lakeward.operators.frames import derive
 
 PAGE_BYTES = 16 << 20
 SHARD_BYTES = 2 << 20
+ITEMS_READ_AT_ONCE = 512
 
-_HITS = """doc_id bigint, text_hash bigint, n_words bigint,
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
+_HITS = """doc_id bigint, text_hash bigint, n_words bigint, page bigint,
     spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"""
 _LONGEST = "item_id string, item_start bigint, length bigint, doc_id bigint, doc_start bigint"
 _COVERED_WORDS = """aggregate(
@@ -45,6 +50,7 @@ class _Search(NamedTuple):
     shard: pa.RecordBatch
     words: Words
     index: SuffixArray
+    page: int
     item_ids: pa.Array
     items: np.ndarray
     item_starts: np.ndarray
@@ -69,11 +75,11 @@ def find_contamination(
         raise ValueError("a window has at least one word")
     rows = texts(documents, F.xxhash64("text").alias("text_hash"))
     with Steps(documents.sparkSession) as steps:
-        passes = _search(rows, benchmark, window, page_bytes, _hits, _HITS, steps)
+        reports = _search(rows, benchmark, window, page_bytes, _hits, _HITS, steps)
         united = "array_sort(array_distinct(array_compact(flatten(collect_set({0}))))) AS {0}"
-        per_text = union_all(passes).groupBy("doc_id", "text_hash", "n_words")
+        per_text = reports.groupBy("doc_id", "text_hash", "n_words")
         merged = per_text.agg(
-            F.expr(f"count(1) DIV {len(passes)} AS copies"),
+            F.expr("count_if(page = 0) AS copies"),
             F.expr(united.format("spans")),
             F.expr(united.format("item_ids")),
         )
@@ -97,9 +103,9 @@ def longest_matches(
     ``doc_start`` of one occurrence. Which of several equally long ones that is, is not fixed.
     """
     with Steps(documents.sparkSession) as steps:
-        passes = _search(texts(documents), benchmark, 1, page_bytes, _longest, _LONGEST, steps)
+        reports = _search(texts(documents), benchmark, 1, page_bytes, _longest, _LONGEST, steps)
         best = F.expr("max(struct(length, doc_id, doc_start)) AS best")
-        suffixes = union_all(passes).groupBy("item_id", "item_start").agg(best)
+        suffixes = reports.groupBy("item_id", "item_start").agg(best)
         return lasting(suffixes.select("item_id", "item_start", "best.*")).rows
 
 
@@ -111,49 +117,49 @@ def _search(
     report: Callable[[_Search], pa.RecordBatch],
     schema: str,
     steps: Steps,
-) -> list[DataFrame]:
-    """The reports on all shards, as one saved table per page."""
-    passes = []
-    for page in _pages(benchmark, page_bytes):
-        shared = rows.sparkSession.sparkContext.broadcast(page)
-        passes.append(steps.save(rows.mapInArrow(_searcher(shared, window, report), schema)).rows)
-        shared.destroy()
-    return passes
-
-
-def _pages(benchmark: DataFrame, page_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """At least one page of items. A page ends with the item that fills it."""
+) -> DataFrame:
+    """The reports on every page in every shard, as a saved table."""
     items = benchmark.where("text IS NOT NULL").selectExpr(
-        "CAST(item_id AS STRING)", "CAST(make_valid_utf8(text) AS BINARY)"
+        "CAST(item_id AS STRING) AS item_id", "make_valid_utf8(text) AS text"
     )
-    page, room = [], page_bytes
-    for item_id, text in items.toLocalIterator():
-        if room <= 0:
-            yield page
-            page, room = [], page_bytes
-        page.append((item_id, bytes(text)))
-        room -= len(text) + arrays.ROW_BYTES
-    yield page
-
-
-def _searcher(
-    page: Broadcast, window: int, report: Callable[[_Search], pa.RecordBatch]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    saved = steps.save(items, depth=f"greatest(max(regexp_count(text, r'{_WORD}')), 1)")
+    files, depth = sorted(saved.rows.inputFiles()), saved.figures["depth"]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids = pa.array([item_id for item_id, _ in page.value], pa.string())
-        item_texts = pa.array([text for _, text in page.value], pa.binary())
-        tests = arrays.split_words(item_texts, arrays.NOT_ALPHANUMERIC)
-        lengths = np.diff(tests.offsets)
-        items = np.repeat(np.arange(len(lengths)), lengths)
-        starts = np.arange(len(items)) - tests.offsets[items]
-        windows = np.minimum(lengths, window)[items]
+        # A benchmark of one page is read once per task, and a longer one once per shard.
+        if len(held := list(islice(_pages(files, page_bytes), 2))) > 1:
+            held = None
         for shard in arrays.in_blocks(batches, SHARD_BYTES):
             words = arrays.split_words(shard["text"], arrays.NOT_ALPHANUMERIC)
-            index = SuffixArray(words, lengths.max(initial=1))
-            found = index.search(tests, windows)
-            yield report(_Search(shard, words, index, item_ids, items, starts, windows, found))
+            index = SuffixArray(words, depth)
+            for page, (ids, tests) in enumerate(held or _pages(files, page_bytes)):
+                lengths = np.diff(tests.offsets)
+                owners = np.repeat(np.arange(len(lengths)), lengths)
+                starts = np.arange(len(owners)) - tests.offsets[owners]
+                windows = np.minimum(lengths, window)[owners]
+                found = index.search(tests, windows)
+                suffixes = owners, starts, windows, found
+                yield report(_Search(shard, words, index, page, ids, *suffixes))
+
+    return steps.save(rows.mapInArrow(search, schema)).rows
+
+
+def _pages(files: list[str], page_bytes: int) -> Iterator[tuple[pa.Array, Words]]:
+    """The ids and words of at least one page of items. A page ends with the item that fills it."""
+    page = None
+    for page in arrays.in_blocks(_stored_items(files), page_bytes):
+        yield page["item_id"], arrays.split_words(page["text"], arrays.NOT_ALPHANUMERIC)
+    if page is None:
+        nothing = pa.array([], pa.string())
+        yield nothing, arrays.split_words(nothing, arrays.NOT_ALPHANUMERIC)
+
 
-    return search
+def _stored_items(files: list[str]) -> Iterator[pa.RecordBatch]:
+    for uri in files:
+        store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with store.open_input_file(path) as source:
+            table = pq.ParquetFile(source, buffer_size=arrays.PIECE_BYTES)
+            yield from table.iter_batches(ITEMS_READ_AT_ONCE, use_threads=False)
 
 
 def _hits(search: _Search) -> pa.RecordBatch:
@@ -183,6 +189,7 @@ def _hits(search: _Search) -> pa.RecordBatch:
             "doc_id": search.shard["doc_id"],
             "text_hash": search.shard["text_hash"],
             "n_words": np.diff(offsets),
+            "page": np.full(len(search.shard), search.page),
             "spans": pa.ListArray.from_arrays(np.searchsorted(starts, origins), spans),
             "item_ids": pa.ListArray.from_arrays(listed, search.item_ids.take(items)),
         }

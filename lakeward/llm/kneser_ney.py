@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998).
 
-The vocabulary is closed. A word outside it stands for its shape, the kinds of its first and last
-character, so that rare names cost a text little while shouting and runs of symbols cost much.
+The vocabulary holds every word seen twice in training. A word outside it stands for its shape, the
+kinds of its first and last character, and pays for its spelling as well: each of its bytes, and its
+end, costs what it does after the byte before it among the unknown words of the training texts.
 A word said over and over stands for one code as well, or it would cost as little as a common word.
 An n-gram is its word codes side by side in one integer, which makes its context a shift and its
 shorter form a mask. The empty n-gram is 0.
@@ -13,7 +14,6 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from lakeward.llm.arrays import pack, unpack
 from lakeward.llm.corpus import Steps
 from lakeward.llm.sharded import CELLS, Shards, look_up
 from lakeward.operators.frames import derive, union_all
+from lakeward.operators.skew import salted_join
 
 # The kinds of character that shapes tell apart. All other ASCII characters are one more kind.
 KINDS = (
@@ -45,6 +46,10 @@ LONGEST_RUN = 5
 WEIGHT_UNIT = 1e-4
 # Discounts of counts 1, 2 and more, for text too small or regular to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Stands before and after the bytes of a word that is spelt out.
+EDGE = ord(" ")
+# The bits of the filter that spares most lookups of unseen n-grams. Its size changes no result.
+FILTER_BITS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -65,13 +70,14 @@ class Coder:
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """All texts in a row, each between a begin and an end mark."""
-        return np.concatenate(list(map(self._encode, arrays.in_pieces(texts))))
+        return np.concatenate([codes for codes, _, _ in self.pieces(texts)])
 
-    def _encode(self, texts: pa.Array) -> np.ndarray:
-        words = arrays.split_words(texts, arrays.WHITE_SPACE, fold_case=False)
-        kinds = np.full(256, len(KINDS))
-        for kind, members in enumerate(KINDS):
-            kinds[list(members)] = kind
+    def pieces(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, arrays.Words, np.ndarray]]:
+        """A few texts at a time: their codes, their words, and which words stand for a shape."""
+        return map(self._encode, _words(texts))
+
+    def _encode(self, words: arrays.Words) -> tuple[np.ndarray, arrays.Words, np.ndarray]:
+        kinds = _byte_kinds()
         first, last = kinds[words.data[words.starts]], kinds[words.data[words.ends - 1]]
         shapes = FIRST_SHAPE + first * (len(KINDS) + 1) + last
         known = arrays.places_in(self.vocabulary, words.hashes)
@@ -82,7 +88,7 @@ class Coder:
         places = arrays.ranges(offsets[:-1] + 1, lengths)
         codes[places] = np.where(known < 0, shapes, FIRST_WORD + known)
         codes[places[_equal_before(words) >= LONGEST_RUN]] = STUCK
-        return codes
+        return codes, words, (known < 0) & (codes[places] != STUCK)
 
     def grams(self, codes: np.ndarray) -> Iterator[np.ndarray]:
         """By length, the n-gram that ends at each place. Begin marks repeat to fill it."""
@@ -97,19 +103,21 @@ class KneserNey:
     """A text's log10 probability is the sum of ``weights`` over all its n-grams of all lengths.
 
     An n-gram's weight is its gain over backing off plus, as a context, the cost of backing off
-    from it. One that the table lacks weighs 0, so scoring is a single join.
+    from it. One that the table lacks weighs 0, so scoring is a single join. ``spelling`` has the
+    cost of each pair of bytes in an unknown word, in the same unit.
     """
 
     coder: Coder
     weights: Saved
+    spelling: np.ndarray
 
 
-def train(texts: DataFrame, order: int, vocabulary_size: int, steps: Steps) -> KneserNey:
+def train(texts: DataFrame, order: int, steps: Steps) -> KneserNey:
     """Estimate the model from the column ``text``. It lasts as long as ``steps``.
 
-    A context or a shorter form has at most one row per code, so no join here has a hot key.
+    A common word is the context or the shorter form of many n-grams, so those joins are salted.
     """
-    coder = Coder(_frequent_words(texts, vocabulary_size), order)
+    coder = Coder(_repeated_words(texts), order)
     if not 0 < order * coder.bits < 64:
         raise ValueError(f"{order} codes of {coder.bits} bits do not make a 63-bit n-gram")
     with Steps(texts.sparkSession) as counting:
@@ -129,17 +137,31 @@ def train(texts: DataFrame, order: int, vocabulary_size: int, steps: Steps) -> K
             lower = counting.save(lower).rows
             terms += [lower.select("gram", "factor"), contexts]
         weight = F.expr(f"CAST(round(sum(log10(factor)) / {WEIGHT_UNIT}D) AS BIGINT) AS weight")
-        return KneserNey(coder, steps.save(union_all(terms).groupBy("gram").agg(weight)))
+        weights = steps.save(union_all(terms).groupBy("gram").agg(weight))
+        return KneserNey(coder, weights, _spelling_costs(texts, coder))
 
 
 def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
-    """Replace the column ``text`` by ``n_tokens``, which counts the end, and ``perplexity``."""
-    coder, carried = model.coder, texts.drop("text").schema
+    """Replace the column ``text`` by ``n_tokens``, which counts the end, and ``perplexity``.
+
+    ``spelling`` is the perplexity per byte of the text's unknown words, or null if it has none, and
+    ``n_spelt`` counts their bytes and ends. It stands apart from that of the words, because a sum
+    of both would mostly measure how many rare words a text has.
+    """
+    coder, spelling, seen = model.coder, model.spelling, _seen_filter(model.weights.rows)
+    spelt = StructType.fromDDL("spelling double, n_spelt bigint")
+    carried = StructType([*texts.drop("text").schema, *spelt])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.in_blocks(batches):
-            codes = coder.encode(block["text"])
-            rows = arrays.as_one_list(block.drop_columns("text").to_struct_array())
+            pieces = []
+            for codes, words, is_unknown in coder.pieces(block["text"]):
+                pairs, offsets = _byte_pairs(words, is_unknown)
+                pieces.append((codes, arrays.sums(spelling[pairs], offsets), np.diff(offsets)))
+            codes, costs, lengths = map(np.concatenate, zip(*pieces))
+            per_byte = pa.array(10 ** (WEIGHT_UNIT * costs / lengths.clip(1)), mask=lengths == 0)
+            rows = block.drop_columns("text").append_column("spelling", per_byte)
+            rows = arrays.as_one_list(rows.append_column("n_spelt", lengths).to_struct_array())
             yield pa.record_batch({"codes": [pack(codes)], "size": [len(codes)], "rows": rows})
 
     layout = StructType.fromDDL("codes binary, size bigint").add("rows", ArrayType(carried))
@@ -156,7 +178,8 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
         for row in arrays.rows_of(batches):
             levels = map(np.sort, coder.grams(unpack(row["codes"], np.uint64)))
             distinct = [grams[arrays.run_starts(grams)] for grams in levels]
-            yield shards.cells(row["block"].as_py(), np.hstack([np.uint64(0), *distinct]))
+            keys = np.hstack([np.uint64(0), *distinct])
+            yield shards.cells(row["block"].as_py(), keys[_may_be_seen(keys, seen)])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = arrays.only_row(block)
@@ -164,7 +187,9 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
         offsets = np.append(np.flatnonzero(codes == BEGIN), len(codes))
         levels = list(map(arrays.distinct, coder.grams(codes)))
         keys = np.hstack([np.uint64(0), *(distinct for distinct, _ in levels)])
-        weights, tokens = shards.read(answers, keys, 1)[0], np.diff(offsets) - 1
+        weights, tokens = np.zeros(len(keys), np.int64), np.diff(offsets) - 1
+        was_asked = _may_be_seen(keys, seen)
+        weights[was_asked] = shards.read(answers, keys[was_asked], 1)[0]
         total, start = tokens * weights[0], 1
         for distinct, found in levels:
             total += arrays.sums(weights[start + found], offsets)
@@ -188,6 +213,13 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+def _byte_kinds() -> np.ndarray:
+    kinds = np.full(256, len(KINDS))
+    for kind, members in enumerate(KINDS):
+        kinds[list(members)] = kind
+    return kinds
+
+
 def _equal_before(words: arrays.Words) -> np.ndarray:
     """How many equal words stand directly before each word in its text."""
     is_first = arrays.run_starts(words.hashes)
@@ -196,17 +228,74 @@ def _equal_before(words: arrays.Words) -> np.ndarray:
     return places - np.maximum.accumulate(places * is_first)
 
 
-def _frequent_words(texts: DataFrame, size: int) -> np.ndarray:
-    """The most frequent words. Those seen once never are, so that the shapes get trained."""
+def _words(texts: pa.Array) -> Iterator[arrays.Words]:
+    for piece in arrays.in_pieces(texts):
+        yield arrays.split_words(piece, arrays.WHITE_SPACE, fold_case=False)
+
+
+def _repeated_words(texts: DataFrame) -> np.ndarray:
+    """All words but those seen once, which train the shapes. Frequent ones get small codes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = partial(arrays.split_words, separators=arrays.WHITE_SPACE, fold_case=False)
         for block in arrays.in_blocks(batches):
-            yield _counted(np.hstack([split(p).hashes for p in arrays.in_pieces(block["text"])]))
+            yield _counted(np.hstack([words.hashes for words in _words(block["text"])]))
 
     counts = _summed(texts.select("text").mapInArrow(count, "gram bigint, count bigint"))
-    top = counts.where("count > 1").orderBy(F.desc("count"), "gram").limit(size)
-    return np.array([row.gram for row in top.collect()], np.int64).view(np.uint64)
+    repeated = counts.where("count > 1").toArrow()
+    ranked = repeated.sort_by([("count", "descending"), ("gram", "ascending")])
+    return ranked["gram"].to_numpy().view(np.uint64)
+
+
+def _byte_pairs(words: arrays.Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbouring bytes and edges of the ``chosen`` words, and where each text's begin."""
+    starts, lengths = words.starts[chosen], (words.ends - words.starts)[chosen] + 1
+    offsets = arrays.offsets_of(lengths)
+    spelt = words.data.take(arrays.ranges(starts, lengths), mode="clip").astype(np.uint16)
+    spelt[offsets[1:] - 1] = EDGE
+    return (np.roll(spelt, 1) << 8) | spelt, offsets[arrays.offsets_of(chosen)[words.offsets]]
+
+
+def _spelling_costs(texts: DataFrame, coder: Coder) -> np.ndarray:
+    """The cost of every byte after every other. Each context has one count spread over all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.in_blocks(batches):
+            for _, words, is_unknown in coder.pieces(block["text"]):
+                yield _counted(_byte_pairs(words, is_unknown)[0].astype(np.int64))
+
+    seen = _summed(texts.select("text").mapInArrow(count, "gram bigint, count bigint")).toArrow()
+    counts = np.full((256, 256), 1 / 256)
+    counts.flat[seen["gram"].to_numpy()] += seen["count"].to_numpy()
+    costs = np.log10(counts.sum(axis=1, keepdims=True) / counts)
+    # The shape has already paid for the kind of the first byte.
+    kinds = _byte_kinds()
+    costs[EDGE] = np.log10(np.bincount(kinds, counts[EDGE])[kinds] / counts[EDGE])
+    return np.rint(costs / WEIGHT_UNIT).astype(np.int64).ravel()
+
+
+def _seen_filter(weights: DataFrame) -> np.ndarray:
+    """A bit for the hash of every n-gram that has a weight."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, bits = _filter_bits(batch["gram"].to_numpy().view(np.uint64))
+            yield pa.record_batch({"place": places, "bits": bits.view(np.int64)})
+
+    marks = weights.select("gram").mapInArrow(mark, "place bigint, bits bigint")
+    marked = marks.groupBy("place").agg(F.expr("bit_or(bits) AS bits")).toArrow()
+    seen = np.zeros(FILTER_BITS // 64, np.uint64)
+    seen[marked["place"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
+    return seen
+
+
+def _filter_bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hashes = arrays.mix(grams) & (FILTER_BITS - 1)
+    return (hashes >> 6).view(np.int64), 1 << (hashes & 63)
+
+
+def _may_be_seen(grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    places, bits = _filter_bits(grams)
+    return (seen[places] & bits) > 0
 
 
 def _longest_counts(texts: DataFrame, coder: Coder) -> DataFrame:
@@ -248,7 +337,9 @@ def _interpolate(
         F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS backoff")
     )
     below = lower.selectExpr("gram AS shorter", "chance AS below")
-    joined = grams.join(contexts, "context").join(below, "shorter")
+    longest = min(counts.count, FIRST_WORD + len(coder.vocabulary))
+    joined = salted_join(grams, contexts, ["context"], ["gram"], longest=longest)
+    joined = salted_join(joined, below, ["shorter"], ["gram"], longest=longest)
     chance = "(count - discount) / total + backoff * below"
     return (
         joined.selectExpr("gram", f"{chance} AS chance", f"({chance}) / backoff / below AS factor"),

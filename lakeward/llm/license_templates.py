@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -12,10 +13,17 @@ class Template(NamedTuple):
 
 # The names that short notices use.
 _NAMES = (
-    Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "Apache 2.0 License"),
     Template("BSD-2-Clause", "BSD 2-Clause License"),
+    Template("BSD-2-Clause", "BSD 2-Clause"),
+    Template("BSD-2-Clause", "2-Clause BSD"),
+    Template("BSD-2-Clause", "Simplified BSD License"),
     Template("BSD-3-Clause", "BSD 3-Clause License"),
+    Template("BSD-3-Clause", "BSD 3-Clause"),
+    Template("BSD-3-Clause", "3-Clause BSD"),
+    Template("BSD-3-Clause", "Modified BSD License"),
+    Template("BSD-3-Clause", "New BSD License"),
+    Template("CC0-1.0", "CC0 1.0"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     Template("CC-BY-4.0", "Creative Commons Attribution 4.0"),
     Template("CC-BY-4.0", "CC BY 4.0"),
@@ -29,14 +37,46 @@ _NAMES = (
     Template("CC-BY-ND-4.0", "CC BY-ND 4.0"),
     Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     Template("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    Template("AGPL-3.0", "GNU Affero General Public License, version 3"),
-    Template("GPL-2.0", "GNU General Public License, version 2"),
-    Template("GPL-3.0", "GNU General Public License, version 3"),
-    Template("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
-    Template("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    Template("ISC", "ISC License"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     Template("MIT", "the MIT License"),
-    Template("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    Template("MIT", "MIT License"),
+    Template("MIT", "Licensed under MIT"),
+    Template("Unlicense", "the Unlicense"),
+)
+
+# The names that a version follows, by an identifier that ends with that version.
+_VERSIONED = {
+    "AGPL-3.0": ("GNU Affero General Public License", "Affero GPL", "AGPL"),
+    "Apache-2.0": ("Apache License", "Apache Software License"),
+    "GPL-2.0": ("GNU General Public License", "GPL"),
+    "GPL-3.0": ("GNU General Public License", "GPL"),
+    "LGPL-2.0": ("GNU Library General Public License", "GNU Lesser General Public License", "LGPL"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "Lesser GPL", "LGPL"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "Lesser GPL", "LGPL"),
+    "MPL-2.0": ("Mozilla Public License", "MPL"),
+}
+
+
+def _with_version(name: str, version: str) -> Iterator[str]:
+    """The usual spellings. A bare digit is not one, as it may number anything."""
+    yield f"{name} {version}"
+    for number in sorted({version, version.removesuffix(".0")}):
+        yield from (f"{name}, version {number}", f"{name} v{number}", f"{name}, v. {number}")
+        if name.endswith("PL"):
+            yield f"{name}v{number}"
+
+
+_NAMES += tuple(
+    Template(license, text)
+    for license, names in _VERSIONED.items()
+    for name in names
+    for text in _with_version(name, license.rpartition("-")[2])
+)
+_NAMES += tuple(
+    Template(license, text.replace(" License", " Licence"))
+    for license, text in _NAMES
+    if " License" in text
 )
 
 # The grants and standard headers, without the disclaimers that many licenses share.

@@ -75,9 +75,11 @@ WITH RECURSIVE split AS (
 ), reach AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+), degrees AS (
+    SELECT one AS doc_id, count(*) AS degree FROM links WHERE one != other GROUP BY 1
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id
-FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2
+SELECT doc_id, n_shingles, min(reached) AS component_id, coalesce(any_value(degree), 0) AS n_links
+FROM sizes JOIN reach USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY 1, 2
 """
 
 
@@ -163,9 +165,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class among those that share 85 percent of their four-word shingles."""
+    """Every document's class and number of links, at 85 percent of shared four-word shingles."""
     documents = read_table(spark, folder, "documents")
-    return jaccard.similarity_classes(documents, shingle_words=4, threshold=0.85)
+    return jaccard.similarity_classes(documents, shingle_words=4, threshold=0.85, count_links=True)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

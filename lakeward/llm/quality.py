@@ -15,12 +15,13 @@ UNSEEN_ONE_IN = 3
 # Quantiles are exact to one of this many steps per factor of ten in perplexity.
 STEPS_PER_DECADE = 1000
 
+_VERDICT = ("doc_id", "lang", "n_tokens", "perplexity", "lowest", "highest", "leeway", "keep")
+
 
 def classify_quality(
     documents: DataFrame,
     trusted: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 4000,
     max_training_documents: int = 10_000,
     quantiles: tuple[float, float] = (0.01, 0.99),
     margin: float = 1.5,
@@ -31,64 +32,80 @@ def classify_quality(
 
     A Kneser-Ney model is trained on at most ``max_training_documents`` trusted documents, chosen
     by hash, and scores every whole text. A document is kept if its perplexity lies between the
-    ``quantiles`` of all trusted documents of its language, widened by the factor ``margin``:
-    garbled text lies above, and monotonous text below. A null language, or one with fewer than
-    ``min_trusted_per_language`` trusted documents, takes the quantiles of all languages together.
+    ``quantiles`` of its language's trusted documents that were not trained on, widened by the
+    factor ``margin``: garbled text lies above, and monotonous text below. A null language, one with
+    fewer than ``min_trusted_per_language`` trusted documents, or one whose trusted documents were
+    all trained on, takes the quantiles of all languages together.
 
     One odd word would decide the perplexity of a short text. So a whole text's log10 probability
     may miss the bounds by ``allowance``, which widens them by the factor ``leeway``.
 
+    The ``spelling`` of a text's unknown words, a perplexity per byte, must in the same way stay
+    below ``highest_spelling``. That rejects texts whose words are garbled inside.
+
     Each input row, repeated or not, gives ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its
-    language's bounds ``lowest`` and ``highest``, ``leeway`` and ``keep``. A text without words, or
-    null, is scored as its end mark and never kept. A null id is not trusted. If no document is,
-    the bounds are null and all texts with words are kept.
+    language's bounds ``lowest`` and ``highest``, ``leeway``, ``keep`` and those two columns. A text
+    without words, or null, is scored as its end mark and never kept. A null id is not trusted. If
+    none is left for the quantiles, the bounds are null and all texts with words are kept.
     """
     with Steps(documents.sparkSession) as steps:
         present = trusted.select("doc_id").intersect(documents.select("doc_id")).dropna()
         trusted_ids = steps.save(present)
-        chosen = (
+        chosen = steps.save(
             trusted_ids.rows.where(f"pmod(xxhash64(doc_id), {UNSEEN_ONE_IN}) != 0")
             .orderBy(F.xxhash64("doc_id"))
             .limit(max_training_documents)
         )
-        sample = texts(documents).join(broadcast_if_few(steps.save(chosen)), "doc_id", "left_semi")
+        sample = texts(documents).join(broadcast_if_few(chosen), "doc_id", "left_semi")
         with Steps(documents.sparkSession) as training:
             sample = spread(training.save(sample).rows, "doc_id")
-            model = kneser_ney.train(sample, order, vocabulary_size, steps)
+            model = kneser_ney.train(sample, order, steps)
 
         language = F.col("lang").cast("string")
         scores = steps.save(kneser_ney.perplexities(texts(documents, language), model, steps)).rows
         good = scores.join(broadcast_if_few(trusted_ids), "doc_id", "left_semi")
+        trained = derive(broadcast_if_few(chosen), is_trained="true")
+        good = good.join(trained, "doc_id", "left")
         bounds = steps.save(_bounds(good, quantiles, margin, min_trusted_per_language))
         pooled = bounds.rows.where("lang IS NULL").first()
         judged = scores.join(broadcast_if_few(bounds), "lang", "left")
         if pooled:
-            judged = judged.fillna({"lowest": pooled.lowest, "highest": pooled.highest})
+            judged = judged.fillna({name: at for name, at in pooled.asDict().items() if at})
         judged = derive(judged, leeway=f"pow(10, {allowance}D / n_tokens)")
         fits = "nvl(perplexity BETWEEN lowest / leeway AND highest * leeway, true)"
-        verdict = ("lowest", "highest", "leeway", f"n_tokens > 1 AND {fits} AS keep")
-        return lasting(judged.selectExpr(*scores.columns, *verdict)).rows
+        spelt = f"spelling <= highest_spelling * pow(10, try_divide({allowance}D, n_spelt))"
+        judged = derive(judged, keep=f"n_tokens > 1 AND {fits} AND nvl({spelt}, true)")
+        return lasting(judged.select(*_VERDICT, "spelling", "highest_spelling")).rows
 
 
 def _bounds(
     scores: DataFrame, quantiles: tuple[float, float], margin: float, fewest: int
 ) -> DataFrame:
     """The bounds of each language and, under a null language, of all. Read from histograms."""
-    steps = scores.selectExpr(
-        "explode(array_distinct(array(lang, NULL))) AS lang",
-        f"round(log10(perplexity) * {STEPS_PER_DECADE}) AS step",
+    measures = derive(scores, lang="explode(array_distinct(array(lang, NULL)))").selectExpr(
+        "lang", "is_trained", "stack(2, false, perplexity, true, spelling) AS (is_spelling, value)"
     )
+    steps = derive(measures, step=f"IF(is_trained, NULL, round(log10(value) * {STEPS_PER_DECADE}))")
     histogram = derive(
-        steps.groupBy("lang", "step").count(),
-        reached="sum(count) OVER (PARTITION BY lang ORDER BY step)",
-        total="sum(count) OVER (PARTITION BY lang)",
-    )
-    low, high = (
-        f"pow(10, min(IF(reached >= {share}D * total, step, NULL)) / {STEPS_PER_DECADE})"
-        for share in quantiles
+        steps.groupBy("lang", "is_spelling", "step").agg(
+            F.expr("count(1) AS documents"), F.expr("count(step) AS count")
+        ),
+        reached="sum(count) OVER (PARTITION BY lang, is_spelling ORDER BY step)",
+        total="sum(count) OVER (PARTITION BY lang, is_spelling)",
+        trusted="sum(documents) OVER (PARTITION BY lang, is_spelling)",
     )
+
+    def quantile(measure: str, share: float) -> str:
+        step = f"min(step) FILTER (WHERE {measure} AND reached >= {share}D * total)"
+        return f"pow(10, {step} / {STEPS_PER_DECADE})"
+
+    low, high = quantiles
     return (
-        histogram.where(f"lang IS NULL OR total >= {fewest}")
+        histogram.where(f"count > 0 AND (lang IS NULL OR trusted >= {fewest})")
         .groupBy("lang")
-        .agg(F.expr(f"{low} / {margin}D AS lowest"), F.expr(f"{high} * {margin}D AS highest"))
+        .agg(
+            F.expr(f"{quantile('NOT is_spelling', low)} / {margin}D AS lowest"),
+            F.expr(f"{quantile('NOT is_spelling', high)} * {margin}D AS highest"),
+            F.expr(f"{quantile('is_spelling', high)} * {margin}D AS highest_spelling"),
+        )
     )

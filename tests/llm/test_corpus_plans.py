@@ -40,6 +40,14 @@ def test_equals_its_sql(spark, folder, plan, statement):
     assert_same_rows(plan(spark, folder), run_sql(statement, folder))
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, tmp_path):
+    words = [f"w{n}" for n in range(120)]
+    texts = [" ".join(words[start : start + 100]) for start in (0, 0, 6, 12)] + ["alone", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    classes = plans.near_duplicate_classes(spark, str(tmp_path))
+    assert_same_rows(classes.select("doc_id", "n_links"), enumerate([2, 2, 3, 1, 0, 0]))
+
+
 def test_licenses_are_found_where_the_texts_state_them(spark, folder, corpus):
     found = {row.doc_id for row in plans.license_findings(spark, folder).collect() if row.license}
     marks = (" under the ", " under CC ", "All rights reserved")

@@ -52,6 +52,18 @@ def test_hits_equal_a_scan_of_every_place(spark, page_bytes):
     assert_same_rows(found.drop("spans"), [(i, *plain_overlap(t, items, 5)) for i, t in rows])
 
 
+def test_pages_are_not_collected_and_start_no_further_jobs(spark, monkeypatch, jobs_so_far):
+    items = [(n, prose(n, 20)) for n in range(12)]
+    table, jobs = documents(spark, items), []
+    monkeypatch.setattr(type(table), "toLocalIterator", lambda *_: pytest.fail("items collected"))
+    for page_bytes in (1 << 20, 1):
+        before = jobs_so_far()
+        found = find_contamination(table, benchmark(spark, items), page_bytes=page_bytes)
+        jobs.append(jobs_so_far() - before)
+        assert_same_rows(found.select("doc_id", "item_ids"), [(n, [str(n)]) for n, _ in items])
+    assert jobs[0] == jobs[1]
+
+
 def test_longest_matches_are_the_longest_and_lie_where_they_are_said_to(spark):
     generator = random.Random(3)
     texts = [babble(generator, 50) for _ in range(30)]

@@ -58,6 +58,25 @@ def test_edited_repeated_and_late_statements_are_found_but_scattered_words_are_n
     assert 0.9 < found[0].coverage < found[1].coverage == 1
 
 
+def test_the_usual_spellings_of_a_name_are_found(spark):
+    # The notices are made up for the test.
+    notices = {
+        "Apache License 2.0": "Apache-2.0",
+        "Apache Licence v2": "Apache-2.0",
+        "MIT License": "MIT",
+        "GNU General Public License v3.0": "GPL-3.0",
+        "GNU General Public License v2": "GPL-2.0",
+        "GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "GNU Affero General Public License v3.0": "AGPL-3.0",
+        "Released as GPLv3.": "GPL-3.0",
+        "Mozilla Public License Version 2.0": "MPL-2.0",
+        "3-clause BSD license": "BSD-3-Clause",
+        "MIT runs an Apache 2.0 server": None,
+        "See GPL section 3": None,
+    }
+    assert [row.license for row in scanned(spark, notices)] == list(notices.values())
+
+
 def test_ties_go_to_the_first_name(spark):
     templates = [Template("B", "free to use"), Template("A", "Free, to use!"), Template("C", "")]
     assert scanned(spark, ["it is free to use"], templates=templates)[0].license == "A"

@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +9,8 @@ import pytest
 
 from lakeward.llm import kneser_ney, sharded
 from lakeward.llm.corpus import Steps, texts
-from lakeward.llm.quality import classify_quality
+from lakeward.llm.quality import UNSEEN_ONE_IN, classify_quality
+from lakeward.operators.skew import SLICE_ROWS_SETTING
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, prose, spaced_words, with_odd_rows
 
@@ -45,12 +48,13 @@ def test_a_run_of_one_word_gets_stuck_only_within_its_text():
     assert coder.encode(pa.array([f"{run}so so no"])).tolist().count(kneser_ney.STUCK) == 2
 
 
-def test_perplexities_equal_the_recursive_definition(spark, monkeypatch):
+def test_perplexities_equal_the_recursive_definition(spark, monkeypatch, setting):
+    setting(SLICE_ROWS_SETTING, 20)
     monkeypatch.setattr(sharded, "KEYS_PER_SHARD", 10_000)
     training = [prose(seed, 150) for seed in range(40)]
     rows = with_odd_rows([training[0], *(prose(seed, seed - 98) for seed in range(99, 120))])
     with Steps(spark) as steps:
-        model = kneser_ney.train(documents(spark, enumerate(training)), 3, 200, steps)
+        model = kneser_ney.train(documents(spark, enumerate(training)), 3, steps)
         scores = kneser_ney.perplexities(texts(documents(spark, rows)), model, steps).collect()
 
     def grams_of(text):
@@ -62,7 +66,7 @@ def test_perplexities_equal_the_recursive_definition(spark, monkeypatch):
     outcomes = range(kneser_ney.END, kneser_ney.END + model.coder.outcomes)
     assert sum(plain.chance((*context, code)) for code in outcomes) == pytest.approx(1)
     assert len(scores) == len(rows)
-    for doc_id, n_tokens, perplexity in scores:
+    for doc_id, _, _, n_tokens, perplexity in scores:
         grams = Counter(grams_of(dict(rows)[doc_id]))
         surprise = -sum(count * math.log(plain.chance(gram)) for gram, count in grams.items())
         assert n_tokens == len(spaced_words(dict(rows)[doc_id])) + 1
@@ -90,6 +94,38 @@ def test_unseen_prose_stays_and_junk_goes_in_each_language(spark):
     assert bounds["en"] != bounds["de"] and bounds[None] == bounds["rare"]
 
 
+def test_every_word_seen_twice_is_known_and_garbled_words_reject_a_text(spark):
+    # The rare words, the garbled text and the keyboard mash are made up for the test.
+    generator = random.Random(1)
+
+    def words(count, letters, length=9):
+        return " ".join("".join(generator.choices(letters, k=length)) for _ in range(count))
+
+    def with_rare_words(seed, letters):
+        common = prose(seed, 200).split()
+        common[::5] = (f"e{word}t" for word in words(40, letters).split())
+        return " ".join(common)
+
+    glossary = words(5000, "etaonsh")
+    rows = [with_rare_words(seed, "etaonsh") for seed in range(60)] + [glossary] * 10
+    rows += [with_rare_words(99, "etaonsh"), with_rare_words(99, string.ascii_lowercase)]
+    table = documents(spark, enumerate([*rows, words(200, "asdfghjkl")]))
+    verdicts = classify_quality(table, table.where("doc_id < 70")).orderBy("doc_id").collect()
+    *_, known, clean, garbled, mash = verdicts
+    assert (clean.keep, garbled.keep, mash.keep) == (True, False, False)
+    assert clean.spelling < clean.highest_spelling < garbled.spelling
+    assert known.spelling is None
+
+
+def test_bounds_come_from_documents_that_were_not_trained_on(spark):
+    table = documents(spark, [(n, prose(n, 200)) for n in range(60)])
+    verdicts = classify_quality(table, table)
+    unseen = verdicts.where(f"pmod(xxhash64(doc_id), {UNSEEN_ONE_IN}) = 0").collect()
+    scores = [row.perplexity for row in unseen]
+    bounds = (min(scores) / 1.5, max(scores) * 1.5)
+    assert (unseen[0].lowest, unseen[0].highest) == pytest.approx(bounds, rel=2e-3)
+
+
 @pytest.mark.parametrize("rows", [[], with_odd_rows(["some text"])], ids=["empty", "odd"])
 def test_without_trusted_documents_all_texts_with_words_stay(spark, rows):
     verdicts = classify_quality(documents(spark, rows), documents(spark, []), order=2)
