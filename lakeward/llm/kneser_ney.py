@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,25 +121,29 @@ def train(texts: DataFrame, order: int, steps: Steps) -> KneserNey:
     coder = Coder(_repeated_words(texts), order)
     if not 0 < order * coder.bits < 64:
         raise ValueError(f"{order} codes of {coder.bits} bits do not make a 63-bit n-gram")
-    with Steps(texts.sparkSession) as counting:
+    spark = texts.sparkSession
+    with ExitStack() as training:
+        terms, *counting = (training.enter_context(Steps(spark)) for _ in range(order + 1))
         rarity = {f"n{count}": f"count_if(count = {count})" for count in range(1, 5)}
-        levels = [counting.save(_longest_counts(texts, coder), **rarity)]
+        levels = [counting[-1].save(_longest_counts(texts, coder), **rarity)]
         for length in reversed(range(1, order)):
-            shorter = F.expr(f"{_last(length, coder)} AS gram")
-            levels.insert(0, counting.save(levels[0].rows.groupBy(shorter).count(), **rarity))
-
-        uniform = 1 / coder.outcomes
-        lower = texts.sparkSession.range(1).select(
-            F.col("id").alias("gram"), F.lit(uniform).alias("chance")
-        )
-        terms = [lower.selectExpr("gram", "chance AS factor")]
-        for length, counts in enumerate(levels, 1):
-            lower, contexts = _interpolate(counts, lower, _last(length - 1, coder), coder)
-            lower = counting.save(lower).rows
-            terms += [lower.select("gram", "factor"), contexts]
-        weight = F.expr(f"CAST(round(sum(log10(factor)) / {WEIGHT_UNIT}D) AS BIGINT) AS weight")
-        weights = steps.save(union_all(terms).groupBy("gram").agg(weight))
-        return KneserNey(coder, weights, _spelling_costs(texts, coder))
+            counts = levels[0].rows.groupBy(F.expr(f"{_last(length, coder)} AS gram")).count()
+            levels.insert(0, counting[length - 1].save(counts, **rarity))
+
+        lower = spark.range(1).selectExpr("id AS gram", f"1D / {coder.outcomes} AS chance")
+        lower, shorter_terms = derive(lower, weight=_weight("chance")), []
+        for length, (counts, counted) in enumerate(zip(levels, counting), 1):
+            with Steps(spark) as joining:
+                with counted:
+                    grams, backoffs = _discounted(counts, coder, terms)
+                    grams = joining.save(grams)
+                shorter_terms += [lower.select("gram", "weight"), backoffs]
+                lower = _interpolate(grams, lower, _last(length - 1, coder), coder)
+                lower = terms.save(lower if length < order else lower.drop("chance")).rows
+        # The longest n-grams are no contexts, so each of them has only one term.
+        summed = union_all(shorter_terms).groupBy("gram").agg(F.expr("sum(weight) AS weight"))
+        weights = steps.save(summed.unionByName(lower))
+    return KneserNey(coder, weights, _spelling_costs(texts, coder))
 
 
 def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
@@ -146,7 +151,8 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
 
     ``spelling`` is the perplexity per byte of the text's unknown words, or null if it has none, and
     ``n_spelt`` counts their bytes and ends. It stands apart from that of the words, because a sum
-    of both would mostly measure how many rare words a text has.
+    of both would mostly measure how many rare words a text has. ``n_recalled`` counts the text's
+    distinct n-grams of full length that have a weight.
     """
     coder, spelling, seen = model.coder, model.spelling, _seen_filter(model.weights.rows)
     spelt = StructType.fromDDL("spelling double, n_spelt bigint")
@@ -194,14 +200,19 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
         for distinct, found in levels:
             total += arrays.sums(weights[start + found], offsets)
             start += len(distinct)
-        rows = pa.Table.from_struct_array(row["rows"].values).append_column("n_tokens", [tokens])
+        longest, found = levels[-1]
+        cells = np.repeat(np.arange(len(tokens)), tokens + 1) * len(longest) + found
+        cells = np.sort(cells[weights[-len(longest) :][found] != 0])
+        recalled = np.bincount(cells[arrays.run_starts(cells)] // len(longest), None, len(tokens))
+        rows = pa.Table.from_struct_array(row["rows"].values)
+        rows = rows.append_column("n_recalled", [recalled]).append_column("n_tokens", [tokens])
         return rows.append_column("perplexity", [10 ** (-WEIGHT_UNIT * total / tokens)])
 
     asked = blocks.rows.select("block", "codes").mapInArrow(ask, CELLS)
     answers = look_up(asked, [model.weights.rows.mapInArrow(deal, CELLS)], 1)
-    scores = StructType([*carried, *StructType.fromDDL("n_tokens bigint, perplexity double")])
+    scored = StructType.fromDDL("n_recalled bigint, n_tokens bigint, perplexity double")
     together = blocks.rows.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(score, scores)
+    return together.applyInArrow(score, StructType([*carried, *scored]))
 
 
 def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -322,26 +333,32 @@ def _last(length: int, coder: Coder) -> str:
     return f"gram & {(1 << length * coder.bits) - 1}L"
 
 
-def _interpolate(
-    counts: Saved, lower: DataFrame, shorter: str, coder: Coder
-) -> tuple[DataFrame, DataFrame]:
-    """One length's n-grams with ``chance`` and gain, and its contexts with their back-off."""
+def _weight(factor: str) -> str:
+    return f"CAST(rint(log10({factor}) / {WEIGHT_UNIT}D) AS BIGINT)"
+
+
+def _discounted(counts: Saved, coder: Coder, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """One length's n-grams, and the weights of their contexts.
+
+    ``own`` is an n-gram's discounted share of its context, in units of the context's ``backoff``.
+    """
     once, twice, more = modified_discounts(**counts.figures)
-    grams = derive(
-        counts.rows,
-        context=f"shiftright(gram, {coder.bits})",
-        shorter=shorter,
-        discount=f"CASE count WHEN 1 THEN {once}D WHEN 2 THEN {twice}D ELSE {more}D END",
-    )
-    contexts = grams.groupBy("context").agg(
-        F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS backoff")
-    )
-    below = lower.selectExpr("gram AS shorter", "chance AS below")
-    longest = min(counts.count, FIRST_WORD + len(coder.vocabulary))
+    discount = f"CASE count WHEN 1 THEN {once}D WHEN 2 THEN {twice}D ELSE {more}D END"
+    grams = derive(counts.rows, context=f"shiftright(gram, {coder.bits})")
+    sums = F.expr("sum(count) AS total"), F.expr(f"sum({discount}) / sum(count) AS backoff")
+    contexts = steps.save(grams.groupBy("context").agg(*sums)).rows
+    longest = min(counts.count, coder.outcomes)
     joined = salted_join(grams, contexts, ["context"], ["gram"], longest=longest)
-    joined = salted_join(joined, below, ["shorter"], ["gram"], longest=longest)
-    chance = "(count - discount) / total + backoff * below"
     return (
-        joined.selectExpr("gram", f"{chance} AS chance", f"({chance}) / backoff / below AS factor"),
-        contexts.selectExpr("context AS gram", "backoff AS factor"),
+        joined.selectExpr("gram", f"(count - {discount}) / total / backoff AS own", "backoff"),
+        contexts.selectExpr("context AS gram", f"{_weight('backoff')} AS weight"),
+    )
+
+
+def _interpolate(grams: Saved, lower: DataFrame, shorter: str, coder: Coder) -> DataFrame:
+    """One length's n-grams with their ``chance``, and the ``weight`` of their gain."""
+    below = lower.selectExpr("gram AS shorter", "chance AS below")
+    rows, longest = derive(grams.rows, shorter=shorter), min(grams.count, coder.outcomes)
+    return salted_join(rows, below, ["shorter"], ["gram"], longest=longest).selectExpr(
+        "gram", "backoff * (own + below) AS chance", f"{_weight('1 + own / below')} AS weight"
     )

@@ -66,7 +66,7 @@ def test_perplexities_equal_the_recursive_definition(spark, monkeypatch, setting
     outcomes = range(kneser_ney.END, kneser_ney.END + model.coder.outcomes)
     assert sum(plain.chance((*context, code)) for code in outcomes) == pytest.approx(1)
     assert len(scores) == len(rows)
-    for doc_id, _, _, n_tokens, perplexity in scores:
+    for doc_id, *_, n_tokens, perplexity in scores:
         grams = Counter(grams_of(dict(rows)[doc_id]))
         surprise = -sum(count * math.log(plain.chance(gram)) for gram, count in grams.items())
         assert n_tokens == len(spaced_words(dict(rows)[doc_id])) + 1
