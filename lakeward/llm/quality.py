@@ -12,6 +12,8 @@ from lakeward.operators.skew import broadcast_if_few
 
 # One in so many trusted documents is never trained on, to show what unseen good text scores.
 UNSEEN_ONE_IN = 3
+# A text is recited if more than this share of its tokens end distinct n-grams seen in training.
+RECITED_SHARE = 0.5
 # Quantiles are exact to one of this many steps per factor of ten in perplexity.
 STEPS_PER_DECADE = 1000
 
@@ -37,6 +39,9 @@ def classify_quality(
     fewer than ``min_trusted_per_language`` trusted documents, or one whose trusted documents were
     all trained on, takes the quantiles of all languages together.
 
+    A text that was trained on, or a near copy of one, scores low without being monotonous. Such a
+    ``recited`` text neither sets the lower bound nor is held to it.
+
     One odd word would decide the perplexity of a short text. So a whole text's log10 probability
     may miss the bounds by ``allowance``, which widens them by the factor ``leeway``.
 
@@ -44,9 +49,9 @@ def classify_quality(
     below ``highest_spelling``. That rejects texts whose words are garbled inside.
 
     Each input row, repeated or not, gives ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its
-    language's bounds ``lowest`` and ``highest``, ``leeway``, ``keep`` and those two columns. A text
-    without words, or null, is scored as its end mark and never kept. A null id is not trusted. If
-    none is left for the quantiles, the bounds are null and all texts with words are kept.
+    language's bounds ``lowest`` and ``highest``, ``leeway``, ``keep`` and those three columns. A
+    text without words, or null, is scored as its end mark and never kept. A null id is not trusted.
+    If none is left for the quantiles, the bounds are null and all texts with words are kept.
     """
     with Steps(documents.sparkSession) as steps:
         present = trusted.select("doc_id").intersect(documents.select("doc_id")).dropna()
@@ -63,40 +68,42 @@ def classify_quality(
 
         language = F.col("lang").cast("string")
         scores = steps.save(kneser_ney.perplexities(texts(documents, language), model, steps)).rows
-        good = scores.join(broadcast_if_few(trusted_ids), "doc_id", "left_semi")
         trained = derive(broadcast_if_few(chosen), is_trained="true")
-        good = good.join(trained, "doc_id", "left")
+        recited = f"is_trained IS TRUE OR n_recalled > {RECITED_SHARE}D * n_tokens"
+        scores = derive(scores.join(trained, "doc_id", "left"), recited=recited)
+        good = scores.join(broadcast_if_few(trusted_ids), "doc_id", "left_semi")
         bounds = steps.save(_bounds(good, quantiles, margin, min_trusted_per_language))
         pooled = bounds.rows.where("lang IS NULL").first()
         judged = scores.join(broadcast_if_few(bounds), "lang", "left")
         if pooled:
             judged = judged.fillna({name: at for name, at in pooled.asDict().items() if at})
         judged = derive(judged, leeway=f"pow(10, {allowance}D / n_tokens)")
-        fits = "nvl(perplexity BETWEEN lowest / leeway AND highest * leeway, true)"
+        fits = "(recited OR perplexity >= lowest / leeway) AND perplexity <= highest * leeway"
         spelt = f"spelling <= highest_spelling * pow(10, try_divide({allowance}D, n_spelt))"
-        judged = derive(judged, keep=f"n_tokens > 1 AND {fits} AND nvl({spelt}, true)")
-        return lasting(judged.select(*_VERDICT, "spelling", "highest_spelling")).rows
+        judged = derive(judged, keep=f"n_tokens > 1 AND nvl({fits} AND {spelt}, true)")
+        return lasting(judged.select(*_VERDICT, "recited", "spelling", "highest_spelling")).rows
 
 
 def _bounds(
     scores: DataFrame, quantiles: tuple[float, float], margin: float, fewest: int
 ) -> DataFrame:
     """The bounds of each language and, under a null language, of all. Read from histograms."""
+    values = "'low', IF(recited, NULL, perplexity), 'high', perplexity, 'spelling', spelling"
     measures = derive(scores, lang="explode(array_distinct(array(lang, NULL)))").selectExpr(
-        "lang", "is_trained", "stack(2, false, perplexity, true, spelling) AS (is_spelling, value)"
+        "lang", "is_trained", f"stack(3, {values}) AS (measure, value)"
     )
     steps = derive(measures, step=f"IF(is_trained, NULL, round(log10(value) * {STEPS_PER_DECADE}))")
     histogram = derive(
-        steps.groupBy("lang", "is_spelling", "step").agg(
+        steps.groupBy("lang", "measure", "step").agg(
             F.expr("count(1) AS documents"), F.expr("count(step) AS count")
         ),
-        reached="sum(count) OVER (PARTITION BY lang, is_spelling ORDER BY step)",
-        total="sum(count) OVER (PARTITION BY lang, is_spelling)",
-        trusted="sum(documents) OVER (PARTITION BY lang, is_spelling)",
+        reached="sum(count) OVER (PARTITION BY lang, measure ORDER BY step)",
+        total="sum(count) OVER (PARTITION BY lang, measure)",
+        trusted="sum(documents) OVER (PARTITION BY lang, measure)",
     )
 
     def quantile(measure: str, share: float) -> str:
-        step = f"min(step) FILTER (WHERE {measure} AND reached >= {share}D * total)"
+        step = f"min(step) FILTER (WHERE measure = '{measure}' AND reached >= {share}D * total)"
         return f"pow(10, {step} / {STEPS_PER_DECADE})"
 
     low, high = quantiles
@@ -104,8 +111,8 @@ def _bounds(
         histogram.where(f"count > 0 AND (lang IS NULL OR trusted >= {fewest})")
         .groupBy("lang")
         .agg(
-            F.expr(f"{quantile('NOT is_spelling', low)} / {margin}D AS lowest"),
-            F.expr(f"{quantile('NOT is_spelling', high)} * {margin}D AS highest"),
-            F.expr(f"{quantile('is_spelling', high)} * {margin}D AS highest_spelling"),
+            F.expr(f"{quantile('low', low)} / {margin}D AS lowest"),
+            F.expr(f"{quantile('high', high)} * {margin}D AS highest"),
+            F.expr(f"{quantile('spelling', high)} * {margin}D AS highest_spelling"),
         )
     )

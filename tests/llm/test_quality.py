@@ -119,8 +119,14 @@ def test_every_word_seen_twice_is_known_and_garbled_words_reject_a_text(spark):
 
 def test_bounds_come_from_documents_that_were_not_trained_on(spark):
     table = documents(spark, [(n, prose(n, 200)) for n in range(60)])
+    is_unseen = f"pmod(xxhash64(doc_id), {UNSEEN_ONE_IN}) = 0"
+    spare = spark.range(100, 120).toDF("doc_id").where(is_unseen).collect()
+    originals = table.where(f"NOT {is_unseen}").collect()
+    copies = [(new.doc_id, f"{old.text} {prose(99, 5)}") for new, old in zip(spare, originals)]
+    table = table.union(documents(spark, copies))
     verdicts = classify_quality(table, table)
-    unseen = verdicts.where(f"pmod(xxhash64(doc_id), {UNSEEN_ONE_IN}) = 0").collect()
+    assert copies and not verdicts.where("NOT keep").collect()
+    unseen = verdicts.where(f"{is_unseen} AND doc_id < 100").collect()
     scores = [row.perplexity for row in unseen]
     bounds = (min(scores) / 1.5, max(scores) * 1.5)
     assert (unseen[0].lowest, unseen[0].highest) == pytest.approx(bounds, rel=2e-3)
