@@ -27,7 +27,7 @@ from lakeward.llm.parity_sketch import Similarity, Tile, digest, shingle_sets
 from lakeward.llm.sharded import CELLS, Shards, share_counts
 from lakeward.operators.frames import derive, top_per_key
 from lakeward.operators.graphs import connected_components
-from lakeward.operators.skew import broadcast_if_few, salted_join
+from lakeward.operators.skew import broadcast_if_few, measured_broadcasts, salted_join
 
 # About so many shingles make one side of a tile. A set counts as at least the smallest size.
 TILE_SHINGLES = 1 << 20
@@ -61,7 +61,7 @@ def similarity_classes(
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     similarity, rows = Similarity.of(threshold), texts(documents)
-    with Steps(documents.sparkSession) as steps:
+    with measured_broadcasts(documents.sparkSession), Steps(documents.sparkSession) as steps:
         profiles = _profiles(rows, shingle_words, similarity, steps)
         joining = profiles.rows.where("size(keys) > 0")
         distinct = steps.save(top_per_key(joining, ["digest"], "doc_id", first=True))

@@ -7,10 +7,11 @@ decides where work runs, never what the result is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.folders import Saved, Scratch
@@ -26,6 +27,9 @@ FEW_ROWS = 1000
 MAX_SAMPLE_ROWS = 100_000
 SLICES_PER_CORE = 8
 
+_ESTIMATED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def slice_rows(rows: DataFrame) -> int:
     """How many rows of one key a single task should have to handle."""
@@ -42,6 +46,26 @@ def broadcast_if_few(saved: Saved) -> DataFrame:
     return F.broadcast(saved.rows) if saved.count <= broadcast_rows(saved.rows) else saved.rows
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Spark applies its limit for broadcasts to measured sizes only, not to estimates.
+
+    It takes exploded lists to be as small as the compressed files that they come from, and would
+    build a hash table of many times that size on the driver. Explicit broadcasts are not affected.
+    """
+    session = spark.conf
+    with ExitStack() as restoring:
+        if (limit := session.get(_ESTIMATED_LIMIT)) != "-1":
+            measured = session.get(_MEASURED_LIMIT, None) or limit
+            for name, value in ((_MEASURED_LIMIT, measured), (_ESTIMATED_LIMIT, "-1")):
+                if (before := session.get(name, None)) is None:
+                    restoring.callback(session.unset, name)
+                elif before != value:
+                    restoring.callback(session.set, name, before)
+                session.set(name, value)
+        yield
+
+
 def unshuffled_if_few(saved: Saved) -> DataFrame:
     """A handful of rows as one partition, which needs no shuffle to be grouped or joined."""
     return saved.rows.coalesce(1) if saved.count <= FEW_ROWS else saved.rows

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeward.folders import Folder
 from lakeward.llm import jaccard
 from lakeward.llm.arrays import mix
 from lakeward.llm.jaccard import drop_near_duplicates, similarity_classes
@@ -103,5 +104,23 @@ def test_a_large_group_of_near_copies_is_linked_without_pairing_it_up(spark, mon
     assert sum(seated) < 700
 
 
+def test_nothing_is_broadcast_on_an_estimate_of_its_size(spark, setting, monkeypatch):
+    setting(BROADCAST_ROWS_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", "9m")
+    plans, save, settings_before = [], Folder.save, spark.conf.getAll
+
+    def watched(folder, rows, **figures):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return save(folder, rows, **figures)
+
+    monkeypatch.setattr(Folder, "save", watched)
+    rows = [(n, f"{prose(n // 3, 80)} w{n}") for n in range(9)]
+    classes = similarity_classes(documents(spark, rows), count_links=True)
+    assert_same_rows(classes, plain_classes(rows, 5, 0.8))
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.getAll == settings_before
+
+
 def test_an_empty_table(spark):
     assert fetch(similarity_classes(documents(spark, []), count_links=True)) == []
