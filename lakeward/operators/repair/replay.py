@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -17,6 +17,8 @@ from lakeward.session import ship_with_tasks
 from lakeward.spec import TableSpec
 
 REPAIRED, KEY_CONFLICT = "repaired", "keyConflict"
+# A row or letter takes several kilobytes in Python, so small groups are bundled up to this many.
+BUNDLE_MEMBERS = 10_000
 
 ship_with_tasks(__name__)
 
@@ -28,7 +30,8 @@ def replay_groups(
 
     Groups do not affect each other, so many small ones are replayed together as one bundle.
     """
-    bundles = max(min(cores(rows), size // FEW_ROWS + 1), math.ceil(size / slice_rows(rows)))
+    limit = min(slice_rows(rows), BUNDLE_MEMBERS)
+    bundles = max(min(cores(rows), size // FEW_ROWS + 1), math.ceil(size / limit))
     key = [spec.comparable.index(column) for column in spec.key]
 
     def texts(row: str) -> str:
@@ -82,11 +85,12 @@ def _struct(columns: list[pa.Array], kind: pa.StructType, present: np.ndarray) -
 
 def _replay(members: list[dict], key: list[int], retry: bool) -> tuple[list[tuple], list[tuple]]:
     """Each member's verdict, and the repairs as pairs of row and letter in their order."""
-    rows, verdicts, applied = _Rows(key), [(None, None, None)] * len(members), []
+    letters = [i for i, member in enumerate(members) if member["position"] is not None]
+    asked = (value for i in letters for value in _filled(members[i]["values"]).items())
+    rows, verdicts, applied = _Rows(key, asked), [(None, None, None)] * len(members), []
     stored = (i for i, member in enumerate(members) if member["position"] is None)
     for index in sorted(stored, key=lambda i: members[i]["bystander"]):
         rows.add(index, _filled(members[index]["values"]))
-    letters = (i for i, member in enumerate(members) if member["position"] is not None)
     waiting, pass_number = sorted(letters, key=lambda i: members[i]["position"]), 1
     while waiting:
         failed = []
@@ -108,20 +112,20 @@ def _filled(values: list[str | None]) -> dict[int, str]:
 
 
 class _Rows:
-    """The rows of a bundle, indexed by key and by every value."""
+    """The rows of a bundle, indexed by key and by every value that is ``asked`` for."""
 
-    def __init__(self, key: list[int]):
+    def __init__(self, key: list[int], asked: Iterable[tuple[int, str]]):
         self._key_columns = key
         self._rows: dict[int, dict[int, str]] = {}
         self._by_key: dict[tuple[str, ...], int] = {}
-        self._by_value: dict[tuple[int, str], set[int]] = defaultdict(set)
+        self._by_value: dict[tuple[int, str], set[int]] = {value: set() for value in asked}
 
     def add(self, row_id: int, row: dict[int, str]) -> None:
         """Of rows with one key, the first counts."""
         if self._by_key.setdefault(self._key(row), row_id) == row_id:
             self._rows[row_id] = row
-            for value in row.items():
-                self._by_value[value].add(row_id)
+            for holders in self._holders(row):
+                holders.add(row_id)
 
     def repair(self, wanted: dict[int, str], patch: list[str | None] | None) -> tuple:
         """Patch the one row with the wanted values, or without a patch delete it."""
@@ -135,11 +139,14 @@ class _Rows:
         if self._by_key.get(self._key(new), row_id) != row_id:
             return KEY_CONFLICT, row_id, row_key
         del self._by_key[self._key(old)]
-        for value in old.items():
-            self._by_value[value].remove(row_id)
+        for holders in self._holders(old):
+            holders.remove(row_id)
         if patch is not None:
             self.add(row_id, new)
         return REPAIRED, row_id, row_key
 
+    def _holders(self, row: dict[int, str]) -> Iterator[set[int]]:
+        return (self._by_value[value] for value in row.items() if value in self._by_value)
+
     def _key(self, row: dict[int, str]) -> tuple[str, ...]:
         return tuple(row[column] for column in self._key_columns)

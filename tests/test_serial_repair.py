@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import GroupedData
 
 from lakeward.operators.merge import apply_changes, edits_as_changes, packed
 from lakeward.operators.repair import groups, lookup, replay, serial
@@ -141,6 +142,22 @@ def test_no_task_gets_more_than_a_slice_of_a_hot_row(check, setting, monkeypatch
     assert max(largest) == 100
 
 
+def test_unrelated_letters_reach_python_in_small_bundles(spark, scratch, monkeypatch):
+    sizes, apply, count = [], GroupedData.applyInArrow, 15_000
+
+    def watched(bundles, *more):
+        sizes.extend(size for _, size in bundles.count().collect())
+        return apply(bundles, *more)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    table = spark.createDataFrame([contact(n) for n in range(count)], CUST_CONTACTS.row_type)
+    deletes = messages(spark, [letter(delete(CUST_ID=str(n)), CONTACTS) for n in range(count)])
+    requests = lookup.repair_requests(lookup.read_letters(deletes), CUST_CONTACTS)
+    outcomes = repair_in_order(requests, table, CUST_CONTACTS, scratch).outcomes
+    assert fetch(outcomes.groupBy("outcome").count()) == [("repaired", count)]
+    assert sum(sizes) == 2 * count and max(sizes) < 11_000
+
+
 def test_the_jobs_for_a_chain_of_key_changes_do_not_grow_with_its_length(check, jobs_so_far):
     def jobs(length):
         moves = [update({"CUST_ID": str(n)}, {"CUST_ID": str(n + 1)}) for n in range(length)]
