@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -53,6 +54,12 @@ class Hashing:
 
 
 class CollisionIndex:
+    """Sorted projections, and each vector's place in them.
+
+    A window is a range of places. In many dimensions it holds most of its array, so collisions are
+    counted by comparing all places with its ends at once, not by visiting what lies between them.
+    """
+
     def __init__(self, vectors: np.ndarray, hashing: Hashing):
         self._vectors, self._growth, self._threshold = vectors, hashing.growth, hashing.threshold
         norms = np.linalg.norm(vectors, axis=1)
@@ -65,36 +72,59 @@ class CollisionIndex:
         self._limit = math.sqrt(lifted.shape[1]) + 1
         self._shifts = 2 * self._limit * np.arange(hashing.projections)
         self._sorted = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel()
+        self._firsts = len(vectors) * np.arange(hashing.projections)
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self._ranks, order, np.arange(len(vectors)), 1)
+        self._skipped = 0
 
     def nearest(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, ...]:
         """The best ``k`` rows found, other than the ``barred`` ones, and their inner products.
 
-        The search ends when the radius holds ``k`` verified vectors, or all are verified.
+        The search ends when the radius holds ``k`` verified vectors, or all are verified. If a
+        radius is too small for that, so are all below it. The search therefore starts at the last
+        one that was too small for the query before, and steps back if need be. The order of the
+        queries changes no result.
         """
         norm = np.linalg.norm(query)
         centres = self._directions[:, :-1] @ (query / norm)
-        collisions, verified = np.zeros(len(self._vectors), np.intp), barred.copy()
-        rows, scores = np.zeros(0, np.intp), np.zeros(0)
-        low = high = self._places(centres)
-        radius, enough = FIRST_RADIUS, math.inf
-        while True:
-            lower, higher = (self._places(centres + side * REACH * radius) for side in (-1, 1))
-            edges = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()])
-            entering = np.concatenate([self._rows[start:stop] for start, stop in edges])
-            collisions += np.bincount(entering, minlength=len(collisions))
-            low, high = lower, higher
-            frequent = np.flatnonzero((collisions >= self._threshold) & ~verified)
-            verified[frequent] = True
-            rows = np.append(rows, frequent)
-            scores = np.append(scores, (self._vectors[frequent] * query).sum(axis=1))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            if len(rows) == k:
-                enough = math.sqrt(max(2 - 2 * scores[-1] / (norm * self._scale), 0))
-            if enough <= radius or verified.all():
-                return rows, scores
-            radius = min(radius * self._growth, enough)
+        products, verified = np.empty(len(barred)), barred.copy()
+
+        @cache
+        def search(radius: float) -> tuple[np.ndarray, float]:
+            """The best rows that collide often enough, and the radius that would confirm them."""
+            is_frequent = self._collisions(centres, radius) >= self._threshold
+            rows = np.flatnonzero(is_frequent & ~barred)
+            fresh = rows[~verified[rows]]
+            products[fresh], verified[fresh] = (self._vectors[fresh] * query).sum(axis=1), True
+            if len(rows) < k:
+                return rows, 0 if (is_frequent | barred).all() else math.inf
+            last = np.partition(products[rows], -k)[-k]
+            enough = math.sqrt(max(2 - 2 * last / (norm * self._scale), 0))
+            return rows[products[rows] >= last], enough
+
+        step = self._skipped
+        while step and search(self._radius(step))[1] < self._radius(step):
+            step -= 1
+        radius, self._skipped = self._radius(step), step
+        while (enough := search(radius)[1]) > radius:
+            self._skipped, step = step, step + 1
+            radius = min(self._radius(step), enough)
+        rows = search(radius)[0]
+        rows = rows[np.lexsort((rows, -products[rows]))[:k]]
+        return rows, products[rows]
+
+    def _radius(self, step: int) -> float:
+        return FIRST_RADIUS * self._growth**step
+
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows each vector lies."""
+        low, high = (self._places(centres + side * REACH * radius) for side in (-1, 1))
+        counts = np.zeros(len(self._vectors), np.min_scalar_type(len(centres)))
+        for ranks, first, width in zip(self._ranks, low, high - low):
+            # Places have no sign, so those below the window wrap around to beyond it.
+            counts += (ranks - first < width).view(np.uint8)
+        return counts
 
     def _places(self, values: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._sorted, values.clip(-self._limit, self._limit) + self._shifts)
+        shifted = values.clip(-self._limit, self._limit) + self._shifts
+        return (np.searchsorted(self._sorted, shifted) - self._firsts).astype(self._ranks.dtype)

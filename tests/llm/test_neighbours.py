@@ -59,6 +59,25 @@ def test_most_vectors_are_never_verified():
     assert 0 < sum(verified) / 20 < 0.1 * len(vectors)
 
 
+def test_radii_that_are_too_small_are_skipped_without_changing_a_result(monkeypatch):
+    vectors = np.random.default_rng(3).standard_normal((2000, 32))
+    vectors[:300] = vectors[0] + 0.01 * vectors[:300]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def found(index, query):
+        best = index.nearest(vectors[query], 10, np.arange(len(vectors)) == query)
+        return [column.tolist() for column in best]
+
+    index, ends = CollisionIndex(vectors, Hashing()), []
+    for query in (900, 1, 901, 902, 2, 3, 903):
+        assert found(index, query) == found(CollisionIndex(vectors, Hashing()), query)
+    places = index._places
+    monkeypatch.setattr(index, "_places", lambda values: ends.append(values) or places(values))
+    for query in range(1000, 1050):
+        found(index, query)
+    assert 0 < len(ends) / 2 / 50 < 4
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(20 * (n + 1), vector) for n, vector in enumerate(unusable)]
