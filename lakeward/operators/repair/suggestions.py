@@ -6,9 +6,10 @@ right. A text is roughly right if it agrees outside one of a few gaps, which cov
 missing, extra or swapped character; a day or an amount if it is in a neighbouring range.
 
 Every row that a lookup finds is a candidate, so the work grows with the letters that name a common
-value times the rows that hold it. Those pairs are spread over tasks. A candidate divides its odds
-with the rows of the narrowest lookup that finds it or, if they are fewer, with those that agree at
-least as well in every column: one common value singles out nobody, but two of them together can.
+value times the rows that hold it. Those pairs are spread over tasks and counted where they meet;
+none is shuffled or written. A candidate divides its odds with the rows of the narrowest lookup that
+finds it or, if they are fewer, with those that agree at least as well in every column: one common
+value singles out nobody, but two of them together can.
 
 Each candidate is compared with the image column by column. Operators' past decisions teach how
 much an equal, a near or a different value in each column speaks for a match (Fellegi and Sunter,
@@ -27,16 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.folders import Scratch
+from lakeward.folders import Saved, Scratch
 from lakeward.functions.sql import field, fields, identifier, moment, struct_of
-from lakeward.operators.frames import derive, top_per_key, unpack
+from lakeward.operators.frames import cores, derive, top_per_key, unpack
 from lakeward.operators.merge import key_columns, packed
 from lakeward.operators.repair.lookup import NO_MATCH, Lookup, repair_requests
-from lakeward.operators.skew import narrow_join, salted_join, slice_rows
+from lakeward.operators.skew import SLICES_PER_CORE, narrow_join, salted_join, slice_rows
 from lakeward.spec import TableSpec
 
 LETTER_ID = ["partition_id", "msg_offset"]
 EQUAL, NEAR, DIFFERENT = AGREEMENTS = range(3)
+MISSING = -1
 
 # What is assumed before any decision is known: the shares of equal, near and different values
 # among right and among wrong candidates, worth as much as PRIOR_WEIGHT decisions.
@@ -47,6 +49,10 @@ PRIOR_WEIGHT = 10
 GAPS = 5
 # Amounts within this share of each other are near.
 TOLERANCE = 0.05
+# Texts within this many edits of each other are near.
+EDITS = 2
+# So many characters at the start of a text go into its gauge. Their number changes no result.
+GAUGED_CHARACTERS = 32
 _PER_LETTER = f"PARTITION BY {', '.join(LETTER_ID)}"
 _PROBE = "xxhash64(transform(places, _place -> forms[_place]))"
 
@@ -73,68 +79,137 @@ def suggest_matches(
         .where(f"status = '{NO_MATCH}'")
         .selectExpr(*LETTER_ID, f"appended_at >= {moment(held_out_from)} AS held_out", "wanted")
     ).rows
-    pairs = scratch.save(_compared_candidates(unmatched, table, spec, scratch)).rows
-    log_odds = _learnt_log_odds(pairs.where("NOT held_out"), reviews, spec)
-    weighed = derive(_by_agreement(pairs, keys), odds=f"exp({log_odds}) / alike")
+    blocking, rows = _Blocking(spec, unmatched), packed(table, spec)
+    asking, found = _blocks(unmatched, rows, blocking, keys, scratch)
+    ranks = found.rows.select("rank", *keys)
+    images = _labelled(unmatched.join(asking.rows, LETTER_ID), reviews, ranks, spec)
+    candidates = rows.join(found.rows.hint("merge"), keys)
+    pairs = _paired(
+        _gauged(images, "wanted", spec, blocking.columns),
+        _gauged(candidates, "row", spec, blocking.columns),
+        *_shared_out(asking, found, scratch),
+    )
+    groups = scratch.save(_by_agreement(pairs, spec, blocking.columns)).rows
+    weighed = derive(_with_alike(groups), odds=f"exp({_learnt_log_odds(groups, spec)}) / alike")
     rivals = "sum(odds * candidates)"
     score = f"round(odds / (1 + {rivals} OVER ({_PER_LETTER})), 9)"
     scored = derive(weighed, score=score)
     likely = scored.where(f"score >= {min_score}")
-    best = top_per_key(likely, LETTER_ID, f"struct(score, {', '.join(keys)})")
+    best = top_per_key(likely, LETTER_ID, "struct(score, rank)")
+    best = salted_join(best, ranks, ["rank"], LETTER_ID, longest=asking.count)
     suggested = (f"{key} AS {identifier(f'suggested_{name}')}" for key, name in zip(keys, spec.key))
     return unmatched.select(*LETTER_ID, "held_out").join(
         best.selectExpr(*LETTER_ID, *suggested, "score"), LETTER_ID, "left"
     )
 
 
-def _compared_candidates(
-    unmatched: DataFrame, table: DataFrame, spec: TableSpec, scratch: Scratch
-) -> DataFrame:
-    """Per letter and candidate, the ``agreement`` in each column and the ``narrowest`` lookup."""
-    keys, blocking, rows = key_columns(spec), _Blocking(spec, unmatched), packed(table, spec)
+def _blocks(
+    unmatched: DataFrame, rows: DataFrame, blocking: _Blocking, keys: list[str], scratch: Scratch
+) -> tuple[Saved, Saved]:
+    """The ``blocks`` of each letter and of each key, the narrowest first.
+
+    A block is the rows that a lookup finds. Lookups that find the same rows share one. A key's
+    ``rank`` is a number that sorts as the key does.
+    """
     asking = scratch.save(blocking.requests(unmatched))
     anchors = scratch.save(asking.rows.select("anchor", "places").distinct())
-    asked = scratch.save(asking.rows.groupBy("probe").agg(F.expr("count(1) AS letters")))
-    held = derive(blocking.with_forms(rows, "row"), anchor="explode(array_compact(forms))")
-    probed = derive(narrow_join(held, anchors, ["anchor"], keys), probe=_PROBE)
-    found = scratch.save(narrow_join(probed.select("probe", *keys), asked, ["probe"], keys))
-    pairs = scratch.save(_paired(asking.rows, found.rows, keys, scratch))
-    agreement = ", ".join(_agreement(spec, column) for column in spec.comparable)
-    stored = salted_join(pairs.rows, rows, keys, LETTER_ID, longest=pairs.count)
-    return salted_join(stored, unmatched, LETTER_ID, keys, longest=pairs.count).selectExpr(
-        *LETTER_ID, "held_out", *keys, "narrowest", f"array({agreement}) AS agreement"
-    )
+    asked = scratch.save(asking.rows.select("probe").distinct())
+    probed = _probed(blocking.with_forms(rows, "row"), anchors, keys, scratch)
+    found = scratch.save(narrow_join(probed, asked, ["probe"], keys))
+    members = f"sum(CAST(xxhash64({', '.join(keys)}) AS DECIMAL(20)))"
+    block = f"struct(count(1) AS holders, xxhash64(count(1), {members}) AS block) AS block"
+    blocks = scratch.save(found.rows.groupBy("probe").agg(F.expr(block)))
 
+    def listed(side: Saved, identity: list[str]) -> DataFrame:
+        per_member = narrow_join(side.rows, blocks, ["probe"], identity).groupBy(*identity)
+        return per_member.agg(F.expr("sort_array(collect_set(block)) AS blocks"))
 
-def _paired(asking: DataFrame, found: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
-    """Each letter with every row that it finds. A lookup has one salt per slice of its pairs."""
-    slices = f"ceil(double(count(1)) * max(letters) / {slice_rows(found)})"
-    sizes = F.expr("count(1) AS holders"), F.expr(f"least({slices}, count(1)) AS salts")
-    salts = scratch.save(found.groupBy("probe").agg(*sizes))
-    scattered = derive(
-        narrow_join(found, salts, ["probe"], keys), salt=f"pmod(xxhash64({', '.join(keys)}), salts)"
-    )
-    copied = derive(
-        narrow_join(asking, salts, ["probe"], LETTER_ID), salt="explode(sequence(0L, salts - 1))"
+    ranked = derive(listed(found, keys).orderBy(*keys), rank="monotonically_increasing_id()")
+    return scratch.save(listed(asking, LETTER_ID)), scratch.save(ranked)
+
+
+def _probed(rows: DataFrame, anchors: Saved, keys: list[str], scratch: Scratch) -> DataFrame:
+    """Each row's key with the ``probe`` of every lookup whose anchor is among its ``forms``.
+
+    A form travels with a hash of its row. With the whole list it would take dozens of times more.
+    """
+    holder = f"xxhash64({', '.join(keys)}, forms) AS holder"
+    formed = scratch.save(rows.selectExpr(*keys, "forms", holder)).rows
+    held = formed.selectExpr("holder", "explode(array_compact(forms)) AS anchor")
+    anchored = narrow_join(held, anchors, ["anchor"], ["holder"])
+    wanted = anchored.groupBy("holder").agg(F.expr("collect_set(places) AS lookups"))
+    probed = derive(formed.join(wanted.hint("merge"), "holder"), places="explode(lookups)")
+    return scratch.save(probed.selectExpr(f"{_PROBE} AS probe", *keys)).rows
+
+
+def _labelled(
+    images: DataFrame, reviews: DataFrame, ranks: DataFrame, spec: TableSpec
+) -> DataFrame:
+    """Add ``label``, the rank decided on or else -1. It is null where nothing may be learnt."""
+    decided, keys = list(map(identifier, spec.key)), key_columns(spec)
+    latest = top_per_key(reviews, LETTER_ID, f"struct(reviewed_at, {', '.join(decided)})")
+    latest = latest.selectExpr(*LETTER_ID, *decided).toDF(*LETTER_ID, *keys)
+    labels = salted_join(latest, ranks, keys, LETTER_ID, "left")
+    labels = labels.selectExpr(*LETTER_ID, "nvl(rank, -1) AS label")
+    return derive(images.join(labels, LETTER_ID, "left"), label="IF(NOT held_out, label, NULL)")
+
+
+def _shared_out(asking: Saved, found: Saved, scratch: Scratch) -> tuple[int, DataFrame]:
+    """A number of tasks, and the ``salts`` of the blocks with more pairs than one task's share."""
+    per_block = asking.rows.selectExpr("inline(blocks)").groupBy("block")
+    sizes = scratch.save(per_block.agg(F.expr("sum(holders) AS pairs")), pairs="nvl(sum(pairs), 1)")
+    pairs, limit = sizes.figures["pairs"], slice_rows(sizes.rows)
+    busy = min(pairs // limit + 1, SLICES_PER_CORE * cores(sizes.rows))
+    tasks = max(busy, (asking.count + found.count) // limit)
+    salts = sizes.rows.selectExpr("block", f"ceil(pairs / {pairs / tasks}D) AS salts")
+    return tasks, salts.where("salts > 1")
+
+
+def _paired(images: DataFrame, candidates: DataFrame, tasks: int, salts: DataFrame) -> DataFrame:
+    """Each image with every row that it finds. They meet once, in their ``narrowest`` block."""
+
+    def seated(side: DataFrame, name: str, salt: str) -> DataFrame:
+        seats = side.selectExpr("*", "posexplode(blocks.block) AS (place, block)")
+        narrower = "slice(blocks.block, 1, place)"
+        passed = {f"{name}_narrower": narrower, f"{name}_bits": _bits(narrower)}
+        seats = derive(seats, narrowest="blocks[place].holders", **passed)
+        salted = derive(seats.join(F.broadcast(salts), "block", "left"), salt=salt)
+        return salted.drop("blocks", "place", "salts").repartition(tasks, "block", "salt")
+
+    scattered = seated(candidates, "row", "pmod(xxhash64(rank), nvl(salts, 1))").drop("narrowest")
+    copied = seated(images, "wanted", "explode(sequence(0L, nvl(salts, 1) - 1))")
+    met = copied.join(scattered.hint("merge"), ["block", "salt"])
+    return met.where(
+        "(wanted_bits & row_bits) = 0 OR NOT arrays_overlap(wanted_narrower, row_narrower)"
     )
-    met = scattered.join(copied.select(*LETTER_ID, "probe", "salt"), ["probe", "salt"])
-    return met.groupBy(*LETTER_ID, *keys).agg(F.expr("min(holders) AS narrowest"))
 
 
-def _by_agreement(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """A letter's ``candidates`` that must score the same, counted, with their greatest key.
+def _by_agreement(pairs: DataFrame, spec: TableSpec, columns: list[str]) -> DataFrame:
+    """A letter's ``candidates`` that must score the same, counted, with their greatest ``rank``.
 
-    ``alike`` is the number of rows with which each of them divides its odds.
+    Of them, ``examples`` may be learnt from, and ``hits`` are right. All these are plain numbers,
+    so Spark adds them up in a hash table. For a struct or a text it would sort the pairs on disk.
     """
-    groups = pairs.groupBy(*LETTER_ID, "agreement", "narrowest").agg(
-        F.expr("count(1) AS candidates"), F.expr(f"max(struct({', '.join(keys)})) AS greatest")
+    names = {column: f"level_{spec.comparable.index(column)}" for column in columns}
+    compared = derive(pairs, **{name: _agreement(spec, column) for column, name in names.items()})
+    groups = compared.groupBy(*LETTER_ID, "narrowest", *names.values()).agg(
+        F.expr("count(1) AS candidates"),
+        F.expr("max(rank) AS rank"),
+        F.expr("count(label) AS examples"),
+        F.expr("count_if(label = rank) AS hits"),
     )
+    levels = (f"nullif({names.get(column, MISSING)}, {MISSING})" for column in spec.comparable)
+    return derive(groups, agreement=f"array({', '.join(levels)})").drop(*names.values())
+
+
+def _with_alike(groups: DataFrame) -> DataFrame:
+    """Add ``alike``, the number of rows with which each of the candidates divides its odds."""
     peers = f"collect_list(struct(agreement, candidates)) OVER ({_PER_LETTER})"
     is_worse = "zip_with(_peer.agreement, agreement, (_its, _own) -> (_its > _own) IS TRUE)"
     counted = f"IF(array_contains({is_worse}, true), 0, _peer.candidates)"
     alike = f"least(narrowest, aggregate(peers, 0L, (_sum, _peer) -> _sum + {counted})) AS alike"
     return derive(groups, peers=peers).selectExpr(
-        *LETTER_ID, "agreement", "candidates", "greatest.*", alike
+        *LETTER_ID, "agreement", "candidates", "rank", alike
     )
 
 
@@ -149,6 +224,7 @@ class _Blocking:
         varieties = (f"approx_count_distinct({v})" for v in fields("wanted", spec.comparable))
         variety = dict(zip(spec.comparable, images.selectExpr(*varieties).first()))
         used = sorted(filter(variety.get, variety), key=variety.get, reverse=True) or spec.key
+        self.columns = list(used)
         self._types = {column: spec.schema[column].dataType for column in used}
 
     def with_forms(self, rows: DataFrame, row: str, shift: str = "0") -> DataFrame:
@@ -199,33 +275,67 @@ class _Blocking:
         return []
 
 
+def _bits(hashes: str) -> str:
+    """One of 64 bits for each of a list of hashes."""
+    return f"aggregate({hashes}, 0L, (_bits, _hash) -> _bits | shiftleft(1L, int(_hash & 63)))"
+
+
+def _gauge(spec: TableSpec, row: str, column: str) -> str:
+    return f"{row}_gauge_{spec.comparable.index(column)}"
+
+
+def _gauged(rows: DataFrame, row: str, spec: TableSpec, columns: list[str]) -> DataFrame:
+    """Narrow ``row`` to ``columns``, and add a *gauge* of each: a number that is quick to compare.
+
+    That of a text has a bit per pair of neighbouring characters. An edit takes at most two away.
+    """
+    values, gauges = dict(zip(columns, fields(row, columns))), {}
+    for column, value in values.items():
+        match spec.schema[column].dataType:
+            case T.StringType():
+                start = f"left(lower(trim({value})), {GAUGED_CHARACTERS})"
+                neighbours = f"regexp_extract_all({start}, '(?s)(?=(..)).', 1)"
+                gauge = _bits(f"transform({neighbours}, _pair -> xxhash64(_pair))")
+            case T.DateType() | T.TimestampNTZType() | T.TimestampType():
+                gauge = f"unix_date(date({value}))"
+            case T.FractionalType():
+                gauge = f"double({value})"
+            case _:
+                gauge = f"IF({value} IS NULL, NULL, xxhash64({value}))"
+        gauges[_gauge(spec, row, column)] = gauge
+    return derive(rows, **gauges, **{row: struct_of(values)})
+
+
 def _agreement(spec: TableSpec, column: str) -> str:
+    """How well a pair agrees. The values are compared only where their gauges leave a doubt."""
     wanted, stored = field("wanted", column), field("row", column)
+    own, its = _gauge(spec, "wanted", column), _gauge(spec, "row", column)
     match spec.schema[column].dataType:
         case T.StringType():
-            near = f"levenshtein(lower(trim({wanted})), lower(trim({stored})), 2) >= 0"
+            lost = f"greatest(bit_count({own} & ~{its}), bit_count({its} & ~{own}))"
+            edits = f"levenshtein(lower(trim({wanted})), lower(trim({stored})), {EDITS})"
+            near = f"{lost} <= {2 * EDITS} AND {edits} >= 0"
         case T.DateType() | T.TimestampNTZType() | T.TimestampType():
-            near = f"abs(date_diff({wanted}, {stored})) <= 1"
+            near = f"abs({own} - {its}) <= 1"
         case T.FractionalType():
-            near = f"abs(double({wanted}) - {stored}) <= {TOLERANCE} * abs(double({stored}))"
+            near = f"abs({own} - {its}) <= {TOLERANCE} * abs({its})"
         case _:
             near = "false"
-    return f"""CASE WHEN {wanted} = {stored} THEN {EQUAL} WHEN {near} THEN {NEAR}
-        WHEN {wanted} IS NOT NULL AND {stored} IS NOT NULL THEN {DIFFERENT} END"""
+    return f"""CASE WHEN {own} IS NULL OR {its} IS NULL THEN {MISSING}
+        WHEN {own} = {its} AND {wanted} = {stored} THEN {EQUAL}
+        WHEN {near} THEN {NEAR} ELSE {DIFFERENT} END"""
 
 
-def _learnt_log_odds(pairs: DataFrame, reviews: DataFrame, spec: TableSpec) -> str:
+def _learnt_log_odds(groups: DataFrame, spec: TableSpec) -> str:
     """The log odds that a pair is right. The model is a few counts per column."""
-    decided, keys = ", ".join(map(identifier, spec.key)), ", ".join(key_columns(spec))
-    labels = top_per_key(reviews, LETTER_ID, f"struct(reviewed_at, {decided})")
-    examples = pairs.join(labels.selectExpr(*LETTER_ID, f"struct({decided}) AS label"), LETTER_ID)
     # The extra cell at the end counts the pairs themselves.
-    cells = examples.selectExpr(
-        f"label = struct({keys}) AS is_right",
-        f"posexplode(array_append(agreement, {EQUAL})) AS (place, level)",
+    cells = groups.where("examples > 0").selectExpr(
+        "examples", "hits", f"posexplode(array_append(agreement, {EQUAL})) AS (place, level)"
     )
-    tallies = cells.groupBy("is_right", "place", "level").agg(F.expr("count(1) AS seen")).collect()
-    seen = Counter({(row.is_right, row.place, row.level): row.seen for row in tallies})
+    tallies = cells.groupBy("place", "level").agg(F.sum("hits"), F.sum("examples")).collect()
+    seen = Counter()
+    for place, level, hits, examples in tallies:
+        seen[True, place, level], seen[False, place, level] = hits, examples - hits
 
     def share(is_right: bool, place: int, level: int) -> float:
         total = sum(seen[is_right, place, other] for other in AGREEMENTS)

@@ -211,6 +211,27 @@ def test_two_mistyped_common_values_single_out_their_row(spark, scratch, setting
     assert_same_rows(suggested.select("msg_offset", "suggested_id"), enumerate(r[0] for r in meant))
 
 
+def test_what_suggestions_write_does_not_grow_with_letters_times_rows(spark, scratch, monkeypatch):
+    written, save = [], scratch.save
+
+    def watched(rows, **figures):
+        written.append(save(rows, **figures))
+        return written[-1]
+
+    monkeypatch.setattr(scratch, "save", watched)
+    # The paper numbers and the name are made up for the test. With a typo at either end of the
+    # number, a letter finds its row only by the name that all rows share.
+    rows = [(n, f"P{n * 7919**3 % 10**12:012d}", "Ann Lee") for n in range(2000)]
+    meant = rows[::20]
+    images = [delete(A=f"{paper[1:-1]}X", B=name) for _, paper, name in meant]
+    letters = read_letters(messages(spark, list(map(letter, images))))
+    columns = "partition_id long, msg_offset long, reviewed_at timestamp_ntz, id long"
+    reviews, table = spark.createDataFrame([], columns), spark.createDataFrame(rows, SMALL.row_type)
+    suggested = suggest_matches(letters, table, SMALL, reviews, HELD_OUT_FROM, scratch)
+    assert_same_rows(suggested.select("msg_offset", "suggested_id"), enumerate(r[0] for r in meant))
+    assert max(saved.count for saved in written) < 10 * (len(rows) + len(images))
+
+
 def test_lax_parsing_only_ever_improves_on_strict_parsing(spark, lake):
     strict = {row[:3]: row for row in expected.parse_envelopes(lake)}
     rows = fetch(message_plans.parse_lax_envelopes(spark, lake.folder))
