@@ -51,6 +51,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 EDGE = ord(" ")
 # The bits of the filter that spares most lookups of unseen n-grams. Its size changes no result.
 FILTER_BITS = 1 << 25
+# A corpus is scored in up to so many turns. Their number changes no result.
+MOST_TURNS = 4
 
 
 @dataclass(frozen=True)
@@ -153,6 +155,10 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
     ``n_spelt`` counts their bytes and ends. It stands apart from that of the words, because a sum
     of both would mostly measure how many rare words a text has. ``n_recalled`` counts the text's
     distinct n-grams of full length that have a weight.
+
+    The lookups of all texts would take more disk than the texts do, so they are made in turns, each
+    of which releases its shuffle files. A turn sends the weights again, so it has more tokens than
+    the model has weights. The result lasts as long as ``steps``.
     """
     coder, spelling, seen = model.coder, model.spelling, _seen_filter(model.weights.rows)
     spelt = StructType.fromDDL("spelling double, n_spelt bigint")
@@ -173,7 +179,9 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
     layout = StructType.fromDDL("codes binary, size bigint").add("rows", ArrayType(carried))
     encoded = texts.mapInArrow(encode, layout).withColumn("block", F.monotonically_increasing_id())
     blocks = steps.save(encoded, size="nvl(sum(size), 0)")
-    shards = Shards.holding(blocks.figures["size"] + model.weights.count)
+    size = blocks.figures["size"]
+    turns = max(min(size // model.weights.count, blocks.count, MOST_TURNS), 1)
+    shards = Shards.holding(size // turns + model.weights.count)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,11 +216,16 @@ def perplexities(texts: DataFrame, model: KneserNey, steps: Steps) -> DataFrame:
         rows = rows.append_column("n_recalled", [recalled]).append_column("n_tokens", [tokens])
         return rows.append_column("perplexity", [10 ** (-WEIGHT_UNIT * total / tokens)])
 
-    asked = blocks.rows.select("block", "codes").mapInArrow(ask, CELLS)
-    answers = look_up(asked, [model.weights.rows.mapInArrow(deal, CELLS)], 1)
+    table = steps.save(model.weights.rows.mapInArrow(deal, CELLS)).rows
     scored = StructType.fromDDL("n_recalled bigint, n_tokens bigint, perplexity double")
-    together = blocks.rows.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(score, StructType([*carried, *scored]))
+
+    def take(turn: int) -> DataFrame:
+        own = blocks.rows.where(f"pmod(xxhash64(block), {turns}) = {turn}")
+        answers = look_up(own.select("block", "codes").mapInArrow(ask, CELLS), [table], 1)
+        together = own.groupBy("block").cogroup(answers.groupBy("block"))
+        return steps.save(together.applyInArrow(score, StructType([*carried, *scored]))).rows
+
+    return union_all(map(take, range(turns)))
 
 
 def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:

@@ -73,6 +73,23 @@ def test_perplexities_equal_the_recursive_definition(spark, monkeypatch, setting
         assert perplexity == pytest.approx(math.exp(surprise / n_tokens), rel=1e-3)
 
 
+def test_a_corpus_is_looked_up_a_part_at_a_time_with_the_same_scores(spark, monkeypatch):
+    asking = []
+
+    def watched(cells, *more):
+        asking.append(cells.select("block").distinct().count())
+        return sharded.look_up(cells, *more)
+
+    monkeypatch.setattr(kneser_ney, "look_up", watched)
+    corpus = texts(documents(spark, [(n, prose(n, 60)) for n in range(200)])).repartition(24)
+    with Steps(spark) as steps:
+        model = kneser_ney.train(documents(spark, [(0, prose(0, 300))]), 2, steps)
+        in_parts = kneser_ney.perplexities(corpus, model, steps).collect()
+        assert len(in_parts) == 200 and sum(asking) == 24 and max(asking) <= 12
+        monkeypatch.setattr(kneser_ney, "MOST_TURNS", 1)
+        assert_same_rows(kneser_ney.perplexities(corpus, model, steps), in_parts)
+
+
 def test_unseen_prose_stays_and_junk_goes_in_each_language(spark):
     alphabets = {"en": "etaonsh", "de": "ügkzwier"}
     rows = [(lang, prose(n, 200, alphabets[lang])) for n in range(60) for lang in alphabets]
